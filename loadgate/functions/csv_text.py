@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from loadgate.functions.text import or_empty
 
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 # Possessive quantifiers keep matching linear, and off the stack, for cells of any length.
 _CELL = r'(?:"(?:[^"]++|"")*+")?+[^,\n]*+'

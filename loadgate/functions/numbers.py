@@ -1,8 +1,8 @@
 """The strict and the lenient way to read a number from a text cell.
 
 Every reader gives null for a cell it cannot read and never raises, so it is safe anywhere in a
-plan. Plain digits, by far the commonest input, are cast at once; only other cells pay for
-stripping and the full grammar.
+plan. Plain digits, by far the commonest input, are cast at once; only other cells pay for the
+full grammar. No cell is cast on trial, because a failing cast costs a Java exception.
 """
 
 import sys
@@ -27,6 +27,10 @@ _STRICT_NUMBER = (
 
 _LENIENT_PADDING = r"[\x00-\x20\x7f]*+"
 _LENIENT_INTEGER = r"([+-]?)(?=[0-9.])([0-9]*+)(?:\.[0-9]*+)?"
+_LENIENT_NUMBER = (
+    r"[+-]?(?:(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:e[+-]?[0-9]++)?[fd]?"
+    r"|0x[0-9a-f.]++p[+-]?[0-9]++[fd]?|inf|infinity|nan)"
+)
 
 
 def _whole_cell(grammar: str, padding: str) -> str:
@@ -34,7 +38,7 @@ def _whole_cell(grammar: str, padding: str) -> str:
 
 
 def _without_padding_and_underscores(cell: Column) -> Column:
-    return F.regexp_replace(cell, "[^0-9A-Za-z.+-]", "")
+    return F.replace(F.btrim(cell, F.lit(WHITE_SPACE)), F.lit("_"))
 
 
 def strict_integer(cell: Column) -> Column:
@@ -73,7 +77,8 @@ def lenient_integer(cell: Column, width: str = "int") -> Column:
 
 def lenient_number(cell: Column) -> Column:
     """Read the nearest 32-bit float; ``7f`` is 7 and ``1e39`` is infinity."""
-    return cell.try_cast("float")
+    is_number = cell.rlike(_PLAIN_NUMBER) | cell.rlike(_whole_cell(_LENIENT_NUMBER, _LENIENT_PADDING))
+    return F.when(is_number, cell.try_cast("float"))
 
 
 def finite(value: Column) -> Column:

@@ -12,8 +12,13 @@ def column(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
-def _is_visible_ascii(cell: Column, byte_position: int) -> Column:
-    return F.substring(cell.cast("binary"), byte_position, 1).between(b"!", b"~")
+def _starts_with_visible_ascii(cell: Column) -> Column:
+    return cell.between("!", "~")
+
+
+def _may_end_in_white_space(cell: Column) -> Column:
+    last_bytes = bytes(sorted({char.encode()[-1] for char in WHITE_SPACE}))
+    return F.contains(F.lit(last_bytes), F.substring(cell.cast("binary"), -1, 1))
 
 
 def strip(cell: Column) -> Column:
@@ -22,14 +27,14 @@ def strip(cell: Column) -> Column:
     ``btrim`` with a character set walks the whole text. Most cells need no stripping, which
     their first and last byte reveal at a fraction of the cost.
     """
-    is_bare = _is_visible_ascii(cell, 1) & _is_visible_ascii(cell, -1)
+    is_bare = _starts_with_visible_ascii(cell) & ~_may_end_in_white_space(cell)
     return F.when(is_bare, cell).otherwise(F.btrim(cell, F.lit(WHITE_SPACE)))
 
 
 def is_blank(cell: Column) -> Column:
     """True if the cell is null, empty or only white space; never null."""
     is_empty_once_stripped = F.ltrim(cell, F.lit(WHITE_SPACE)) == ""
-    return cell.isNull() | (~_is_visible_ascii(cell, 1) & is_empty_once_stripped)
+    return cell.isNull() | (~_starts_with_visible_ascii(cell) & is_empty_once_stripped)
 
 
 def is_only_spaces(cell: Column) -> Column:

@@ -54,15 +54,23 @@ def read_typed_cell(cell: Column, field: Field, profile: str = STRICT) -> Column
     return value
 
 
-def is_out_of_range(value: Column, rule: Rule, profile: str = STRICT) -> Column:
-    """True if a value that is not null breaks one of the rule's bounds."""
-    broken = F.lit(False)
+def is_out_of_range(value: Column, rule: Rule, field: Field, profile: str = STRICT) -> Column:
+    """True if a value that is not null breaks one of the rule's bounds.
+
+    Lenient numbers are compared in 32 bits, or ``0.07`` would exceed a maximum of 0.07.
+    """
+    in_32_bits = profile != STRICT and field.type == "number"
+
+    def rounded(number: Column | float) -> Column:
+        return F.lit(number).cast("float") if in_32_bits else F.lit(number)
+
+    value, broken = rounded(value), F.lit(False)
     if rule.minimum is not None:
-        broken |= value < rule.minimum
+        broken |= value < rounded(rule.minimum)
     if rule.above is not None:
-        broken |= value <= rule.above
+        broken |= value <= rounded(rule.above)
     if rule.maximum is not None:
-        too_high = value > rule.maximum
+        too_high = value > rounded(rule.maximum)
         broken |= too_high & ~F.isnan(value) if profile == STRICT else too_high
     return broken
 
@@ -86,7 +94,7 @@ def rule_message(rule: Rule, field: Field, missing: Column, value: Column, profi
         return when_missing
     return (
         F.when(value.isNull(), when_missing.otherwise(if_unreadable))
-        .when(is_out_of_range(value, rule, profile), if_out_of_range)
+        .when(is_out_of_range(value, rule, field, profile), if_out_of_range)
         .when(value.try_cast(field.stored_as).isNull(), if_unreadable)
     )
 

@@ -1,9 +1,10 @@
 """A join for large rows whose key may be hot, against a table with few rows per key."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadgate.functions.numbers import ceil_div
+from loadgate.functions.text import column
 from loadgate.sources.scratch import Sized, snapshot
 
 BROADCAST_LIMIT_SETTING = "spark.loadgate.maxBroadcastBytes"
@@ -25,24 +26,24 @@ def lookup(rows: DataFrame, table: Sized, on: list[str], how: str = "inner") ->
     if fits_broadcast(table):
         return rows.join(F.broadcast(table.rows), on, how)
 
-    hot = F.broadcast(_hot_keys(rows, on))
-    salts = F.coalesce("_salts", F.lit(1))
-    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *_flat_columns(rows)), salts)
-    salted = rows.join(hot, on, "left").withColumn("_salt", salt)
-    repeated = table.rows.join(hot, on, "left").withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
-    )
-    return salted.drop("_salts").join(repeated.drop("_salts"), [*on, "_salt"], how).drop("_salt")
+    key = F.struct(*map(column, on))
+    hot, salts = F.broadcast(_hot_keys(rows, key)), F.coalesce("_salts", F.lit(1))
 
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.withColumn("_key", key).join(hot, "_key", "left")
+        return marked.withColumn("_salt", salt).drop("_key", "_salts")
 
-def _flat_columns(rows: DataFrame) -> list[str]:
-    return [f"`{name}`" for name, dtype in rows.dtypes if "<" not in dtype]
+    flat_columns = (column(name) for name, dtype in rows.dtypes if "<" not in dtype)
+    one_salt = F.pmod(F.xxhash64(F.spark_partition_id(), *flat_columns), salts)
+    each_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+    joined = salted(rows, one_salt).join(salted(table.rows, each_salt), [*on, "_salt"], how)
+    return joined.drop("_salt")
 
 
-def _hot_keys(rows: DataFrame, on: list[str]) -> DataFrame:
-    """The keys that fill over a quarter of a partition: at most four per shuffle partition."""
+def _hot_keys(rows: DataFrame, key: Column) -> DataFrame:
+    """The keys, null included, that fill over a quarter of a partition: at most four for each."""
     shares = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = rows.groupBy(*on).count()
+    counts = rows.groupBy(key.alias("_key")).count()
     total = counts.agg(F.sum("count")).scalar()
-    salts = counts.select(*on, ceil_div(F.col("count") * shares, total).alias("_salts"))
+    salts = counts.select("_key", ceil_div(F.col("count") * shares, total).alias("_salts"))
     return snapshot(salts.where(F.col("_salts") > 1)).rows

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadgate.functions import json_text, text
+from loadgate.functions.codegen import own_method
 from loadgate.functions.reasons import join_messages
 from loadgate.operators import checks
 from loadgate.spec import STRICT, DatasetSpec, Field, Rule
@@ -43,11 +44,11 @@ def _expressions(spec: DatasetSpec, source_types: tuple[str | None, ...]) -> _Ex
         else:
             missing, read = cell.isNull(), checks.read_typed_cell
         value_name = _working_name(spec, "value", field.name)
-        values[value_name] = read(cell, field, spec.profile)
-        typed[field.name] = F.col(value_name).try_cast(field.stored_as)
-        messages[_working_name(spec, "message", field.name)] = checks.rule_message(
-            rules[field.name], field, missing, F.col(value_name), spec.profile
-        )
+        value = F.col(value_name)
+        message = checks.rule_message(rules[field.name], field, missing, value, spec.profile)
+        values[value_name] = own_method(read(cell, field, spec.profile))
+        messages[_working_name(spec, "message", field.name)] = own_method(message)
+        typed[field.name] = value.try_cast(field.stored_as)
 
     in_rule_order = dict.fromkeys([rule.column for rule in spec.rules] + spec.names)
     reason = join_messages(*(F.col(_working_name(spec, "message", n)) for n in in_rule_order))

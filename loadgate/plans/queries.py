@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadgate.datasets import packaged_spec
-from loadgate.datasets.movies import STRICT_MOVIES
 from loadgate.plans import audit, export, gate, specs, uploads
 from loadgate.plans.load import REJECT_COLUMNS, REJECT_STAMP, stored_reasons
 from loadgate.plans.movies import delivery_load, votes_sum

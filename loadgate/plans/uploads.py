@@ -32,11 +32,8 @@ def record_load(records: DataFrame, spec: DatasetSpec) -> Load:
     A column that a header lacks is blank in all records of that file. Payloads keep the file's
     extra columns and surplus cells.
     """
-    rows = records.select(
-        "file_id",
-        F.struct("source_file", "header", "cells").alias("_record"),
-        *named_cells({header: header for header in spec.headers}),
-    )
+    as_delivered = F.struct("source_file", "header", "cells").alias("_record")
+    rows = named_cells(records, {name: name for name in spec.headers}, "file_id", as_delivered)
     payload = record_json(F.col("_record.header"), F.col("_record.cells"))
     return Load(Validation(rows, spec), F.col("_record.source_file"), payload, trace=("file_id",))
 

@@ -97,7 +97,8 @@ def infer_rules(rows: DataFrame, names: list[str]) -> DataFrame:
     )
 
     fits_type = (kind == "number") | ((kind == "integer") & F.col("is_integer"))
-    typed = readings.join(types, "field_name").where(fits_type & finite(value).isNotNull())
+    one_row_per_column = F.broadcast(types)
+    typed = readings.join(one_row_per_column, "field_name").where(fits_type & finite(value).isNotNull())
     tails = {"lower_bound": quantile(1, 100), "upper_bound": lambda n: n + 1 - ceil_div(n, 100)}
     bounds = values_at(typed, ["field_name"], "value", tails, weight="occurrences")
     rules = types.join(bounds.drop("value_count"), "field_name", "left")

@@ -42,7 +42,7 @@ def profile_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
 def preview_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of the lenient load: five rows and the size of each outcome."""
     judged = movies.judge(_deliveries(spark, data_dir), LENIENT)
-    return verdicts.preview(judged, "record_id", ["title"])
+    return verdicts.preview(judged, "record_id", "title")
 
 
 def check_cells_by_rules(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -83,7 +83,7 @@ def export_csv(rows: DataFrame, folder: str, single_file: bool = False) -> None:
     """
     location = Location(rows.sparkSession, folder)
     marker = location / _EXPORT_MARKER
-    if location.has_content() and not marker.exists():
+    if any(location.names()) and not marker.exists():
         raise FileExistsError(f"{location} holds something other than an earlier export")
     writer = (rows.repartition(1) if single_file else rows).write.options(**DIALECT, emptyValue="")
     writer.mode("overwrite").csv(folder)

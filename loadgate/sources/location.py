@@ -1,5 +1,6 @@
 """Small control files, such as specs and commit records, on any file system Spark can reach."""
 
+from collections.abc import Iterator
 from typing import Self
 
 from pyspark.sql import SparkSession
@@ -29,9 +30,12 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
-    def has_content(self) -> bool:
-        """Whether this is a file, or a folder with anything in it."""
-        return self.exists() and self._fs.listStatusIterator(self._path).hasNext()
+    def names(self) -> Iterator[str]:
+        """The names in this folder, or this file's own; none if the path does not exist."""
+        if self.exists():
+            entries = self._fs.listStatusIterator(self._path)
+            while entries.hasNext():
+                yield entries.next().getPath().getName()
 
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)

@@ -56,16 +56,20 @@ def csv_records(uploads: DataFrame) -> DataFrame:
     )
 
 
-def named_cells(headers: Mapping[str, str], empty_as_null: bool = True) -> list[Column]:
-    """Pick a record's cells by exact header name; ``headers`` maps each new column to one.
+def named_cells(
+    records: DataFrame, headers: Mapping[str, str], *carry: Column | str, empty_as_null: bool = True
+) -> DataFrame:
+    """Pick the records' cells by exact header name; ``headers`` maps each new column to one.
 
-    Of equal names the last counts. A cell that the header or the record lacks is empty.
+    Of equal names the last counts. A cell that the header or the record lacks is empty. Names
+    are searched for only in files whose header is not exactly the wanted one.
     """
+    header, wanted = F.col("header"), F.lit(list(headers.values()))
+    rearranged = F.transform(wanted, lambda name: F.get("cells", csv_text.last_index(header, name)))
+    in_order = F.when(header == wanted, F.col("cells")).otherwise(rearranged)
     empty_cell = or_null if empty_as_null else or_empty
-    return [
-        empty_cell(F.get("cells", csv_text.last_index(F.col("header"), header))).alias(name)
-        for name, header in headers.items()
-    ]
+    cells = (empty_cell(F.get("_in_order", no)).alias(name) for no, name in enumerate(headers))
+    return records.withColumn("_in_order", in_order).select(*carry, *cells)
 
 
 def scan_csv_uploads(
@@ -73,7 +77,7 @@ def scan_csv_uploads(
 ) -> DataFrame:
     """The ``file_id`` and named cells of every record, each file read by its own header."""
     records = csv_records(uploads.select("file_id", "csv_text"))
-    return records.select("file_id", *named_cells(headers, empty_as_null))
+    return named_cells(records, headers, "file_id", empty_as_null=empty_as_null)
 
 
 def json_records(uploads: DataFrame) -> DataFrame:

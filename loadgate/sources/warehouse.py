@@ -271,6 +271,17 @@ class Warehouse:
             except FileExistsError as error:
                 raise ConcurrentChangeError(f"{self.root} was changed by another run") from error
 
+    def compact(self, table: str) -> None:
+        """Rewrite a table that many small loads have filled as one folder of even files."""
+        with self.change() as change:
+            change.replace(table, self.read(table).hint("rebalance"))
+
+    def unused_folders(self) -> list[str]:
+        """The folders of retired and failed writes, which may go once no job is running."""
+        self._catch_up()
+        in_use, data = {part.write_id for part in self._parts.values()}, self.root / "data"
+        return [f"{data}/{name}" for name in data.names() if name not in in_use]
+
     def _record(self, number: int) -> Location:
         return self.root / f"commits/{number:08d}.json"
 

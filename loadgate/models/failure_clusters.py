@@ -22,7 +22,8 @@ def cluster_files(deliveries: DataFrame, clusters: int = 8, seed: int = 0) -> Da
     """Divide files by k-means on their failure shares; ``distance`` is to their cluster's mean."""
     files = snapshot(failure_shares(deliveries))
     assigned = files.rows.withColumn("prediction", F.lit(0))
-    if files.count > 1:
+    files_differ = files.rows.select(*CHECKED_COLUMNS).distinct().limit(2).count() > 1
+    if files_differ:
         assembler = VectorAssembler(inputCols=CHECKED_COLUMNS, outputCol="features")
         vectors = assembler.transform(files.rows)
         model = KMeans(k=clusters, seed=seed, initSteps=3, tol=1e-3).fit(vectors)

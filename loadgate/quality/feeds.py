@@ -35,9 +35,10 @@ def scorecard(deliveries: DataFrame) -> DataFrame:
         .groupBy(*place)
         .agg(*sums, F.count("*").alias("records"))
     )
-    totals = files.rollup("feed", "arrival_day").agg(
-        *sums, F.sum("records").alias("records"), F.count_distinct("source_file").alias("files")
-    )
+    figures = [*sums, F.sum("records").alias("records"), F.count_distinct("source_file").alias("files")]
+    per_feed = files.groupingSets([["feed", "arrival_day"], ["feed"]], "feed", "arrival_day")
+    overall = files.agg(*figures).fillna(0)
+    totals = per_feed.agg(*figures).unionByName(overall, allowMissingColumns=True)
     grain = F.when(F.col("feed").isNull(), "total").when(F.col("arrival_day").isNull(), "feed")
     return totals.select(
         grain.otherwise("feed_day").alias("grain"),
@@ -48,7 +49,7 @@ def scorecard(deliveries: DataFrame) -> DataFrame:
         "files",
         "strict_rejects",
         "lenient_rejects",
-        (F.col("strict_rejects") / F.col("rows_read")).alias("strict_share"),
+        F.try_divide("strict_rejects", "rows_read").alias("strict_share"),
     )
 
 

@@ -16,8 +16,13 @@ DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-# A file whose header differs from the first one fails the read instead of being misaligned.
-_READ_OPTIONS = {**DIALECT, "enforceSchema": "false"}
+_READ_OPTIONS = {
+    **DIALECT,
+    # A file whose header differs from the first one fails the read instead of being misaligned.
+    "enforceSchema": "false",
+    # By default this is U+0000, which would then vanish from quoted cells.
+    "charToEscapeQuoteEscaping": '"',
+}
 
 _EXPORT_MARKER = "_EXPORT"
 _DELIVERY_FOLDER = ".*/source_file=([^/]*)/"

@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 from loadgate import Warehouse
 from loadgate.operators.joins import BROADCAST_LIMIT_SETTING
 from loadgate.session import session_builder
+from tests.odd_tables import write_odd_tables
 
 
 @pytest.fixture(scope="session")
@@ -37,6 +38,11 @@ def medium_data() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_data(small_data: str, tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_odd_tables(small_data, tmp_path_factory.mktemp("odd"))
+
+
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))

@@ -13,7 +13,7 @@ from loadgate.functions import csv_text, json_text, numbers, text, times
 from loadgate.functions.reasons import split_messages
 from tests.builders import at, frame, tuples
 
-NUMBER_PIECES = [*"0123456789" * 3, *"+-._eEfd,x \t\n\xa0 ", "nan", "inf", "Infinity", "9" * 9]
+NUMBER_PIECES = [*"0123456789" * 3, *"+-._eEfd,x \t\n\xa0\u2003", "nan", "inf", "Infinity", "9" * 9]
 
 
 def random_texts(pieces, count, longest):
@@ -58,7 +58,7 @@ def test_strict_integers_have_at_most_38_ascii_digits(spark):
 
 
 def test_strip_and_blank_agree_with_python(spark):
-    cells = random_texts([*text.WHITE_SPACE, *"a~!à…​\x00\x7f🎬"], 5_000, 4)
+    cells = random_texts([*text.WHITE_SPACE, *"a~!à…\u200b\x00\x7f🎬"], 5_000, 4)
     assert apply(spark, text.strip, cells) == [cell.strip() for cell in cells]
     assert apply(spark, text.is_blank, [*cells, None]) == [not c.strip() for c in cells] + [True]
 
@@ -109,7 +109,7 @@ def test_json_arrays_keep_numbers_as_written(spark):
 
 
 def test_cells_survive_the_trip_through_json(spark):
-    cells = random_texts([*'a"\\\n\t\x00/é🎬 '], 500, 6)
+    cells = random_texts([*'a"\\\n\t\x00/é🎬\u2028'], 500, 6)
     written = apply(spark, lambda cell: json_text.to_object({"a.b": cell}), cells)
     assert [json.loads(record)["a.b"] for record in written] == cells
 

@@ -36,7 +36,7 @@ def settings(tmp_path):
 def test_strict_load_keeps_cells_and_extra_columns_and_appends_again(warehouse, tmp_path):
     bad = {"title": AWKWARD, "votes": "", "source_file": "own", "error_reason": "own"}
     text = movie_csv({"description": AWKWARD}, bad, columns=[*COLUMNS, "source_file", "error_reason"])
-    path = write(tmp_path / "a b+c%20.csv", "﻿" + text)
+    path = write(tmp_path / "a b+c%20.csv", "\ufeff" + text)
 
     report = ingest_movies(path, warehouse, Tables(staging="good", rejects="bad"))
     assert (report.rows_read, report.rows_inserted, report.rows_rejected) == (2, 1, 1)
@@ -210,7 +210,7 @@ def test_audit_batches_are_stored_whole_or_not_at_all(spark, warehouse):
 
 def test_any_text_survives_the_trip_through_csv(spark, tmp_path):
     chance = random.Random(11)
-    pieces = [*'a,"\\\n\r\t #é🎬\xa0﻿\x00', "\r\n", '""', "null"]
+    pieces = [*'a,"\\\n\r\t #é🎬\xa0\ufeff\x00', "\r\n", '""', "null"]
     texts = ["".join(chance.choices(pieces, k=chance.randint(0, 5))) for _ in range(6_000)]
     rows = frame(spark, "a string, b string", zip(texts[::2], texts[1::2]))
     csv_files.write_csv(rows, str(tmp_path / "out"))

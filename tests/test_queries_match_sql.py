@@ -11,5 +11,5 @@ WITH_SQL = {name: query for name, query in named_queries().items() if sql_for(qu
 
 @pytest.mark.usefixtures("many_partitions")
 @pytest.mark.parametrize("query", WITH_SQL.values(), ids=WITH_SQL)
-def test_query_matches_its_sql(spark, small_data, query):
-    assert_same_table(query(spark, small_data).toArrow(), run_sql(sql_for(query), small_data))
+def test_query_matches_its_sql(spark, odd_data, query):
+    assert_same_table(query(spark, odd_data).toArrow(), run_sql(sql_for(query), odd_data))

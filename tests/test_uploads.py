@@ -16,7 +16,7 @@ TARGETS = STRICT_MOVIES.targets
 def test_each_file_is_read_by_its_own_header(spark):
     files = uploads(
         spark,
-        ("a", '﻿\r\nYear,Title,Year\r\n1,"a ""b"",\r\nc",2\r\n\r\n3,""\r\n'),
+        ("a", '\ufeff\r\nYear,Title,Year\r\n1,"a ""b"",\r\nc",2\r\n\r\n3,""\r\n'),
         ("b", 'title, Year,Title\n#x\\,y,5" disk,surplus'),
         ("c", None),
         ("d", ""),
@@ -31,7 +31,7 @@ def test_headers_are_compared_exactly(spark):
     optional_missing = [name for name in COLUMNS if name != "genre"]
     files = uploads(
         spark,
-        ("a", "﻿" + movie_csv(columns=optional_missing)),
+        ("a", "\ufeff" + movie_csv(columns=optional_missing)),
         ("b", movie_csv(columns=["x", "title", *COLUMNS[:-1], "metascore ", "x"])),
         ("c", None),
     )

@@ -31,6 +31,11 @@ def first_record(text: Column) -> Column:
     return F.regexp_substr(_normalised(text), F.lit(_RECORD))
 
 
+def is_one_record(text: Column) -> Column:
+    """True if every line break in the text lies inside a quoted cell."""
+    return text.rlike(rf"\A{_RECORD}\z")
+
+
 def _unquoted(cell: Column) -> Column:
     inner = F.replace(F.substring(cell, 2, F.length(cell) - 2), F.lit('""'), F.lit('"'))
     return F.when(cell.startswith('"') & cell.endswith('"'), inner).otherwise(cell)

@@ -8,7 +8,7 @@ Two kinds of lesson are drawn from past fixes that made their cell valid:
     ``{1}.{2}`` for the shape ``9,9``.
 ``same_film``
     The value given to a cell of one reject suits that cell in other rejects of the same film.
-    This is what helps with blank cells.
+    This is what helps with blank cells. It does not hold for ranks, which belong to a delivery.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -35,7 +35,7 @@ def _digit_runs(cell: Column) -> Column:
 
 
 def _rewrite_between(bad: Column, fixed: Column) -> Column:
-    """The rewrite that turns one cell into the other; null if the fix has digits of its own."""
+    """The rewrite from one cell to the other; null unless each run of the fix is reused once."""
 
     def generalised(piece: Column) -> Column:
         place = F.array_position(_digit_runs(bad), piece)
@@ -43,7 +43,8 @@ def _rewrite_between(bad: Column, fixed: Column) -> Column:
 
     pieces = F.regexp_extract_all(fixed, F.lit("[0-9]+|[^0-9]+"), 0)
     rewrite = F.array_join(F.transform(pieces, generalised), "")
-    return F.when(rewrite.rlike(r"\{[1-9]") & ~rewrite.contains("{0}"), rewrite)
+    has_new_or_repeated_run = rewrite.rlike(r"\{0\}|(\{[0-9]+\}).*\1")
+    return F.when(rewrite.contains("{") & ~has_new_or_repeated_run, rewrite)
 
 
 def _rewritten(bad: Column, rewrite: Column) -> Column:
@@ -110,7 +111,8 @@ def suggest_repairs(rejects: DataFrame, fixes: DataFrame, min_confidence: float
     by_rewrite = lookup(untouched, _majority(lessons, _SHAPE, "rewrite"), _SHAPE).withColumns(
         {"new_value": _rewritten(F.col("cell"), F.col("rewrite")), "method": F.lit("rewrite")}
     )
-    by_film = lookup(untouched, _majority(lessons, _FILM_CELL, "new_value"), _FILM_CELL)
+    film_facts = lessons.where(F.col("header_name") != HEADERS["rank_num"])
+    by_film = lookup(untouched, _majority(film_facts, _FILM_CELL, "new_value"), _FILM_CELL)
     candidates = _valid_only(by_rewrite.drop("rewrite"), "new_value").unionByName(
         by_film.withColumn("method", F.lit("same_film"))
     )

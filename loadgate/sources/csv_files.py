@@ -4,10 +4,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from loadgate.functions.csv_text import split_cells
+from loadgate.functions.text import or_null
+from loadgate.sources.csv_blocks import stitch_records
 from loadgate.sources.location import Location
 
 SOURCE = "_source_file"
 
+# Files beyond this size are worth the extra pass and shuffle that splitting them takes.
+SPLIT_ABOVE_BYTES = 1024**3
+
 # UTF-8 with a header; quotes inside cells are doubled, and padding is part of a cell.
 DIALECT = {
     "header": "true",
@@ -18,6 +24,7 @@ DIALECT = {
 }
 _READ_OPTIONS = {
     **DIALECT,
+    "recursiveFileLookup": "true",
     # A file whose header differs from the first one fails the read instead of being misaligned.
     "enforceSchema": "false",
     # By default this is U+0000, which would then vanish from quoted cells.
@@ -25,44 +32,70 @@ _READ_OPTIONS = {
 }
 
 _EXPORT_MARKER = "_EXPORT"
-_DELIVERY_FOLDER = ".*/source_file=([^/]*)/"
+_DELIVERY_FOLDER = "/source_file="
+_FOLDER_OF_EMPTY_NAME = "__HIVE_DEFAULT_PARTITION__"
 
 
 def _percent_decoded(text: Column) -> Column:
     return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
 
 
-def source_name() -> Column:
+def source_name(file_url: str = "_metadata.file_path") -> Column:
     """The delivery that a row of a file scan comes from.
 
-    That is its file's path. A delivery too large for one file may come as a folder of parts,
-    called ``source_file=<percent-encoded name>``; its rows then get that name.
+    That is its file's path. A delivery may also come as a folder of parts, called
+    ``source_file=<percent-encoded name>``; its rows then get that name.
     """
-    path = _percent_decoded(F.col("_metadata.file_path"))
-    folder = _percent_decoded(F.regexp_extract(path, _DELIVERY_FOLDER, 1))
-    name = F.replace(folder, F.lit("__HIVE_DEFAULT_PARTITION__"))
-    return F.when(F.col("_metadata.file_path").contains("/source_file="), name).otherwise(path)
+    url = F.col(file_url)
+    folder = F.substring_index(F.substring_index(url, _DELIVERY_FOLDER, -1), "/", 1)
+    name = F.replace(_percent_decoded(_percent_decoded(folder)), F.lit(_FOLDER_OF_EMPTY_NAME))
+    return F.when(url.contains(_DELIVERY_FOLDER), name).otherwise(_percent_decoded(url))
 
 
 def _text_schema(header: list[str]) -> StructType:
     return StructType([StructField(name, StringType()) for name in header])
 
 
+def read_header(spark: SparkSession, path: str) -> list[str]:
+    """The names in the first line of the first file at a path, without listing the others."""
+    first_file = Location(spark, path).first_file_pattern()
+    if first_file is None:
+        return []
+    line = spark.read.text(first_file).where(F.col("value") != "")
+    (names,) = line.select(split_cells(F.col("value"))).first() or ([],)
+    return names
+
+
+def _read_in_blocks(spark: SparkSession, path: str, header: list[str], wanted: Column) -> DataFrame:
+    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).where(wanted)
+    records = stitch_records(lines).withColumn("cells", split_cells(F.col("record")))
+    failure = F.raise_error(F.concat(F.lit("unexpected header in "), "file_path"))
+    is_data = F.when(~F.col("is_header"), True).when(F.col("cells") != F.lit(header), failure)
+    cells = (or_null(F.get("cells", index)) for index in range(len(header)))
+    return records.where(is_data).select(*cells, source_name("file_path"))
+
+
 def read_csv(
     spark: SparkSession,
     path: str,
     multiline: bool = True,
     empty_as_null: bool = True,
     header: list[str] | None = None,
+    split_above: int = SPLIT_ABOVE_BYTES,
 ) -> DataFrame:
     """Read a file, a glob or all files below a folder as text cells, plus the ``SOURCE`` column.
 
-    A ``multiline`` file may have line breaks inside quoted cells and is read by one task.
-    Otherwise Spark splits large files across tasks. The ``header`` is the first file's unless it
-    is given.
+    The ``header`` is the first file's unless it is given. Short records are padded and long ones
+    cut. ``multiline`` allows line breaks inside quoted cells; Spark then reads each file in one
+    task, so files of over ``split_above`` bytes are taken out and read block by block.
     """
-    reader = spark.read.options(**_READ_OPTIONS, multiLine=multiline, recursiveFileLookup=True)
-    rows = reader.csv(path, schema=header and _text_schema(header)).withColumn(SOURCE, source_name())
+    header = header or read_header(spark, path)
+    reader = spark.read.schema(_text_schema(header)).options(**_READ_OPTIONS, multiLine=multiline)
+    scan = reader.csv(path)
+    rows = scan.withColumn(SOURCE, source_name())
+    is_large = F.col("_metadata.file_size") > split_above
+    if multiline and not scan.where(is_large).isEmpty():
+        rows = rows.where(~is_large).union(_read_in_blocks(spark, path, header, is_large))
     return rows if empty_as_null else rows.fillna("")
 
 
@@ -70,8 +103,7 @@ def stream_csv(
     spark: SparkSession, folder: str, header: list[str], files_per_batch: int
 ) -> DataFrame:
     """Read the files that appear below a folder as a stream of text cells."""
-    reader = spark.readStream.schema(_text_schema(header))
-    reader = reader.options(**_READ_OPTIONS, multiLine=True, recursiveFileLookup=True)
+    reader = spark.readStream.schema(_text_schema(header)).options(**_READ_OPTIONS, multiLine=True)
     return reader.option("maxFilesPerTrigger", files_per_batch).csv(folder)
 
 

@@ -1,7 +1,8 @@
 """Small control files, such as specs and commit records, on any file system Spark can reach."""
 
+import re
 from collections.abc import Iterator
-from typing import Self
+from typing import Any, Self
 
 from pyspark.sql import SparkSession
 
@@ -33,9 +34,28 @@ class Location:
     def names(self) -> Iterator[str]:
         """The names in this folder, or this file's own; none if the path does not exist."""
         if self.exists():
-            entries = self._fs.listStatusIterator(self._path)
-            while entries.hasNext():
-                yield entries.next().getPath().getName()
+            yield from (entry.getPath().getName() for entry in self._entries(self._path))
+
+    def first_file_pattern(self) -> str | None:
+        """A glob that matches only the first data file at or below this path, itself a glob."""
+        for match in self._fs.globStatus(self._path) or ():
+            for file in self._data_files(match):
+                return re.sub(r"[][{}*?\\]", r"\\\g<0>", file.getPath().toString())
+        return None
+
+    def _data_files(self, status: Any) -> Iterator[Any]:
+        """The files that Spark would read: not empty, and not hidden by a leading . or _."""
+        if status.isDirectory():
+            for entry in self._entries(status.getPath()):
+                if not entry.getPath().getName().startswith((".", "_")):
+                    yield from self._data_files(entry)
+        elif status.getLen():
+            yield status
+
+    def _entries(self, folder: Any) -> Iterator[Any]:
+        entries = self._fs.listStatusIterator(folder)
+        while entries.hasNext():
+            yield entries.next()
 
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)

@@ -15,6 +15,7 @@ from loadgate.plans import audit, export, full_run, gate, restart, specs
 from loadgate.plans.movies import ingest_movies, ingest_movies_leniently
 from loadgate.settings import Settings, Tables
 from loadgate.sources import csv_files
+from loadgate.sources.csv_blocks import BrokenQuotingError
 from loadgate.sources.location import Location
 from tests.builders import deliveries, frame, movie_csv, payload, staged, tuples, values, write
 
@@ -208,16 +209,41 @@ def test_audit_batches_are_stored_whole_or_not_at_all(spark, warehouse):
     assert warehouse.read("rejects_raw").count() == 3
 
 
-def test_any_text_survives_the_trip_through_csv(spark, tmp_path):
+@pytest.fixture
+def small_blocks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    return session
+
+
+@pytest.mark.parametrize("split_above", [2**30, 0], ids=["whole-files", "in-blocks"])
+def test_any_text_survives_the_trip_through_csv(spark, small_blocks, tmp_path, split_above):
     chance = random.Random(11)
     pieces = [*'a,"\\\n\r\t #é🎬\xa0\ufeff\x00', "\r\n", '""', "null"]
     texts = ["".join(chance.choices(pieces, k=chance.randint(0, 5))) for _ in range(6_000)]
-    rows = frame(spark, "a string, b string", zip(texts[::2], texts[1::2]))
-    csv_files.write_csv(rows, str(tmp_path / "out"))
-    read_back = csv_files.read_csv(spark, str(tmp_path / "out"), empty_as_null=False)
+    texts[0] = "a cell that spans\n\nseveral blocks\n" * 300
+    rows, folder = frame(spark, "a string, b string", zip(texts[::2], texts[1::2])), str(tmp_path / "o")
+    csv_files.write_csv(rows, folder)
+    read_back = csv_files.read_csv(small_blocks, folder, empty_as_null=False, split_above=split_above)
     assert tuples(read_back, "a", "b") == tuples(rows)
 
 
+def test_large_and_small_files_read_alike(small_blocks, tmp_path):
+    records = '1,"x\r\ny",z\r\n\r\n2\r\n3,"",4,5\r\n'
+    write(tmp_path / "in/[large].csv", "\ufeffa,b,\r\n" + records * 500)
+    write(tmp_path / "in/{small}.csv", "a,b,\r\n" + records)
+    whole = csv_files.read_csv(small_blocks, str(tmp_path / "in/*.csv"))
+    mixed = csv_files.read_csv(small_blocks, str(tmp_path / "in"), split_above=1_000)
+    assert tuples(mixed) == tuples(whole) and len(tuples(whole)) == 3 * 501
+
+
+@pytest.mark.parametrize("text", ['a\n5" disk\nb\n', 'a\n5" disk\nb\n3" disk\n', "other\n1\n"])
+def test_a_large_file_with_stray_quotes_or_another_header_fails(spark, tmp_path, text):
+    path = write(tmp_path / "large.csv", text)
+    with pytest.raises((BrokenQuotingError, *SPARK_ERRORS), match="large.csv"):
+        csv_files.read_csv(spark, path, header=["a"], split_above=0).collect()
+
+
 def test_an_export_replaces_the_previous_one_and_nothing_else(spark, warehouse, tmp_path):
     odd = {"title": AWKWARD, "rating": 8.100000381469727, "revenue_millions": float("inf")}
     movies = staged(spark, odd, dict.fromkeys(COLUMNS))

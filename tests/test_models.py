@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from loadgate.catalog.credits import GENRE, credits_of
 from loadgate.catalog.films import one_row_per_film
 from loadgate.datasets.movies import CHECKED_COLUMNS, FILM, MEASURES
+from loadgate.functions.numbers import strict_number
 from loadgate.models import failure_clusters, genres, imputation, plausibility, queries, repairs
 from loadgate.sources.tables import read_table
 from tests.builders import START, deliveries, fixes, payload, staged, stored_rejects, tuples, values
@@ -153,3 +154,14 @@ def test_repairs_follow_past_rewrites_and_fixes_of_the_same_film(spark):
         (4, "Rating", "6,25", "6.25", "rewrite", 0.5, 1),
         (5, "Revenue (Millions)", "", "12.5", "same_film", 0.5, 1),
     ]
+
+
+def test_suggested_repairs_mostly_equal_fixes_that_were_withheld(spark, medium_data):
+    made = read_table(spark, medium_data, "reject_fixes")
+    is_withheld = F.xxhash64("reject_id") > 2**62
+    rejects = read_table(spark, medium_data, "stg_rejects")
+    suggested = repairs.suggest_repairs(rejects, made.where(~is_withheld))
+    numbers = (strict_number(F.col(name)) for name in ("suggested_value", "new_value"))
+    pairs = tuples(suggested.join(made, ["reject_id", "header_name"]).select(*numbers))
+    hits = [suggestion == fix for suggestion, fix in pairs if fix is not None]
+    assert len(hits) >= 20 and mean(hits) > 0.6

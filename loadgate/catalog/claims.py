@@ -21,7 +21,8 @@ def versions(deliveries: DataFrame) -> DataFrame:
     a version's end and length from the next one.
     """
     dated = deliveries.where(F.col("captured_at").isNotNull())
-    records = judge(dated).clean("feed", *CAPTURE_ORDER).select(*FEED_FILM, *CAPTURE_ORDER, *TRACKED)
+    clean = judge(dated).clean("feed", *CAPTURE_ORDER)
+    records = clean.select(*FEED_FILM, *CAPTURE_ORDER, *TRACKED)
     state, one = F.struct(*TRACKED), F.lit(1)
     openings = over_groups(
         records.distinct(),
@@ -34,7 +35,11 @@ def versions(deliveries: DataFrame) -> DataFrame:
 
     successor = following(F.struct("captured_at", "position"))
     numbered = over_groups(
-        openings.drop("earlier_state"), FEED_FILM, ["position"], older=sum_before(one), next=successor
+        openings.drop("earlier_state", "record_id"),
+        FEED_FILM,
+        ["position"],
+        older=sum_before(one),
+        next=successor,
     )
     return numbered.select(
         *FEED_FILM,
@@ -91,8 +96,8 @@ def trust_scores(deliveries: DataFrame, iterations: int = 10, floor: float = 0.0
     says = _last_says(rated, "rating").withColumn("feeds", F.count("*").over(film))
     claims = snapshot(says.where(F.col("feeds") > 1).drop("feeds")).rows
 
-    start = F.count("*").alias("claims"), F.lit(0.0).alias("squared_error"), F.lit(1.0).alias("weight")
-    scores = snapshot(claims.groupBy("feed").agg(*start))
+    start = F.lit(0).alias("claims"), F.lit(0.0).alias("squared_error"), F.lit(1.0).alias("weight")
+    scores = snapshot(claims.select("feed", *start).distinct())
     consensus = F.sum(F.col("weight") * F.col("rating")).over(film) / F.sum("weight").over(film)
     by_film = claims.repartition(*FILM)
     for _ in range(iterations):

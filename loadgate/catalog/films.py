@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadgate.datasets.movies import CAPTURE_ORDER, COLUMNS, FILM, FILM_DETAILS, latest
@@ -16,13 +16,13 @@ CATALOG = "film_catalog"
 
 
 def remove_copies(warehouse: Warehouse, table: str = TABLES.staging) -> int:
-    """Keep one of each set of equal rows, with the set's size in ``copies``; return the rows removed.
+    """Keep one of each set of equal rows, with its number of ``copies``; return the rows removed.
 
     The old content stays in force until the new one is committed, so a stop loses nothing.
     """
     with warehouse.change() as change:
         staged = warehouse.read(table)
-        rows_before = sum(part.count for part in warehouse.parts(table))
+        rows_before = warehouse.count(table)
         earlier_copies = F.col("copies") if "copies" in staged.columns else F.lit(None)
         copies = F.sum(F.coalesce(earlier_copies, F.lit(1))).alias("copies")
         kept = change.replace(table, staged.groupBy(*staged.drop("copies").columns).agg(copies))
@@ -53,6 +53,38 @@ def build_catalog(staged: DataFrame, warehouse: Warehouse, table: str = CATALOG)
         return change.replace(table, one_row_per_film(staged)).rows
 
 
+def _with_origin(catalogue: DataFrame) -> DataFrame:
+    """A catalogue that nothing has been merged into yet has rows that come from no record."""
+    if "outcome" in catalogue.columns:
+        return catalogue
+    return catalogue.withColumns(
+        {
+            "captured_at": F.lit(None).cast("timestamp"),
+            "record_id": F.lit(None).cast("bigint"),
+            "outcome": F.lit("kept"),
+        }
+    )
+
+
+def _capture_order(row: Column) -> Column:
+    return F.struct(*(row[name].alias(name) for name in CAPTURE_ORDER))
+
+
+def _merged(catalogue: DataFrame, clean: DataFrame) -> DataFrame:
+    details = [*FILM_DETAILS, *CAPTURE_ORDER]
+    known = _with_origin(catalogue).select(*FILM, F.struct(*details, "outcome").alias("old"))
+    newest = clean.groupBy(*FILM).agg(latest(*details).alias("new"))
+
+    old, new = F.col("old"), F.col("new")
+    row = (
+        F.when(old.isNull(), new.withField("outcome", F.lit("inserted")))
+        .when(_capture_order(new) > _capture_order(old), new.withField("outcome", F.lit("updated")))
+        .otherwise(old)
+    )
+    merged = known.join(newest, FILM, "full").withColumn("row", row).select(*FILM, "row.*")
+    return merged.select(*COLUMNS, "outcome", "record_id", "captured_at")
+
+
 def merge_deliveries(
     deliveries: DataFrame, warehouse: Warehouse, table: str = CATALOG, rejects: str = TABLES.rejects
 ) -> DataFrame:
@@ -63,26 +95,9 @@ def merge_deliveries(
     ``outcome`` is ``inserted`` or ``updated`` after the last change to a row, else ``kept``.
     """
     load = delivery_load(deliveries, Tables(rejects=rejects))
-    newest = (
-        load.judged.clean(*CAPTURE_ORDER)
-        .groupBy(*FILM)
-        .agg(latest(*FILM_DETAILS, *CAPTURE_ORDER).alias("new"))
-    )
     with warehouse.change() as change:
-        stored = warehouse.read(table)
-        if "outcome" not in stored.columns:
-            origin = {"captured_at": "timestamp", "record_id": "bigint"}
-            stored = stored.withColumns({n: F.lit(None).cast(kind) for n, kind in origin.items()})
-            stored = stored.withColumn("outcome", F.lit("kept"))
-        known = stored.select(*FILM, F.struct(*FILM_DETAILS, *CAPTURE_ORDER, "outcome").alias("old"))
-
-        old, new = F.col("old"), F.col("new")
-        old_order, new_order = (F.struct(*(row[n].alias(n) for n in CAPTURE_ORDER)) for row in (old, new))
-        row = (
-            F.when(old.isNull(), new.withField("outcome", F.lit("inserted")))
-            .when(new_order > old_order, new.withField("outcome", F.lit("updated")))
-            .otherwise(old)
-        )
-        merged = known.join(newest, FILM, "full").select(*FILM, row.alias("row")).select(*FILM, "row.*")
-        load.append_one(change, rejects)
-        return change.replace(table, merged.select(*COLUMNS, "outcome", "record_id", "captured_at")).rows
+        rejected = load.append_one(change, rejects)
+        merged = _merged(warehouse.read(table), load.judged.clean(*CAPTURE_ORDER))
+        catalogue = change.replace(table, merged)
+    logger.info("%s holds %d films; rejected %d rows", table, catalogue.count, rejected.count)
+    return catalogue.rows

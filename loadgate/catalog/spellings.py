@@ -5,8 +5,8 @@ ASCII letters, by at most one inserted, deleted or replaced character.
 
 Titles are never compared at large. Each is turned into patterns with one wildcard, put in place
 of a character or between two. Titles share a pattern exactly if they are at most one edit apart,
-so everything that meets under a pattern is a match, and no more can meet there than the alphabet
-has characters.
+so everything that meets under a pattern is a match, and no more titles can meet there than the
+alphabet has characters.
 """
 
 import string
@@ -20,7 +20,7 @@ from loadgate.operators.joins import lookup
 from loadgate.sources.scratch import Sized, snapshot
 
 _SPELLING = ["folded", "release_year"]
-_BLOCK = ["before", "after", "two_years"]
+_PATTERN = ["before", "after"]
 
 
 def _films(staged: DataFrame) -> DataFrame:
@@ -35,41 +35,52 @@ def _numbered_spellings(films: DataFrame) -> Sized:
     return snapshot(spellings.withColumn("node", F.monotonically_increasing_id()))
 
 
-def _blocks(spellings: DataFrame) -> DataFrame:
-    """Each node under each of its patterns, in both two-year spans that hold its year.
+def _patterns(spellings: DataFrame) -> DataFrame:
+    """Each node and ``year`` under each of its patterns.
 
     A pattern is the hashes of the texts before and after its wildcard. Even steps put the
     wildcard between two characters and odd steps in place of one.
     """
-    title, year, step = F.col("folded"), F.col("release_year").cast("bigint"), F.col("step")
-    before = F.substring(title, 1, F.shiftright(step, 1))
-    after = F.substr(title, F.shiftright(step + 1, 1) + 1)
-    return (
-        spellings.withColumn("step", F.explode(F.sequence(F.lit(0), 2 * F.length(title))))
-        .select("node", "release_year", F.xxhash64(before).alias("before"), F.xxhash64(after).alias("after"))
-        .select("node", "before", "after", F.explode(F.array(year - 1, year)).alias("two_years"))
+    title, step = F.col("folded"), F.col("step")
+    each_step = F.explode(F.sequence(F.lit(0), 2 * F.length(title)))
+    return spellings.withColumn("step", each_step).select(
+        "node",
+        F.col("release_year").cast("bigint").alias("year"),
+        F.xxhash64(F.substring(title, 1, F.shiftright(step, 1))).alias("before"),
+        F.xxhash64(F.substr(title, F.shiftright(step + 1, 1) + 1)).alias("after"),
     )
 
 
-def _side(name: str) -> Column:
-    return F.struct(*FILM, "folded").alias(name)
+def _neighbour(offset: int) -> Column:
+    """The node next to this one under a pattern, by year, if it is at most a year away."""
+    by_year = Window.partitionBy(*_PATTERN).orderBy("year", "node")
+    is_near = F.abs(F.lead("year", offset).over(by_year) - F.col("year")) <= 1
+    return F.when(is_near, F.lead("node", offset).over(by_year))
+
+
+def _similar_nodes(spellings: DataFrame) -> DataFrame:
+    """Each ``node`` with itself and with every greater ``other`` that is similar to it.
+
+    The many patterns that a title shares with no other are dropped before the join.
+    """
+    marked = _patterns(spellings).withColumn("neighbour", F.coalesce(_neighbour(-1), _neighbour(1)))
+    shared = snapshot(marked.dropna(subset="neighbour").drop("neighbour")).rows
+    near_years = F.explode(F.sequence(F.col("year") - 1, F.col("year") + 1))
+    others = shared.withColumnRenamed("node", "other").withColumn("year", near_years)
+    pairs = shared.join(others.hint("merge"), [*_PATTERN, "year"]).select("node", "other")
+    different = pairs.where(F.col("node") < F.col("other")).distinct()
+    return different.union(spellings.select("node", F.col("node").alias("other")))
 
 
 def similar_pairs(staged: DataFrame) -> DataFrame:
     """Every pair of similar films once, the lesser first, with the ``edits`` between the titles."""
     films = _films(staged)
     spellings = _numbered_spellings(films)
-    blocks = _blocks(spellings.rows)
-    neighbours = (
-        blocks.join(blocks.withColumnRenamed("node", "other"), _BLOCK)
-        .where(F.col("node") <= F.col("other"))
-        .select("node", "other")
-        .distinct()
-    )
-
-    members = lookup(films, spellings, _SPELLING)
-    pairs = neighbours.join(members.select("node", _side("one")), "node").join(
-        members.select(F.col("node").alias("other"), _side("two")), "other"
+    members = lookup(films, spellings, _SPELLING).select("node", F.struct(*FILM, "folded"))
+    pairs = (
+        _similar_nodes(spellings.rows)
+        .join(members.toDF("node", "one"), "node")
+        .join(members.toDF("other", "two"), "other")
     )
     one, two = F.col("one"), F.col("two")
     lesser, greater = F.least(one, two), F.greatest(one, two)
@@ -85,16 +96,17 @@ def similar_pairs(staged: DataFrame) -> DataFrame:
 def identity_clusters(staged: DataFrame) -> DataFrame:
     """Each film with the most staged film that a chain of similar films links it to.
 
-    The nodes under one pattern are linked to the least of them rather than to each other, which
-    connects the same films without listing pairs.
+    Under each pattern a node is linked only to the next, which connects the same films without
+    listing their pairs.
     """
     films = _films(staged)
     spellings = _numbered_spellings(films)
-    least = F.min("node").over(Window.partitionBy(*_BLOCK))
-    components = connected_components(_blocks(spellings.rows).select(F.col("node").alias("a"), least.alias("b")))
+    links = _patterns(spellings.rows).select("node", _neighbour(1)).toDF("a", "b").dropna()
+    components = connected_components(links)
 
-    members = lookup(lookup(films, spellings, _SPELLING), components, ["node"], "left")
-    members = snapshot(members.select(*FILM, "staged_rows", F.coalesce("component", "node").alias("cluster")))
+    cluster = F.coalesce("component", "node").alias("cluster")
+    placed = lookup(lookup(films, spellings, _SPELLING), components, ["node"], "left")
+    members = snapshot(placed.select(*FILM, "staged_rows", cluster))
     canonical = F.min(F.struct(-F.col("staged_rows"), *FILM))
     clusters = members.rows.groupBy("cluster").agg(
         canonical["title"].alias("canonical_title"),

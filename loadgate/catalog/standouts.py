@@ -26,11 +26,13 @@ def outliers(films: DataFrame, spreads: float = 3.0, min_values: int = 20) -> Da
     values = finite_measures(snapshot(films.select(*FILM, decade, *MEASURES)).rows, *FILM, "decade")
 
     peers = ["decade", "field_name"]
-    quartiles = values_at(values, peers, "field_value", {"q1": quantile(1, 4), "q3": quantile(3, 4)})
+    positions = {"q1": quantile(1, 4), "q3": quantile(3, 4)}
+    quartiles = values_at(values, peers, "field_value", positions)
     fences = snapshot(quartiles.where(F.col("value_count") >= min_values))
 
     value, q1, q3 = F.col("field_value"), F.col("q1"), F.col("q3")
-    side = F.when(value < q1 - spreads * (q3 - q1), "low").when(value > q3 + spreads * (q3 - q1), "high")
+    reach = spreads * (q3 - q1)
+    side = F.when(value < q1 - reach, "low").when(value > q3 + reach, "high")
     return (
         lookup(values, fences, peers)
         .select(*FILM, "field_name", value, q1, q3, side.alias("side"))

@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 from importlib import import_module
 from pathlib import Path
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,6 +21,7 @@ from loadgate.streaming import deliveries, rejects
 from loadgate.streaming.runner import StreamRunner
 
 type Arguments = argparse.Namespace
+type Query = Callable[[SparkSession, str], DataFrame]
 type Job = Callable[[SparkSession, Settings, Arguments], object]
 
 _QUERY_PACKAGES = ("steps", "plans", "quality", "rejects", "catalog", "models")
@@ -164,9 +166,8 @@ def stream(spark: SparkSession, settings: Settings, args: Arguments) -> None:
     start(runner, *args.folders, *targets).awaitTermination()
 
 
-def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """Every report and trial run that takes a session and a data folder."""
-    modules = (import_module(f"loadgate.{package}.queries") for package in _QUERY_PACKAGES)
+def queries_of(*modules: ModuleType) -> dict[str, Query]:
+    """The public functions that the modules define."""
     return {
         name: function
         for module in modules
@@ -175,6 +176,11 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
+def named_queries() -> dict[str, Query]:
+    """Every report and trial run that takes a session and a data folder."""
+    return queries_of(*(import_module(f"loadgate.{name}.queries") for name in _QUERY_PACKAGES))
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("loadgate", description="Load raw data and check every row.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")

@@ -12,7 +12,8 @@ WITH stripped AS (
         CASE WHEN regexp_full_match(COLUMNS('^i_(.*)'), '[+-]?\d(_?\d){0,37}')
             THEN replace(COLUMNS('^i_(.*)'), '_', '')::HUGEINT END AS "v_\1",
         CASE WHEN regexp_full_match(COLUMNS('^n_(.*)'),
-            '(?i)[+-]?(nan|inf|infinity|(\d(_?\d)*(\.(\d(_?\d)*)?)?|\.\d(_?\d)*)(e[+-]?\d(_?\d)*)?)')
+            '(?i)[+-]?(nan|inf|infinity|'
+            || '(\d(_?\d)*(\.(\d(_?\d)*)?)?|\.\d(_?\d)*)(e[+-]?\d(_?\d)*)?)')
             THEN replace(COLUMNS('^n_(.*)'), '_', '')::DOUBLE END AS "v_\1"
     FROM stripped
 )

@@ -11,8 +11,9 @@ from loadgate.functions.text import or_empty
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
-# Possessive quantifiers keep matching linear, and off the stack, for cells of any length.
-_CELL = r'(?:"(?:[^"]++|"")*+")?+[^,\n]*+'
+# A doubled quote reads as two quoted stretches in a row. Repeating groups possessively keeps
+# matching linear, and off the stack, for cells of any length.
+_CELL = r'(?:"[^"]*")*+[^,\n]*'
 _RECORD = rf"(?=[^\n]){_CELL}(?:,{_CELL})*+"
 
 
@@ -71,4 +72,6 @@ def record_json(header: Column, cells: Column) -> Column:
     names = F.concat(header, surplus_names)
     keys = F.array_distinct(names)
     values = F.transform(keys, lambda key: or_empty(F.get(cells, last_index(names, key))))
-    return F.to_json(F.map_from_arrays(keys, values))
+    is_regular = (F.size(cells) == F.size(header)) & (F.array_distinct(header) == header)
+    record = F.when(is_regular, F.map_from_arrays(header, cells))
+    return F.to_json(record.otherwise(F.map_from_arrays(keys, values)))

@@ -17,7 +17,7 @@ WIDEST_INTEGER = "decimal(38,0)"
 _PLAIN_INTEGER = r"\A[0-9]{1,18}\z"
 _PLAIN_NUMBER = r"\A[0-9]++\.?[0-9]*+\z"
 
-_STRICT_PADDING = "[" + "".join(f"\\u{ord(char):04x}" for char in WHITE_SPACE) + "]*+"
+_STRICT_PADDING = r"[\s\x1c-\x1f\x85\p{Z}]*+"
 _STRICT_DIGITS = "[0-9](?:_?[0-9])*+"
 _STRICT_INTEGER = "[+-]?[0-9](?:_?[0-9]){0,37}+"
 _STRICT_NUMBER = (
@@ -77,7 +77,8 @@ def lenient_integer(cell: Column, width: str = "int") -> Column:
 
 def lenient_number(cell: Column) -> Column:
     """Read the nearest 32-bit float; ``7f`` is 7 and ``1e39`` is infinity."""
-    is_number = cell.rlike(_PLAIN_NUMBER) | cell.rlike(_whole_cell(_LENIENT_NUMBER, _LENIENT_PADDING))
+    grammar = _whole_cell(_LENIENT_NUMBER, _LENIENT_PADDING)
+    is_number = cell.rlike(_PLAIN_NUMBER) | cell.rlike(grammar)
     return F.when(is_number, cell.try_cast("float"))
 
 

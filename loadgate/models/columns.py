@@ -5,8 +5,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadgate.functions.numbers import finite, strict_number
-from loadgate.functions.text import words
+from loadgate.functions.numbers import strict_number
 from loadgate.models.roles import HOLDOUT, TRAINING, UNKNOWN
 from loadgate.operators.bayes import NaiveBayes
 from loadgate.sources.scratch import snapshot
@@ -15,16 +14,8 @@ from loadgate.spec import DatasetSpec
 
 MIN_CELLS = 5
 
-# Yes-or-no traits of a cell.
-_TRAITS = {
-    "digits": r"\A\s*[0-9]+\s*\z",
-    "one_decimal": r"\A\s*[0-9]+[.,][0-9]\s*\z",
-    "two_decimals": r"[0-9][.,][0-9]{2}\b",
-    "comma": ",",
-    "space_between_words": r"\p{L} \p{L}",
-    "small_word": r" \p{Ll}",
-    "full_stop": r"\.\s*\z",
-}
+# Numbers count as at most 2**24, so that one absurd cell does not decide for its column.
+_LARGEST_MAGNITUDE = 24.0
 
 
 def _steps(name: str, amount: Column, per_unit: float) -> Column:
@@ -32,20 +23,34 @@ def _steps(name: str, amount: Column, per_unit: float) -> Column:
     return F.concat_ws(":", F.lit(f"{name}/{per_unit}"), F.floor(amount * per_unit).cast("string"))
 
 
-def _fingerprint() -> Column:
+def _traits(cell: Column, number: Column) -> dict[str, Column]:
+    """Yes-or-no questions about a cell."""
+    decimals = F.length(cell) - F.instr(cell, ".")
+    return {
+        "whole_number": number.isNotNull() & ~cell.contains("."),
+        "one_decimal": number.isNotNull() & cell.contains(".") & (decimals == 1),
+        "more_decimals": number.isNotNull() & cell.contains(".") & (decimals > 1),
+        "counts_up": (F.abs(number - F.col("record_no")) <= 3).eqNullSafe(True),
+        "comma": cell.contains(","),
+        "space": F.trim(cell).contains(" "),
+        "small_word": cell.rlike(" [a-z]"),
+        "full_stop": cell.endswith("."),
+    }
+
+
+def _fingerprint(cell: Column, number: Column) -> Column:
     """Aggregate: a fixed number of tokens that describe a column, however many cells it has."""
-    cell = F.col("cell")
+    spaces = F.octet_length(cell) - F.octet_length(F.replace(cell, F.lit(" ")))
+    magnitude = F.least(F.log2(F.abs(number) + 1), F.lit(_LARGEST_MAGNITUDE))
     sizes = {
         "length": F.log2(F.length(cell)),
-        "words": F.log2(F.size(words(cell)) + 1),
-        "number": F.log2(F.abs(finite(F.col("number"))) + 1),
+        "words": F.log2(spaces + 1),
+        "magnitude": F.when(number.isNotNull(), magnitude),
     }
-    shares = {name: cell.rlike(pattern) for name, pattern in _TRAITS.items()}
-    shares["counts_up"] = (F.abs(F.col("number") - F.col("record_no")) <= 3).eqNullSafe(True)
-    typical = {name: F.percentile_approx(size, 0.5, 100) for name, size in sizes.items()}
+    shares = {name: F.avg(has.cast("int")) for name, has in _traits(cell, number).items()}
     return F.array(
-        *(_steps(name, F.avg(has.cast("int")), 2.9) for name, has in shares.items()),
-        *(_steps(name, size, per_unit) for name, size in typical.items() for per_unit in (0.5, 2)),
+        *(_steps(name, F.least(share, F.lit(0.99)), 3) for name, share in shares.items()),
+        *(_steps(name, F.avg(size), steps) for name, size in sizes.items() for steps in (0.5, 2)),
     )
 
 
@@ -59,6 +64,7 @@ def recognise_columns(uploads: DataFrame, spec: DatasetSpec, holdout_from: datet
     name = F.col("header_name")
     known_role = F.when(F.col("arrived_at") >= F.lit(holdout_from), HOLDOUT).otherwise(TRAINING)
     role = F.when(name.isin(spec.headers), known_role).otherwise(UNKNOWN)
+    tokens = _fingerprint(F.col("cell"), F.col("number")).alias("tokens")
     columns = snapshot(
         csv_records(uploads)
         .select("*", F.posexplode_outer("cells").alias("index", "cell"))
@@ -66,7 +72,7 @@ def recognise_columns(uploads: DataFrame, spec: DatasetSpec, holdout_from: datet
         .where(name.isNotNull() & (F.col("cell") != ""))
         .withColumn("number", strict_number(F.col("cell")))
         .groupBy("file_id", (F.col("index") + 1).alias("column_no"), name, role.alias("row_role"))
-        .agg(F.count("*").alias("filled"), _fingerprint().alias("tokens"))
+        .agg(F.count("*").alias("filled"), tokens)
         .where(F.col("filled") >= MIN_CELLS)
         .drop("filled")
     ).rows

@@ -10,7 +10,7 @@ from loadgate.sources.scratch import snapshot
 
 
 def failure_shares(deliveries: DataFrame) -> DataFrame:
-    """Per file, its distinct ``records`` and the share of them in which each checked field fails."""
+    """Per file, its distinct ``records`` and the share of them that fail in each checked field."""
     judged = judge(deliveries)
     fails = (judged.message(name).isNotNull().cast("int").alias(name) for name in CHECKED_COLUMNS)
     records = judged.rows.select("source_file", "record_id", *fails).distinct()
@@ -33,5 +33,8 @@ def cluster_files(deliveries: DataFrame, clusters: int = 8, seed: int = 0) -> Da
     one_row_per_cluster = assigned.groupBy("prediction").agg(means.alias("centre"))
     distance = F.sqrt(sum((F.col(name) - F.col("centre")[name]) ** 2 for name in CHECKED_COLUMNS))
     return assigned.join(F.broadcast(one_row_per_cluster), "prediction").select(
-        "source_file", "records", (F.col("prediction") + 1).alias("cluster_no"), distance.alias("distance")
+        "source_file",
+        "records",
+        (F.col("prediction") + 1).alias("cluster_no"),
+        distance.alias("distance"),
     )

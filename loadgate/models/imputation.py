@@ -43,13 +43,15 @@ def _records(deliveries: DataFrame, target: str, may_also_lack: tuple[str, ...]
     knows_it = judged.is_valid & finite(judged.value(target)).isNotNull()
     role = F.when(knows_it, role_by_year(judged.value("release_year"))).when(only_lacks_it, MISSING)
     records = keep(judged.rows.withColumn("row_role", role), F.col("row_role").isNotNull())
-    return snapshot(records.select("record_id", "row_role", *judged.values(*FILM, *MEASURES)).distinct()).rows
+    numbers = records.select("record_id", "row_role", *judged.values(*FILM, *MEASURES))
+    return snapshot(numbers.distinct()).rows
 
 
 def _features(usual_rating: float, extra: list[str]) -> list[Column]:
     log_votes = F.log1p("votes")
     rating = F.nanvl("rating", F.lit(usual_rating))
-    return [log_votes, log_votes**2, rating, *map(F.col, ["runtime_minutes", "release_year", *extra])]
+    plain = map(F.col, ["runtime_minutes", "release_year", *extra])
+    return [log_votes, log_votes**2, rating, *plain]
 
 
 def _least_squares(examples: DataFrame, features: list[Column]) -> Column:
@@ -74,7 +76,10 @@ def _learn(records: DataFrame, label: Column, extra_features: list[str]) -> Esti
         .select("release_year", "example.*")
     )
     least, middle, most, usual_rating = examples.rows.agg(
-        F.min("label"), F.percentile_approx("label", 0.5), F.max("label"), F.avg(finite(F.col("rating")))
+        F.min("label"),
+        F.percentile_approx("label", 0.5),
+        F.max("label"),
+        F.avg(finite(F.col("rating"))),
     ).first()
     if not examples.count:
         return Estimate(F.lit(0.0))

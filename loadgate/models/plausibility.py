@@ -34,7 +34,7 @@ def misfits(films: DataFrame, limit: float = MISFIT_LIMIT) -> DataFrame:
 
     One aggregation yields the five means and their covariances; nothing else leaves the cluster.
     """
-    usable = {name: F.when(F.col(name) >= 0, finite(F.col(name).cast("double"))) for name in MEASURES}
+    usable = {n: F.when(F.col(n) >= 0, finite(F.col(n).cast("double"))) for n in MEASURES}
     points = films.select(*FILM, *MEASURES).withColumns(usable).dropna()
     points = snapshot(points.withColumns({name: F.log1p(name) for name in _ON_LOG_SCALE})).rows
 

@@ -11,19 +11,20 @@ Two kinds of lesson are drawn from past fixes that made their cell valid:
     This is what helps with blank cells. It does not hold for ranks, which belong to a delivery.
 """
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadgate.datasets import movies
-from loadgate.datasets.movies import FILM, HEADERS, STRICT_MOVIES
+from loadgate.datasets.movies import CHECKED_COLUMNS, FILM, HEADERS, STRICT_MOVIES
 from loadgate.functions import text
-from loadgate.operators import checks
 from loadgate.operators.joins import lookup
 from loadgate.operators.validation import keep
 from loadgate.rejects.payloads import unpack_payloads
 from loadgate.rejects.upkeep import final_fixes
 from loadgate.sources.scratch import Sized, snapshot
-from loadgate.spec import STRICT
 
 _CELL = ["reject_id", "header_name"]
 _SHAPE = ["header_name", "shape"]
@@ -55,16 +56,13 @@ def _rewritten(bad: Column, rewrite: Column) -> Column:
     return F.array_join(F.transform(F.split(rewrite, "[{}]"), filled), "")
 
 
-def _valid_only(cells: DataFrame, value: str) -> DataFrame:
-    """Keep the rows whose ``value`` passes the strict rule of their ``header_name``."""
-    cell, passes = F.col(value), F.lit(False)
-    for rule in STRICT_MOVIES.rules:
-        field = STRICT_MOVIES.field(rule.column)
-        reading = checks.read_text_cell(cell, field)
-        cells = cells.withColumn(f"_as_{field.type}", reading)
-        message = checks.rule_message(rule, field, text.is_blank(cell), F.col(f"_as_{field.type}"), STRICT)
-        passes |= (F.col("header_name") == field.header) & message.isNull()
-    return keep(cells, passes).drop(*(name for name in cells.columns if name.startswith("_as_")))
+def _valid_only(cells: DataFrame) -> DataFrame:
+    """Keep the rows whose ``new_value`` passes the strict rule of their ``header_name``."""
+    is_about = {name: F.col("header_name") == HEADERS[name] for name in CHECKED_COLUMNS}
+    alone = (F.when(applies, F.col("new_value")).alias(name) for name, applies in is_about.items())
+    judged = movies.judge(cells.select(F.struct("*").alias("row"), "header_name", *alone))
+    passes = (applies & judged.message(name).isNull() for name, applies in is_about.items())
+    return keep(judged.rows, reduce(or_, passes)).select("row.*")
 
 
 def _failing_cells(rejects: DataFrame) -> DataFrame:
@@ -98,12 +96,14 @@ def _majority(lessons: DataFrame, keys: list[str], answer: str) -> Sized:
     return snapshot(winners.dropna(subset=answer))
 
 
-def suggest_repairs(rejects: DataFrame, fixes: DataFrame, min_confidence: float = 0.25) -> DataFrame:
+def suggest_repairs(
+    rejects: DataFrame, fixes: DataFrame, min_confidence: float = 0.25
+) -> DataFrame:
     """The most trusted valid suggestion for each failing cell of the rejects without any fix."""
     failing = snapshot(_failing_cells(rejects)).rows
     fixed = failing.join(final_fixes(fixes, STRICT_MOVIES), _CELL)
     lessons = snapshot(
-        _valid_only(fixed.withColumn("new_value", text.strip(F.col("new_value"))), "new_value")
+        _valid_only(fixed.withColumn("new_value", text.strip(F.col("new_value"))))
         .withColumn("rewrite", _rewrite_between(F.col("cell"), F.col("new_value")))
     ).rows
 
@@ -113,13 +113,15 @@ def suggest_repairs(rejects: DataFrame, fixes: DataFrame, min_confidence: float
     )
     film_facts = lessons.where(F.col("header_name") != HEADERS["rank_num"])
     by_film = lookup(untouched, _majority(film_facts, _FILM_CELL, "new_value"), _FILM_CELL)
-    candidates = _valid_only(by_rewrite.drop("rewrite"), "new_value").unionByName(
+    candidates = _valid_only(by_rewrite.drop("rewrite")).unionByName(
         by_film.withColumn("method", F.lit("same_film"))
     )
-    best = F.max(F.struct("confidence", "support", "method", F.col("new_value").alias("suggested_value")))
+    suggestion = F.col("new_value").alias("suggested_value")
+    best = F.max(F.struct("confidence", "support", "method", suggestion))
     return (
         candidates.where(F.col("confidence") >= min_confidence)
         .groupBy(*_CELL, "cell")
         .agg(best.alias("best"))
-        .select(*_CELL, "cell", "best.suggested_value", "best.method", "best.confidence", "best.support")
+        .select(*_CELL, "cell", "best.*")
+        .select(*_CELL, "cell", "suggested_value", "method", "confidence", "support")
     )

@@ -46,9 +46,10 @@ def probe_filter(rows: DataFrame, keys: list[str], summary: DataFrame, flag: str
     (blocks,) = summary.select("blocks").first() or (1,)
     key_hash = F.col("_key_hash")
     has_bits = (F.col(word).bitwiseAND(_bit(key_hash, word)) != 0 for word in _WORDS)
+    has_all_bits = reduce(operator.and_, has_bits).eqNullSafe(True)
     return (
         rows.withColumn("_key_hash", F.xxhash64(*keys))
         .withColumn("block_no", _block_no(key_hash, blocks))
         .join(summary, "block_no", "left")
-        .select(*rows.columns, F.coalesce(reduce(operator.and_, has_bits), F.lit(False)).alias(flag))
+        .select(*rows.columns, has_all_bits.alias(flag))
     )

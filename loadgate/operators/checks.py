@@ -85,11 +85,13 @@ def rule_message(rule: Rule, field: Field, missing: Column, value: Column, profi
     Bounds are checked before the value is narrowed to its stored type, so that a huge year is
     out of range. A value within bounds that the stored type cannot hold counts as unreadable.
     """
+    if field.type == "text" and not rule.required:
+        return F.lit(None).cast("string")
     if_missing = (rule.if_missing or f"Missing {field.name}") if rule.required else None
     if_unreadable = rule.if_unreadable or unreadable_message(field)
     if_out_of_range = rule.if_out_of_range or f"{field.name} out of range"
 
-    when_missing = F.when(missing, F.lit(if_missing).cast("string"))
+    when_missing = F.when(missing, if_missing)
     if field.type == "text":
         return when_missing
     return (

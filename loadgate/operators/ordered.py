@@ -31,6 +31,10 @@ class Measure:
     summarise: Callable[[Column, Column], Column]
     merge: Callable[[Column, Column], Column]
 
+    @property
+    def column(self) -> Column:
+        return F.col(self.value) if isinstance(self.value, str) else self.value
+
 
 def _nearest(value: Column | str) -> Column:
     return F.last(value, ignorenulls=True)
@@ -78,11 +82,20 @@ def group_total(value: Column | str) -> Measure:
 
 def _window(reach: str, partition: list[str], order: list[str]) -> WindowSpec:
     """Looks back in reverse order for later rows, as Spark recomputes forward frames per row."""
-    window = Window.partitionBy(*partition).orderBy(*map(F.desc if reach == "after" else F.asc, order))
+    direction = F.desc if reach == "after" else F.asc
+    window = Window.partitionBy(*partition).orderBy(*map(direction, order))
     end = Window.unboundedFollowing if reach == "all" else -1
     return window.rowsBetween(Window.unboundedPreceding, end)
 
 
+def _sliced(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    """One slice per shuffle partition; stored, as Spark samples the boundaries anew on each run."""
+    slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hashed = rows.withColumn("_hash", F.xxhash64(F.struct(*keys)))
+    ranged = hashed.repartitionByRange(slices, "_hash", *order)
+    return snapshot(ranged.withColumn("_slice", F.spark_partition_id())).rows
+
+
 def _carried(sliced: DataFrame, order: list[str], measures: dict[str, Measure]) -> DataFrame:
     """For each slice of a group that spans several, each measure over the slices in its reach."""
     opening_groups = sliced.groupBy("_slice").agg(F.min("_hash").alias("_hash")).drop("_slice")
@@ -103,14 +116,10 @@ def over_groups(
 ) -> DataFrame:
     """Add one column per measure, computed within each group of equal ``keys``.
 
-    ``order`` must tell a group's rows apart. Slices are stored before use because Spark samples
-    their boundaries anew each time it runs a range partitioning.
+    ``order`` must tell a group's rows apart.
     """
-    ranged = rows.withColumn("_hash", F.xxhash64(F.struct(*keys))).repartitionByRange("_hash", *order)
-    sliced = snapshot(ranged.withColumn("_slice", F.spark_partition_id())).rows.withColumns(
-        {"_group": F.struct(*keys)}
-        | {n: F.col(m.value) if isinstance(m.value, str) else m.value for n, m in measures.items()}
-    )
+    inputs = {name: measure.column for name, measure in measures.items()}
+    sliced = _sliced(rows, keys, order).withColumns({"_group": F.struct(*keys), **inputs})
     within = {
         name: measure.fold(name).over(_window(measure.reach, ["_hash", *keys, "_slice"], order))
         for name, measure in measures.items()

@@ -53,4 +53,5 @@ def log_bad_deliveries(deliveries: DataFrame, folder: str) -> None:
 def read_reject_log(spark: SparkSession, folder: str) -> DataFrame:
     """A reject log under the staged column names; empty cells are empty texts."""
     header = list(LOG_HEADER.values())
-    return read_csv(spark, folder, header=header, empty_as_null=False).select(*header).toDF(*LOG_HEADER)
+    log = read_csv(spark, folder, header=header, empty_as_null=False)
+    return log.select(*header).toDF(*LOG_HEADER)

@@ -1,6 +1,6 @@
 """The whole nightly run: load, log the rejects, audit that log and export the clean data."""
 
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from datetime import UTC, datetime
 from functools import reduce
 
@@ -19,20 +19,26 @@ from loadgate.sources.csv_files import read_csv
 
 @dataclass(frozen=True)
 class RunReport:
-    """A run's load, and each output as it now stands with the rows that the run put there."""
+    """A run's load, and each of its outputs as it was before the run and as it is now.
+
+    An output that the run writes anew has no entry in ``rows_before``.
+    """
 
     load: LoadReport
-    outputs: dict[str, tuple[DataFrame, int | None]]
+    rows_before: dict[str, int]
+    outputs: dict[str, DataFrame]
 
     def sizes(self) -> DataFrame:
-        """Count each output as it reads back. One that the run wrote anew held nothing before."""
-
-        def size(name: str, rows: DataFrame, added: int | None) -> DataFrame:
-            before = F.lit(0).cast("bigint") if added is None else F.count("*") - added
-            return rows.agg(F.lit(name), before, F.count("*"))
-
-        sizes = reduce(DataFrame.union, (size(name, *state) for name, state in self.outputs.items()))
-        return sizes.toDF("output_name", "rows_before", "rows_after")
+        """Each output's rows before the run, and the rows that can be read back from it now."""
+        sizes = (
+            rows.agg(
+                F.lit(name).alias("output_name"),
+                F.lit(self.rows_before.get(name, 0)).cast("bigint").alias("rows_before"),
+                F.count("*").alias("rows_after"),
+            )
+            for name, rows in self.outputs.items()
+        )
+        return reduce(DataFrame.union, sizes)
 
 
 def run_all(spark: SparkSession, settings_path: str) -> RunReport:
@@ -45,17 +51,14 @@ def run_all(spark: SparkSession, settings_path: str) -> RunReport:
     store, tables = settings.open_store(spark), settings.tables
     source, logs, export = map(settings.paths.require, ("source_csv", "rejected_csv", "export_csv"))
     log = f"{logs}/{datetime.now(UTC):%Y%m%dT%H%M%S.%fZ}"
+    rows_before = {table: store.count(table) for table in astuple(tables)}
 
     load = ingest_movies(source, store, tables)
     write_reject_log(unpack_payloads(load.rejects.rows, "source_file", "error_reason"), log)
     audited = audit_reject_log(log, store, tables.audit)
     export_staging(store, export, tables.staging)
 
-    outputs = {
-        tables.staging: (store.read(tables.staging), load.rows_inserted),
-        tables.rejects: (store.read(tables.rejects), load.rows_rejected),
-        "reject_log": (read_reject_log(spark, log), None),
-        tables.audit: (store.read(tables.audit), audited.count),
-        "clean_export": (read_csv(spark, export, header=movies.COLUMNS), None),
-    }
-    return RunReport(load, outputs)
+    outputs = {table: store.read(table) for table in astuple(tables)}
+    outputs["reject_log"] = read_reject_log(spark, log)
+    outputs["clean_export"] = read_csv(spark, export, header=movies.COLUMNS)
+    return RunReport(load, rows_before, outputs)

@@ -5,10 +5,12 @@ import logging
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadgate.datasets.movies import HEADERS
+from loadgate.functions.text import column
 from loadgate.operators.joins import lookup
 from loadgate.plans.movies import delivery_load
 from loadgate.settings import TABLES, Tables
-from loadgate.sources.scratch import measure, snapshot
+from loadgate.sources.scratch import Sized, measure, snapshot
 from loadgate.sources.store import Route, Store
 from loadgate.spec import LENIENT, STRICT
 
@@ -25,13 +27,26 @@ def _judged_by_profile(deliveries: DataFrame, tables: Tables) -> tuple[DataFrame
     """Rows and routes that follow each row's own ``rule_profile``, all in one scan."""
     strict = delivery_load(deliveries, tables, STRICT, tuple(FILE))
     lenient = delivery_load(strict.judged.rows, tables, LENIENT, tuple(FILE))
-    routes = {}
+    routes, is_lenient = {}, F.col("rule_profile") == LENIENT
     for (table, first), second in zip(strict.routes.items(), lenient.routes.values(), strict=True):
         columns = {n: _by_profile(value, second.columns[n]) for n, value in first.columns.items()}
-        routes[table] = Route(_by_profile(first.condition, second.condition), columns, first.stamp)
+        condition = (~is_lenient & first.condition) | (is_lenient & second.condition)
+        routes[table] = Route(condition, columns, first.stamp)
     return lenient.judged.rows, routes
 
 
+def _file_verdicts(profiled: DataFrame, tables: Tables) -> Sized:
+    judged, routes = _judged_by_profile(profiled, tables)
+    is_rejected = routes[tables.rejects].condition
+    return snapshot(
+        judged.groupBy(*FILE, "rule_profile", "max_reject_share")
+        .agg(F.count("*").alias("rows_read"), F.count_if(is_rejected).alias("rows_rejected"))
+        .withColumn("reject_share", F.col("rows_rejected") / F.col("rows_read"))
+        .withColumn("is_held", (F.col("reject_share") > F.col("max_reject_share")).eqNullSafe(True))
+        .drop("max_reject_share")
+    )
+
+
 def ingest_through_gate(
     deliveries: DataFrame,
     feeds: DataFrame,
@@ -42,29 +57,20 @@ def ingest_through_gate(
     """Load the files that pass, quarantine the others untouched, and return each file's verdict.
 
     A file is held if its share of bad rows exceeds its feed's ``max_reject_share``. An unknown
-    feed is judged strictly and has no limit. The first pass reads only the checked columns.
+    feed is judged strictly and has no limit. A first pass over the checked columns alone judges
+    the files; a second writes all three tables.
     """
     settings = measure(feeds.select("feed", "rule_profile", "max_reject_share"))
-    profiled = lookup(deliveries, settings, ["feed"], "left").withColumn(
-        "rule_profile", _by_profile(F.lit(STRICT), F.lit(LENIENT))
-    )
-    judged, routes = _judged_by_profile(profiled, tables)
-    verdicts = snapshot(
-        judged.groupBy(*FILE, "rule_profile", "max_reject_share")
-        .agg(
-            F.count("*").alias("rows_read"),
-            F.count_if(routes[tables.rejects].condition).alias("rows_rejected"),
-        )
-        .withColumn("reject_share", F.col("rows_rejected") / F.col("rows_read"))
-        .withColumn("is_held", (F.col("reject_share") > F.col("max_reject_share")).eqNullSafe(True))
-        .drop("max_reject_share")
-    )
+    profile = _by_profile(F.lit(STRICT), F.lit(LENIENT))
+    profiled = lookup(deliveries, settings, ["feed"], "left").withColumn("rule_profile", profile)
+    verdicts = _file_verdicts(profiled, tables)
 
-    held = measure(verdicts.rows.where("is_held").select(*FILE))
-    held_rows = lookup(deliveries, held, FILE, "left_semi").select(*deliveries.columns)
+    held = measure(verdicts.rows.where("is_held").select(*FILE, "is_held"))
+    judged, routes = _judged_by_profile(lookup(profiled, held, FILE, "left"), tables)
+    untouched = {name: column(HEADERS.get(name, name)) for name in deliveries.columns}
     with store.change() as change:
-        written = change.append_routed(lookup(judged, held, FILE, "left_anti"), routes)
-        change.append(quarantine, held_rows)
+        routes = {quarantine: Route(F.col("is_held"), untouched)} | routes
+        written = change.append_routed(judged, routes)
     logger.info("held back %d of %d files in %s", held.count, verdicts.count, quarantine)
 
     inserted = written[tables.staging].rows.groupBy(*FILE).agg(F.count("*").alias("rows_inserted"))

@@ -102,7 +102,7 @@ class Load:
 
 
 def stored_rows(store: Store, targets: Targets) -> DataFrame:
-    """Both tables as one, told apart by ``target``; a table's rows are null in the other's columns."""
+    """Both tables as one, told apart by ``target``; rows are null in the other table's columns."""
     clean = store.read(targets.staging).withColumn("target", F.lit(CLEAN))
     rejects = store.read(targets.rejects).withColumn("target", F.lit(REJECT))
     unstamped = rejects.drop(REJECT_STAMP.id_column, REJECT_STAMP.time_column)
@@ -112,8 +112,9 @@ def stored_rows(store: Store, targets: Targets) -> DataFrame:
 def stored_counts(store: Store, targets: Targets, by: list[str], *totals: Column) -> DataFrame:
     """``rows_inserted``, ``rows_rejected`` and any control totals, by trace columns."""
     is_clean = F.col("target") == CLEAN
-    counts = F.count_if(is_clean).alias("rows_inserted"), F.count_if(~is_clean).alias("rows_rejected")
-    return stored_rows(store, targets).groupBy(*by).agg(*counts, *totals)
+    inserted = F.count_if(is_clean).alias("rows_inserted")
+    rejected = F.count_if(~is_clean).alias("rows_rejected")
+    return stored_rows(store, targets).groupBy(*by).agg(inserted, rejected, *totals)
 
 
 def stored_reasons(store: Store, targets: Targets) -> DataFrame:

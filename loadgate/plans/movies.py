@@ -32,7 +32,7 @@ def ingest_movies(
 
 
 def ingest_movies_leniently(spark: SparkSession, settings_path: str) -> LoadReport:
-    """Load the files that a settings file names by the lenient rules, and log a few of each kind."""
+    """Load the files that a settings file names leniently, and log a few rows of each outcome."""
     settings = Settings.read(spark, settings_path)
     source = settings.paths.require("source_csv")
     report = ingest_movies(source, settings.open_store(spark), settings.tables, LENIENT)

@@ -25,7 +25,8 @@ def ingest_from_spec(spark: SparkSession, data_dir: str) -> DataFrame:
     for name in SPEC_DATASETS:
         spec = specs.rooted_at(packaged_spec(name), Location(spark, data_dir))
         specs.ingest_dataset(spec, warehouse)
-        counts.append(stored_reasons(warehouse, spec.targets).select(F.lit(name).alias("dataset"), "*"))
+        reasons = stored_reasons(warehouse, spec.targets)
+        counts.append(reasons.select(F.lit(name).alias("dataset"), "*"))
     return reduce(DataFrame.union, counts)
 
 
@@ -61,7 +62,8 @@ def file_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_ragged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The uploaded records with too few or too many cells, after they have been quarantined."""
-    return uploads.quarantine_ragged(read_table(spark, data_dir, "movie_files"), empty_warehouse(spark))
+    files = read_table(spark, data_dir, "movie_files")
+    return uploads.quarantine_ragged(files, empty_warehouse(spark))
 
 
 def export_reject_log(spark: SparkSession, data_dir: str) -> DataFrame:

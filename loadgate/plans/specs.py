@@ -35,7 +35,7 @@ def rooted_at(spec: DatasetSpec, folder: Location) -> DatasetSpec:
 
 
 def json_load(uploads: DataFrame, spec: DatasetSpec) -> Load:
-    """The load of uploaded JSON arrays. An unreadable file becomes one reject that holds its text."""
+    """The load of uploaded JSON arrays. An unreadable file is one reject that holds its text."""
     records = json_records(uploads).select(
         "file_id",
         F.struct("source_file", "members", "unreadable_text").alias("_record"),

@@ -12,7 +12,7 @@ from loadgate.plans.load import Load, LoadReport, stored_counts
 from loadgate.plans.movies import votes_sum
 from loadgate.sources.scratch import Sized, snapshot
 from loadgate.sources.store import Store
-from loadgate.sources.uploads import csv_records, named_cells
+from loadgate.sources.uploads import csv_records, scan_csv_uploads
 from loadgate.sources.warehouse import Warehouse
 from loadgate.spec import DatasetSpec, Targets
 
@@ -26,21 +26,21 @@ FAILED = "failed"
 _COUNTS = ["rows_inserted", "rows_rejected"]
 
 
-def record_load(records: DataFrame, spec: DatasetSpec) -> Load:
-    """The load of CSV records that carry their own header, traced by ``file_id``.
+def upload_load(uploads: DataFrame, spec: DatasetSpec) -> Load:
+    """The load of uploads, each read by its own header and traced by ``file_id``.
 
     A column that a header lacks is blank in all records of that file. Payloads keep the file's
     extra columns and surplus cells.
     """
     as_delivered = F.struct("source_file", "header", "cells").alias("_record")
-    rows = named_cells(records, {name: name for name in spec.headers}, "file_id", as_delivered)
+    rows = scan_csv_uploads(uploads, {name: name for name in spec.headers}, as_delivered)
     payload = record_json(F.col("_record.header"), F.col("_record.cells"))
     return Load(Validation(rows, spec), F.col("_record.source_file"), payload, trace=("file_id",))
 
 
 def ingest_uploads(uploads: DataFrame, spec: DatasetSpec, store: Store) -> LoadReport:
     """Load every record of every upload, copies included."""
-    return record_load(csv_records(uploads), spec).run(store)
+    return upload_load(uploads, spec).run(store)
 
 
 def upload_accounts(uploads: DataFrame, store: Store, targets: Targets) -> DataFrame:
@@ -106,7 +106,7 @@ def ingest_new_uploads(
         change.remove(spec.targets.staging, superseded)
         change.remove(spec.targets.rejects, superseded)
         wanted = files.bounding(is_loaded.join(was_loaded, "file_id", "anti"))
-        report = record_load(csv_records(_open(uploads, wanted)), spec).append_to(change)
+        report = upload_load(_open(uploads, wanted), spec).append_to(change)
     logger.info("%d new uploads; %s", unseen.count, report)
     return report
 
@@ -114,7 +114,8 @@ def ingest_new_uploads(
 def upload_statuses(warehouse: Warehouse, targets: Targets) -> DataFrame:
     """Every upload seen so far, with its status and the rows that the tables hold of it."""
     register = warehouse.read(register_table(targets)).select("file_id", "source_file", "status")
-    return register.join(stored_counts(warehouse, targets, ["file_id"]), "file_id", "left").fillna(0)
+    counts = stored_counts(warehouse, targets, ["file_id"])
+    return register.join(counts, "file_id", "left").fillna(0)
 
 
 def _open(uploads: DataFrame, wanted: Sized) -> DataFrame:
@@ -146,8 +147,7 @@ def _with_status(files: Sized) -> DataFrame:
         .when(F.col("is_original"), REPLACED)
         .otherwise(DUPLICATE)
     )
-    return (
-        files.rows.join(originals.select("file_id", F.lit(True).alias("is_original")), "file_id", "left")
-        .join(current.select("file_id", F.lit(True).alias("is_current")), "file_id", "left")
-        .select(*files.rows.columns, status.alias("status"))
-    )
+    marked = files.rows
+    for mark, winners in (("is_original", originals), ("is_current", current)):
+        marked = marked.join(winners.select("file_id", F.lit(True).alias(mark)), "file_id", "left")
+    return marked.select(*files.rows.columns, status.alias("status"))

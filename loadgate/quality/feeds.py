@@ -35,7 +35,8 @@ def scorecard(deliveries: DataFrame) -> DataFrame:
         .groupBy(*place)
         .agg(*sums, F.count("*").alias("records"))
     )
-    figures = [*sums, F.sum("records").alias("records"), F.count_distinct("source_file").alias("files")]
+    file_count = F.count_distinct("source_file").alias("files")
+    figures = [*sums, F.sum("records").alias("records"), file_count]
     per_feed = files.groupingSets([["feed", "arrival_day"], ["feed"]], "feed", "arrival_day")
     overall = files.agg(*figures).fillna(0)
     totals = per_feed.agg(*figures).unionByName(overall, allowMissingColumns=True)
@@ -176,12 +177,12 @@ def drift(deliveries: DataFrame, staged: DataFrame, threshold: float = 0.2) -> D
     clean = movies.judge(deliveries).clean("record_id", "feed")
     records = clean.select("record_id", "feed", *movies.MEASURES).distinct()
     new = _bin_shares(movies.finite_measures(records, "feed"), cuts, ["feed", "field_name"])
-    old = _bin_shares(baseline, cuts, ["field_name"]).select("field_name", F.col("shares").alias("old"))
+    old = _bin_shares(baseline, cuts, ["field_name"]).toDF("field_name", "old_values", "old_shares")
 
-    terms = F.zip_with("shares", "old", lambda now, then: (now - then) * F.log(now / then))
-    index = F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
+    terms = F.zip_with("shares", "old_shares", lambda now, then: (now - then) * F.log(now / then))
+    index = F.aggregate(terms, F.lit(0.0), lambda total, term: total + term).alias("drift_index")
     return (
         new.join(old, "field_name")
-        .select("feed", "field_name", F.col("values").alias("new_values"), index.alias("drift_index"))
+        .select("feed", "field_name", F.col("values").alias("new_values"), index)
         .withColumn("is_drifted", F.col("drift_index") > threshold)
     )

@@ -31,26 +31,29 @@ def profile_columns(rows: DataFrame, names: list[str]) -> DataFrame:
     """Per column: how complete, padded, varied and long its cells are, and the commonest one."""
     cell, occurrences = F.col("cell"), F.col("occurrences")
     stripped, length = F.col("stripped_length"), F.col("length")
-    counts = cell_counts(rows, names)
-    lengths = {"length": F.length(cell), "stripped_length": F.length(text.strip(cell))}
-    totals = counts.withColumns(lengths).groupBy("field_name").agg(
-        F.sum(occurrences).alias("row_count"),
-        _occurrences_where(cell.isNull()).alias("null_cells"),
-        _occurrences_where(stripped == 0).alias("blank_cells"),
-        _occurrences_where((stripped > 0) & (stripped < length)).alias("padded_cells"),
-        F.count(cell).alias("distinct_values"),
-        F.min(length).alias("min_length"),
-        F.max(length).alias("max_length"),
-        F.try_divide(F.sum(length * occurrences), _occurrences_where(cell.isNotNull())).alias("mean_length"),
-        F.min(F.when(cell.isNotNull(), F.struct(-occurrences, cell, occurrences))).alias("top"),
-    )
-    tallies = ["row_count", "null_cells", "blank_cells", "padded_cells", "distinct_values"]
-    return (
-        _for_every_column(totals, names)
-        .fillna(0, tallies)
-        .withColumns({"top_value": F.col("top.cell"), "top_count": F.col("top.occurrences")})
-        .drop("top")
+    tallies = {
+        "row_count": F.sum(occurrences),
+        "null_cells": _occurrences_where(cell.isNull()),
+        "blank_cells": _occurrences_where(stripped == 0),
+        "padded_cells": _occurrences_where((stripped > 0) & (stripped < length)),
+        "distinct_values": F.count(cell),
+    }
+    mean_length = F.try_divide(F.sum(length * occurrences), _occurrences_where(cell.isNotNull()))
+    top = F.min(F.when(cell.isNotNull(), F.struct(-occurrences, cell, occurrences)))
+    profiles = (
+        cell_counts(rows, names)
+        .withColumns({"length": F.length(cell), "stripped_length": F.length(text.strip(cell))})
+        .groupBy("field_name")
+        .agg(
+            *(tally.alias(name) for name, tally in tallies.items()),
+            F.min(length).alias("min_length"),
+            F.max(length).alias("max_length"),
+            mean_length.alias("mean_length"),
+            top["cell"].alias("top_value"),
+            top["occurrences"].alias("top_count"),
+        )
     )
+    return _for_every_column(profiles, names).fillna(0, list(tallies))
 
 
 def profile_shapes(rows: DataFrame, names: list[str], by: str) -> DataFrame:
@@ -67,41 +70,42 @@ def profile_shapes(rows: DataFrame, names: list[str], by: str) -> DataFrame:
     )
 
 
-def infer_rules(rows: DataFrame, names: list[str]) -> DataFrame:
-    """Per column: its likely type, whether it is required, and its 1st and 99th percentile.
-
-    Cells are reduced to their readings before the shuffle, so long texts never cross it.
-    """
-    cell, value, kind = F.col("cell"), F.col("value"), F.col("value_type")
-    readings = snapshot(
+def _reading_counts(rows: DataFrame, names: list[str]) -> DataFrame:
+    """Count cells by how they read rather than by their text, so long texts are never shuffled."""
+    cell, value = F.col("cell"), F.col("value")
+    is_integer = (value.isNotNull() & strict_integer(cell).isNotNull()).alias("is_integer")
+    return (
         melt(rows, names)
         .withColumn("value", strict_number(cell))
-        .groupBy(
-            "field_name",
-            value,
-            (value.isNotNull() & strict_integer(cell).isNotNull()).alias("is_integer"),
-            text.is_blank(cell).alias("is_blank"),
-        )
+        .groupBy("field_name", value, is_integer, text.is_blank(cell).alias("is_blank"))
         .agg(F.count("*").alias("occurrences"))
-    ).rows
+    )
+
+
+def _likely_types(readings: DataFrame) -> DataFrame:
+    filled, blank = _occurrences_where(~F.col("is_blank")), _occurrences_where(F.col("is_blank"))
 
     def mostly(condition: Column) -> Column:
-        filled = _occurrences_where(~F.col("is_blank"))
         return (filled > 0) & (100 * _occurrences_where(condition) >= TYPE_PERCENT * filled)
 
-    likely_type = F.when(mostly(F.col("is_integer")), "integer").when(mostly(value.isNotNull()), "number")
-    blank = _occurrences_where(F.col("is_blank"))
-    types = readings.groupBy("field_name").agg(
-        likely_type.alias("value_type"),
-        (100 * blank <= BLANK_PERCENT * F.sum("occurrences")).alias("is_required"),
+    kind = F.when(mostly(F.col("is_integer")), "integer")
+    return readings.groupBy("field_name").agg(
+        kind.when(mostly(F.col("value").isNotNull()), "number").alias("value_type"),
+        (100 * blank <= BLANK_PERCENT * (filled + blank)).alias("is_required"),
     )
 
+
+def infer_rules(rows: DataFrame, names: list[str]) -> DataFrame:
+    """Per column: its likely type, whether it is required, and its 1st and 99th percentile."""
+    readings = snapshot(_reading_counts(rows, names)).rows
+    one_row_per_column = _likely_types(readings)
+
+    kind, is_finite = F.col("value_type"), finite(F.col("value")).isNotNull()
     fits_type = (kind == "number") | ((kind == "integer") & F.col("is_integer"))
-    one_row_per_column = F.broadcast(types)
-    typed = readings.join(one_row_per_column, "field_name").where(fits_type & finite(value).isNotNull())
+    typed = readings.join(F.broadcast(one_row_per_column), "field_name").where(fits_type)
     tails = {"lower_bound": quantile(1, 100), "upper_bound": lambda n: n + 1 - ceil_div(n, 100)}
-    bounds = values_at(typed, ["field_name"], "value", tails, weight="occurrences")
-    rules = types.join(bounds.drop("value_count"), "field_name", "left")
+    bounds = values_at(typed.where(is_finite), ["field_name"], "value", tails, "occurrences")
+    rules = one_row_per_column.join(bounds.drop("value_count"), "field_name", "left")
     return _for_every_column(rules, names).fillna({"value_type": "text", "is_required": True})
 
 

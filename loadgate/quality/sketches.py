@@ -35,8 +35,9 @@ def daily_summaries(deliveries: DataFrame, names: list[str]) -> DataFrame:
 
 
 def distinct_estimates(summaries: DataFrame) -> DataFrame:
-    """Combine daily summaries into each column's number of different values, per feed and in all."""
-    merged = summaries.groupingSets([["field_name", "feed"], ["field_name"]], "field_name", "feed").agg(
+    """Combine daily summaries into each column's different values, per feed and in all."""
+    grains = [["field_name", "feed"], ["field_name"]]
+    merged = summaries.groupingSets(grains, "field_name", "feed").agg(
         F.sum("filled_cells").alias("filled_cells"),
         F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_estimate"),
     )
@@ -95,13 +96,17 @@ def feed_overlap(deliveries: DataFrame) -> DataFrame:
     """
     films = movies.passing(deliveries, movies.FILM, "feed")
     sketch = F.theta_sketch_agg(F.xxhash64(*movies.FILM), SKETCH_LOG_SIZE).alias("sketch")
-    feeds = over_groups(films.groupBy("feed").agg(sketch), [], ["feed"], number=sum_before(F.lit(1)))
+    sketches = films.groupBy("feed").agg(sketch)
+    feeds = over_groups(sketches, [], ["feed"], number=sum_before(F.lit(1)))
 
     lesser_numbers = F.when(F.col("number") > 0, F.sequence(F.lit(0), F.col("number") - 1))
-    greater = feeds.select("feed", "sketch", F.explode(lesser_numbers))
-    pairs = feeds.toDF("feed_a", "a", "number").join(greater.toDF("feed_b", "b", "number"), "number")
+    greater = feeds.withColumn("number", F.explode(lesser_numbers)).toDF("feed_b", "b", "number")
+    pairs = feeds.toDF("feed_a", "a", "number").join(greater.hint("merge"), "number")
     either = F.theta_sketch_estimate(F.theta_union("a", "b", SKETCH_LOG_SIZE))
     both = F.theta_sketch_estimate(F.theta_intersection("a", "b"))
     return pairs.select(
-        "feed_a", "feed_b", either.alias("either_estimate"), F.least(both, either).alias("both_estimate")
+        "feed_a",
+        "feed_b",
+        either.alias("either_estimate"),
+        F.least(both, either).alias("both_estimate"),
     )

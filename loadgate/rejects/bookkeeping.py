@@ -39,7 +39,8 @@ def compare_log_with_table(log: DataFrame, rejects: DataFrame) -> DataFrame:
     """
     description = [or_empty(name).alias(name) for name in LOG_HEADER]
     logged = log.select(*description, F.lit(True).alias("is_logged"))
-    stored = unpack_payloads(rejects, "source_file", "error_reason").select(*description, F.lit(False))
+    unpacked = unpack_payloads(rejects, "source_file", "error_reason")
+    stored = unpacked.select(*description, F.lit(False).alias("is_logged"))
     return (
         logged.union(stored)
         .groupBy(*LOG_HEADER)
@@ -59,7 +60,8 @@ def trace_retries(runs: DataFrame) -> DataFrame:
     """
     candidates = measure(runs.select("run_id", "started_at").toDF("retry_of", "parent_started_at"))
     parent = F.when(F.col("parent_started_at") < F.col("started_at"), F.col("retry_of"))
-    links = lookup(runs.select("run_id", "retry_of", "started_at"), candidates, ["retry_of"], "left")
+    retries = runs.select("run_id", "retry_of", "started_at")
+    links = lookup(retries, candidates, ["retry_of"], "left")
     roots = find_roots(links.select(F.col("run_id").alias("node"), parent.alias("parent")))
 
     traced = roots.rows.toDF("run_id", "first_run_id", "retries_before")

@@ -21,7 +21,9 @@ def _each_message(default: str | None = UNKNOWN_ERROR) -> Column:
 def reason_counts(rejects: DataFrame) -> DataFrame:
     """Per message: the rejects and files that have it, and the rows it alone keeps out."""
     reasons = rejects.groupBy("error_reason", "source_file").agg(
-        F.count("*").alias("rows"), F.min("created_at").alias("first"), F.max("created_at").alias("last")
+        F.count("*").alias("rows"),
+        F.min("created_at").alias("first"),
+        F.max("created_at").alias("last"),
     )
     is_sole = F.size(split_messages("error_reason")) <= 1
     messages = reasons.select("*", is_sole.alias("is_sole"), _each_message())

@@ -73,7 +73,8 @@ def reject_time_to_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 def replay_fixed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the corrections on a trial copy of the reject table; each fixed reject's outcome."""
     warehouse = trial_warehouse(spark, data_dir, {TABLES.rejects: REJECT_STAMP})
-    return upkeep.replay_fixes(read_table(spark, data_dir, "reject_fixes"), STRICT_MOVIES, warehouse)
+    fixes = read_table(spark, data_dir, "reject_fixes")
+    return upkeep.replay_fixes(fixes, STRICT_MOVIES, warehouse)
 
 
 def archive_old_rejects(

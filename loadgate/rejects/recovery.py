@@ -33,8 +33,8 @@ def fill_from_earlier(deliveries: DataFrame, fields: tuple[str, ...] = FILLABLE)
     )
 
     def offer(name: str) -> Column:
-        donor = F.col(name).cast("double").alias("filled_value"), F.col("record_id").alias("donor_id")
-        return F.when(F.col(name).isNotNull(), F.struct(*donor))
+        value = F.col(name).cast("double").alias("filled_value")
+        return F.when(value.isNotNull(), F.struct(value, F.col("record_id").alias("donor_id")))
 
     def gap(name: str) -> Column:
         return F.struct(

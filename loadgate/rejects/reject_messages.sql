@@ -1,6 +1,7 @@
 -- One row per stored reject and each of its different messages.
 WITH split AS (
-    SELECT *, list_distinct([m FOR m IN split(coalesce(error_reason, ''), '; ') IF m <> '']) AS found
+    SELECT *,
+        list_distinct([m FOR m IN split(coalesce(error_reason, ''), '; ') IF m <> '']) AS found
     FROM stg_rejects
 )
 SELECT reject_id, source_file, created_at, len(found) AS messages,

@@ -36,7 +36,8 @@ def _with_fixes_applied(rejects: DataFrame, fixes: DataFrame, spec: DatasetSpec)
         parse_object(F.col("raw_record")).alias("_payload"),
         "_fixes",
     )
-    cells = {h: or_empty(F.coalesce(fixed["_fixes"][h], fixed["_payload"][h])) for h in spec.headers}
+    new, old = F.col("_fixes"), F.col("_payload")
+    cells = {header: or_empty(F.coalesce(new[header], old[header])) for header in spec.headers}
     return fixed.withColumns(cells)
 
 
@@ -79,7 +80,7 @@ def replay_fixes(fixes: DataFrame, spec: DatasetSpec, warehouse: Warehouse) -> D
                 targets.rejects: Route(~is_released, {n: updated[n] for n in rejects.columns}),
             }
             released, kept = change.append_routed(changed, routes).values()
-            logger.info("released %d rejects; updated %d that still fail", released.count, kept.count)
+            logger.info("released %d rejects and updated %d", released.count, kept.count)
     return outcomes.rows.select("_stored.reject_id", "is_released", "error_reason", *spec.names)
 
 

@@ -57,5 +57,8 @@ class Store(Protocol):
     def read(self, table: str) -> DataFrame:
         """All rows of a table."""
 
+    def count(self, table: str) -> int:
+        """The number of rows in a table; 0 if it is absent."""
+
     def change(self) -> AbstractContextManager[Appender]:
         """A block whose writes take effect together when it ends, or not at all if it raises."""

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadgate.functions import csv_text, json_text
-from loadgate.functions.text import or_empty, or_null
+from loadgate.functions.text import column, or_empty, or_null
 
 
 def read_uploads(spark: SparkSession, path: str, text_column: str = "csv_text") -> DataFrame:
@@ -34,50 +34,40 @@ def csv_header() -> Column:
     return F.coalesce(names, F.array().cast("array<string>"))
 
 
-def csv_records(uploads: DataFrame) -> DataFrame:
+def csv_records(uploads: DataFrame, **per_file: Column) -> DataFrame:
     """One row per data record: the upload's columns, ``header``, ``record_no`` and ``cells``.
 
-    Records are spread over the cluster before they are split into cells, so that one very large
-    upload does not keep a single task busy.
+    ``per_file`` adds columns that are computed from the header once for each file. Records are
+    spread over the cluster before they are split into cells, so that one very large upload does
+    not keep a single task busy.
     """
-    carried = [name for name in uploads.columns if name != "csv_text"]
-    files = uploads.select(*carried, csv_text.split_records(F.col("csv_text")).alias("records"))
+    carried = [*(name for name in uploads.columns if name != "csv_text"), "header", *per_file]
     records = (
-        files.withColumn("header", csv_text.split_cells(F.get("records", 0)))
-        .select(*carried, "header", F.posexplode_outer("records").alias("record_no", "record"))
+        uploads.withColumn("records", csv_text.split_records(F.col("csv_text")))
+        .withColumn("header", csv_text.split_cells(F.get("records", 0)))
+        .withColumns(per_file)
+        .select(*carried, F.posexplode_outer("records").alias("record_no", "record"))
         .where(F.col("record_no") > 0)
         .repartition("file_id", "record_no")
     )
-    return records.select(
-        *carried,
-        "header",
-        F.col("record_no").cast("bigint"),
-        csv_text.split_cells(F.col("record")).alias("cells"),
-    )
+    cells = csv_text.split_cells(F.col("record")).alias("cells")
+    return records.select(*carried, F.col("record_no").cast("bigint"), cells)
 
 
-def named_cells(
-    records: DataFrame, headers: Mapping[str, str], *carry: Column | str, empty_as_null: bool = True
+def scan_csv_uploads(
+    uploads: DataFrame, headers: Mapping[str, str], *carry: Column, empty_as_null: bool = True
 ) -> DataFrame:
-    """Pick the records' cells by exact header name; ``headers`` maps each new column to one.
+    """Every record's ``file_id`` and cells, found by exact name in its own file's header.
 
-    Of equal names the last counts. A cell that the header or the record lacks is empty. Names
-    are searched for only in files whose header is not exactly the wanted one.
+    ``headers`` maps each new column to a header name. Of equal names the last counts, and a cell
+    that the header or the record lacks is empty. ``carry`` may use the columns of ``csv_records``.
     """
-    header, wanted = F.col("header"), F.lit(list(headers.values()))
-    rearranged = F.transform(wanted, lambda name: F.get("cells", csv_text.last_index(header, name)))
-    in_order = F.when(header == wanted, F.col("cells")).otherwise(rearranged)
+    wanted = F.lit(list(headers.values()))
+    indexes = F.transform(wanted, lambda name: csv_text.last_index(F.col("header"), name))
+    cells = (F.get("cells", F.get("indexes", no)).alias(name) for no, name in enumerate(headers))
+    rows = csv_records(uploads, indexes=indexes).select("file_id", *carry, *cells)
     empty_cell = or_null if empty_as_null else or_empty
-    cells = (empty_cell(F.get("_in_order", no)).alias(name) for no, name in enumerate(headers))
-    return records.withColumn("_in_order", in_order).select(*carry, *cells)
-
-
-def scan_csv_uploads(
-    uploads: DataFrame, headers: Mapping[str, str], empty_as_null: bool = True
-) -> DataFrame:
-    """The ``file_id`` and named cells of every record, each file read by its own header."""
-    records = csv_records(uploads.select("file_id", "csv_text"))
-    return named_cells(records, headers, "file_id", empty_as_null=empty_as_null)
+    return rows.withColumns({name: empty_cell(column(name)) for name in headers})
 
 
 def json_records(uploads: DataFrame) -> DataFrame:

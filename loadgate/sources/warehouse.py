@@ -14,23 +14,21 @@ import json
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from functools import reduce
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StructField, StructType
+from pyspark.sql.types import NumericType
 
 from loadgate.functions.text import column
 from loadgate.operators.joins import lookup
 from loadgate.sources.location import Location
+from loadgate.sources.routing import Layout, write_routed
 from loadgate.sources.scratch import Sized
 from loadgate.sources.store import Route, Stamp, Written
 
-_ROUTE = "route_no"
-_WRITE_ID = "_write_id"
-
 
 class ConcurrentChangeError(RuntimeError):
     """Another run committed first. Nothing was changed; run the job again."""
@@ -40,47 +38,33 @@ class ConcurrentChangeError(RuntimeError):
 class Part:
     """What one write added to one table.
 
-    ``prefix`` precedes the column names in the files. A ``standalone`` folder has a layout of
-    its own, such as partition subfolders, and cannot share a scan with others.
+    A ``standalone`` folder may have partition subfolders, and cannot share a scan with others.
     """
 
     table: str
     write_id: str
     path: str
-    schema: str
+    layout: Layout
     count: int
-    prefix: str = ""
-    standalone: bool = False
-
-    @property
-    def struct(self) -> StructType:
-        return StructType.fromJson(json.loads(self.schema))
-
-
-def _schema_json(fields: Iterable[StructField], prefix: str = "") -> str:
-    return StructType([StructField(f.name.removeprefix(prefix), f.dataType) for f in fields]).json()
-
-
-def _scan(spark: SparkSession, alike: list[Part]) -> DataFrame:
-    first = alike[0]
-    stored = StructType([StructField(first.prefix + f.name, f.dataType) for f in first.struct])
-    rows = spark.read.schema(stored).parquet(*(part.path for part in alike if part.count))
-    from_path = F.regexp_extract("_metadata.file_path", ".*/data/([0-9a-f]{32})/", 1)
-    write_id = F.lit(first.write_id) if first.standalone else from_path
-    return rows.select("*", write_id).toDF(*first.struct.names, _WRITE_ID)
+    standalone: bool
 
 
 def _read_traced(spark: SparkSession, parts: Iterable[Part]) -> DataFrame:
-    """The parts' rows with their write id. Narrower numbers widen; absent columns are null."""
-    layouts = defaultdict(list)
+    """The parts' rows with their ``_write_id``. Narrow numbers widen; absent columns are null."""
+    folders = defaultdict(list)
     for part in parts:
-        layouts[part.schema, part.prefix, part.standalone and part.write_id].append(part)
-    scans = (_scan(spark, alike) for alike in layouts.values())
+        own_id = part.write_id if part.standalone else None
+        folders[part.layout, own_id] += [part.path] if part.count else []
+    id_in_path = F.regexp_extract("_metadata.file_path", ".*/data/([0-9a-f]{32})/", 1)
+    scans = (
+        layout.read(spark, paths, _write_id=F.lit(own_id) if own_id else id_in_path)
+        for (layout, own_id), paths in folders.items()
+    )
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), scans)
 
 
 def _read(spark: SparkSession, parts: Iterable[Part]) -> DataFrame:
-    return _read_traced(spark, parts).drop(_WRITE_ID)
+    return _read_traced(spark, parts).drop("_write_id")
 
 
 class Change:
@@ -94,13 +78,21 @@ class Change:
         self._spark = spark
         self._folder = folder
 
+    def parts_of(self, table: str) -> list[Part]:
+        return [part for part in self.parts if part.table == table]
+
+    def read(self, table: str) -> DataFrame:
+        """A table as it would be if the change were committed now."""
+        return _read(self._spark, self.parts_of(table))
+
     def adopt(self, table: str, path: str, stamp: Stamp | None = None) -> Written:
         """Make existing Parquet files part of a table, without copying them."""
         rows = self._spark.read.parquet(path)
         ids = column(stamp.id_column) if stamp else F.lit(None)
         count, last_id = rows.agg(F.count("*"), F.max(ids)).first()
-        location, schema = str(Location(self._spark, path)), _schema_json(rows.schema)
-        return self._add(Part(table, uuid4().hex, location, schema, count, standalone=True), last_id)
+        location, layout = str(Location(self._spark, path)), Layout.of(rows.schema)
+        part = Part(table, uuid4().hex, location, layout, count, standalone=True)
+        return self._add(part, last_id)
 
     def append(
         self, table: str, rows: DataFrame, stamp: Stamp | None = None, partition_by: str = ""
@@ -109,47 +101,51 @@ class Change:
         return self._write(rows, {table: Route.everything(rows, stamp)}, partition_by)[table]
 
     def append_routed(self, rows: DataFrame, routes: Mapping[str, Route]) -> dict[str, Written]:
-        """Add each row to the first table whose route takes it, in one pass over the rows.
+        """Add each row to the first table whose route takes it, in one pass over the rows."""
+        return self._write(rows, routes)
 
-        This is a single write, partitioned by route, so the input is neither cached nor read
-        twice, and the counts come with it.
-        """
-        return self._write(rows, routes, _ROUTE)
+    def clear(self, *tables: str) -> None:
+        """Empty tables, so that what is appended next is their whole content."""
+        self.parts = [part for part in self.parts if part.table not in tables]
 
     def replace(self, table: str, rows: DataFrame) -> Written:
         """Make ``rows`` the table's whole content. They may be derived from the table itself."""
         self.clear(table)
         return self.append(table, rows)
 
-    def clear(self, *tables: str) -> None:
-        """Empty tables, so that what is appended next is their whole content."""
-        self._retire([part for part in self.parts if part.table in tables])
-
     def remove(self, table: str, keys: Sized) -> None:
         """Take out the rows that match one of ``keys``, rewriting only folders that hold any."""
         on = keys.rows.columns
-        candidates = [p for p in self.parts_of(table) if p.count and set(on) <= {*p.struct.names}]
+        candidates = [p for p in self.parts_of(table) if {*on} <= {*p.layout.struct.names}]
         if not (candidates and keys.count):
             return
-        stored_keys = _read_traced(self._spark, candidates).select(*on, _WRITE_ID)
-        matches = lookup(stored_keys, keys, on, "left_semi")
-        write_ids = {row[0] for row in matches.select(_WRITE_ID).distinct().take(len(candidates))}
+        stored_keys = _read_traced(self._spark, candidates).select(*on, "_write_id")
+        matches = lookup(stored_keys, keys, on, "left_semi").select("_write_id").distinct()
+        write_ids = {write_id for (write_id,) in matches.take(len(candidates))}
         if affected := [part for part in candidates if part.write_id in write_ids]:
             stored = _read(self._spark, affected)
-            self._retire(affected)
-            remaining = lookup(stored, keys, on, "left_anti")
-            self.append(table, remaining.select(*map(column, stored.columns)))
+            remaining = lookup(stored, keys, on, "left_anti").select(*map(column, stored.columns))
+            self.parts = [part for part in self.parts if part not in affected]
+            self.append(table, remaining)
 
-    def read(self, table: str) -> DataFrame:
-        """A table as it would be if the change were committed now."""
-        return _read(self._spark, self.parts_of(table))
-
-    def parts_of(self, table: str) -> list[Part]:
-        return [part for part in self.parts if part.table == table]
+    def _write(
+        self, rows: DataFrame, routes: Mapping[str, Route], partition_by: str = ""
+    ) -> dict[str, Written]:
+        write_id, written = uuid4().hex, {}
+        stamped = {table: self._stamped(table, route) for table, route in routes.items()}
+        outputs = write_routed(rows, stamped, f"{self._folder}/{write_id}", partition_by)
+        for table, out in outputs.items():
+            part = Part(table, write_id, out.path, out.layout, out.count, bool(partition_by))
+            written[table] = self._add(part, out.last_id)
+        return written
 
-    def _retire(self, parts: list[Part]) -> None:
-        retired = set(parts)
-        self.parts = [part for part in self.parts if part not in retired]
+    def _stamped(self, table: str, route: Route) -> Route:
+        """Ids continue above all that the table ever held. They are unique but have gaps."""
+        if route.stamp is None:
+            return route
+        row_id = F.monotonically_increasing_id() + self.last_ids.get(table, 0) + 1
+        load_time = {route.stamp.time_column: F.current_timestamp()}
+        return replace(route, columns={route.stamp.id_column: row_id, **route.columns, **load_time})
 
     def _add(self, part: Part, last_id: int | None) -> Written:
         self._check_types(part)
@@ -159,63 +155,16 @@ class Change:
         return Written(part.count, _read(self._spark, [part]))
 
     def _check_types(self, part: Part) -> None:
-        layouts = {earlier.schema: earlier for earlier in self.parts_of(part.table)}
-        stored = {f.name: f.dataType for earlier in layouts.values() for f in earlier.struct}
-        for field in part.struct:
+        layouts = {earlier.layout for earlier in self.parts_of(part.table)}
+        stored = {field.name: field.dataType for layout in layouts for field in layout.struct}
+        for field in part.layout.struct:
             types = {field.dataType, stored.get(field.name, field.dataType)}
             if len(types) > 1 and not all(isinstance(kind, NumericType) for kind in types):
                 raise TypeError(f"{part.table}.{field.name} holds {stored[field.name]}")
 
-    def _stamped(self, table: str, route: Route) -> Mapping[str, Column]:
-        """Ids continue above all that the table ever held. They are unique but have gaps."""
-        if route.stamp is None:
-            return route.columns
-        row_id = F.monotonically_increasing_id() + self.last_ids.get(table, 0) + 1
-        load_time = {route.stamp.time_column: F.current_timestamp()}
-        return {route.stamp.id_column: row_id, **route.columns, **load_time}
-
-    def _write(
-        self, rows: DataFrame, routes: Mapping[str, Route], partition_by: str
-    ) -> dict[str, Written]:
-        choices = (F.when(route.condition, no) for no, route in enumerate(routes.values()))
-        route_no = F.coalesce(*choices, F.raise_error("a row matches no route"))
-
-        columns, measures, layouts = {}, [], []
-        for no, (table, route) in enumerate(routes.items()):
-            is_taken, wanted = F.col(_ROUTE) == no, self._stamped(table, route)
-            shares_names = {*map(str.lower, wanted)} & {*map(str.lower, columns)}
-            prefix = f"route{no}_" if shares_names else ""
-            columns |= {prefix + name: F.when(is_taken, value) for name, value in wanted.items()}
-            ids = column(prefix + route.stamp.id_column) if route.stamp else F.lit(None)
-            measures += [F.count_if(is_taken).alias(f"count{no}"), F.max(ids).alias(f"id{no}")]
-            layouts.append((table, prefix, [prefix + name for name in wanted]))
-
-        wide = rows.withColumn(_ROUTE, route_no).select(
-            _ROUTE, *(value.alias(name) for name, value in columns.items())
-        )
-        write_id, observation = uuid4().hex, Observation()
-        folder, is_routed = f"{self._folder}/{write_id}", partition_by == _ROUTE
-        observed = wide.observe(observation, *measures)
-        writer = (observed if is_routed else observed.drop(_ROUTE)).write
-        writer.parquet(folder, partitionBy=partition_by or None)
-
-        written, measured = {}, observation.get
-        for no, (table, prefix, names) in enumerate(layouts):
-            part = Part(
-                table,
-                write_id,
-                path=f"{folder}/{_ROUTE}={no}" if is_routed else folder,
-                schema=_schema_json((wide.schema[name] for name in names), prefix),
-                count=measured[f"count{no}"],
-                prefix=prefix,
-                standalone=bool(partition_by) and not is_routed,
-            )
-            written[table] = self._add(part, measured[f"id{no}"])
-        return written
-
 
 class Warehouse:
-    """The tables under one folder. Any number of readers, and one writer at a time."""
+    """The tables under one folder, each with one writer at a time. Open one per job or thread."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
@@ -228,6 +177,10 @@ class Warehouse:
     def has(self, table: str) -> bool:
         return bool(self.parts(table))
 
+    def count(self, table: str) -> int:
+        """The number of rows in a table, known without reading it; 0 if it is absent."""
+        return sum(part.count for part in self.parts(table))
+
     def is_done(self, label: str) -> bool:
         """Whether a change with this label has been committed."""
         self._catch_up()
@@ -248,33 +201,32 @@ class Warehouse:
     def change(self, label: str = "") -> Iterator[Change]:
         """Commit the block's writes together, with a label by which to recognise them later.
 
-        Read what the change depends on inside the block: the commit then fails if another run
-        has changed the warehouse in the meantime.
+        The commit fails if another run has changed one of the same tables in the meantime, so
+        read a table inside the block if its new content depends on the old.
         """
-        if self.is_done(label):
-            raise ConcurrentChangeError(f"{label!r} has been committed already")
-        number, before = self._commits + 1, set(self._parts.values())
-        folder = f"{self.root}/data"
-        change = Change(self.spark, folder, list(self._parts.values()), dict(self._last_ids))
+        self._refuse_repeat(label)
+        before, last_ids = list(self._parts.values()), dict(self._last_ids)
+        change = Change(self.spark, f"{self.root}/data", list(before), last_ids)
         yield change
 
-        record = {
-            "label": label,
-            "added": [asdict(part) for part in change.parts if part not in before],
-            "retired": [(part.table, part.write_id) for part in before - set(change.parts)],
-        }
-        if any(record.values()):
-            draft = self.root / f"commits/draft-{uuid4().hex}"
-            draft.write_text(json.dumps({**record, "last_ids": change.last_ids}))
-            try:
-                draft.rename_to(self._record(number))
-            except FileExistsError as error:
-                raise ConcurrentChangeError(f"{self.root} was changed by another run") from error
+        known, kept = set(before), set(change.parts)
+        tables = {part.table for part in known ^ kept}
+        if not (tables or label):
+            return
+        self._refuse_repeat(label)
+        if clashing := tables & {part.table for part in known ^ set(self._parts.values())}:
+            raise ConcurrentChangeError(f"another run changed {', '.join(sorted(clashing))}")
+        self._commit(
+            label=label,
+            added=[asdict(part) for part in change.parts if part not in known],
+            retired=[(part.table, part.write_id) for part in known - kept],
+            last_ids={table: last_ids[table] for table in tables & set(last_ids)},
+        )
 
     def compact(self, table: str) -> None:
         """Rewrite a table that many small loads have filled as one folder of even files."""
         with self.change() as change:
-            change.replace(table, self.read(table).hint("rebalance"))
+            change.replace(table, change.read(table).hint("rebalance"))
 
     def unused_folders(self) -> list[str]:
         """The folders of retired and failed writes, which may go once no job is running."""
@@ -282,16 +234,30 @@ class Warehouse:
         in_use, data = {part.write_id for part in self._parts.values()}, self.root / "data"
         return [f"{data}/{name}" for name in data.names() if name not in in_use]
 
-    def _record(self, number: int) -> Location:
-        return self.root / f"commits/{number:08d}.json"
+    def _refuse_repeat(self, label: str) -> None:
+        if self.is_done(label):
+            raise ConcurrentChangeError(f"{label!r} has been committed already")
+
+    def _next_record(self) -> Location:
+        return self.root / f"commits/{self._commits + 1:08d}.json"
+
+    def _commit(self, **record: object) -> None:
+        draft = self.root / f"commits/draft-{uuid4().hex}"
+        draft.write_text(json.dumps(record))
+        try:
+            draft.rename_to(self._next_record())
+        except FileExistsError as error:
+            raise ConcurrentChangeError("another run committed at the same moment") from error
 
     def _catch_up(self) -> None:
-        while (location := self._record(self._commits + 1)).exists():
+        while (location := self._next_record()).exists():
             record = json.loads(location.read_text())
             for table, write_id in record["retired"]:
                 del self._parts[table, write_id]
-            self._parts |= {(p["table"], p["write_id"]): Part(**p) for p in record["added"]}
-            self._last_ids = record["last_ids"]
+            for values in record["added"]:
+                part = Part(**values | {"layout": Layout(**values["layout"])})
+                self._parts[part.table, part.write_id] = part
+            self._last_ids |= record["last_ids"]
             if record["label"]:
                 self._labels.add(record["label"])
             self._commits += 1

@@ -26,7 +26,8 @@ def _deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _of_type(kind: str, stored_as: str = "") -> DatasetSpec:
     """The movie columns of one type, with no rule but that they be readable."""
-    fields = (Field(f.name, kind, stored_as=stored_as) for f in STRICT_MOVIES.columns if f.type == kind)
+    names = (field.name for field in STRICT_MOVIES.columns if field.type == kind)
+    fields = (Field(name, kind, stored_as=stored_as) for name in names)
     return DatasetSpec(kind, tuple(fields))
 
 
@@ -93,8 +94,8 @@ def check_range(spark: SparkSession, data_dir: str) -> DataFrame:
 def error_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row's messages joined in rule order, under both profiles side by side."""
     strict, lenient = movies.judge_both(_deliveries(spark, data_dir))
-    reasons = strict.error_reason.alias("strict_reason"), lenient.error_reason.alias("lenient_reason")
-    return lenient.rows.select("record_id", *reasons)
+    reasons = lenient.rows.select("record_id", strict.error_reason, lenient.error_reason)
+    return reasons.toDF("record_id", "strict_reason", "lenient_reason")
 
 
 def rule_title(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,10 +175,10 @@ def clean_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raw_record_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each row's cells as the JSON payload that either profile would keep if it rejected the row."""
+    """Each row's cells as the JSON payload that either profile would keep of it as a reject."""
     cells = movies.under_headers(_deliveries(spark, data_dir), "record_id")
     headers = STRICT_MOVIES.headers
-    payloads = (raw_record(cells, headers, profile).alias(f"{profile}_payload") for profile in PROFILES)
+    payloads = (raw_record(cells, headers, name).alias(f"{name}_payload") for name in PROFILES)
     return cells.select("record_id", *payloads)
 
 

@@ -4,10 +4,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from loadgate.datasets.movies import CAPTURE_ORDER, COLUMNS, DELIVERY_SCHEMA, FILM, FILM_DETAILS, judge
+from loadgate.datasets.movies import (
+    CAPTURE_ORDER,
+    COLUMNS,
+    DELIVERY_SCHEMA,
+    FILM,
+    FILM_DETAILS,
+    judge,
+)
 from loadgate.plans.load import LoadReport
 from loadgate.plans.movies import delivery_load
 from loadgate.settings import TABLES, Tables
+from loadgate.sources.store import Written
 from loadgate.sources.warehouse import Change, Warehouse
 from loadgate.streaming.keyed_table import KeyedTable
 from loadgate.streaming.runner import StreamRunner
@@ -50,9 +58,11 @@ def start_dropping_resent(runner: StreamRunner, folder: str, spread: int = 16) -
         .drop("salt")
         .dropDuplicates(["record_id"])
     )
-    return runner.start(
-        FIRST_SIGHTINGS, first_sightings, lambda change, batch: change.append(FIRST_SIGHTINGS, batch)
-    )
+
+    def write(change: Change, batch: DataFrame) -> Written:
+        return change.append(FIRST_SIGHTINGS, batch)
+
+    return runner.start(FIRST_SIGHTINGS, first_sightings, write)
 
 
 def start_reject_rates(runner: StreamRunner, folder: str) -> StreamingQuery:

@@ -25,7 +25,8 @@ def _added_rows() -> list[Column]:
 
 
 def _added_fixes() -> list[Column]:
-    return [F.sum("timely_fixes").alias("timely_fixes"), F.min("first_fix_at").alias("first_fix_at")]
+    earliest = F.min("first_fix_at").alias("first_fix_at")
+    return [F.sum("timely_fixes").alias("timely_fixes"), earliest]
 
 
 _AUDIT_TOTALS = KeyedTable("audit_totals", ["source_file", "message"], _added_rows)
@@ -73,7 +74,8 @@ def start_matching_fixes(
     timely = (
         waiting.join(salted, ["reject_id", "salt"])
         .where(wait.between(0, deadline // timedelta(microseconds=1)))
-        .select(*rejects.columns, F.lit(1).alias("timely_fixes"), F.col("fixed_at").alias("first_fix_at"))
+        .select(*rejects.columns, F.col("fixed_at").alias("first_fix_at"))
+        .withColumn("timely_fixes", F.lit(1))
     )
     opened = rejects.withColumn("timely_fixes", F.lit(0))
     updates = timely.unionByName(opened, allowMissingColumns=True)

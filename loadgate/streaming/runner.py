@@ -23,7 +23,7 @@ _STATE_ON_DISK = {
 
 @contextmanager
 def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open, just long enough for a query to copy them."""
+    """Apply the settings that the session leaves open, just until a query has copied them."""
     open_keys = [key for key in settings if spark.conf.get(key, None) is None]
     for key in open_keys:
         spark.conf.set(key, settings[key])
@@ -63,13 +63,14 @@ class StreamRunner:
         The change is labelled with the batch's number. A batch that Spark repeats after a crash
         is therefore recognised, and run only for its effect on the stream's state.
         """
+        warehouse = Warehouse(self.warehouse.spark, str(self.warehouse.root))
 
         def commit_batch(batch: DataFrame, number: int) -> None:
             label = f"batch {number} of stream {name}"
-            if self.warehouse.is_done(label):
+            if warehouse.is_done(label):
                 batch.write.format("noop").mode("append").save()
                 return
-            with self.warehouse.change(label) as change:
+            with warehouse.change(label) as change:
                 outcome = write(change, batch)
             logger.info("%s: %s", label, outcome)
 
@@ -78,7 +79,7 @@ class StreamRunner:
             stream.writeStream.foreachBatch(commit_batch)
             .outputMode(output_mode)
             .trigger(**trigger)
-            .option("checkpointLocation", f"{self.warehouse.root}/streams/{name}")
+            .option("checkpointLocation", f"{warehouse.root}/streams/{name}")
         )
         with _defaults(stream.sparkSession, _STATE_ON_DISK):
             return writer.start()

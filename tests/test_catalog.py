@@ -15,7 +15,8 @@ def test_removing_copies_again_keeps_counting_them(spark, warehouse):
         with warehouse.change() as change:
             change.append("stg_movies", rows)
         assert films.remove_copies(warehouse) == expected_removed
-    assert tuples(warehouse.read("stg_movies"), "genre", "copies") == [(None, 4), ("", 2), ("Drama", 4)]
+    kept = tuples(warehouse.read("stg_movies"), "genre", "copies")
+    assert kept == [(None, 4), ("", 2), ("Drama", 4)]
 
 
 def test_merging_the_same_or_older_deliveries_leaves_the_catalogue_alone(spark, warehouse):
@@ -49,7 +50,8 @@ def test_link_tables_are_written_anew_one_per_kind(spark, warehouse):
 
 
 def test_screening_flags_staged_films_and_clears_new_ones(spark, warehouse):
-    screening.summarise_staged(staged(spark, {}, {"title": None}, {"release_year": None}), warehouse)
+    known = staged(spark, {}, {"title": None}, {"release_year": None})
+    screening.summarise_staged(known, warehouse)
     incoming = deliveries(spark, {}, {}, {"release_year": "2015"}, {"title": "Bad", "votes": ""})
     assert tuples(screening.screen_incoming(incoming.union(incoming), warehouse)) == [
         ("Harbour Lights", 2014, 2, True),

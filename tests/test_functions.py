@@ -57,6 +57,12 @@ def test_strict_integers_have_at_most_38_ascii_digits(spark):
     assert apply(spark, numbers.strict_integer, cells) == expected
 
 
+def test_strict_readers_skip_the_same_white_space_as_strip(spark):
+    padding = [chr(code) for code in range(0x3100) if not chr(code).isprintable()] + [" "]
+    found = apply(spark, numbers.strict_integer, [f"{char}7{char}" for char in padding])
+    assert found == [7 if char.isspace() else None for char in padding]
+
+
 def test_strip_and_blank_agree_with_python(spark):
     cells = random_texts([*text.WHITE_SPACE, *"a~!à…\u200b\x00\x7f🎬"], 5_000, 4)
     assert apply(spark, text.strip, cells) == [cell.strip() for cell in cells]

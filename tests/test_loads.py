@@ -30,13 +30,15 @@ paths: {source_csv: in, rejected_csv: logs, export_csv: export}
 
 @pytest.fixture
 def settings(tmp_path):
-    write(tmp_path / "in/movies.csv", movie_csv({}, {"metascore": "76.0"}, {"revenue_millions": ""}))
+    text = movie_csv({}, {"metascore": "76.0"}, {"revenue_millions": ""})
+    write(tmp_path / "in/movies.csv", text)
     return write(tmp_path / "settings.yaml", SETTINGS)
 
 
 def test_strict_load_keeps_cells_and_extra_columns_and_appends_again(warehouse, tmp_path):
     bad = {"title": AWKWARD, "votes": "", "source_file": "own", "error_reason": "own"}
-    text = movie_csv({"description": AWKWARD}, bad, columns=[*COLUMNS, "source_file", "error_reason"])
+    columns = [*COLUMNS, "source_file", "error_reason"]
+    text = movie_csv({"description": AWKWARD}, bad, columns=columns)
     path = write(tmp_path / "a b+c%20.csv", "\ufeff" + text)
 
     report = ingest_movies(path, warehouse, Tables(staging="good", rejects="bad"))
@@ -47,7 +49,8 @@ def test_strict_load_keeps_cells_and_extra_columns_and_appends_again(warehouse,
     assert json.loads(reject.raw_record) == json.loads(payload(**bad))
 
     ingest_movies(path, warehouse, Tables(staging="good", rejects="bad"))
-    assert warehouse.read("good").count() == len(set(values(warehouse.read("bad"), "reject_id"))) == 2
+    assert warehouse.read("good").count() == 2
+    assert len(set(values(warehouse.read("bad"), "reject_id"))) == 2
 
 
 def test_a_missing_column_rejects_all_rows_strictly_and_fails_a_lenient_run(warehouse, tmp_path):
@@ -97,7 +100,7 @@ def test_each_full_run_audits_only_its_own_rejects(spark, warehouse, settings):
         ("stg_rejects", 2, 4),
     ]
     logged = json.loads(warehouse.read("rejects_raw").first().raw_record)
-    assert list(logged) == ["source_file", "rank", "title", "year", "rating", "votes", "error_reason"]
+    assert ",".join(logged) == "source_file,rank,title,year,rating,votes,error_reason"
 
 
 def test_a_new_data_set_needs_only_a_spec(warehouse, settings, tmp_path):
@@ -222,9 +225,10 @@ def test_any_text_survives_the_trip_through_csv(spark, small_blocks, tmp_path, s
     pieces = [*'a,"\\\n\r\t #é🎬\xa0\ufeff\x00', "\r\n", '""', "null"]
     texts = ["".join(chance.choices(pieces, k=chance.randint(0, 5))) for _ in range(6_000)]
     texts[0] = "a cell that spans\n\nseveral blocks\n" * 300
-    rows, folder = frame(spark, "a string, b string", zip(texts[::2], texts[1::2])), str(tmp_path / "o")
+    rows = frame(spark, "a string, b string", zip(texts[::2], texts[1::2]))
+    folder = str(tmp_path / "out")
     csv_files.write_csv(rows, folder)
-    read_back = csv_files.read_csv(small_blocks, folder, empty_as_null=False, split_above=split_above)
+    read_back = csv_files.read_csv(small_blocks, folder, split_above=split_above).fillna("")
     assert tuples(read_back, "a", "b") == tuples(rows)
 
 

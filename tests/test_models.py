@@ -43,7 +43,8 @@ def test_metascore_estimates_beat_a_constant_and_their_ranges_hold(spark, medium
 
 def test_held_out_values_do_not_influence_estimates(spark):
     def estimates(held_out_revenue):
-        known = ({"title": f"F{n}", "votes": f"{n}00", "revenue_millions": str(n)} for n in range(1, 40))
+        sizes = map(str, range(1, 40))
+        known = ({"title": size, "votes": f"{size}00", "revenue_millions": size} for size in sizes)
         rows = deliveries(
             spark,
             {"release_year": "2015", "revenue_millions": held_out_revenue},
@@ -60,7 +61,8 @@ def test_held_out_values_do_not_influence_estimates(spark):
 
 
 def test_estimates_stay_in_range_with_nothing_to_learn_from(spark):
-    rows = deliveries(spark, {"metascore": "", "revenue_millions": None}, {"metascore": "", "votes": ""})
+    gaps = ({"metascore": "", other: ""} for other in ("revenue_millions", "votes"))
+    rows = deliveries(spark, *gaps)
     assert tuples(imputation.estimate_metascore(rows)) == [(1, "missing", None, 0.0, 0.0, 0.0)]
 
 
@@ -96,7 +98,8 @@ def test_held_out_columns_are_recognised_by_their_cells(spark, medium_data):
 
 def test_misfits_are_squared_mahalanobis_distances(spark):
     chance = random.Random(6)
-    measures = [[chance.randint(0, 300) for _ in MEASURES] for _ in range(60)] + [[9_000, 1, 1, 1, 1]]
+    measures = [[chance.randint(0, 300) for _ in MEASURES] for _ in range(60)]
+    measures.append([9_000, 1, 1, 1, 1])
     complete = [dict(zip(MEASURES, row), title=f"{no:02}") for no, row in enumerate(measures)]
     unusable = [{"votes": None}, {"rating": math.nan}, {"revenue_millions": -1.0}]
     found = tuples(plausibility.misfits(staged(spark, *complete, *unusable)))

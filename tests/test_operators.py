@@ -122,7 +122,8 @@ def test_bloom_filter_misses_nothing_and_rarely_errs(spark):
 
 def test_bloom_filter_of_nothing_matches_nothing(spark):
     summary = bloom.build_filter(spark.range(0), ["id"])
-    assert values(bloom.probe_filter(spark.range(2), ["id"], summary, "maybe"), "maybe") == [False] * 2
+    probed = bloom.probe_filter(spark.range(2), ["id"], summary, "maybe")
+    assert values(probed, "maybe") == [False, False]
 
 
 def test_naive_bayes_follows_the_evidence_and_falls_back_on_the_commonest_label(spark):

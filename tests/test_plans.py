@@ -24,7 +24,9 @@ def explain(spark, small_data, capsys):
     return plan_of
 
 
-@pytest.mark.parametrize("query", [quality.validate_strict, steps.clean_lenient, steps.reject_records])
+@pytest.mark.parametrize(
+    "query", [quality.validate_strict, steps.clean_lenient, steps.reject_records]
+)
 def test_validation_needs_no_shuffle_and_no_python(explain, query):
     assert not re.search("Exchange|Python|Arrow", explain(query))
 
@@ -35,11 +37,13 @@ def test_verdicts_read_only_the_checked_columns(explain):
 
 
 def test_filtering_on_the_verdict_does_not_parse_cells_again(explain):
-    parses = [explain(query).count("RLIKE") for query in (quality.validate_strict, steps.clean_strict)]
-    assert parses[0] == parses[1]
+    unfiltered, filtered = explain(quality.validate_strict), explain(steps.clean_strict)
+    assert filtered.count("RLIKE") == unfiltered.count("RLIKE") > 0
 
 
-@pytest.mark.parametrize("query", [steps.clean_strict, quality.feed_scorecard, rejects.top_bad_values])
+@pytest.mark.parametrize(
+    "query", [steps.clean_strict, quality.feed_scorecard, rejects.top_bad_values]
+)
 def test_generated_methods_are_small_enough_to_be_compiled(explain, query):
     sizes = re.findall(r"maxMethodCodeSize:(\d+)", explain(query, "codegen"))
     assert max(map(int, sizes)) < LARGEST_COMPILED_METHOD

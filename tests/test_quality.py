@@ -21,7 +21,7 @@ def rows(spark, odd_data):
 
 
 def test_preview_shows_real_rows_and_true_totals(spark, odd_data, rows):
-    verdicts = Counter(tuples(queries.validate_lenient(spark, odd_data), "record_id", "error_reason"))
+    verdicts = Counter(tuples(queries.validate_lenient(spark, odd_data).drop("is_valid")))
     shown = queries.preview_split(spark, odd_data).collect()
     titles = {row["record_id"]: row["title"] and row["title"].strip(" ") for row in rows}
     assert not Counter((row.record_id, row.error_reason) for row in shown) - verdicts
@@ -44,12 +44,13 @@ def test_distinct_estimates_of_few_values_are_nearly_exact(spark, odd_data, rows
 
 def test_sketches_stay_within_their_bounds_beyond_their_capacity(spark):
     number = F.col("id")
+    repeated = F.when(number % 100 == 0, "").when(number % 201 == 1, "rare")
     many = spark.range(300_000).select(
         F.when(number < 200_000, "north").otherwise("south").alias("feed"),
         (F.lit(START) + F.make_dt_interval((number % 3).cast("int"))).alias("arrived_at"),
         (number % 250_000).cast("string").alias("title"),
         F.lit("2000").alias("release_year"),
-        F.when(number % 100 == 0, "").when(number % 201 == 1, "rare").otherwise(number.cast("string")).alias("note"),
+        repeated.otherwise(number.cast("string")).alias("note"),
     )
     distinct = sketches.distinct_estimates(sketches.daily_summaries(many, ["title"]))
     expected = {"all": 250_000, "north": 200_000, "south": 100_000}
@@ -76,7 +77,7 @@ def test_frequent_values_are_all_found(spark, odd_data, rows):
 
 def test_percentiles_count_finite_numbers_of_valid_and_bad_rows_alike(spark):
     cells = ["NaN", "inf", "x", None, *(f" {number} " for number in range(1, 201))]
-    rows = frame(spark, "feed string, n string, m string", (("north", cell, None) for cell in cells))
+    rows = frame(spark, "feed string, n string, m string", (("north", cell) for cell in cells))
     found = tuples(sketches.percentile_estimates(rows, ["n", "m"], "feed"))
     assert found == [("north", "n", pct, 200, 2.0 * pct) for pct in sketches.PERCENTILES]
 

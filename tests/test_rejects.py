@@ -17,7 +17,8 @@ def store(warehouse, rejects):
 
 def test_replay_releases_updates_and_then_has_nothing_left_to_do(spark, warehouse):
     # The cut-off payload is made up for the test.
-    payloads = [payload(votes=None), payload(votes="", rating="x", note="n"), '{"Ra', payload(title="")]
+    twice_wrong = payload(votes="", rating="x", note="n")
+    payloads = [payload(votes=None), twice_wrong, '{"Ra', payload(title="")]
     store(warehouse, stored_rejects(spark, *({"raw_record": text} for text in payloads)))
     corrections = fixes(
         spark,

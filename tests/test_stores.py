@@ -73,7 +73,7 @@ def test_a_row_that_the_database_refuses_undoes_the_other_table_too(spark, datab
     assert values(database.read("first"), "id") == [0]
 
 
-def test_rows_that_a_repeated_task_sends_again_reach_the_database_once(spark, database, monkeypatch):
+def test_rows_that_a_task_sends_twice_reach_the_database_once(spark, database, monkeypatch):
     transfer = Database._transfer
 
     def transfer_twice(*arguments):
@@ -118,6 +118,15 @@ def test_of_two_overlapping_changes_the_later_commit_fails(spark, warehouse):
     assert values(warehouse.read("t"), "id") == [0]
 
 
+def test_overlapping_changes_to_different_tables_both_commit(spark, warehouse):
+    other = Warehouse(spark, str(warehouse.root))
+    with warehouse.change() as change:
+        change.append("mine", spark.range(1), STAMP)
+        append(other, "theirs", spark.range(1), STAMP)
+    append(warehouse, "theirs", spark.range(1), STAMP)
+    assert other.read("mine").count() == 1 and len(set(values(other.read("theirs"), "row_no"))) == 2
+
+
 def test_a_label_is_committed_once_and_remembered(spark, warehouse):
     with warehouse.change("april"):
         assert not warehouse.is_done("april")

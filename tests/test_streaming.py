@@ -66,7 +66,8 @@ def test_resent_records_are_dropped_also_after_a_crash(spark, runner, land, cras
 
 def test_a_late_row_counts_in_its_own_hour(spark, runner, land):
     bad = {"captured_at": at(minutes=59), "title": ""}
-    waves = [[bad] * 9 + [{"captured_at": at(days=300)}], [{"captured_at": START}, {"captured_at": None}]]
+    late, undated = {"captured_at": START}, {"captured_at": None}
+    waves = [[bad] * 9 + [{"captured_at": at(days=300)}], [late, undated]]
     for wave in waves:
         delivery_jobs.start_reject_rates(runner, land(deliveries(spark, *wave))).awaitTermination()
     assert tuples(delivery_jobs.reject_rates(runner.warehouse)) == [

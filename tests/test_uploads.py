@@ -44,7 +44,8 @@ def test_headers_are_compared_exactly(spark):
 
 def test_ragged_records_are_quarantined_with_all_their_cells(spark, warehouse):
     files = uploads(spark, ("a", 'x,y\n"1\n1",2\n\n3\n4,5," 6,",\n'))
-    assert tuples(plans.quarantine_ragged(files, warehouse)) == [(1, 2, 2, 1, None), (1, 3, 2, 4, " 6,|")]
+    ragged = plans.quarantine_ragged(files, warehouse)
+    assert tuples(ragged) == [(1, 2, 2, 1, None), (1, 3, 2, 4, " 6,|")]
     assert values(warehouse.read("ragged_records"), "cells") == ['["3"]', '["4","5"," 6,",""]']
 
 

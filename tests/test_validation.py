@@ -90,8 +90,10 @@ def test_clean_rows_are_typed_by_profile(spark):
 
 
 def test_headers_match_exactly_and_may_hold_any_character(spark):
-    rows = frame(spark, "no int, `a.b` string, name string, error_reason string", [(1, "2", "x", "y")])
-    spec = DatasetSpec("d", (Field("ab", "integer", "a.b"), Field("n", header="Name")), (Rule("n"),))
+    schema = "no int, `a.b` string, name string, error_reason string"
+    rows = frame(spark, schema, [(1, "2", "x", "y")])
+    columns = (Field("ab", "integer", header="a.b"), Field("n", header="Name"))
+    spec = DatasetSpec("d", columns, (Rule("n"),))
     assert reasons(rows, spec) == ["Missing n"]
 
 

@@ -15,3 +15,10 @@ def cell_counts(rows: DataFrame, names: list[str], *by: str) -> DataFrame:
     """The ``occurrences`` of each different cell, so that later steps handle each cell once."""
     cells = melt(rows, names, *by)
     return cells.groupBy(*by, "field_name", "cell").agg(F.count("*").alias("occurrences"))
+
+
+def for_every_column(per_column: DataFrame, names: list[str]) -> DataFrame:
+    """Give a row of nulls also to columns that have no cells, as in an empty table."""
+    one_row = per_column.sparkSession.range(1, numPartitions=1)
+    columns = one_row.select(F.explode(F.lit(names)).alias("field_name"))
+    return columns.join(per_column, "field_name", "left")

@@ -87,12 +87,11 @@ def ingest_new_uploads(
     """
     register = register_table(spec.targets)
     with warehouse.change() as change:
-        if warehouse.has(register):
-            before = warehouse.read(register)
-        else:
-            before = _fingerprints(uploads).withColumn("status", F.lit(FAILED)).limit(0)
+        is_first_run = not warehouse.has(register)
+        no_files = _fingerprints(uploads).withColumn("status", F.lit(FAILED)).limit(0)
+        before = no_files if is_first_run else warehouse.read(register)
         unseen = snapshot(uploads.select("file_id", "arrived_at").join(before, "file_id", "anti"))
-        if not unseen.count:
+        if not (unseen.count or is_first_run):
             logger.info("no new uploads")
             return None
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from loadgate.functions import text
 from loadgate.functions.numbers import ceil_div, finite, strict_integer, strict_number
-from loadgate.operators.cells import cell_counts, melt
+from loadgate.operators.cells import cell_counts, for_every_column, melt
 from loadgate.operators.ranking import quantile, values_at
 from loadgate.sources.scratch import snapshot
 from loadgate.spec import DatasetSpec, Field, Rule, Source
@@ -20,13 +20,6 @@ def _occurrences_where(condition: Column) -> Column:
     return F.sum(F.when(condition, F.col("occurrences")).otherwise(0))
 
 
-def _for_every_column(per_column: DataFrame, names: list[str]) -> DataFrame:
-    """Give a row also to columns that have no cells, as in an empty table."""
-    columns = per_column.sparkSession.range(1, numPartitions=1)
-    columns = columns.select(F.explode(F.lit(names)).alias("field_name"))
-    return columns.join(per_column, "field_name", "left")
-
-
 def profile_columns(rows: DataFrame, names: list[str]) -> DataFrame:
     """Per column: how complete, padded, varied and long its cells are, and the commonest one."""
     cell, occurrences = F.col("cell"), F.col("occurrences")
@@ -53,7 +46,7 @@ def profile_columns(rows: DataFrame, names: list[str]) -> DataFrame:
             top["occurrences"].alias("top_count"),
         )
     )
-    return _for_every_column(profiles, names).fillna(0, list(tallies))
+    return for_every_column(profiles, names).fillna(0, list(tallies))
 
 
 def profile_shapes(rows: DataFrame, names: list[str], by: str) -> DataFrame:
@@ -106,7 +99,7 @@ def infer_rules(rows: DataFrame, names: list[str]) -> DataFrame:
     tails = {"lower_bound": quantile(1, 100), "upper_bound": lambda n: n + 1 - ceil_div(n, 100)}
     bounds = values_at(typed.where(is_finite), ["field_name"], "value", tails, "occurrences")
     rules = one_row_per_column.join(bounds.drop("value_count"), "field_name", "left")
-    return _for_every_column(rules, names).fillna({"value_type": "text", "is_required": True})
+    return for_every_column(rules, names).fillna({"value_type": "text", "is_required": True})
 
 
 def draft_spec(name: str, source: Source, names: list[str], inferred: DataFrame) -> DatasetSpec:

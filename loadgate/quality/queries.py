@@ -117,7 +117,7 @@ def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     with warehouse.change() as change:
         summaries = sketches.daily_summaries(_deliveries(spark, data_dir), movies.COLUMNS)
         change.append("column_summaries", summaries)
-    return sketches.distinct_estimates(warehouse.read("column_summaries"))
+    return sketches.distinct_estimates(warehouse.read("column_summaries"), movies.COLUMNS)
 
 
 def approx_numeric_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from loadgate.datasets import movies
 from loadgate.functions.numbers import finite, strict_number
 from loadgate.functions.text import column
 from loadgate.functions.times import utc_date
-from loadgate.operators.cells import melt
+from loadgate.operators.cells import for_every_column, melt
 from loadgate.operators.ordered import over_groups, sum_before
 
 # Sketches of 2**14 entries have a relative standard error of about 0.8%.
@@ -34,19 +34,16 @@ def daily_summaries(deliveries: DataFrame, names: list[str]) -> DataFrame:
     return summarised.select(*day, "field_name", "summary.*")
 
 
-def distinct_estimates(summaries: DataFrame) -> DataFrame:
+def distinct_estimates(summaries: DataFrame, names: list[str]) -> DataFrame:
     """Combine daily summaries into each column's different values, per feed and in all."""
-    grains = [["field_name", "feed"], ["field_name"]]
-    merged = summaries.groupingSets(grains, "field_name", "feed").agg(
-        F.sum("filled_cells").alias("filled_cells"),
-        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_estimate"),
-    )
-    return merged.select(
-        F.when(F.col("feed").isNull(), "total").otherwise("feed").alias("grain"),
-        F.coalesce("feed", F.lit("all")).alias("feed"),
-        "field_name",
-        "filled_cells",
-        F.least("distinct_estimate", "filled_cells").alias("distinct_estimate"),
+    filled = F.sum("filled_cells")
+    estimate = F.least(F.hll_sketch_estimate(F.hll_union_agg("sketch")), filled)
+    figures = filled.alias("filled_cells"), estimate.alias("distinct_estimate")
+
+    per_feed = summaries.groupBy("feed", "field_name").agg(*figures)
+    overall = for_every_column(summaries.groupBy("field_name").agg(*figures), names).fillna(0)
+    return per_feed.select(F.lit("feed").alias("grain"), "*").union(
+        overall.select(F.lit("total"), F.lit("all"), "*")
     )
 
 

@@ -52,7 +52,7 @@ def test_sketches_stay_within_their_bounds_beyond_their_capacity(spark):
         F.lit("2000").alias("release_year"),
         repeated.otherwise(number.cast("string")).alias("note"),
     )
-    distinct = sketches.distinct_estimates(sketches.daily_summaries(many, ["title"]))
+    distinct = sketches.distinct_estimates(sketches.daily_summaries(many, ["title"]), ["title"])
     expected = {"all": 250_000, "north": 200_000, "south": 100_000}
     assert dict(tuples(distinct, "feed", "distinct_estimate")) == pytest.approx(expected, rel=0.05)
 

@@ -1,4 +1,6 @@
-"""Keep the code that Spark generates for wide projections fast."""
+"""Keep the code that Spark generates for large expressions fast."""
+
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,3 +14,8 @@ def own_method(expression: Column) -> Column:
     An expression that occurs twice is a common subexpression, which Spark compiles separately.
     """
     return F.greatest(expression, expression)
+
+
+def computed_once(expression: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(expression)``, without repeating a costly expression in each branch that needs it."""
+    return F.get(F.transform(F.array(expression), use), 0)

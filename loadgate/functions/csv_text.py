@@ -37,6 +37,11 @@ def is_one_record(text: Column) -> Column:
     return text.rlike(rf"\A{_RECORD}\z")
 
 
+def ends_inside_quotes(line: Column) -> Column:
+    """True if the line, taken as the start of a record, leaves a quoted cell open."""
+    return line.rlike(r'(?:\A|,)(?:"[^"]*")*+"[^"]*\z')
+
+
 def _unquoted(cell: Column) -> Column:
     inner = F.replace(F.substring(cell, 2, F.length(cell) - 2), F.lit('""'), F.lit('"'))
     return F.when(cell.startswith('"') & cell.endswith('"'), inner).otherwise(cell)

@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from loadgate.functions.codegen import computed_once
 from loadgate.functions.csv_text import last_index
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -26,8 +27,8 @@ def _parse_whole(text: Column, schema: str) -> Column:
     of two array elements, the text has to end where its value does.
     """
     embedded = F.concat(F.lit("["), text, F.lit(",null]"))
-    pair = F.from_json(embedded, f"array<{schema}>", _STANDARD_JSON)
-    return F.when(F.size(pair) == 2, F.get(pair, 0))
+    parsed = F.from_json(embedded, f"array<{schema}>", _STANDARD_JSON)
+    return computed_once(parsed, lambda pair: F.when(F.size(pair) == 2, F.get(pair, 0)))
 
 
 def parse_object(text: Column) -> Column:
@@ -41,8 +42,8 @@ def parse_objects(text: Column) -> Column:
     Numbers are quoted before parsing so that they stay as written: ``1.50`` is not ``1.5``.
     """
     quoted = F.regexp_replace(text, _NEXT_NUMERIC_MEMBER, '$1"$2"')
-    objects = _parse_whole(quoted, "array<map<string,string>>")
-    return F.when(F.forall(objects, lambda item: item.isNotNull()), objects)
+    parsed = _parse_whole(quoted, "array<map<string,string>>")
+    return computed_once(parsed, lambda items: F.when(F.forall(items, F.isnotnull), items))
 
 
 def member(parsed: Column, key: Column | str) -> Column:

@@ -9,7 +9,7 @@ prefix sum over blocks of the file, tells which record it belongs to.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadgate.functions.csv_text import is_one_record
+from loadgate.functions.csv_text import ends_inside_quotes, is_one_record
 from loadgate.operators.joins import lookup
 from loadgate.sources.scratch import Sized, snapshot
 
@@ -29,6 +29,7 @@ def _numbered_lines(text_scan: DataFrame) -> DataFrame:
     return text_scan.select(
         "_metadata.file_path",
         F.col("_metadata.file_block_start").alias("block_start"),
+        F.spark_partition_id().alias("task"),
         F.monotonically_increasing_id().alias("line_no"),
         F.col("value").alias("line"),
         _is_odd(quotes).alias("is_odd"),
@@ -39,16 +40,18 @@ def _block_summaries(lines: DataFrame) -> Sized:
     """What a block must know of its file. The windows have a row per block, not per line."""
     blocks = lines.groupBy(*_BLOCK).agg(
         F.count_if("is_odd").alias("odd_lines"),
+        F.count_if(F.col("is_odd") & ends_inside_quotes(F.col("line"))).alias("openings"),
         F.min_by(F.col("line").endswith("\r"), "line_no").alias("is_crlf"),
     )
     file = Window.partitionBy("file_path")
     so_far = file.orderBy("block_start")
+    odd_lines, openings = F.sum("odd_lines").over(file), F.sum("openings").over(file)
     summaries = snapshot(
         blocks.select(
             *_BLOCK,
             (F.sum("odd_lines").over(so_far) - F.col("odd_lines")).alias("odd_before"),
             F.first("is_crlf").over(so_far).alias("is_crlf"),
-            _is_odd(F.sum("odd_lines").over(file)).alias("is_broken"),
+            (_is_odd(odd_lines) | (odd_lines > 2 * openings)).alias("is_broken"),
         )
     )
     if broken := summaries.rows.where("is_broken").first():
@@ -57,12 +60,14 @@ def _block_summaries(lines: DataFrame) -> Sized:
 
 
 def _placed_lines(lines: DataFrame) -> DataFrame:
-    line, so_far = F.col("line"), Window.partitionBy(*_BLOCK).orderBy("line_no")
+    """Lines keep the number of their scan task, as hashing would put several blocks together."""
+    line, so_far = F.col("line"), Window.partitionBy("task", *_BLOCK).orderBy("line_no")
     has_return = F.col("is_crlf") & line.endswith("\r")
     is_first = (F.col("block_start") == 0) & (F.count_if(line != "").over(so_far) == 1)
     odd_so_far = F.col("odd_before") + F.count_if("is_odd").over(so_far)
     return (
         lookup(lines, _block_summaries(lines), _BLOCK)
+        .repartitionById(lines.rdd.getNumPartitions(), "task")
         .withColumn("line", F.when(has_return, F.left(line, F.length(line) - 1)).otherwise(line))
         .withColumns({"odd_so_far": odd_so_far, "is_header": is_first})
     )
@@ -71,7 +76,8 @@ def _placed_lines(lines: DataFrame) -> DataFrame:
 def stitch_records(text_scan: DataFrame) -> DataFrame:
     """Turn a scan of text lines into ``file_path``, ``record`` and ``is_header``.
 
-    Empty lines between records are skipped. A stray quote in an unquoted cell fails the job.
+    Empty lines between records are skipped. Stray quotes in unquoted cells spoil the counting;
+    they raise ``BrokenQuotingError`` here or, should they go unnoticed, fail the job later.
     """
     lines = _placed_lines(_numbered_lines(text_scan))
     is_piece = F.col("is_odd") | _is_odd(F.col("odd_so_far"))

@@ -1,18 +1,23 @@
 """CSV files that share one header, read and written by Spark's own CSV source."""
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from loadgate.functions.csv_text import split_cells
-from loadgate.functions.text import or_null
-from loadgate.sources.csv_blocks import stitch_records
+from loadgate.sources.csv_blocks import BrokenQuotingError, stitch_records
 from loadgate.sources.location import Location
 
+logger = logging.getLogger(__name__)
+
 SOURCE = "_source_file"
 
-# Files beyond this size are worth the extra pass and shuffle that splitting them takes.
-SPLIT_ABOVE_BYTES = 1024**3
+# Splitting a multi-line file takes an extra pass and a shuffle. That pays above the first size
+# in any case, and above the second if there are too few files to keep all cores busy.
+_SPLIT_ABOVE_BYTES = 1024**3
+_SPLIT_ABOVE_BYTES_IF_IDLE = 64 * 1024**2
 
 # UTF-8 with a header; quotes inside cells are doubled, and padding is part of a cell.
 DIALECT = {
@@ -66,13 +71,24 @@ def read_header(spark: SparkSession, path: str) -> list[str]:
     return names
 
 
+def _cells(record: Column, count: int) -> Column:
+    """A spare cell in front keeps the parser from taking a leading U+FEFF for a byte-order mark."""
+    schema = ", ".join(f"cell{index} string" for index in range(count + 1))
+    return F.from_csv(F.concat(F.lit("0,"), record), schema, _READ_OPTIONS)
+
+
 def _read_in_blocks(spark: SparkSession, path: str, header: list[str], wanted: Column) -> DataFrame:
     lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).where(wanted)
-    records = stitch_records(lines).withColumn("cells", split_cells(F.col("record")))
+    record = F.col("record")
     failure = F.raise_error(F.concat(F.lit("unexpected header in "), "file_path"))
-    is_data = F.when(~F.col("is_header"), True).when(F.col("cells") != F.lit(header), failure)
-    cells = (or_null(F.get("cells", index)) for index in range(len(header)))
-    return records.where(is_data).select(*cells, source_name("file_path"))
+    is_data = F.when(~F.col("is_header"), True).when(split_cells(record) != F.lit(header), failure)
+    parsed = stitch_records(lines).where(is_data).withColumn("cells", _cells(record, len(header)))
+    return parsed.select("cells.*", source_name("file_path")).drop("cell0")
+
+
+def _split_threshold(scan: DataFrame) -> int:
+    tasks, cores = scan.rdd.getNumPartitions(), scan.sparkSession.sparkContext.defaultParallelism
+    return _SPLIT_ABOVE_BYTES_IF_IDLE if 3 * tasks < cores else _SPLIT_ABOVE_BYTES
 
 
 def read_csv(
@@ -81,21 +97,26 @@ def read_csv(
     multiline: bool = True,
     empty_as_null: bool = True,
     header: list[str] | None = None,
-    split_above: int = SPLIT_ABOVE_BYTES,
+    split_above: int | None = None,
 ) -> DataFrame:
     """Read a file, a glob or all files below a folder as text cells, plus the ``SOURCE`` column.
 
     The ``header`` is the first file's unless it is given. Short records are padded and long ones
     cut. ``multiline`` allows line breaks inside quoted cells; Spark then reads each file in one
-    task, so files of over ``split_above`` bytes are taken out and read block by block.
+    task, so large files are taken out and read block by block. ``split_above`` says in bytes
+    what is large.
     """
     header = header or read_header(spark, path)
     reader = spark.read.schema(_text_schema(header)).options(**_READ_OPTIONS, multiLine=multiline)
     scan = reader.csv(path)
     rows = scan.withColumn(SOURCE, source_name())
-    is_large = F.col("_metadata.file_size") > split_above
-    if multiline and not scan.where(is_large).isEmpty():
-        rows = rows.where(~is_large).union(_read_in_blocks(spark, path, header, is_large))
+    threshold = _split_threshold(scan) if split_above is None else split_above
+    is_large = F.col("_metadata.file_size") > threshold
+    if multiline and scan.where(is_large).rdd.getNumPartitions() > 0:
+        try:
+            rows = rows.where(~is_large).union(_read_in_blocks(spark, path, header, is_large))
+        except BrokenQuotingError as error:
+            logger.warning("reading large files whole because of stray quotes in %s", error)
     return rows if empty_as_null else rows.fillna("")
 
 

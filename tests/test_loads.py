@@ -15,7 +15,6 @@ from loadgate.plans import audit, export, full_run, gate, restart, specs
 from loadgate.plans.movies import ingest_movies, ingest_movies_leniently
 from loadgate.settings import Settings, Tables
 from loadgate.sources import csv_files
-from loadgate.sources.csv_blocks import BrokenQuotingError
 from loadgate.sources.location import Location
 from tests.builders import deliveries, frame, movie_csv, payload, staged, tuples, values, write
 
@@ -241,10 +240,15 @@ def test_large_and_small_files_read_alike(small_blocks, tmp_path):
     assert tuples(mixed) == tuples(whole) and len(tuples(whole)) == 3 * 501
 
 
-@pytest.mark.parametrize("text", ['a\n5" disk\nb\n', 'a\n5" disk\nb\n3" disk\n', "other\n1\n"])
-def test_a_large_file_with_stray_quotes_or_another_header_fails(spark, tmp_path, text):
-    path = write(tmp_path / "large.csv", text)
-    with pytest.raises((BrokenQuotingError, *SPARK_ERRORS), match="large.csv"):
+@pytest.mark.parametrize("cells", [['5" disk', "b"], ['3"', "4", '5" disk']])
+def test_a_large_file_with_stray_quotes_is_read_whole(spark, tmp_path, cells):
+    path = write(tmp_path / "large.csv", "\n".join(["a", *cells]))
+    assert values(csv_files.read_csv(spark, path, split_above=0), "a") == cells
+
+
+def test_a_large_file_with_another_header_fails(spark, tmp_path):
+    path = write(tmp_path / "large.csv", "other\n1\n")
+    with pytest.raises(SPARK_ERRORS, match="unexpected header in .*large.csv"):
         csv_files.read_csv(spark, path, header=["a"], split_above=0).collect()
 
 

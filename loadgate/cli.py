@@ -11,7 +11,7 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loadgate.catalog import films
+from loadgate.catalog import claims, credits, films
 from loadgate.plans import audit, export, full_run, gate, movies, restart, specs, uploads
 from loadgate.rejects import upkeep
 from loadgate.session import session_builder
@@ -62,6 +62,13 @@ def audit_log(spark: SparkSession, _: Settings, args: Arguments) -> None:
     audit.audit_configured_log(spark, args.settings)
 
 
+@_job(entries={"help": "Parquet table of pending reject records"})
+def audit_batches(spark: SparkSession, settings: Settings, args: Arguments) -> None:
+    """Append batches of reject records to the audit table, and show those refused."""
+    entries, store = spark.read.parquet(args.entries), settings.open_store(spark)
+    audit.audit_batches(entries, store, settings.tables.audit).failed_batches.show()
+
+
 @_job(single_file={"action": "store_true", "help": "write one file instead of one per task"})
 def export_movies(spark: SparkSession, settings: Settings, args: Arguments) -> None:
     """Export the staging table as CSV, replacing the previous export."""
@@ -128,12 +135,19 @@ def dedupe(spark: SparkSession, settings: Settings, _: Arguments) -> None:
 
 @_job(merge={"default": "", "help": "merge these Parquet deliveries instead of building anew"})
 def catalog(spark: SparkSession, settings: Settings, args: Arguments) -> None:
-    """Build the film catalogue from the staging table, or merge deliveries into it."""
+    """Build the film catalogue or merge deliveries into it, and write its link tables."""
     warehouse, tables = settings.open_warehouse(spark), settings.tables
     if args.merge:
         films.merge_deliveries(spark.read.parquet(args.merge), warehouse, rejects=tables.rejects)
     else:
         films.build_catalog(warehouse.read(tables.staging), warehouse)
+    credits.write_link_tables(warehouse.read(films.CATALOG), warehouse)
+
+
+@_job(deliveries={"help": "all Parquet deliveries so far"})
+def history(spark: SparkSession, settings: Settings, args: Arguments) -> None:
+    """Write the versions of each film's figures that each feed has reported."""
+    claims.write_history(spark.read.parquet(args.deliveries), settings.open_warehouse(spark))
 
 
 @_job(tables={"nargs": "*"})
@@ -192,7 +206,7 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument(f"--{key.replace('_', '-')}" if is_option else key, **options)
 
     commands.add_parser("reports", help="List the reports.")
-    report = commands.add_parser("report", help="Run a report on a folder of Parquet tables.")
+    report = commands.add_parser("report", help="Run a report on a data folder or a warehouse.")
     report.add_argument("name", choices=named_queries(), metavar="name")
     report.add_argument("data_dir")
     report.add_argument("--output", help="new folder for the result; by default it is shown")

@@ -33,7 +33,7 @@ def strip(cell: Column) -> Column:
 
 def is_blank(cell: Column) -> Column:
     """True if the cell is null, empty or only white space; never null."""
-    is_empty_once_stripped = F.ltrim(cell, F.lit(WHITE_SPACE)) == ""
+    is_empty_once_stripped = F.btrim(cell, F.lit(WHITE_SPACE)) == ""
     return cell.isNull() | (~_starts_with_visible_ascii(cell) & is_empty_once_stripped)
 
 

@@ -1,2 +1,2 @@
-SELECT source_file, raw_record, coalesce(error_reason, 'Unknown error') AS error_reason
-FROM stg_rejects
+-- uses: steps/reject_log_wrap
+SELECT * FROM reject_log_wrap

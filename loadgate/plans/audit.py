@@ -13,7 +13,7 @@ from loadgate.operators.joins import lookup
 from loadgate.operators.validation import raw_record
 from loadgate.plans.load import REJECT_COLUMNS
 from loadgate.settings import TABLES, Settings
-from loadgate.sources.csv_files import SOURCE, read_csv
+from loadgate.sources.csv_files import SOURCE, read_csv, source_name
 from loadgate.sources.scratch import snapshot
 from loadgate.sources.store import Appender, Stamp, Store, Written
 
@@ -45,7 +45,7 @@ def wrap_log_rows(log: DataFrame) -> DataFrame:
     without ``error_reason`` gives empty reasons.
     """
     header = [name for name in log.columns if name != SOURCE]
-    source = or_empty("source_file") if "source_file" in header else F.col(SOURCE)
+    source = or_empty("source_file") if "source_file" in header else source_name()
     reason = or_empty("error_reason") if "error_reason" in header else F.lit("")
     return log.select(source, raw_record(log, header), reason).toDF(*REJECT_COLUMNS)
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadgate.operators.validation import CLEAN, REJECT, Validation, keep, raw_record
-from loadgate.sources.csv_files import SOURCE
+from loadgate.sources.csv_files import SOURCE, source_name
 from loadgate.sources.store import Appender, Route, Stamp, Store, Written
 from loadgate.spec import DatasetSpec, Targets
 
@@ -62,7 +62,7 @@ class Load:
     def of_file_rows(cls, rows: DataFrame, spec: DatasetSpec) -> "Load":
         """For rows as read from files: all columns but ``SOURCE`` make up the payload."""
         delivered = [name for name in rows.columns if name != SOURCE]
-        return cls(Validation(rows, spec), F.col(SOURCE), raw_record(rows, delivered, spec.profile))
+        return cls(Validation(rows, spec), source_name(), raw_record(rows, delivered, spec.profile))
 
     @property
     def routes(self) -> dict[str, Route]:

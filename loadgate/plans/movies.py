@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from loadgate.datasets import movies
 from loadgate.operators.validation import Validation, raw_record
-from loadgate.plans.load import Load, LoadReport
+from loadgate.plans.load import REJECT_STAMP, Load, LoadReport
 from loadgate.plans.specs import ingest_dataset
 from loadgate.settings import TABLES, Settings, Tables
 from loadgate.sources.store import Store
@@ -58,3 +58,18 @@ def delivery_load(
 def votes_sum() -> Column:
     """Aggregate: the control total by which stored movies are checked against their source."""
     return F.zeroifnull(F.sum("votes")).alias("votes_sum")
+
+
+def control_totals(store: Store, tables: Tables = TABLES) -> DataFrame:
+    """Figures that show whether rows arrived whole: sums for staging, ids for each reason."""
+    staged, rejects = store.read(tables.staging), store.read(tables.rejects)
+    of_staging = staged.groupBy(F.lit("").alias("error_reason")).agg(
+        F.count("*").alias("row_count"),
+        votes_sum(),
+        F.zeroifnull(F.sum(F.length("description"))).alias("description_chars"),
+    )
+    of_rejects = rejects.groupBy("error_reason").agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct(REJECT_STAMP.id_column).alias("distinct_ids"),
+    )
+    return of_staging.unionByName(of_rejects, allowMissingColumns=True)

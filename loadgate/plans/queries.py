@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from loadgate.datasets import packaged_spec
 from loadgate.plans import audit, export, gate, specs, uploads
 from loadgate.plans.load import REJECT_COLUMNS, REJECT_STAMP, stored_reasons
-from loadgate.plans.movies import delivery_load, votes_sum
+from loadgate.plans.movies import control_totals, delivery_load
 from loadgate.settings import TABLES
 from loadgate.sources.database import embedded_database
 from loadgate.sources.location import Location
@@ -34,24 +34,7 @@ def ingest_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the deliveries leniently into an embedded database; control totals of what it holds."""
     with embedded_database(spark) as database:
         delivery_load(read_table(spark, data_dir, "raw_movies"), profile=LENIENT).run(database)
-        staged = database.read(TABLES.staging).groupBy(F.lit("").alias("error_reason")).agg(
-            F.count("*").alias("row_count"),
-            votes_sum(),
-            F.zeroifnull(F.sum(F.length("description"))).alias("description_chars"),
-        )
-        rejected = database.read(TABLES.rejects).groupBy("error_reason").agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct(REJECT_STAMP.id_column).alias("distinct_ids"),
-        )
-        return snapshot(staged.unionByName(rejected, allowMissingColumns=True)).rows
-
-
-def jdbc_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staging table, stored in an embedded database and read back over several connections."""
-    with embedded_database(spark) as database:
-        with database.change() as change:
-            change.append(TABLES.staging, read_table(spark, data_dir, TABLES.staging))
-        return snapshot(database.read(TABLES.staging)).rows
+        return snapshot(control_totals(database)).rows
 
 
 def file_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,22 +80,23 @@ def append_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(TABLES.rejects).select(*REJECT_COLUMNS)
 
 
-def _audited_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    records = read_table(spark, data_dir, TABLES.rejects).select(*REJECT_COLUMNS)
+def _audited_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    log = read_table(spark, data_dir, "reject_log").withColumnsRenamed(export.LOG_HEADER)
     warehouse = empty_warehouse(spark)
     with warehouse.change() as change:
-        audit.append_audit(change, records.fillna({"error_reason": audit.DEFAULTS["error_reason"]}))
+        audit.append_audit(change, audit.wrap_log_rows(log))
     return warehouse.read(TABLES.audit)
 
 
 def append_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A new audit table's records after all stored rejects, each with a reason, were appended."""
-    return _audited_rejects(spark, data_dir).select(*REJECT_COLUMNS)
+    """The records of a new audit table after the logged rejects have been appended to it."""
+    return _audited_log(spark, data_dir).select(*REJECT_COLUMNS)
 
 
 def audit_stamp(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per file, the audited rejects and how many of them got an id of their own and a load time."""
-    return _audited_rejects(spark, data_dir).groupBy("source_file").agg(
+    audited = _audited_log(spark, data_dir)
+    return audited.groupBy("source_file").agg(
         F.count("*").alias("row_count"),
         F.count_distinct(audit.AUDIT_STAMP.id_column).alias("distinct_ids"),
         F.count(audit.AUDIT_STAMP.time_column).alias("timed_rows"),

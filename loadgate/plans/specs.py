@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from loadgate.functions.json_text import member
 from loadgate.operators.validation import Validation
 from loadgate.plans.load import Load, LoadReport
-from loadgate.sources.csv_files import SOURCE, read_csv, source_name
+from loadgate.sources.csv_files import read_csv, with_source
 from loadgate.sources.location import Location
 from loadgate.sources.store import Store
 from loadgate.sources.uploads import json_records, read_uploads
@@ -57,7 +57,7 @@ def _source_load(spark: SparkSession, spec: DatasetSpec) -> Load:
     if source.format == "csv":
         rows = read_csv(spark, source.path, source.multiline)
     else:
-        rows = spark.read.parquet(source.path).withColumn(SOURCE, source_name())
+        rows = with_source(spark.read.parquet(source.path))
 
     absent = [header for header in spec.required_headers if header not in rows.columns]
     if absent and spec.profile == LENIENT:

@@ -10,7 +10,7 @@ from loadgate.operators.joins import lookup
 from loadgate.operators.validation import Validation, keep
 from loadgate.plans.load import Load, LoadReport, stored_counts
 from loadgate.plans.movies import votes_sum
-from loadgate.sources.scratch import Sized, snapshot
+from loadgate.sources.scratch import Sized, measure, snapshot
 from loadgate.sources.store import Store
 from loadgate.sources.uploads import csv_records, scan_csv_uploads
 from loadgate.sources.warehouse import Warehouse
@@ -18,6 +18,7 @@ from loadgate.spec import DatasetSpec, Targets
 
 logger = logging.getLogger(__name__)
 
+NEW = "new"
 LOADED = "loaded"
 REPLACED = "replaced"
 DUPLICATE = "duplicate"
@@ -88,23 +89,21 @@ def ingest_new_uploads(
     register = register_table(spec.targets)
     with warehouse.change() as change:
         is_first_run = not warehouse.has(register)
-        no_files = _fingerprints(uploads).withColumn("status", F.lit(FAILED)).limit(0)
-        before = no_files if is_first_run else warehouse.read(register)
-        unseen = snapshot(uploads.select("file_id", "arrived_at").join(before, "file_id", "anti"))
+        seen = _fingerprints(uploads).limit(0) if is_first_run else warehouse.read(register)
+        unseen = snapshot(uploads.select("file_id", "arrived_at").join(seen, "file_id", "anti"))
         if not (unseen.count or is_first_run):
             logger.info("no new uploads")
             return None
 
-        files = snapshot(before.drop("status").unionByName(_fingerprints(_open(uploads, unseen))))
-        after = change.replace(register, _with_status(files)).rows
-        was_loaded, is_loaded = (
-            rows.where(F.col("status") == LOADED).select("file_id", "arrived_at")
-            for rows in (before, after)
-        )
-        superseded = snapshot(was_loaded.join(is_loaded, "file_id", "anti").select("file_id"))
+        new_files = _fingerprints(_open(uploads, unseen))
+        files = snapshot(seen.select(*new_files.columns).union(new_files))
+        settled = change.replace(register, _with_status(files.rows)).rows
+        was_loaded, is_loaded = F.col("previous_status") == LOADED, F.col("status") == LOADED
+
+        superseded = measure(settled.where(was_loaded & ~is_loaded).select("file_id"))
         change.remove(spec.targets.staging, superseded)
         change.remove(spec.targets.rejects, superseded)
-        wanted = files.bounding(is_loaded.join(was_loaded, "file_id", "anti"))
+        wanted = files.bounding(settled.where(is_loaded & ~was_loaded))
         report = upload_load(_open(uploads, wanted), spec).append_to(change)
     logger.info("%d new uploads; %s", unseen.count, report)
     return report
@@ -126,15 +125,15 @@ def _open(uploads: DataFrame, wanted: Sized) -> DataFrame:
 
 
 def _fingerprints(uploads: DataFrame) -> DataFrame:
-    digest = F.sha2("csv_text", 256).alias("digest")
-    return uploads.select("file_id", "source_file", "arrived_at", digest)
+    digest, status = F.sha2("csv_text", 256).alias("digest"), F.lit(NEW).alias("status")
+    return uploads.select("file_id", "source_file", "arrived_at", digest, status)
 
 
-def _with_status(files: Sized) -> DataFrame:
+def _with_status(files: DataFrame) -> DataFrame:
     """Winners are found by aggregation and joined back by id, so copies never meet in one task."""
     arrival = F.struct("arrived_at", "file_id", "source_file")
     originals = (
-        files.rows.where(F.col("digest").isNotNull())
+        files.where(F.col("digest").isNotNull())
         .groupBy("digest")
         .agg(F.min(arrival).alias("first"))
         .select("first.*")
@@ -146,7 +145,7 @@ def _with_status(files: Sized) -> DataFrame:
         .when(F.col("is_original"), REPLACED)
         .otherwise(DUPLICATE)
     )
-    marked = files.rows
+    marked = files.withColumnRenamed("status", "previous_status")
     for mark, winners in (("is_original", originals), ("is_current", current)):
         marked = marked.join(winners.select("file_id", F.lit(True).alias(mark)), "file_id", "left")
-    return marked.select(*files.rows.columns, status.alias("status"))
+    return marked.withColumn("status", status).drop("is_original", "is_current")

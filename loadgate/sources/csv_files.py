@@ -12,7 +12,8 @@ from loadgate.sources.location import Location
 
 logger = logging.getLogger(__name__)
 
-SOURCE = "_source_file"
+# The column that holds the URL of each row's file.
+SOURCE = "_source_url"
 
 # Splitting a multi-line file takes an extra pass and a shuffle. That pays above the first size
 # in any case, and above the second if there are too few files to keep all cores busy.
@@ -45,13 +46,18 @@ def _percent_decoded(text: Column) -> Column:
     return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
 
 
-def source_name(file_url: str = "_metadata.file_path") -> Column:
-    """The delivery that a row of a file scan comes from.
+def with_source(scan: DataFrame) -> DataFrame:
+    """Add the ``SOURCE`` column to a scan of files."""
+    return scan.withColumn(SOURCE, F.col("_metadata.file_path"))
+
+
+def source_name() -> Column:
+    """The delivery that a row with a ``SOURCE`` comes from.
 
     That is its file's path. A delivery may also come as a folder of parts, called
     ``source_file=<percent-encoded name>``; its rows then get that name.
     """
-    url = F.col(file_url)
+    url = F.col(SOURCE)
     folder = F.substring_index(F.substring_index(url, _DELIVERY_FOLDER, -1), "/", 1)
     name = F.replace(_percent_decoded(_percent_decoded(folder)), F.lit(_FOLDER_OF_EMPTY_NAME))
     return F.when(url.contains(_DELIVERY_FOLDER), name).otherwise(_percent_decoded(url))
@@ -83,7 +89,7 @@ def _read_in_blocks(spark: SparkSession, path: str, header: list[str], wanted: C
     failure = F.raise_error(F.concat(F.lit("unexpected header in "), "file_path"))
     is_data = F.when(~F.col("is_header"), True).when(split_cells(record) != F.lit(header), failure)
     parsed = stitch_records(lines).where(is_data).withColumn("cells", _cells(record, len(header)))
-    return parsed.select("cells.*", source_name("file_path")).drop("cell0")
+    return parsed.select("cells.*", "file_path").drop("cell0")
 
 
 def _split_threshold(scan: DataFrame) -> int:
@@ -109,7 +115,7 @@ def read_csv(
     header = header or read_header(spark, path)
     reader = spark.read.schema(_text_schema(header)).options(**_READ_OPTIONS, multiLine=multiline)
     scan = reader.csv(path)
-    rows = scan.withColumn(SOURCE, source_name())
+    rows = with_source(scan)
     threshold = _split_threshold(scan) if split_above is None else split_above
     is_large = F.col("_metadata.file_size") > threshold
     if multiline and scan.where(is_large).rdd.getNumPartitions() > 0:

@@ -1,4 +1,4 @@
-"""Tables kept as ``<name>.parquet`` in one data folder."""
+"""A data folder: tables kept as ``<name>.parquet``, the tables of a warehouse, or both."""
 
 from collections.abc import Mapping
 
@@ -14,6 +14,9 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    warehouse = Warehouse(spark, data_dir)
+    if warehouse.has(name):
+        return warehouse.read(name)
     return spark.read.parquet(table_path(data_dir, name))
 
 
@@ -29,8 +32,9 @@ def trial_warehouse(
 
     Nothing is copied, and no job run on the warehouse can alter the data folder.
     """
-    warehouse = empty_warehouse(spark)
+    warehouse = Warehouse(spark, data_dir).clone(scratch_path(spark, "warehouse"))
     with warehouse.change() as change:
         for name, stamp in tables.items():
-            change.adopt(name, table_path(data_dir, name), stamp)
+            if not warehouse.has(name):
+                change.adopt(name, table_path(data_dir, name), stamp)
     return warehouse

@@ -16,6 +16,7 @@ from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
 from functools import reduce
+from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +30,9 @@ from loadgate.sources.routing import Layout, write_routed
 from loadgate.sources.scratch import Sized
 from loadgate.sources.store import Route, Stamp, Written
 
+# Streams of one application commit from different threads.
+_COMMITTING = Lock()
+
 
 class ConcurrentChangeError(RuntimeError):
     """Another run committed first. Nothing was changed; run the job again."""
@@ -213,15 +217,24 @@ class Warehouse:
         tables = {part.table for part in known ^ kept}
         if not (tables or label):
             return
-        self._refuse_repeat(label)
-        if clashing := tables & {part.table for part in known ^ set(self._parts.values())}:
-            raise ConcurrentChangeError(f"another run changed {', '.join(sorted(clashing))}")
-        self._commit(
-            label=label,
-            added=[asdict(part) for part in change.parts if part not in known],
-            retired=[(part.table, part.write_id) for part in known - kept],
-            last_ids={table: last_ids[table] for table in tables & set(last_ids)},
-        )
+        with _COMMITTING:
+            self._refuse_repeat(label)
+            if clashing := tables & {part.table for part in known ^ set(self._parts.values())}:
+                raise ConcurrentChangeError(f"another run changed {', '.join(sorted(clashing))}")
+            self._commit(
+                added=[part for part in change.parts if part not in known],
+                last_ids={table: last_ids[table] for table in tables & set(last_ids)},
+                retired=known - kept,
+                label=label,
+            )
+
+    def clone(self, root: str) -> "Warehouse":
+        """A warehouse in a new folder that starts with these tables, sharing their files."""
+        self._catch_up()
+        other = Warehouse(self.spark, root)
+        if self._parts:
+            other._commit(self._parts.values(), self._last_ids)
+        return other
 
     def compact(self, table: str) -> None:
         """Rewrite a table that many small loads have filled as one folder of even files."""
@@ -241,7 +254,19 @@ class Warehouse:
     def _next_record(self) -> Location:
         return self.root / f"commits/{self._commits + 1:08d}.json"
 
-    def _commit(self, **record: object) -> None:
+    def _commit(
+        self,
+        added: Iterable[Part],
+        last_ids: Mapping[str, int],
+        retired: Iterable[Part] = (),
+        label: str = "",
+    ) -> None:
+        record = {
+            "label": label,
+            "added": list(map(asdict, added)),
+            "retired": [(part.table, part.write_id) for part in retired],
+            "last_ids": last_ids,
+        }
         draft = self.root / f"commits/draft-{uuid4().hex}"
         draft.write_text(json.dumps(record))
         try:

@@ -77,7 +77,8 @@ def test_a_delivery_in_parts_is_named_by_its_folder(spark, tmp_path):
     names = ["", "landing/a b+c=%41/é.csv"]
     rows = frame(spark, "source_file string, cell string", [(name, "x") for name in names])
     rows.write.partitionBy("source_file").csv(str(tmp_path / "in"), header=True)
-    assert values(csv_files.read_csv(spark, str(tmp_path / "in")), csv_files.SOURCE) == names
+    landed = csv_files.read_csv(spark, str(tmp_path / "in"))
+    assert values(landed, csv_files.source_name()) == names
 
 
 def test_lenient_load_omits_empty_cells_and_shows_both_outcomes(spark, warehouse, settings, caplog):

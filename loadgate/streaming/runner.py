@@ -12,26 +12,29 @@ from loadgate.sources.warehouse import Change, Warehouse
 
 logger = logging.getLogger(__name__)
 
+_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+
 # State that is never evicted belongs on disk, not in the executors' heap.
 _STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    _STATE_PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open, just until a query has copied them."""
-    open_keys = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in open_keys:
-        spark.conf.set(key, settings[key])
+def _configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply settings just until a starting query has copied them, then restore the session."""
+    earlier = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in open_keys:
-            spark.conf.unset(key)
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 @dataclass(frozen=True)
@@ -40,11 +43,14 @@ class StreamRunner:
 
     Without an ``interval``, such as ``"1 minute"``, a stream takes what has landed and stops.
     Started again under the same name, it resumes from its checkpoint inside the warehouse.
+    ``state_partitions`` is fixed at a stream's first start; it defaults to the session's number
+    of shuffle partitions. State goes to RocksDB unless the session names a provider.
     """
 
     warehouse: Warehouse
     files_per_batch: int = 1000
     interval: str | None = None
+    state_partitions: int | None = None
 
     def read_parquet(self, folder: str, schema: str) -> DataFrame:
         """The Parquet files that land in a folder, as a stream."""
@@ -81,5 +87,12 @@ class StreamRunner:
             .trigger(**trigger)
             .option("checkpointLocation", f"{warehouse.root}/streams/{name}")
         )
-        with _defaults(stream.sparkSession, _STATE_ON_DISK):
+        with _configured(stream.sparkSession, self._state_settings()):
             return writer.start()
+
+    def _state_settings(self) -> dict[str, str]:
+        has_provider = self.warehouse.spark.conf.get(_STATE_PROVIDER, None) is not None
+        settings = {} if has_provider else dict(_STATE_ON_DISK)
+        if self.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+        return settings

@@ -54,6 +54,10 @@ def _features(usual_rating: float, extra: list[str]) -> list[Column]:
     return [log_votes, log_votes**2, rating, *plain]
 
 
+def _percentile(value: Column, fraction: float | list[float]) -> Column:
+    return F.percentile_approx(value, fraction, accuracy=500)
+
+
 def _least_squares(examples: DataFrame, features: list[Column]) -> Column:
     table = examples.select("label", *(value.alias(f"x{no}") for no, value in enumerate(features)))
     vectors = VectorAssembler(inputCols=table.columns[1:], outputCol="features").transform(table)
@@ -77,7 +81,7 @@ def _learn(records: DataFrame, label: Column, extra_features: list[str]) -> Esti
     )
     least, middle, most, usual_rating = examples.rows.agg(
         F.min("label"),
-        F.percentile_approx("label", 0.5),
+        _percentile(F.col("label"), 0.5),
         F.max("label"),
         F.avg(finite(F.col("rating"))),
     ).first()
@@ -88,10 +92,10 @@ def _learn(records: DataFrame, label: Column, extra_features: list[str]) -> Esti
     if examples.count >= _MIN_FILMS_FOR_REGRESSION and least < most:
         features = _features(usual_rating or 0.0, extra_features)
         error = F.abs(F.col("label") - _least_squares(examples.rows, features))
-        (usual_error,) = examples.rows.agg(F.percentile_approx(error, 0.5)).first()
+        (usual_error,) = examples.rows.agg(_percentile(error, 0.5)).first()
         inliers = examples.rows.where(error <= _OUTLIER_CUTOFF * usual_error)
         value = _clamped(_least_squares(inliers, features), least, most)
-    (offsets,) = examples.rows.agg(F.percentile_approx(F.col("label") - value, [0.1, 0.9])).first()
+    (offsets,) = examples.rows.agg(_percentile(F.col("label") - value, [0.1, 0.9])).first()
     return Estimate(value, min(offsets[0], 0.0), max(offsets[1], 0.0))
 
 

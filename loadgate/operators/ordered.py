@@ -88,9 +88,8 @@ def _window(reach: str, partition: list[str], order: list[str]) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, end)
 
 
-def _sliced(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
-    """One slice per shuffle partition; stored, as Spark samples the boundaries anew on each run."""
-    slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _sliced(rows: DataFrame, keys: list[str], order: list[str], slices: int) -> DataFrame:
+    """Slices are stored, because Spark samples their boundaries anew each time a plan runs."""
     hashed = rows.withColumn("_hash", F.xxhash64(F.struct(*keys)))
     ranged = hashed.repartitionByRange(slices, "_hash", *order)
     return snapshot(ranged.withColumn("_slice", F.spark_partition_id())).rows
@@ -119,15 +118,18 @@ def over_groups(
     ``order`` must tell a group's rows apart.
     """
     inputs = {name: measure.column for name, measure in measures.items()}
-    sliced = _sliced(rows, keys, order).withColumns({"_group": F.struct(*keys), **inputs})
+    slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sliced = _sliced(rows, keys, order, slices).withColumns({"_group": F.struct(*keys), **inputs})
     within = {
         name: measure.fold(name).over(_window(measure.reach, ["_hash", *keys, "_slice"], order))
         for name, measure in measures.items()
     }
+    two_rows_per_slice = _carried(sliced, order, measures)
     merged = {n: m.merge(F.col(n), F.col("_carried")[n]) for n, m in measures.items()}
     return (
-        sliced.withColumns(within)
-        .join(F.broadcast(_carried(sliced, order, measures)), ["_group", "_slice"], "left")
+        sliced.repartitionById(slices, "_slice")
+        .withColumns(within)
+        .join(F.broadcast(two_rows_per_slice), ["_group", "_slice"], "left")
         .withColumns(merged)
         .select(*rows.columns, *measures)
     )

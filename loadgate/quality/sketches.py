@@ -1,6 +1,8 @@
 """Approximate profiles from summaries of a fixed size, however many rows there are."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadgate.datasets import movies
@@ -10,33 +12,64 @@ from loadgate.functions.times import utc_date
 from loadgate.operators.cells import for_every_column, melt
 from loadgate.operators.ordered import over_groups, sum_before
 
-# Sketches of 2**14 entries have a relative standard error of about 0.8%.
-SKETCH_LOG_SIZE = 14
 PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
 
+# Distinct counts from 2**14 entries have a relative standard error of about 0.8%.
+_DISTINCT_LOG_SIZE = 14
+# A KLL sketch of this size misses a rank by less than 0.05%.
+_QUANTILE_SIZE = 8_192
+_MERGE_SHARDS = 1_000
+
+
+def _sketch_columns(
+    rows: DataFrame,
+    keys: list[str],
+    build: Callable[[Column], Column],
+    merge: Callable[[Column], Column],
+) -> DataFrame:
+    """Per key and other column: all ``rows``, the ``filled`` ones and a ``sketch`` of those.
+
+    Every scan task makes a sketch, and a million of them are too many for one task to merge.
+    They are merged in shards first, and then separately for each column.
+    """
+    names = [name for name in rows.columns if name not in keys]
+    summaries = (
+        F.struct(F.count(cell).alias("filled"), build(cell).alias("sketch")).alias(name)
+        for name, cell in zip(names, map(column, names), strict=True)
+    )
+    shards = (
+        rows.withColumn("_shard", F.pmod(F.spark_partition_id(), F.lit(_MERGE_SHARDS)))
+        .groupBy(*keys, "_shard")
+        .agg(F.count("*").alias("_rows"), *summaries)
+    )
+    return (
+        melt(shards, names, *keys, "_rows", into="summary")
+        .groupBy(*keys, "field_name")
+        .agg(
+            F.sum("_rows").alias("rows"),
+            F.sum("summary.filled").alias("filled"),
+            merge(F.col("summary.sketch")).alias("sketch"),
+        )
+    )
+
 
 def daily_summaries(deliveries: DataFrame, names: list[str]) -> DataFrame:
     """Per feed, UTC arrival day and column: the filled cells, and a HyperLogLog sketch of them.
 
     Cells are hashed first, so that an aggregation that has to sort moves eight bytes per cell.
     """
-    hashes = (F.when(column(n) != "", F.xxhash64(column(n))).alias(n) for n in names)
-    summaries = (
-        F.struct(
-            F.count(column(name)).alias("filled_cells"),
-            F.hll_sketch_agg(column(name), SKETCH_LOG_SIZE).alias("sketch"),
-        ).alias(name)
-        for name in names
+    hashes = (F.when(column(name) != "", F.xxhash64(column(name))).alias(name) for name in names)
+    return _sketch_columns(
+        deliveries.select("feed", utc_date("arrived_at").alias("arrival_day"), *hashes),
+        ["feed", "arrival_day"],
+        build=lambda cell: F.hll_sketch_agg(cell, _DISTINCT_LOG_SIZE),
+        merge=F.hll_union_agg,
     )
-    day = ["feed", "arrival_day"]
-    hashed = deliveries.select("feed", utc_date("arrived_at").alias("arrival_day"), *hashes)
-    summarised = melt(hashed.groupBy(*day).agg(*summaries), names, *day, into="summary")
-    return summarised.select(*day, "field_name", "summary.*")
 
 
 def distinct_estimates(summaries: DataFrame, names: list[str]) -> DataFrame:
     """Combine daily summaries into each column's different values, per feed and in all."""
-    filled = F.sum("filled_cells")
+    filled = F.sum("filled")
     estimate = F.least(F.hll_sketch_estimate(F.hll_union_agg("sketch")), filled)
     figures = filled.alias("filled_cells"), estimate.alias("distinct_estimate")
 
@@ -47,23 +80,23 @@ def distinct_estimates(summaries: DataFrame, names: list[str]) -> DataFrame:
     )
 
 
-def percentile_estimates(
-    rows: DataFrame, names: list[str], by: str, accuracy: int = 5_000
-) -> DataFrame:
-    """Percentiles of each column's finite numbers, at most ``1 / accuracy`` off in rank."""
-    fractions = [percent / 100 for percent in PERCENTILES]
+def percentile_estimates(rows: DataFrame, names: list[str], by: str) -> DataFrame:
+    """Percentiles of each column's finite numbers per sender. Each estimate is one of them."""
     numbers = rows.select(by, *(strict_number(column(name)).alias(name) for name in names))
-    summaries = (
-        F.struct(
-            F.count(finite(column(name))).alias("value_count"),
-            F.percentile_approx(finite(column(name)), fractions, accuracy).alias("estimates"),
-        ).alias(name)
-        for name in names
+    sketches = _sketch_columns(
+        numbers.withColumns({name: finite(column(name)) for name in names}),
+        [by],
+        build=lambda number: F.kll_sketch_agg_double(number, _QUANTILE_SIZE),
+        merge=lambda sketch: F.kll_merge_agg_double(sketch, _QUANTILE_SIZE),
+    )
+    fractions = F.lit([percent / 100 for percent in PERCENTILES])
+    estimates = F.kll_sketch_get_quantile_double("sketch", fractions)
+    by_percent = F.map_from_arrays(F.lit(list(PERCENTILES)), estimates)
+    return (
+        sketches.where(F.col("filled") > 0)
+        .select(by, "field_name", "filled", F.explode(by_percent).alias("pct", "estimate"))
+        .select(by, "field_name", "pct", F.col("filled").alias("value_count"), "estimate")
     )
-    summarised = melt(numbers.groupBy(by).agg(*summaries), names, by, into="summary")
-    estimates = summarised.select("*", F.posexplode("summary.estimates").alias("index", "estimate"))
-    percent = F.get(F.lit(list(PERCENTILES)), "index").alias("pct")
-    return estimates.select(by, "field_name", percent, "summary.value_count", "estimate")
 
 
 def frequent_values(rows: DataFrame, names: list[str], min_share: float = 0.01) -> DataFrame:
@@ -72,17 +105,19 @@ def frequent_values(rows: DataFrame, names: list[str], min_share: float = 0.01)
     One pass keeps a frequent-items sketch per column. With 30 counters per ``min_share`` a count
     is off by under a quarter of that share, so the cut at three quarters meets both promises.
     """
-    counters, at_most = round(30 / min_share), round(2 / min_share)
-    sketches = (
-        F.call_function("approx_top_k", column(name), F.lit(at_most), F.lit(counters)).alias(name)
-        for name in names
+    counters, at_most = F.lit(int(30 / min_share)), F.lit(int(2 / min_share))
+    sketches = _sketch_columns(
+        rows.select(*map(column, names)),
+        [],
+        build=lambda cell: F.call_function("approx_top_k_accumulate", cell, counters),
+        merge=lambda sketch: F.call_function("approx_top_k_combine", sketch, counters),
     )
-    summarised = melt(rows.agg(F.count("*").alias("_rows"), *sketches), names, "_rows", into="top")
+    commonest = F.call_function("approx_top_k_estimate", F.col("sketch"), at_most)
     return (
-        summarised.select("field_name", "_rows", F.inline("top").alias("cell", "count_estimate"))
+        sketches.select("field_name", "rows", F.inline(commonest).alias("cell", "count_estimate"))
         .where(F.col("cell").isNotNull())
-        .where(F.col("count_estimate") >= 0.75 * min_share * F.col("_rows"))
-        .drop("_rows")
+        .where(F.col("count_estimate") >= 0.75 * min_share * F.col("rows"))
+        .drop("rows")
     )
 
 
@@ -92,14 +127,18 @@ def feed_overlap(deliveries: DataFrame) -> DataFrame:
     Rows are reduced to one theta sketch per feed; only those sketches are paired.
     """
     films = movies.passing(deliveries, movies.FILM, "feed")
-    sketch = F.theta_sketch_agg(F.xxhash64(*movies.FILM), SKETCH_LOG_SIZE).alias("sketch")
-    sketches = films.groupBy("feed").agg(sketch)
+    sketches = _sketch_columns(
+        films.select("feed", F.xxhash64(*movies.FILM).alias("film")),
+        ["feed"],
+        build=lambda film: F.theta_sketch_agg(film, _DISTINCT_LOG_SIZE),
+        merge=lambda sketch: F.theta_union_agg(sketch, _DISTINCT_LOG_SIZE),
+    ).select("feed", "sketch")
     feeds = over_groups(sketches, [], ["feed"], number=sum_before(F.lit(1)))
 
     lesser_numbers = F.when(F.col("number") > 0, F.sequence(F.lit(0), F.col("number") - 1))
     greater = feeds.withColumn("number", F.explode(lesser_numbers)).toDF("feed_b", "b", "number")
     pairs = feeds.toDF("feed_a", "a", "number").join(greater.hint("merge"), "number")
-    either = F.theta_sketch_estimate(F.theta_union("a", "b", SKETCH_LOG_SIZE))
+    either = F.theta_sketch_estimate(F.theta_union("a", "b", _DISTINCT_LOG_SIZE))
     both = F.theta_sketch_estimate(F.theta_intersection("a", "b"))
     return pairs.select(
         "feed_a",

@@ -97,11 +97,7 @@ def archive_rejects(fixes: DataFrame, before: datetime, table: str, warehouse: W
         old = warehouse.read(table).where(F.col("created_at") < F.lit(before))
         moving = old.join(fixes.select("reject_id").distinct(), "reject_id", "left_anti")
         by_month = moving.withColumn("archive_month", utc_month("created_at"))
-        moved = change.append(
-            archive_table(table),
-            by_month.hint("rebalance", "archive_month"),
-            partition_by="archive_month",
-        )
+        moved = change.append(archive_table(table), by_month, partition_by="archive_month")
         change.remove(table, measure(moved.rows.select("reject_id")))
     logger.info("moved %d rejects from %s to %s", moved.count, table, archive_table(table))
     return moved.count

@@ -1,8 +1,8 @@
 """The same results in plain DuckDB SQL, as an independent check of the Spark queries.
 
 A query ``name`` may have a file ``name.sql`` beside its module. A line ``-- uses: a/b`` in such a
-file makes the result of the library's ``a/b.sql`` available as ``b``, or as ``c`` if the line
-ends in ``as c``.
+file makes the result of ``a/b.sql`` available as ``b``, or as ``c`` if the line ends in ``as c``.
+That file is looked for next to the query's own package first, and then in the library.
 """
 
 import inspect
@@ -13,13 +13,14 @@ from pathlib import Path
 _LIBRARY = Path(__file__).parent
 
 
-def _used(sql: str) -> dict[str, str]:
-    """The statements that a statement builds on, each after those it needs itself."""
+def _used_by(path: Path) -> dict[str, str]:
+    """The statements that a file builds on, each after those it needs itself."""
     statements = {}
-    for name, alias in re.findall(r"^-- uses: (\S+)(?: as (\w+))?$", sql, re.MULTILINE):
-        path = _LIBRARY / f"{name}.sql"
-        statement = path.read_text("utf-8")
-        statements |= _used(statement) | {alias or path.stem: statement}
+    uses = re.findall(r"^-- uses: (\S+)(?: as (\w+))?$", path.read_text("utf-8"), re.MULTILINE)
+    for name, alias in uses:
+        nearby = path.parents[1] / f"{name}.sql"
+        used = nearby if nearby.exists() else _LIBRARY / f"{name}.sql"
+        statements |= _used_by(used) | {alias or used.stem: used.read_text("utf-8")}
     return statements
 
 
@@ -29,5 +30,5 @@ def sql_for(query: Callable) -> str | None:
     if not path.exists():
         return None
     sql = path.read_text("utf-8")
-    used = ",\n".join(f"{name} AS (\n{statement})" for name, statement in _used(sql).items())
+    used = ",\n".join(f"{name} AS (\n{statement})" for name, statement in _used_by(path).items())
     return f"WITH {used}\nSELECT * FROM (\n{sql})" if used else sql

@@ -48,7 +48,7 @@ TABLES = Tables()
 
 def _connection(values: Mapping[str, Any]) -> Connection:
     """Take a JDBC ``url``, or the ``host``, ``port`` and ``name`` of a PostgreSQL database."""
-    values = dict(values)
+    values = {"name" if key == "dbname" else key: value for key, value in values.items()}
     try:
         if "url" not in values:
             address = f"{values.pop('host')}:{values.pop('port', 5432)}"
@@ -75,7 +75,10 @@ class Settings:
 
     @classmethod
     def read(cls, spark: SparkSession, path: str) -> Self:
-        """Read a settings file. Relative paths in it start from the file's own folder."""
+        """Read a settings file. Relative paths in it start from the file's own folder.
+
+        ``db`` is accepted for ``database``, and ``dbname`` for its ``name``.
+        """
         location = Location(spark, path)
         values = yaml.safe_load(location.read_text())
         if not isinstance(values, dict):
@@ -85,8 +88,8 @@ class Settings:
         values["tables"] = build(Tables, values.get("tables", {}))
         if "warehouse" in values:
             values["warehouse"] = str(location.parent / values["warehouse"])
-        if "database" in values:
-            values["database"] = _connection(values["database"])
+        if database := values.pop("db", {}) | values.get("database", {}):
+            values["database"] = _connection(database)
         return build(cls, values)
 
     def open_store(self, spark: SparkSession) -> Store:

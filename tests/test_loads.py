@@ -15,6 +15,7 @@ from loadgate.plans import audit, export, full_run, gate, restart, specs
 from loadgate.plans.movies import ingest_movies, ingest_movies_leniently
 from loadgate.settings import Settings, Tables
 from loadgate.sources import csv_files
+from loadgate.sources.database import embedded_database
 from loadgate.sources.location import Location
 from tests.builders import deliveries, frame, movie_csv, payload, staged, tuples, values, write
 
@@ -286,3 +287,12 @@ def test_database_settings_take_the_password_from_the_environment(spark, tmp_pat
 def test_settings_must_name_one_store(spark, tmp_path):
     with pytest.raises(SpecError, match="either a warehouse or a database"):
         Settings.read(spark, write(tmp_path / "settings.yaml", "paths: {source_csv: in}"))
+
+
+def test_a_full_run_works_on_a_database_too(spark, tmp_path):
+    write(tmp_path / "in/movies.csv", movie_csv({"title": AWKWARD}, {"votes": "-1"}))
+    with embedded_database(spark) as database:
+        text = SETTINGS.replace("warehouse: warehouse", f"db: {{url: '{database.url}'}}")
+        sizes = full_run.run_all(spark, write(tmp_path / "settings.yaml", text)).sizes()
+        assert tuples(sizes, "rows_before", "rows_after") == [(0, 1)] * 5
+        assert database.read("rejects_raw").first().error_reason == "Votes must be non-negative"

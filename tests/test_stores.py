@@ -88,9 +88,9 @@ def test_rows_that_a_task_sends_twice_reach_the_database_once(spark, database, m
 def test_an_existing_keyless_table_is_used_under_its_own_column_names(spark, database):
     session = database.connect()
     session.createStatement().execute('CREATE TABLE "films" ("year" INTEGER, "rating" DOUBLE)')
-    url = session.getMetaData().getURL()
     session.close()
-    mapped = Database(spark, Connection(url, max_connections=3, column_names={"made": "year"}))
+    connection = Connection(database.url, max_connections=3, column_names={"made": "year"})
+    mapped = Database(spark, connection)
     rows = [(None, 1.0), (-7, 2.0), (1999, None), (2000, 4.0)]
     append(mapped, "films", frame(spark, "made int, rating double", rows))
     assert tuples(mapped.read("films"), "made", "rating") == rows

@@ -33,6 +33,7 @@ def _traits(cell: Column, number: Column) -> dict[str, Column]:
         "counts_up": (F.abs(number - F.col("record_no")) <= 3).eqNullSafe(True),
         "comma": cell.contains(","),
         "space": F.trim(cell).contains(" "),
+        "two_plain_words": cell.rlike(r"\A\s*[^\s:;]+ \S+\s*\z"),
         "small_word": cell.rlike(" [a-z]"),
         "full_stop": cell.endswith("."),
     }
@@ -47,9 +48,12 @@ def _fingerprint(cell: Column, number: Column) -> Column:
         "words": F.log2(spaces + 1),
         "magnitude": F.when(number.isNotNull(), magnitude),
     }
-    shares = {name: F.avg(has.cast("int")) for name, has in _traits(cell, number).items()}
+    shares = {
+        name: F.least(F.avg(has.cast("int")), F.lit(0.99))
+        for name, has in _traits(cell, number).items()
+    }
     return F.array(
-        *(_steps(name, F.least(share, F.lit(0.99)), 3) for name, share in shares.items()),
+        *(_steps(name, share, steps) for name, share in shares.items() for steps in (3, 10)),
         *(_steps(name, F.avg(size), steps) for name, size in sizes.items() for steps in (0.5, 2)),
     )
 

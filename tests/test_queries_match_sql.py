@@ -1,5 +1,7 @@
 """Every query that plain SQL can state returns the same rows as that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from loadgate.cli import named_queries
@@ -9,7 +11,24 @@ from tests.comparison import assert_same_table, run_sql
 WITH_SQL = {name: query for name, query in named_queries().items() if sql_for(query)}
 
 
-@pytest.mark.usefixtures("many_partitions")
-@pytest.mark.parametrize("query", WITH_SQL.values(), ids=WITH_SQL)
-def test_query_matches_its_sql(spark, odd_data, query):
-    assert_same_table(query(spark, odd_data).toArrow(), run_sql(sql_for(query), odd_data))
+@pytest.fixture(scope="module")
+def results(spark, odd_data, request):
+    """The selected queries' rows, computed a few at a time as most of the time goes to planning.
+
+    Shuffle partitions are kept apart, so that groups span several as they do at scale.
+    """
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+
+    def run(name):
+        return WITH_SQL[name](session, odd_data).toArrow()
+
+    selected = (item.callspec.id for item in request.session.items if item.module is request.module)
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(run, name) for name in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", WITH_SQL)
+def test_query_matches_its_sql(results, odd_data, name):
+    assert_same_table(results[name].result(), run_sql(sql_for(WITH_SQL[name]), odd_data))

@@ -1,6 +1,6 @@
 """Expressions over text cells."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Unicode white space plus the separators U+001C to U+001F; U+3000 is the last of them.
@@ -12,6 +12,14 @@ def column(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def unused_name(name: str, *tables: DataFrame) -> str:
+    """A name for a working column that clashes with no column of the given tables."""
+    taken = {existing.lower() for table in tables for existing in table.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def _starts_with_visible_ascii(cell: Column) -> Column:
     return cell.between("!", "~")
 

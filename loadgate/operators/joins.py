@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadgate.functions.numbers import ceil_div
-from loadgate.functions.text import column
+from loadgate.functions.text import column, unused_name
 from loadgate.sources.scratch import Sized, snapshot
 
 BROADCAST_LIMIT_SETTING = "spark.loadgate.maxBroadcastBytes"
@@ -26,18 +26,18 @@ def lookup(rows: DataFrame, table: Sized, on: list[str], how: str = "inner") ->
     if fits_broadcast(table):
         return rows.join(F.broadcast(table.rows), on, how)
 
-    key = F.struct(*map(column, on))
-    hot, salts = F.broadcast(_hot_keys(rows, key)), F.coalesce("_salts", F.lit(1))
+    key, salt, salts = (unused_name(name, rows, table.rows) for name in ("key", "salt", "salts"))
+    key_value, salt_count = F.struct(*map(column, on)), F.coalesce(salts, F.lit(1))
+    hot = F.broadcast(_hot_keys(rows, key_value).toDF(key, salts))
 
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.withColumn("_key", key).join(hot, "_key", "left")
-        return marked.withColumn("_salt", salt).drop("_key", "_salts")
+    def salted(side: DataFrame, value: Column) -> DataFrame:
+        marked = side.withColumn(key, key_value).join(hot, key, "left")
+        return marked.withColumn(salt, value).drop(key, salts)
 
     flat_columns = (column(name) for name, dtype in rows.dtypes if "<" not in dtype)
-    one_salt = F.pmod(F.xxhash64(F.spark_partition_id(), *flat_columns), salts)
-    each_salt = F.explode(F.sequence(F.lit(0), salts - 1))
-    joined = salted(rows, one_salt).join(salted(table.rows, each_salt), [*on, "_salt"], how)
-    return joined.drop("_salt")
+    one_salt = F.pmod(F.xxhash64(F.spark_partition_id(), *flat_columns), salt_count)
+    each_salt = F.explode(F.sequence(F.lit(0), salt_count - 1))
+    return salted(rows, one_salt).join(salted(table.rows, each_salt), [*on, salt], how).drop(salt)
 
 
 def _hot_keys(rows: DataFrame, key: Column) -> DataFrame:

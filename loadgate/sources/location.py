@@ -67,14 +67,17 @@ class Location:
         finally:
             stream.close()
 
-    def write_text(self, text: str) -> None:
+    def write_bytes(self, content: bytes) -> None:
         """Create the file; fails if it exists."""
         stream = self._fs.create(self._path, False)
         try:
-            stream.write(text.encode("utf-8"))
+            stream.write(content)
         finally:
             stream.close()
 
+    def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode("utf-8"))
+
     def rename_to(self, target: Self) -> None:
         """Give the file or folder a new name in one step; never replaces anything."""
         if target.exists() or not self._fs.rename(self._path, target._path):

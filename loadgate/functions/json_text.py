@@ -1,6 +1,7 @@
 """Read and write the JSON objects in which raw records are kept."""
 
 from collections.abc import Mapping
+from uuid import uuid4
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,25 +16,30 @@ _FULL_PRECISION = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 
+# An object that no input holds, as its key is drawn at random.
+_SENTINEL = f'{{"{uuid4().hex}":""}}'
+
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 _NEXT_NUMERIC_MEMBER = rf'\G((?:[^":]++|{_STRING}|:(?!\s*+[-0-9]))*+:\s*+)({_NUMBER})'
 
 
-def _parse_whole(text: Column, schema: str) -> Column:
+def _parse_whole(text: Column, schema: str, sentinel: str) -> Column:
     """Parse a text that holds one JSON value and nothing else; otherwise give null.
 
-    ``from_json`` stops after the first value and overlooks what follows. Embedded as the first
-    of two array elements, the text has to end where its value does.
+    ``from_json`` stops after the first value and overlooks what follows. So the text is embedded
+    in an array, where the element after it must turn out to be the sentinel.
     """
-    embedded = F.concat(F.lit("["), text, F.lit(",null]"))
+    embedded = F.concat(F.lit("["), text, F.lit(f",{sentinel}]"))
     parsed = F.from_json(embedded, f"array<{schema}>", _STANDARD_JSON)
-    return computed_once(parsed, lambda pair: F.when(F.size(pair) == 2, F.get(pair, 0)))
+    return computed_once(
+        parsed, lambda pair: F.when(F.to_json(F.get(pair, 1)) == sentinel, F.get(pair, 0))
+    )
 
 
 def parse_object(text: Column) -> Column:
     """A complete JSON object as a map of texts, nested values as JSON; otherwise null."""
-    return _parse_whole(text, "map<string,string>")
+    return _parse_whole(text, "map<string,string>", _SENTINEL)
 
 
 def parse_objects(text: Column) -> Column:
@@ -42,7 +48,7 @@ def parse_objects(text: Column) -> Column:
     Numbers are quoted before parsing so that they stay as written: ``1.50`` is not ``1.5``.
     """
     quoted = F.regexp_replace(text, _NEXT_NUMERIC_MEMBER, '$1"$2"')
-    parsed = _parse_whole(quoted, "array<map<string,string>>")
+    parsed = _parse_whole(quoted, "array<map<string,string>>", f"[{_SENTINEL}]")
     return computed_once(parsed, lambda items: F.when(F.forall(items, F.isnotnull), items))
 
 

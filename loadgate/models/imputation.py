@@ -6,6 +6,7 @@ are returned with their actual value so that the estimates can be judged.
 
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -15,12 +16,14 @@ from loadgate.datasets.movies import FILM, MEASURES, judge
 from loadgate.functions.numbers import finite
 from loadgate.functions.text import is_blank
 from loadgate.models.roles import HOLDOUT, MISSING, TRAINING, role_by_year
+from loadgate.operators.joins import lookup
 from loadgate.operators.validation import keep
 from loadgate.sources.scratch import snapshot
 
-_MIN_FILMS_FOR_REGRESSION = 20
-# Three standard deviations, were errors normal, in units of the median absolute error.
-_OUTLIER_CUTOFF = 4.5
+_STEP = 0.01
+# The error that halves a record's weight, in units of the median absolute error: three standard
+# deviations, were errors normal.
+_OUTLIER_SCALE = 4.5
 
 
 @dataclass(frozen=True)
@@ -54,49 +57,53 @@ def _features(usual_rating: float, extra: list[str]) -> list[Column]:
     return [log_votes, log_votes**2, rating, *plain]
 
 
-def _percentile(value: Column, fraction: float | list[float]) -> Column:
-    return F.percentile_approx(value, fraction, accuracy=500)
+def _quantiles(examples: DataFrame, value: Column, *fractions: float) -> list[float]:
+    """Weighted quantiles to the nearest ``_STEP``, from a histogram over all examples.
+
+    Labels are scores or logarithms, so they and their differences fill a bounded number of steps.
+    """
+    steps = examples.groupBy(F.rint(value / _STEP).alias("step")).agg(F.sum("weight"))
+    values, weights = (column.to_numpy() for column in steps.toArrow().sort_by("step").columns)
+    places = np.searchsorted(np.cumsum(weights), np.multiply(fractions, weights.sum()))
+    return (values[places] * _STEP).tolist()
 
 
 def _least_squares(examples: DataFrame, features: list[Column]) -> Column:
-    table = examples.select("label", *(value.alias(f"x{no}") for no, value in enumerate(features)))
-    vectors = VectorAssembler(inputCols=table.columns[1:], outputCol="features").transform(table)
-    model = LinearRegression(solver="normal", regParam=1e-4).fit(vectors)
+    inputs = {f"x{no}": value for no, value in enumerate(features)}
+    assembler = VectorAssembler(inputCols=list(inputs), outputCol="features")
+    regression = LinearRegression(solver="normal", regParam=1e-4, weightCol="weight")
+    model = regression.fit(assembler.transform(examples.withColumns(inputs)))
     terms = zip(model.coefficients.toArray().tolist(), features, strict=True)
     return sum((weight * value for weight, value in terms), F.lit(model.intercept))
 
 
+def _weighted_examples(records: DataFrame, label: Column) -> DataFrame:
+    """All training records. Those of a film weigh 1 together, however often it was delivered."""
+    training = records.where(F.col("row_role") == TRAINING).withColumn("label", label)
+    weights = snapshot(training.groupBy(*FILM).agg((1 / F.count("*")).alias("weight")))
+    weighted = lookup(training, weights, FILM)
+    return snapshot(weighted.select("label", "weight", "release_year", *MEASURES)).rows
+
+
 def _learn(records: DataFrame, label: Column, extra_features: list[str]) -> Estimate:
-    """Fit a linear model, then fit it again without the gross outliers that feeds do deliver.
+    """Fit a linear model, then fit it again with less weight on the outliers that feeds deliver.
 
-    Each film gives one example, so that a film delivered very often does not bend the model.
-    Predictions stay within the labels seen.
+    Predictions stay within the labels seen. Without two different labels there is nothing to fit.
     """
-    example = F.struct(label.alias("label"), *MEASURES)
-    examples = snapshot(
-        records.where(F.col("row_role") == TRAINING)
-        .groupBy(*FILM)
-        .agg(F.min_by(example, F.xxhash64("record_id")).alias("example"))
-        .select("release_year", "example.*")
-    )
-    least, middle, most, usual_rating = examples.rows.agg(
-        F.min("label"),
-        _percentile(F.col("label"), 0.5),
-        F.max("label"),
-        F.avg(finite(F.col("rating"))),
-    ).first()
-    if not examples.count:
-        return Estimate(F.lit(0.0))
-
-    value = F.lit(middle)
-    if examples.count >= _MIN_FILMS_FOR_REGRESSION and least < most:
-        features = _features(usual_rating or 0.0, extra_features)
-        error = F.abs(F.col("label") - _least_squares(examples.rows, features))
-        (usual_error,) = examples.rows.agg(_percentile(error, 0.5)).first()
-        inliers = examples.rows.where(error <= _OUTLIER_CUTOFF * usual_error)
-        value = _clamped(_least_squares(inliers, features), least, most)
-    (offsets,) = examples.rows.agg(_percentile(F.col("label") - value, [0.1, 0.9])).first()
-    return Estimate(value, min(offsets[0], 0.0), max(offsets[1], 0.0))
+    examples = _weighted_examples(records, label)
+    summary = examples.agg(F.min("label"), F.max("label"), F.avg(finite(F.col("rating"))))
+    least, most, usual_rating = summary.first()
+    if least == most:
+        return Estimate(F.lit(least or 0.0))
+
+    features = _features(usual_rating or 0.0, extra_features)
+    error = F.abs(F.col("label") - _clamped(_least_squares(examples, features), least, most))
+    (usual_error,) = _quantiles(examples, error, 0.5)
+    trust = 1 / (1 + (error / (_OUTLIER_SCALE * max(usual_error, _STEP))) ** 4)
+    trusted = examples.withColumn("weight", F.col("weight") * trust)
+    value = _clamped(_least_squares(trusted, features), least, most)
+    below, above = _quantiles(examples, F.col("label") - value, 0.1, 0.9)
+    return Estimate(value, min(below, 0.0), max(above, 0.0))
 
 
 def _clamped(value: Column, least: float, most: float) -> Column:

@@ -7,7 +7,7 @@ aggregations, and predicting is a join on the token.
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadgate.operators.joins import lookup
@@ -48,8 +48,10 @@ class NaiveBayes:
     def predict(self, items: DataFrame) -> DataFrame:
         """Replace the ``tokens`` of distinct items by their most probable ``label``.
 
-        The choice is among the labels seen with any of an item's tokens. An item without known
-        tokens gets the commonest label, which is null only if the model learned from nothing.
+        Labels seen with one of an item's tokens are found by a join. Any other label scores by the
+        item's length alone, so of equally common ones only that with the fewest tokens can win.
+        An item without known tokens gets the commonest label, which is null only if the model
+        learned from nothing.
         """
         ids = [name for name in items.columns if name != "tokens"]
         sightings = items.select(
@@ -62,9 +64,26 @@ class NaiveBayes:
         )
         score = F.col("prior") + F.col("length") * F.col("unseen") + F.col("lift")
         commonest = self.labels.rows.agg(F.min_by("label", F.struct(-F.col("prior"), "label")))
+        best_seen = F.min(F.when(score.isNotNull(), _ranked(score, F.col("label"))))
+        best_unseen = F.array_min(
+            F.transform("rivals", lambda x: _ranked(x.prior + F.col("length") * x.unseen, x.label))
+        )
+        best = F.when(F.col("seen").isNotNull(), F.least("seen", best_unseen)["label"])
         return (
             lookup(lifts, self.labels, ["label"], "left")
-            .groupBy(*ids)
-            .agg(F.min_by("label", F.struct(score.isNull(), -score, "label")).alias("label"))
-            .withColumn("label", F.coalesce("label", commonest.scalar()))
+            .groupBy(*ids, "length")
+            .agg(best_seen.alias("seen"))
+            .withColumn("rivals", self._rivals())
+            .select(*ids, F.coalesce(best, commonest.scalar()).alias("label"))
         )
+
+    def _rivals(self) -> Column:
+        """One label per distinct number of examples, so at most the root of twice their total."""
+        best = F.min_by(F.struct("label", "prior", "unseen"), F.struct(-F.col("unseen"), "label"))
+        per_prior = self.labels.rows.groupBy("prior").agg(best.alias("rival"))
+        return per_prior.agg(F.collect_list("rival")).scalar()
+
+
+def _ranked(score: Column, label: Column) -> Column:
+    """A value that is least for the highest score, and among equals for the least label."""
+    return F.struct((-score).alias("cost"), label.alias("label"))

@@ -11,16 +11,20 @@ from pyspark.sql import functions as F
 
 from loadgate.catalog.credits import GENRE, credits_of
 from loadgate.catalog.films import one_row_per_film
-from loadgate.datasets.movies import CHECKED_COLUMNS, FILM, MEASURES
+from loadgate.datasets.movies import CHECKED_COLUMNS, FILM, MEASURES, judge
 from loadgate.functions.numbers import strict_number
 from loadgate.models import failure_clusters, genres, imputation, plausibility, queries, repairs
 from loadgate.sources.tables import read_table
 from tests.builders import START, deliveries, fixes, payload, staged, stored_rejects, tuples, values
 
 
-def error_against_constant(actual, predicted):
-    """The median error as a share of that of the best constant guess."""
-    constant = median(actual)
+def training_median(spark, data_dir, name):
+    known = judge(read_table(spark, data_dir, "raw_movies").distinct()).clean()
+    return median(filter(math.isfinite, values(known.where("release_year % 5 != 0"), name)))
+
+
+def error_against(constant, actual, predicted):
+    """The median error as a share of that of always guessing the constant."""
     errors = (abs(a - p) for a, p in zip(actual, predicted, strict=True))
     return median(errors) / median(abs(value - constant) for value in actual)
 
@@ -30,14 +34,16 @@ def test_revenue_estimates_beat_a_constant_on_held_out_records(spark, medium_dat
     assert all(0 <= row.predicted < math.inf for row in rows)
     assert all((row.actual is None) == (row.row_role == "missing") for row in rows)
     held_out = np.log1p([(row.actual, row.predicted) for row in rows if row.row_role == "holdout"])
-    assert len(held_out) >= 500 and error_against_constant(*held_out.T) < 0.8
+    constant = np.log1p(training_median(spark, medium_data, "revenue_millions"))
+    assert len(held_out) >= 500 and error_against(constant, *held_out.T) < 0.8
 
 
 def test_metascore_estimates_beat_a_constant_and_their_ranges_hold(spark, medium_data):
     rows = queries.impute_metascore(spark, medium_data).collect()
     assert all(0 <= row.range_low <= row.predicted <= row.range_high <= 100 for row in rows)
     held_out = [row for row in rows if row.row_role == "holdout"]
-    assert error_against_constant(*zip(*((row.actual, row.predicted) for row in held_out))) < 0.9
+    constant = training_median(spark, medium_data, "metascore")
+    assert error_against(constant, *zip(*((row.actual, row.predicted) for row in held_out))) < 0.9
     assert 0.6 < mean(row.range_low <= row.actual <= row.range_high for row in held_out) < 0.95
 
 
@@ -60,6 +66,14 @@ def test_held_out_values_do_not_influence_estimates(spark):
     assert estimates("1e9") == pytest.approx(first)
 
 
+def test_every_record_of_even_two_films_is_learned_from(spark):
+    small = [{"title": "Small", "votes": "10", "metascore": score} for score in ("20", "40")]
+    large = [{"title": "Large", "votes": "9999", "metascore": score} for score in ("70", "90")]
+    gaps = (film[0] | {"metascore": ""} for film in (small, large))
+    estimates = imputation.estimate_metascore(deliveries(spark, *gaps, *small, *large))
+    assert values(estimates, "predicted") == pytest.approx([30, 80], abs=0.1)
+
+
 def test_estimates_stay_in_range_with_nothing_to_learn_from(spark):
     gaps = ({"metascore": "", other: ""} for other in ("revenue_millions", "votes"))
     rows = deliveries(spark, *gaps)

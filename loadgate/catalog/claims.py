@@ -1,11 +1,14 @@
 """What the feeds say about each film: over time, by majority, and weighted by trust."""
 
-from pyspark.sql import DataFrame, Window
+import json
+from collections.abc import Callable
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadgate.datasets.movies import CAPTURE_ORDER, FILM, judge, latest
 from loadgate.functions.text import or_null
-from loadgate.operators.joins import lookup
 from loadgate.operators.ordered import following, group_total, over_groups, previous, sum_before
 from loadgate.sources.scratch import snapshot
 from loadgate.sources.warehouse import Warehouse
@@ -88,24 +91,33 @@ def majority_facts(deliveries: DataFrame) -> DataFrame:
 def trust_scores(deliveries: DataFrame, iterations: int = 10, floor: float = 0.01) -> DataFrame:
     """Weigh each feed by how close its ratings are to a consensus that uses those weights.
 
-    Only films that several feeds rate count. A weight is ``1 / (squared_error + floor)``. The
-    claims are shuffled by film once; every iteration reuses that and exchanges sums per feed.
+    Only films that several feeds rate count. A weight is ``1 / (squared_error + floor)``. A film's
+    claims, at most one per feed, share a stored row, so an iteration is a scan and a sum per feed.
     """
     rated = judge(deliveries).clean("feed", *CAPTURE_ORDER).where(~F.isnan("rating"))
-    film = Window.partitionBy(*FILM)
-    says = _last_says(rated, "rating").withColumn("feeds", F.count("*").over(film))
-    claims = snapshot(says.where(F.col("feeds") > 1).drop("feeds")).rows
-
-    start = F.lit(0).alias("claims"), F.lit(0.0).alias("squared_error"), F.lit(1.0).alias("weight")
-    scores = snapshot(claims.select("feed", *start).distinct())
-    consensus = F.sum(F.col("weight") * F.col("rating")).over(film) / F.sum("weight").over(film)
-    by_film = claims.repartition(*FILM)
-    for _ in range(iterations):
-        scores = scores.bounding(
-            lookup(by_film, scores, ["feed"])
-            .withColumn("miss", F.col("rating") - consensus)
+    says = _last_says(rated, "rating").groupBy(*FILM)
+    gathered = says.agg(F.collect_list(F.struct("feed", "rating")).alias("says"))
+    films = snapshot(gathered.where(F.size("says") > 1).select("says")).rows
+
+    def total(values: Column) -> Column:
+        return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
+
+    def scores_under(weight_of: Callable[[Column], Column]) -> DataFrame:
+        weights = F.col("weights")
+        consensus = total(F.zip_with(weights, "says.rating", lambda w, r: w * r)) / total(weights)
+        squared_error = F.avg((F.col("rating") - F.col("consensus")) ** 2)
+        return (
+            films.withColumn("weights", F.transform("says.feed", weight_of))
+            .withColumn("consensus", consensus)
+            .select("consensus", F.inline("says"))
             .groupBy("feed")
-            .agg(F.count("*").alias("claims"), F.avg(F.col("miss") ** 2).alias("squared_error"))
+            .agg(F.count("*").alias("claims"), squared_error.alias("squared_error"))
             .withColumn("weight", 1 / (F.col("squared_error") + floor))
         )
-    return scores.rows
+
+    scores = scores_under(lambda _: F.lit(1.0))
+    for _ in range(iterations - 1):
+        table = scores.select("feed", "weight").toArrow().to_pydict()
+        weights = F.from_json(F.lit(json.dumps(dict(zip(*table.values())))), "map<string,double>")
+        scores = scores_under(partial(F.element_at, weights))
+    return scores

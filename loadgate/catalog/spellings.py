@@ -38,17 +38,30 @@ def _numbered_spellings(films: DataFrame) -> Sized:
 def _patterns(spellings: DataFrame) -> DataFrame:
     """Each node and ``year`` under each of its patterns.
 
-    A pattern is the hashes of the texts before and after its wildcard. Even steps put the
-    wildcard between two characters and odd steps in place of one.
+    A pattern is the hashes of the texts before and after its wildcard. Both are running sums of the
+    characters, hashed with their distance from the title's start or end, so the work is linear in
+    the title's length. A closing mark gives the wildcard a place after the last character.
     """
-    title, step = F.col("folded"), F.col("step")
-    each_step = F.explode(F.sequence(F.lit(0), 2 * F.length(title)))
-    return spellings.withColumn("step", each_step).select(
-        "node",
-        F.col("release_year").cast("bigint").alias("year"),
-        F.xxhash64(F.substring(title, 1, F.shiftright(step, 1))).alias("before"),
-        F.xxhash64(F.substr(title, F.shiftright(step + 1, 1) + 1)).alias("after"),
+    characters = F.posexplode(F.split(F.concat("folded", F.lit("$")), "")).alias("at", "character")
+    year, length = F.col("release_year").cast("bigint"), F.length("folded")
+    letters = (
+        spellings.withColumns({"year": year, "length": length})
+        .repartition("node")
+        .select("node", "year", "length", characters)
+        .withColumn("from_start", F.xxhash64("character", "at"))
+        .withColumn("from_end", F.xxhash64("character", F.col("length") - F.col("at")))
     )
+    title = Window.partitionBy("node").orderBy("at")
+    so_far = title.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = title.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    sums = {
+        "before": F.bit_xor("from_start").over(so_far).bitwiseXOR(F.col("from_start")),
+        "rest": F.bit_xor("from_end").over(whole).bitwiseXOR(F.bit_xor("from_end").over(so_far)),
+    }
+    inserted_here = F.col("rest").bitwiseXOR(F.col("from_end"))
+    replaced_here = F.when(F.col("at") < F.col("length"), F.col("rest"))
+    after = F.explode(F.array(inserted_here, replaced_here)).alias("after")
+    return letters.withColumns(sums).select("node", "year", "before", after).dropna(subset="after")
 
 
 def _neighbour(offset: int) -> Column:

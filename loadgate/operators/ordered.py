@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 
 from loadgate.sources.scratch import snapshot
 
+_SLICE_BYTES = 128 << 20
+_UNKNOWN_SIZE = 1 << 62
+
 
 @dataclass(frozen=True)
 class Measure:
@@ -88,6 +91,15 @@ def _window(reach: str, partition: list[str], order: list[str]) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, end)
 
 
+def _slice_count(rows: DataFrame) -> int:
+    """One slice per shuffle partition, or more if the rows' tables would overfill them."""
+    scans = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = (int(str(scans.apply(no).stats().sizeInBytes())) for no in range(scans.size()))
+    largest = max((size for size in sizes if size < _UNKNOWN_SIZE), default=0)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(partitions, largest // _SLICE_BYTES)
+
+
 def _sliced(rows: DataFrame, keys: list[str], order: list[str], slices: int) -> DataFrame:
     """Slices are stored, because Spark samples their boundaries anew each time a plan runs."""
     hashed = rows.withColumn("_hash", F.xxhash64(F.struct(*keys)))
@@ -118,7 +130,7 @@ def over_groups(
     ``order`` must tell a group's rows apart.
     """
     inputs = {name: measure.column for name, measure in measures.items()}
-    slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slices = _slice_count(rows)
     sliced = _sliced(rows, keys, order, slices).withColumns({"_group": F.struct(*keys), **inputs})
     within = {
         name: measure.fold(name).over(_window(measure.reach, ["_hash", *keys, "_slice"], order))

@@ -10,7 +10,6 @@ from loadgate.functions.numbers import finite, strict_number
 from loadgate.functions.text import column
 from loadgate.functions.times import utc_date
 from loadgate.operators.cells import for_every_column, melt
-from loadgate.operators.ordered import over_groups, sum_before
 
 PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
 
@@ -133,11 +132,8 @@ def feed_overlap(deliveries: DataFrame) -> DataFrame:
         build=lambda film: F.theta_sketch_agg(film, _DISTINCT_LOG_SIZE),
         merge=lambda sketch: F.theta_union_agg(sketch, _DISTINCT_LOG_SIZE),
     ).select("feed", "sketch")
-    feeds = over_groups(sketches, [], ["feed"], number=sum_before(F.lit(1)))
-
-    lesser_numbers = F.when(F.col("number") > 0, F.sequence(F.lit(0), F.col("number") - 1))
-    greater = feeds.withColumn("number", F.explode(lesser_numbers)).toDF("feed_b", "b", "number")
-    pairs = feeds.toDF("feed_a", "a", "number").join(greater.hint("merge"), "number")
+    lesser, greater = sketches.toDF("feed_a", "a"), sketches.toDF("feed_b", "b")
+    pairs = lesser.join(greater, F.col("feed_a") < F.col("feed_b"))
     either = F.theta_sketch_estimate(F.theta_union("a", "b", _DISTINCT_LOG_SIZE))
     both = F.theta_sketch_estimate(F.theta_intersection("a", "b"))
     return pairs.select(

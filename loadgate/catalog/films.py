@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadgate.datasets.movies import CAPTURE_ORDER, COLUMNS, FILM, FILM_DETAILS, latest
+from loadgate.functions.text import column
 from loadgate.plans.movies import delivery_load
 from loadgate.settings import TABLES, Tables
+from loadgate.sources.store import own_names
 from loadgate.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -16,16 +18,25 @@ CATALOG = "film_catalog"
 
 
 def remove_copies(warehouse: Warehouse, table: str = TABLES.staging) -> int:
-    """Keep one of each set of equal rows, with its number of ``copies``; return the rows removed.
+    """Keep one of the rows that are equal in the twelve movie columns; return the rows removed.
 
-    The old content stays in force until the new one is committed, so a stop loses nothing.
+    It gets their number as ``copies``. Columns that trace a row to its origin keep their value
+    where all copies agree and become null elsewhere, so that replacing one upload or withdrawing
+    one feed cannot take away a row that another has delivered too. The old content stays in force
+    until the new one is committed, so a stop loses nothing.
     """
+
+    def shared_by_all(name: str) -> Column:
+        value = F.struct(column(name))
+        return F.when(F.min(value) == F.max(value), F.min(column(name))).alias(name)
+
     with warehouse.change() as change:
-        staged = warehouse.read(table)
+        staged = own_names(warehouse.read(table), *COLUMNS)
         rows_before = warehouse.count(table)
         earlier_copies = F.col("copies") if "copies" in staged.columns else F.lit(None)
         copies = F.sum(F.coalesce(earlier_copies, F.lit(1))).alias("copies")
-        kept = change.replace(table, staged.groupBy(*staged.drop("copies").columns).agg(copies))
+        traces = map(shared_by_all, staged.drop(*COLUMNS, "copies").columns)
+        kept = change.replace(table, staged.groupBy(*COLUMNS).agg(*traces, copies))
     logger.info("removed %d of %d rows from %s", rows_before - kept.count, rows_before, table)
     return rows_before - kept.count
 

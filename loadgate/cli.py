@@ -12,11 +12,25 @@ from types import ModuleType
 from pyspark.sql import DataFrame, SparkSession
 
 from loadgate.catalog import claims, credits, films
-from loadgate.plans import audit, export, full_run, gate, movies, restart, specs, uploads
+from loadgate.datasets.movies import COLUMNS
+from loadgate.plans import (
+    audit,
+    export,
+    full_run,
+    gate,
+    movies,
+    quoting,
+    restart,
+    revalidation,
+    specs,
+    uploads,
+    withdrawal,
+)
 from loadgate.rejects import upkeep
 from loadgate.session import session_builder
 from loadgate.settings import Settings
-from loadgate.sources.uploads import read_uploads
+from loadgate.sources.store import own_names
+from loadgate.sources.uploads import UploadFolder
 from loadgate.streaming import deliveries, rejects
 from loadgate.streaming.runner import StreamRunner
 
@@ -38,6 +52,14 @@ def _job(**arguments: dict) -> Callable[[Job], Job]:
     return register
 
 
+def _deliver(result: DataFrame, folder: str = "") -> None:
+    """Write a result into a new folder, or show its first rows."""
+    if folder:
+        result.write.parquet(folder)
+    else:
+        result.show(truncate=60)
+
+
 def _utc(text: str) -> datetime:
     instant = datetime.fromisoformat(text)
     return instant if instant.tzinfo else instant.replace(tzinfo=UTC)
@@ -46,8 +68,7 @@ def _utc(text: str) -> datetime:
 @_job(source={"default": "", "help": "CSV file, glob or folder; by default paths.source_csv"})
 def ingest(spark: SparkSession, settings: Settings, args: Arguments) -> None:
     """Load movie CSV files by the strict rules."""
-    source = args.source or settings.paths.require("source_csv")
-    movies.ingest_movies(source, settings.open_store(spark), settings.tables)
+    movies.ingest_configured(spark, settings, source=args.source)
 
 
 @_job()
@@ -89,14 +110,48 @@ def ingest_spec(spark: SparkSession, settings: Settings, args: Arguments) -> Non
         specs.ingest_dataset(specs.read_spec(spark, path), settings.open_store(spark))
 
 
-@_job(folder={}, only_new={"action": "store_true", "help": "skip files seen before, and copies"})
+@_job(
+    folder={},
+    only_new={"action": "store_true", "help": "skip files seen before, and copies"},
+    accounts={"default": "", "help": "new folder for the counts; by default they are shown"},
+)
 def ingest_uploads(spark: SparkSession, settings: Settings, args: Arguments) -> None:
-    """Load a folder of movie CSV files, each by its own header."""
-    files, spec = read_uploads(spark, args.folder), movies.movie_spec(tables=settings.tables)
+    """Load a folder of uploaded movie CSV files, and account for every file."""
+    files, spec = UploadFolder(spark, args.folder), movies.movie_spec(tables=settings.tables)
     if args.only_new:
-        uploads.ingest_new_uploads(files, spec, settings.open_warehouse(spark))
+        warehouse = settings.open_warehouse(spark)
+        uploads.ingest_new_uploads(files, spec, warehouse)
+        _deliver(uploads.upload_statuses(warehouse, spec.targets), args.accounts)
     else:
-        uploads.ingest_uploads(files, spec, settings.open_store(spark))
+        store = settings.open_store(spark)
+        uploads.ingest_uploads(files, spec, store)
+        _deliver(uploads.upload_accounts(files, store, spec.targets), args.accounts)
+
+
+@_job(source={"default": "", "help": "CSV file, glob or folder; by default paths.source_csv"})
+def check_quotes(spark: SparkSession, settings: Settings, args: Arguments) -> None:
+    """Set aside the CSV records with broken quoting, and show where they are."""
+    source = args.source or settings.paths.require("source_csv")
+    _deliver(quoting.quarantine_broken_quotes(source, settings.open_store(spark)))
+
+
+@_job(deliveries={"help": "Parquet deliveries"})
+def ingest_revocable(spark: SparkSession, settings: Settings, args: Arguments) -> None:
+    """Load deliveries so that they can be withdrawn, and keep each film's last record."""
+    landed = spark.read.parquet(args.deliveries)
+    withdrawal.load_revocably(landed, settings.open_warehouse(spark), settings.tables)
+
+
+@_job(feed={}, since={"type": _utc, "help": "ISO date or time of the first faulty arrival"})
+def withdraw(spark: SparkSession, settings: Settings, args: Arguments) -> None:
+    """Take back a feed's deliveries, and restore the films that they overwrote."""
+    withdrawal.withdraw(args.feed, args.since, settings.open_warehouse(spark), settings.tables)
+
+
+@_job()
+def revalidate(spark: SparkSession, settings: Settings, _: Arguments) -> None:
+    """Move the staged rows that fail the strict rules to the reject table."""
+    revalidation.revalidate(settings.open_warehouse(spark), settings.tables)
 
 
 @_job(batches={"nargs": "+", "help": "Parquet folders of deliveries, one per batch"})
@@ -140,7 +195,7 @@ def catalog(spark: SparkSession, settings: Settings, args: Arguments) -> None:
     if args.merge:
         films.merge_deliveries(spark.read.parquet(args.merge), warehouse, rejects=tables.rejects)
     else:
-        films.build_catalog(warehouse.read(tables.staging), warehouse)
+        films.build_catalog(own_names(warehouse.read(tables.staging), *COLUMNS), warehouse)
     credits.write_link_tables(warehouse.read(films.CATALOG), warehouse)
 
 
@@ -226,11 +281,7 @@ def _start_logging(log_file: str = "") -> None:
 
 def _run_report(spark: SparkSession, args: Arguments) -> None:
     _start_logging()
-    result = named_queries()[args.name](spark, args.data_dir)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(truncate=60)
+    _deliver(named_queries()[args.name](spark, args.data_dir), args.output)
 
 
 def main(argv: Sequence[str] | None = None) -> None:

@@ -1,15 +1,10 @@
-"""Take CSV text apart where Spark's reader cannot help.
-
-That reader applies one header to all files, and pads or cuts ragged records. These expressions
-keep each record's cells as an array, so that every file can be read by its own header.
-"""
+"""Expressions over CSV text that is stored in a table, and over records as arrays of cells."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from loadgate.functions.text import or_empty
-
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+SURPLUS_KEY = "null"
 
 # A doubled quote reads as two quoted stretches in a row. Repeating groups possessively keeps
 # matching linear, and off the stack, for cells of any length.
@@ -32,16 +27,6 @@ def first_record(text: Column) -> Column:
     return F.regexp_substr(_normalised(text), F.lit(_RECORD))
 
 
-def is_one_record(text: Column) -> Column:
-    """True if every line break in the text lies inside a quoted cell."""
-    return text.rlike(rf"\A{_RECORD}\z")
-
-
-def ends_inside_quotes(line: Column) -> Column:
-    """True if the line, taken as the start of a record, leaves a quoted cell open."""
-    return line.rlike(r'(?:\A|,)(?:"[^"]*")*+"[^"]*\z')
-
-
 def _unquoted(cell: Column) -> Column:
     inner = F.replace(F.substring(cell, 2, F.length(cell) - 2), F.lit('""'), F.lit('"'))
     return F.when(cell.startswith('"') & cell.endswith('"'), inner).otherwise(cell)
@@ -59,24 +44,37 @@ def last_index(names: Column, name: Column | str) -> Column:
     return F.when(from_end > 0, F.size(names) - from_end.cast("int"))
 
 
+def cell_named(header: Column, cells: Column, name: Column | str) -> Column:
+    """The cell under the last such name; null if the header or the record lacks it."""
+    return F.get(cells, last_index(header, name))
+
+
 def surplus_cells(header: Column, cells: Column) -> Column:
     """The cells that lie beyond the header's last name."""
     return F.slice(cells, F.size(header) + 1, F.size(cells))
 
 
+def _cells_by_name(header: Column, cells: Column) -> Column:
+    names = F.array_distinct(header)
+    is_regular = (F.size(cells) == F.size(header)) & (F.size(names) == F.size(header))
+    values = F.transform(names, lambda name: cell_named(header, cells, name))
+    record = F.when(is_regular, F.map_from_arrays(header, cells))
+    return record.otherwise(F.map_from_arrays(names, values))
+
+
 def record_json(header: Column, cells: Column) -> Column:
     """A record as a JSON object from header names to cells.
 
-    Of equal names the last counts, and cells that the record lacks are empty. Surplus cells
-    are kept under ``_surplus_1``, ``_surplus_2`` and so on.
+    Of equal names the last counts, and cells that the record lacks are null. Surplus cells are a
+    list under ``SURPLUS_KEY``, in place of any column of that name.
     """
-    surplus_names = F.transform(
-        surplus_cells(header, cells),
-        lambda _, index: F.concat(F.lit("_surplus_"), (index + 1).cast("string")),
-    )
-    names = F.concat(header, surplus_names)
-    keys = F.array_distinct(names)
-    values = F.transform(keys, lambda key: or_empty(F.get(cells, last_index(names, key))))
-    is_regular = (F.size(cells) == F.size(header)) & (F.array_distinct(header) == header)
-    record = F.when(is_regular, F.map_from_arrays(header, cells))
-    return F.to_json(record.otherwise(F.map_from_arrays(keys, values)))
+    record = _cells_by_name(header, cells)
+    others = F.map_filter(record, lambda name, _: name != SURPLUS_KEY)
+    surplus = F.create_map(F.lit(SURPLUS_KEY), surplus_cells(header, cells).cast("variant"))
+    with_surplus = F.to_json(F.map_concat(others.cast("map<string,variant>"), surplus))
+    return F.when(F.size(cells) > F.size(header), with_surplus).otherwise(F.to_json(record))
+
+
+def filled_cells_json(header: Column, cells: Column) -> Column:
+    """As ``record_json``, without the cells that are empty, absent or surplus."""
+    return F.to_json(F.map_filter(_cells_by_name(header, cells), lambda _, cell: cell != ""))

@@ -9,7 +9,7 @@ from loadgate.functions.numbers import strict_number
 from loadgate.models.roles import HOLDOUT, TRAINING, UNKNOWN
 from loadgate.operators.bayes import NaiveBayes
 from loadgate.sources.scratch import snapshot
-from loadgate.sources.uploads import csv_records
+from loadgate.sources.uploads import UploadTable
 from loadgate.spec import DatasetSpec
 
 MIN_CELLS = 5
@@ -70,7 +70,7 @@ def recognise_columns(uploads: DataFrame, spec: DatasetSpec, holdout_from: datet
     role = F.when(name.isin(spec.headers), known_role).otherwise(UNKNOWN)
     tokens = _fingerprint(F.col("cell"), F.col("number")).alias("tokens")
     columns = snapshot(
-        csv_records(uploads)
+        UploadTable(uploads).records()
         .select("*", F.posexplode_outer("cells").alias("index", "cell"))
         .withColumn("header_name", F.get("header", "index"))
         .where(name.isNotNull() & (F.col("cell") != ""))

@@ -50,7 +50,7 @@ def read_typed_cell(cell: Column, field: Field, profile: str = STRICT) -> Column
     """The value of a cell that its source has typed already, as Parquet does."""
     value = cell.try_cast(field.stored_as)
     if profile == STRICT and field.type in ("integer", "long"):
-        return F.when(value == cell, value)
+        return F.when((value == cell) & (value % 1 == 0), value)
     return value
 
 

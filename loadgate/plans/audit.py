@@ -7,13 +7,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadgate.functions import json_text
+from loadgate.functions.csv_text import cell_named, record_json
 from loadgate.functions.reasons import UNKNOWN_ERROR
 from loadgate.functions.text import or_empty
 from loadgate.operators.joins import lookup
 from loadgate.operators.validation import raw_record
 from loadgate.plans.load import REJECT_COLUMNS
+from loadgate.plans.reject_logs import RejectLogs
 from loadgate.settings import TABLES, Settings
-from loadgate.sources.csv_files import SOURCE, read_csv, source_name
+from loadgate.sources.csv_files import data_records, read_records, source_name
 from loadgate.sources.scratch import snapshot
 from loadgate.sources.store import Appender, Stamp, Store, Written
 
@@ -39,30 +41,57 @@ def append_audit(change: Appender, records: DataFrame, table: str = TABLES.audit
 
 
 def wrap_log_rows(log: DataFrame) -> DataFrame:
-    """Turn the rows of a reject log, whatever its columns, into audit records.
+    """Turn a table of logged rejects into audit records, whose payload is the log row itself."""
+    payload = raw_record(log, log.columns)
+    records = log.select(or_empty("source_file"), payload, or_empty("error_reason"))
+    return records.toDF(*REJECT_COLUMNS)
 
-    The payload is the log row itself. A log without ``source_file`` is its own source, and one
-    without ``error_reason`` gives empty reasons.
-    """
-    header = [name for name in log.columns if name != SOURCE]
-    source = or_empty("source_file") if "source_file" in header else source_name()
-    reason = or_empty("error_reason") if "error_reason" in header else F.lit("")
-    return log.select(source, raw_record(log, header), reason).toDF(*REJECT_COLUMNS)
 
+def wrap_log_records(records: DataFrame) -> DataFrame:
+    """The same for the records of CSV logs, whatever columns each one's header has.
 
-def audit_reject_log(path: str, store: Store, table: str = TABLES.audit) -> Written:
-    """Append all rows of the CSV reject log at ``path`` to the audit table, or none."""
-    with store.change() as change:
-        written = append_audit(change, wrap_log_rows(read_csv(store.spark, path)), table)
-    logger.info("read %d rows from %s and inserted them all into %s", written.count, path, table)
+    A log without ``source_file`` is its own source, and one without ``error_reason`` gives empty
+    reasons.
+    """
+    header, cells = F.col("header"), F.col("cells")
+    stated_source = or_empty(cell_named(header, cells, "source_file"))
+    source = F.when(F.array_contains(header, "source_file"), stated_source).otherwise(source_name())
+    reason = or_empty(cell_named(header, cells, "error_reason"))
+    audited = data_records(records).select(source, record_json(header, cells), reason)
+    return audited.toDF(*REJECT_COLUMNS)
+
+
+def audit_reject_log(
+    paths: str | list[str], store: Store, table: str = TABLES.audit, label: str = ""
+) -> Written:
+    """Append all rows of a CSV reject log to the audit table, or none."""
+    with store.change(label) as change:
+        written = append_audit(change, wrap_log_records(read_records(store.spark, paths)), table)
+    logger.info("read %d rows from %s and inserted them all into %s", written.count, paths, table)
     return written
 
 
-def audit_configured_log(spark: SparkSession, settings_path: str) -> Written:
-    """Audit the reject log that a settings file names."""
+def audit_configured_log(spark: SparkSession, settings_path: str) -> int:
+    """Audit the reject logs that a settings file names, and return the number of rows.
+
+    A log that a load wrote is audited only once. Any other file is appended by every run.
+    """
     settings = Settings.read(spark, settings_path)
-    path = settings.paths.require("rejected_csv")
-    return audit_reject_log(path, settings.open_store(spark), settings.tables.audit)
+    store, table = settings.open_store(spark), settings.tables.audit
+    logs = RejectLogs(spark, settings.paths.require("rejected_csv"))
+    waiting = {audit_label(run): logs.path_of(run) for run in logs.runs()}
+    if others := logs.other_paths():
+        waiting[""] = others
+    return sum(
+        audit_reject_log(paths, store, table, label).count
+        for label, paths in waiting.items()
+        if not store.is_done(label)
+    )
+
+
+def audit_label(run: str) -> str:
+    """The label of the change that audits a load's log."""
+    return f"audit of {run}"
 
 
 @dataclass(frozen=True)

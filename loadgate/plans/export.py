@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from loadgate.datasets import movies
 from loadgate.settings import TABLES
 from loadgate.sources.csv_files import export_csv, read_csv, write_csv
-from loadgate.sources.store import Store
+from loadgate.sources.store import Store, own_names
 
 logger = logging.getLogger(__name__)
 
@@ -29,7 +29,8 @@ def export_staging(
     store: Store, folder: str, table: str = TABLES.staging, single_file: bool = False
 ) -> None:
     """Replace the export in ``folder`` by the twelve movie columns of the whole staging table."""
-    export_csv(store.read(table).select(*movies.COLUMNS), folder, single_file)
+    staged = own_names(store.read(table), *movies.COLUMNS)
+    export_csv(staged.select(*movies.COLUMNS), folder, single_file)
     logger.info("exported %s to %s", table, folder)
 
 

@@ -1,30 +1,34 @@
 """The whole nightly run: load, log the rejects, audit that log and export the clean data."""
 
+import logging
 from dataclasses import astuple, dataclass
-from datetime import UTC, datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadgate.datasets import movies
-from loadgate.plans.audit import audit_reject_log
-from loadgate.plans.export import export_staging, read_reject_log, write_reject_log
+from loadgate.plans.audit import append_audit, audit_label, wrap_log_records
+from loadgate.plans.export import export_staging, read_reject_log
 from loadgate.plans.load import LoadReport
-from loadgate.plans.movies import ingest_movies
-from loadgate.rejects.payloads import unpack_payloads
+from loadgate.plans.movies import movie_load
+from loadgate.plans.reject_logs import RejectLogs, new_run
 from loadgate.settings import Settings
-from loadgate.sources.csv_files import read_csv
+from loadgate.sources.csv_files import check_export_folder, read_csv, read_records
+from loadgate.spec import STRICT
+
+logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class RunReport:
     """A run's load, and each of its outputs as it was before the run and as it is now.
 
-    An output that the run writes anew has no entry in ``rows_before``.
+    An output that the run writes anew has no entry in ``rows_before``. There is no ``load`` if
+    the run only finished an earlier one.
     """
 
-    load: LoadReport
+    load: LoadReport | None
     rows_before: dict[str, int]
     outputs: dict[str, DataFrame]
 
@@ -44,21 +48,30 @@ class RunReport:
 def run_all(spark: SparkSession, settings_path: str) -> RunReport:
     """Run all four steps as a settings file directs.
 
-    The log is made from the rejects just stored, so the input is read once. Each run logs into
-    a folder of its own below ``paths.rejected_csv`` and audits only that.
+    All paths are checked first. The load and the audit of its log are one commit, and the log is
+    published last of all. A draft log whose commit exists thus marks a run that stopped in
+    between; the next call finishes that run instead of loading again, so each row is stored once.
     """
     settings = Settings.read(spark, settings_path)
-    store, tables = settings.open_store(spark), settings.tables
-    source, logs, export = map(settings.paths.require, ("source_csv", "rejected_csv", "export_csv"))
-    log = f"{logs}/{datetime.now(UTC):%Y%m%dT%H%M%S.%fZ}"
-    rows_before = {table: store.count(table) for table in astuple(tables)}
+    store, tables, paths = settings.open_store(spark), settings.tables, settings.paths
+    source, export = paths.require("source_csv"), paths.require("export_csv")
+    logs = RejectLogs(spark, paths.require("rejected_csv"))
+    check_export_folder(spark, export)
+    rows_before, load = {table: store.count(table) for table in astuple(tables)}, None
 
-    load = ingest_movies(source, store, tables)
-    write_reject_log(unpack_payloads(load.rejects.rows, "source_file", "error_reason"), log)
-    audited = audit_reject_log(log, store, tables.audit)
+    if run := next((run for run in logs.drafts() if store.is_done(audit_label(run))), None):
+        logger.info("finishing %s, whose rows are stored already", run)
+    else:
+        run = new_run(STRICT)
+        with store.change(audit_label(run)) as change:
+            load = movie_load(spark, source, tables).append_to(change)
+            draft = logs.write_draft(run, load.rejects.rows)
+            append_audit(change, wrap_log_records(read_records(spark, draft)), tables.audit)
+        logger.info("%s", load)
     export_staging(store, export, tables.staging)
+    logs.publish(run)
 
     outputs = {table: store.read(table) for table in astuple(tables)}
-    outputs["reject_log"] = read_reject_log(spark, log)
+    outputs["reject_log"] = read_reject_log(spark, logs.path_of(run))
     outputs["clean_export"] = read_csv(spark, export, header=movies.COLUMNS)
     return RunReport(load, rows_before, outputs)

@@ -7,15 +7,17 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadgate.functions.csv_text import filled_cells_json, record_json
 from loadgate.operators.validation import CLEAN, REJECT, Validation, keep, raw_record
-from loadgate.sources.csv_files import SOURCE, source_name
+from loadgate.sources.csv_files import SOURCE, named_cells, source_name
 from loadgate.sources.store import Appender, Route, Stamp, Store, Written
-from loadgate.spec import DatasetSpec, Targets
+from loadgate.spec import STRICT, DatasetSpec, Targets
 
 logger = logging.getLogger(__name__)
 
 REJECT_STAMP = Stamp("reject_id", "created_at")
 REJECT_COLUMNS = ["source_file", "raw_record", "error_reason"]
+LINE_BREAK = "Line break in a cell"
 
 
 @dataclass(frozen=True)
@@ -64,6 +66,23 @@ class Load:
         delivered = [name for name in rows.columns if name != SOURCE]
         return cls(Validation(rows, spec), source_name(), raw_record(rows, delivered, spec.profile))
 
+    @classmethod
+    def of_csv_records(
+        cls, records: DataFrame, spec: DatasetSpec, source: Column, trace: tuple[str, ...] = ()
+    ) -> "Load":
+        """For records with ``SOURCE``, ``header`` and ``cells``; a column they lack is blank.
+
+        Payloads keep extra columns, and by the strict profile surplus cells too.
+        """
+        delivered = (F.col(name).alias(f"_{name}") for name in ("header", "cells"))
+        named = named_cells({name: name for name in spec.headers})
+        rows = records.select(SOURCE, *trace, *delivered, *named)
+        header, cells, defect = F.col("_header"), F.col("_cells"), None
+        if spec.source and not spec.source.multiline:
+            defect = F.when(F.array_join(cells, "").rlike(r"[\r\n]"), LINE_BREAK)
+        payload = (record_json if spec.profile == STRICT else filled_cells_json)(header, cells)
+        return cls(Validation(rows, spec, defect), source, payload, trace)
+
     @property
     def routes(self) -> dict[str, Route]:
         judged, targets = self.judged, self.judged.spec.targets

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from loadgate.datasets import movies
 from loadgate.operators.validation import Validation, raw_record
 from loadgate.plans.load import REJECT_STAMP, Load, LoadReport
-from loadgate.plans.specs import ingest_dataset
+from loadgate.plans.reject_logs import RejectLogs, new_run
+from loadgate.plans.specs import source_load
 from loadgate.settings import TABLES, Settings, Tables
 from loadgate.sources.store import Store
 from loadgate.spec import LENIENT, STRICT, DatasetSpec, Source
@@ -24,18 +25,40 @@ def movie_spec(profile: str = STRICT, tables: Tables = TABLES) -> DatasetSpec:
     return replace(movies.SPECS[profile], targets=tables.targets)
 
 
+def movie_load(
+    spark: SparkSession, path: str, tables: Tables = TABLES, profile: str = STRICT
+) -> Load:
+    """The load of the movie CSV files at ``path``, a file, a glob or a folder."""
+    return source_load(spark, replace(movie_spec(profile, tables), source=Source(path)))
+
+
 def ingest_movies(
-    path: str, store: Store, tables: Tables = TABLES, profile: str = STRICT
+    path: str, store: Store, tables: Tables = TABLES, profile: str = STRICT, log_path: str = ""
+) -> LoadReport:
+    """Load movie CSV files, each by its own header, and log the rejects if a path is given."""
+    logs = RejectLogs(store.spark, log_path) if log_path else None
+    load, run = movie_load(store.spark, path, tables, profile), new_run(profile)
+    if logs is None:
+        return load.run(store)
+    with store.change() as change:
+        report = load.append_to(change)
+        logs.write_draft(run, report.rejects.rows)
+    logs.publish(run)
+    logger.info("%s; their log is %s", report, logs.path_of(run))
+    return report
+
+
+def ingest_configured(
+    spark: SparkSession, settings: Settings, profile: str = STRICT, source: str = ""
 ) -> LoadReport:
-    """Load the movie CSV files at ``path``, a file, a glob or a folder."""
-    return ingest_dataset(replace(movie_spec(profile, tables), source=Source(path)), store)
+    """Load the files that the settings name, or those at ``source``, and log where they say."""
+    path, store = source or settings.paths.require("source_csv"), settings.open_store(spark)
+    return ingest_movies(path, store, settings.tables, profile, settings.paths.rejected_csv)
 
 
 def ingest_movies_leniently(spark: SparkSession, settings_path: str) -> LoadReport:
     """Load the files that a settings file names leniently, and log a few rows of each outcome."""
-    settings = Settings.read(spark, settings_path)
-    source = settings.paths.require("source_csv")
-    report = ingest_movies(source, settings.open_store(spark), settings.tables, LENIENT)
+    report = ingest_configured(spark, Settings.read(spark, settings_path), LENIENT)
     for kind, written in (("clean", report.clean), ("rejected", report.rejects)):
         for row in written.rows.take(PREVIEW_ROWS):
             logger.info("%s: %s", kind, row.asDict())

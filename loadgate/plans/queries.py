@@ -1,12 +1,13 @@
 """Trial runs of the loads on the tables of a data folder, each returning what it stored."""
 
+from datetime import UTC, datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadgate.datasets import packaged_spec
-from loadgate.plans import audit, export, gate, specs, uploads
+from loadgate.plans import audit, export, gate, revalidation, specs, uploads, withdrawal
 from loadgate.plans.load import REJECT_COLUMNS, REJECT_STAMP, stored_reasons
 from loadgate.plans.movies import control_totals, delivery_load
 from loadgate.settings import TABLES
@@ -14,9 +15,11 @@ from loadgate.sources.database import embedded_database
 from loadgate.sources.location import Location
 from loadgate.sources.scratch import scratch_path, snapshot
 from loadgate.sources.tables import empty_warehouse, read_table, trial_warehouse
+from loadgate.sources.uploads import UploadTable
 from loadgate.spec import LENIENT
 
 SPEC_DATASETS = ("customer", "events", "lineitem")
+FAULTY_FEED, FAULTY_SINCE = "neogua_boxoffice", datetime(2025, 4, 19, tzinfo=UTC)
 
 
 def ingest_from_spec(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,10 +48,26 @@ def file_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_ragged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The uploaded records with too few or too many cells, after they have been quarantined."""
-    files = read_table(spark, data_dir, "movie_files")
+    files = UploadTable(read_table(spark, data_dir, "movie_files"))
     return uploads.quarantine_ragged(files, empty_warehouse(spark))
 
 
+def withdraw_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all deliveries and take one feed's faulty ones back; what became of each film."""
+    warehouse = empty_warehouse(spark)
+    withdrawal.load_revocably(read_table(spark, data_dir, "raw_movies"), warehouse)
+    films_before = warehouse.read(withdrawal.CURRENT_FILMS)
+    losses = withdrawal.withdraw(FAULTY_FEED, FAULTY_SINCE, warehouse)
+    return withdrawal.withdrawal_effects(films_before, losses, warehouse)
+
+
+def revalidate_staging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every staged row, after those that fail the strict rules have moved to the rejects."""
+    warehouse = trial_warehouse(spark, data_dir, {TABLES.staging: None})
+    revalidation.revalidate(warehouse)
+    return revalidation.staged_and_moved(warehouse)
+
+
 def export_reject_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CSV log of the deliveries that the strict rules reject, as it reads back."""
     folder = scratch_path(spark, "reject-log")

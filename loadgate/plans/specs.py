@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from loadgate.functions.json_text import member
 from loadgate.operators.validation import Validation
 from loadgate.plans.load import Load, LoadReport
-from loadgate.sources.csv_files import read_csv, with_source
+from loadgate.sources.csv_files import data_records, read_records, source_name, with_source
 from loadgate.sources.location import Location
 from loadgate.sources.store import Store
-from loadgate.sources.uploads import json_records, read_uploads
+from loadgate.sources.uploads import UploadFolder, json_records
 from loadgate.spec import LENIENT, DatasetSpec, SpecError
 
 UNREADABLE_FILE = "Unreadable file"
@@ -48,19 +48,20 @@ def json_load(uploads: DataFrame, spec: DatasetSpec) -> Load:
     return Load(judged, F.col("_record.source_file"), payload, trace=("file_id",))
 
 
-def _source_load(spark: SparkSession, spec: DatasetSpec) -> Load:
+def source_load(spark: SparkSession, spec: DatasetSpec) -> Load:
+    """The load of the files that a spec names."""
     source = spec.source
     if source is None:
         raise SpecError(f"the spec of {spec.name} names no source")
     if source.format == "json":
-        return json_load(read_uploads(spark, source.path, "json_text"), spec)
+        return json_load(UploadFolder(spark, source.path).texts("json_text"), spec)
+    required = spec.required_headers if spec.profile == LENIENT else []
     if source.format == "csv":
-        rows = read_csv(spark, source.path, source.multiline)
-    else:
-        rows = with_source(spark.read.parquet(source.path))
+        records = data_records(read_records(spark, source.path), required)
+        return Load.of_csv_records(records, spec, source_name())
 
-    absent = [header for header in spec.required_headers if header not in rows.columns]
-    if absent and spec.profile == LENIENT:
+    rows = with_source(spark.read.parquet(source.path))
+    if absent := [header for header in required if header not in rows.columns]:
         raise MissingColumnsError(f"{source.path} lacks the columns: {', '.join(absent)}")
     return Load.of_file_rows(rows, spec)
 
@@ -68,7 +69,7 @@ def _source_load(spark: SparkSession, spec: DatasetSpec) -> Load:
 def ingest_dataset(spec: DatasetSpec, store: Store) -> LoadReport:
     """Read a spec's source, check every row and append to the spec's two tables.
 
-    If the source lacks a required column, the strict profile rejects every row for it and the
+    If a file lacks a required column, the strict profile rejects all its rows for it and the
     lenient profile fails the run.
     """
-    return _source_load(store.spark, spec).run(store)
+    return source_load(store.spark, spec).run(store)

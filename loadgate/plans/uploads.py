@@ -5,14 +5,14 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadgate.functions.csv_text import record_json, surplus_cells
-from loadgate.operators.joins import lookup
-from loadgate.operators.validation import Validation, keep
+from loadgate.functions.csv_text import surplus_cells
+from loadgate.operators.validation import keep
 from loadgate.plans.load import Load, LoadReport, stored_counts
 from loadgate.plans.movies import votes_sum
-from loadgate.sources.scratch import Sized, measure, snapshot
+from loadgate.sources.csv_files import SOURCE
+from loadgate.sources.scratch import measure, snapshot
 from loadgate.sources.store import Store
-from loadgate.sources.uploads import csv_records, scan_csv_uploads
+from loadgate.sources.uploads import Uploads
 from loadgate.sources.warehouse import Warehouse
 from loadgate.spec import DatasetSpec, Targets
 
@@ -27,36 +27,30 @@ FAILED = "failed"
 _COUNTS = ["rows_inserted", "rows_rejected"]
 
 
-def upload_load(uploads: DataFrame, spec: DatasetSpec) -> Load:
-    """The load of uploads, each read by its own header and traced by ``file_id``.
-
-    A column that a header lacks is blank in all records of that file. Payloads keep the file's
-    extra columns and surplus cells.
-    """
-    as_delivered = F.struct("source_file", "header", "cells").alias("_record")
-    rows = scan_csv_uploads(uploads, {name: name for name in spec.headers}, as_delivered)
-    payload = record_json(F.col("_record.header"), F.col("_record.cells"))
-    return Load(Validation(rows, spec), F.col("_record.source_file"), payload, trace=("file_id",))
+def upload_load(records: DataFrame, spec: DatasetSpec) -> Load:
+    """The load of uploaded records, traced by ``file_id``."""
+    sourced = records.withColumnRenamed("source_file", SOURCE)
+    return Load.of_csv_records(sourced, spec, F.col(SOURCE), trace=("file_id",))
 
 
-def ingest_uploads(uploads: DataFrame, spec: DatasetSpec, store: Store) -> LoadReport:
+def ingest_uploads(uploads: Uploads, spec: DatasetSpec, store: Store) -> LoadReport:
     """Load every record of every upload, copies included."""
-    return upload_load(uploads, spec).run(store)
+    return upload_load(uploads.records(), spec).run(store)
 
 
-def upload_accounts(uploads: DataFrame, store: Store, targets: Targets) -> DataFrame:
+def upload_accounts(uploads: Uploads, store: Store, targets: Targets) -> DataFrame:
     """What the movie tables hold of each upload, including those that brought nothing."""
     counts = stored_counts(store, targets, ["file_id"], votes_sum())
-    accounts = uploads.select("file_id", "source_file").join(counts, "file_id", "left").fillna(0)
+    accounts = uploads.files.join(counts, "file_id", "left").fillna(0)
     rows_read = (F.col("rows_inserted") + F.col("rows_rejected")).alias("rows_read")
     return accounts.select("file_id", "source_file", rows_read, *_COUNTS, "votes_sum")
 
 
-def quarantine_ragged(uploads: DataFrame, store: Store, table: str = "ragged_records") -> DataFrame:
+def quarantine_ragged(uploads: Uploads, store: Store, table: str = "ragged_records") -> DataFrame:
     """Set aside the records whose number of cells differs from their header's, and list them."""
     header, cells = F.col("header"), F.col("cells")
     surplus = F.array_join(surplus_cells(header, cells), "|")
-    ragged = keep(csv_records(uploads), F.size(cells) != F.size(header)).select(
+    ragged = keep(uploads.records(), F.size(cells) != F.size(header)).select(
         "file_id",
         "source_file",
         "record_no",
@@ -78,7 +72,7 @@ def register_table(targets: Targets) -> str:
 
 
 def ingest_new_uploads(
-    uploads: DataFrame, spec: DatasetSpec, warehouse: Warehouse
+    uploads: Uploads, spec: DatasetSpec, warehouse: Warehouse
 ) -> LoadReport | None:
     """Load the uploads that no earlier run saw; return None if there are none.
 
@@ -89,13 +83,14 @@ def ingest_new_uploads(
     register = register_table(spec.targets)
     with warehouse.change() as change:
         is_first_run = not warehouse.has(register)
-        seen = _fingerprints(uploads).limit(0) if is_first_run else warehouse.read(register)
-        unseen = snapshot(uploads.select("file_id", "arrived_at").join(seen, "file_id", "anti"))
+        nothing = uploads.files.limit(0).withColumns({"digest": F.lit(""), "status": F.lit(NEW)})
+        seen = nothing if is_first_run else warehouse.read(register)
+        unseen = snapshot(uploads.files.drop("source_file").join(seen, "file_id", "anti"))
         if not (unseen.count or is_first_run):
             logger.info("no new uploads")
             return None
 
-        new_files = _fingerprints(_open(uploads, unseen))
+        new_files = uploads.digests(unseen).withColumn("status", F.lit(NEW))
         files = snapshot(seen.select(*new_files.columns).union(new_files))
         settled = change.replace(register, _with_status(files.rows)).rows
         was_loaded, is_loaded = F.col("previous_status") == LOADED, F.col("status") == LOADED
@@ -104,7 +99,7 @@ def ingest_new_uploads(
         change.remove(spec.targets.staging, superseded)
         change.remove(spec.targets.rejects, superseded)
         wanted = files.bounding(settled.where(is_loaded & ~was_loaded))
-        report = upload_load(_open(uploads, wanted), spec).append_to(change)
+        report = upload_load(uploads.records(wanted), spec).append_to(change)
     logger.info("%d new uploads; %s", unseen.count, report)
     return report
 
@@ -116,19 +111,6 @@ def upload_statuses(warehouse: Warehouse, targets: Targets) -> DataFrame:
     return register.join(counts, "file_id", "left").fillna(0)
 
 
-def _open(uploads: DataFrame, wanted: Sized) -> DataFrame:
-    """The wanted uploads. The bound on arrival reaches the scan, which skips older files unread."""
-    (earliest,) = wanted.rows.agg(F.unix_micros(F.min("arrived_at"))).first()
-    since = F.timestamp_micros(F.lit(earliest).cast("bigint"))
-    recent = uploads.where(F.col("arrived_at") >= since)
-    return lookup(recent, wanted.bounding(wanted.rows.select("file_id")), ["file_id"], "left_semi")
-
-
-def _fingerprints(uploads: DataFrame) -> DataFrame:
-    digest, status = F.sha2("csv_text", 256).alias("digest"), F.lit(NEW).alias("status")
-    return uploads.select("file_id", "source_file", "arrived_at", digest, status)
-
-
 def _with_status(files: DataFrame) -> DataFrame:
     """Winners are found by aggregation and joined back by id, so copies never meet in one task."""
     arrival = F.struct("arrived_at", "file_id", "source_file")

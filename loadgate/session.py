@@ -1,5 +1,8 @@
 """The Spark session of the command line. Library functions use the caller's session instead."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 _SETTINGS = {
@@ -7,11 +10,25 @@ _SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every column expression makes planning several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # With a writer open per target table, a routed write needs no sort.
-    "spark.sql.maxConcurrentOutputFileWriters": "4",
 }
 
 
 def session_builder(app_name: str = "loadgate") -> SparkSession.Builder:
     """A builder with the recommended settings; master and resources are left to the caller."""
     return SparkSession.builder.appName(app_name).config(map=_SETTINGS)
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply settings for the length of a block, then give the caller's session back as it was."""
+    earlier = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

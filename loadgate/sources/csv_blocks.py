@@ -1,94 +1,231 @@
-"""Find the records of CSV files that are too large for one task, although cells hold line breaks.
+"""Find the records of CSV files of any size, with as many tasks as Spark cuts them into blocks.
 
-Spark cannot split such a file: a task that starts in its middle does not know whether it is
-inside quotes. Counting settles that. A record of several lines starts and ends with a line that
-has an odd number of quotes, and no other line has. So the number of odd lines up to a line, a
-prefix sum over blocks of the file, tells which record it belongs to.
+A task that starts in the middle of a file cannot know whether it is inside quotes. So a first pass
+sums up each such block for both cases. Chaining a file's summaries, one small row per block, tells
+every block its header, its first record number and the start of the record that reaches into it.
+The second pass then parses each block where it lies. Lines are not shuffled, and files that fit
+one block need no first pass. Size decides the number of tasks, never the rows.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+import sys
+from collections.abc import Iterable, Iterator
+from functools import partial
+from itertools import batched, chain, groupby, islice, pairwise
+from operator import itemgetter
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from loadgate.functions.csv_text import ends_inside_quotes, is_one_record
-from loadgate.operators.joins import lookup
+from loadgate.operators.joins import fits_broadcast, lookup
+from loadgate.sources.csv_grammar import Grammar, both_readings
 from loadgate.sources.scratch import Sized, snapshot
-
-_BLOCK = ["file_path", "block_start"]
-
-
-class BrokenQuotingError(ValueError):
-    """A file's quotes do not pair up, so its records cannot be told apart."""
-
-
-def _is_odd(count: Column) -> Column:
-    return count.bitwiseAND(1) == 1
-
-
-def _numbered_lines(text_scan: DataFrame) -> DataFrame:
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+from loadgate.sources.workers import ship_library
+
+# The options with which Spark's text source gives the lines that are parsed here.
+TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
+
+_BLOCK = ["file_path", "block_start", "block_length"]
+_FIRST_LINE = [*_BLOCK, "line_no"]
+_KEY_TYPES = dict.fromkeys(_FIRST_LINE, pa.int64()) | {"file_path": pa.string()}
+_READING = pa.struct(
+    {"records": pa.int64(), "head": pa.string(), "tail": pa.string(), "ends_in_quotes": pa.bool_()}
+)
+_SUMMARIES = pa.schema(_KEY_TYPES | {"bytes": pa.int64(), "readings": pa.list_(_READING)})
+_CONTEXT = pa.struct(
+    {
+        "header": pa.string(),
+        "unfinished": pa.string(),
+        "records_before": pa.int64(),
+        "bytes_before": pa.int64(),
+        "records": pa.int64(),
+    }
+)
+_CONTEXTS = pa.schema(_KEY_TYPES | {"lacks_text": pa.bool_(), "context": _CONTEXT})
+_WHOLE_FILE = dict(zip(_CONTEXT.names, ("", "", 0, 0, None)))
+_RECORDS = pa.schema(
+    {
+        "file_path": pa.string(),
+        "record_no": pa.int64(),
+        "header": pa.list_(pa.string()),
+        "cells": pa.list_(pa.string()),
+        "written": pa.string(),
+    }
+)
+
+# Under the wrong assumption a whole block can look like one cell, so longer text is fetched only
+# once it is known to be needed.
+_SHORT_TEXT = 1 << 20
+_RECORDS_AT_ONCE = 2048
+
+
+def numbered_lines(text_scan: DataFrame) -> DataFrame:
+    """The lines of a batch or streaming scan with ``TEXT_OPTIONS``, each with its block."""
     return text_scan.select(
         "_metadata.file_path",
+        "_metadata.file_size",
         F.col("_metadata.file_block_start").alias("block_start"),
-        F.spark_partition_id().alias("task"),
-        F.monotonically_increasing_id().alias("line_no"),
-        F.col("value").alias("line"),
-        _is_odd(quotes).alias("is_odd"),
+        F.col("_metadata.file_block_length").alias("block_length"),
+        F.col("value").cast("binary").alias("line"),
     )
 
 
-def _block_summaries(lines: DataFrame) -> Sized:
-    """What a block must know of its file. The windows have a row per block, not per line."""
-    blocks = lines.groupBy(*_BLOCK).agg(
-        F.count_if("is_odd").alias("odd_lines"),
-        F.count_if(F.col("is_odd") & ends_inside_quotes(F.col("line"))).alias("openings"),
-        F.min_by(F.col("line").endswith("\r"), "line_no").alias("is_crlf"),
-    )
-    file = Window.partitionBy("file_path")
-    so_far = file.orderBy("block_start")
-    odd_lines, openings = F.sum("odd_lines").over(file), F.sum("openings").over(file)
-    summaries = snapshot(
-        blocks.select(
-            *_BLOCK,
-            (F.sum("odd_lines").over(so_far) - F.col("odd_lines")).alias("odd_before"),
-            F.first("is_crlf").over(so_far).alias("is_crlf"),
-            (_is_odd(odd_lines) | (odd_lines > 2 * openings)).alias("is_broken"),
-        )
-    )
-    if broken := summaries.rows.where("is_broken").first():
-        raise BrokenQuotingError(broken.file_path)
-    return summaries
-
-
-def _placed_lines(lines: DataFrame) -> DataFrame:
-    """Lines keep the number of their scan task, as hashing would put several blocks together."""
-    line, so_far = F.col("line"), Window.partitionBy("task", *_BLOCK).orderBy("line_no")
-    has_return = F.col("is_crlf") & line.endswith("\r")
-    is_first = (F.col("block_start") == 0) & (F.count_if(line != "").over(so_far) == 1)
-    odd_so_far = F.col("odd_before") + F.count_if("is_odd").over(so_far)
-    return (
-        lookup(lines, _block_summaries(lines), _BLOCK)
-        .repartitionById(lines.rdd.getNumPartitions(), "task")
-        .withColumn("line", F.when(has_return, F.left(line, F.length(line) - 1)).otherwise(line))
-        .withColumns({"odd_so_far": odd_so_far, "is_header": is_first})
-    )
+def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[dict, Iterator[bytes]]]:
+    """Each block's first row, and its bytes in runs of whole lines."""
+
+    def runs() -> Iterator[tuple[dict, bytes]]:
+        for batch in filter(len, batches):
+            changes = [pc.not_equal(batch[name][1:], batch[name][:-1]) for name in _BLOCK]
+            starts = np.flatnonzero(np.any(changes, axis=0)) + 1
+            for start, stop in pairwise([0, *starts, len(batch)]):
+                (first_row,) = batch.slice(start, 1).to_pylist()
+                lines = batch["line"][start:stop].to_numpy(zero_copy_only=False)
+                yield first_row, b"\n".join([*lines, b""])
 
+    for _, block in groupby(runs(), lambda run: itemgetter(*_BLOCK)(run[0])):
+        first_row, data = next(block)
+        yield first_row, chain([data], (data for _, data in block))
 
-def stitch_records(text_scan: DataFrame) -> DataFrame:
-    """Turn a scan of text lines into ``file_path``, ``record`` and ``is_header``.
 
-    Empty lines between records are skipped. Stray quotes in unquoted cells spoil the counting;
-    they raise ``BrokenQuotingError`` here or, should they go unnoticed, fail the job later.
+class _BlockText:
+    """Decodes a block's runs of lines and counts their bytes.
+
+    Spark's reader drops a byte-order mark and does not tell whether the last line had an end.
+    Where ``file_size`` is given, the count settles that.
     """
-    lines = _placed_lines(_numbered_lines(text_scan))
-    is_piece = F.col("is_odd") | _is_odd(F.col("odd_so_far"))
-    whole = lines.where(~is_piece & (F.col("line") != "")).select("file_path", "line", "is_header")
-
-    pieces = F.sort_array(F.collect_list(F.struct("block_start", "line_no", "line")))["line"]
-    joined = (
-        lines.where(is_piece)
-        .groupBy("file_path", F.shiftright(F.col("odd_so_far") - 1, 1).alias("record_no"))
-        .agg(F.array_join(pieces, "\n").alias("record"), F.max("is_header").alias("is_header"))
-    )
-    failure = F.raise_error(F.concat(F.lit("stray quotes in "), "file_path"))
-    checked = F.when(is_one_record(F.col("record")), F.col("record")).otherwise(failure)
-    return joined.select("file_path", checked.alias("record"), "is_header").union(whole)
+
+    def __init__(self, runs: Iterable[bytes], bytes_before: int = 0, file_size: int = -1) -> None:
+        self.bytes = bytes_before
+        self._runs, self._file_size = runs, file_size
+
+    def __iter__(self) -> Iterator[str]:
+        for data, following in pairwise(chain(self._runs, [None])):
+            self.bytes += len(data)
+            if following is None and self._file_size in (self.bytes - 1, self.bytes + 2):
+                data = data[:-1]
+            yield data.decode(errors="replace")
+
+
+def _summarise(
+    batches: Iterable[pa.RecordBatch], grammar: Grammar, limit: int
+) -> Iterator[pa.RecordBatch]:
+    for first_row, runs in _blocks(batches):
+        text = _BlockText(runs)
+        summary = {"readings": both_readings(text, grammar, limit), "bytes": text.bytes}
+        yield pa.RecordBatch.from_pylist([first_row | summary], _SUMMARIES)
+
+
+def _chain_summaries(summaries: pa.Table) -> pa.Table:
+    """Follow one file from block to block. Its last block takes all records that are left."""
+    blocks = summaries.sort_by("block_start").to_pylist()
+    known, in_quotes = dict(_WHOLE_FILE), False
+    for block in blocks:
+        reading = block["readings"][in_quotes]
+        records, tail, in_quotes = reading["records"], reading["tail"], reading["ends_in_quotes"]
+        head = "" if known["records_before"] else reading["head"]
+        block["context"] = known | {"records": None if block is blocks[-1] else records}
+        block["lacks_text"] = None in (head, tail)
+        if head:
+            known["header"] = known["unfinished"] + head
+        known["unfinished"] = ("" if records else known["unfinished"]) + (tail or "")
+        known["records_before"] += records
+        known["bytes_before"] += block["bytes"]
+    return pa.Table.from_pylist(blocks, _CONTEXTS)
+
+
+def _contexts(lines: DataFrame, grammar: Grammar) -> Sized:
+    """What each block of a file that has several must know of the others."""
+
+    def summaries(wanted: DataFrame, limit: int) -> DataFrame:
+        summarise = partial(_summarise, grammar=grammar, limit=limit)
+        return wanted.mapInArrow(summarise, from_arrow_schema(_SUMMARIES))
+
+    def chained(blocks: DataFrame) -> Sized:
+        files = blocks.groupBy("file_path")
+        return snapshot(files.applyInArrow(_chain_summaries, from_arrow_schema(_CONTEXTS)))
+
+    brief = snapshot(summaries(lines.where("block_length < file_size"), _SHORT_TEXT)).rows
+    contexts = chained(brief)
+    lacking = contexts.rows.where("lacks_text").select(*_BLOCK)
+    if lacking.isEmpty():
+        return contexts
+    again = _joined_in_order(lines, contexts.bounding(lacking), _BLOCK, "left_semi")
+    return chained(brief.join(lacking, _BLOCK, "left_anti").union(summaries(again, sys.maxsize)))
+
+
+def _joined_in_order(lines: DataFrame, blocks: Sized, on: list[str], how: str) -> DataFrame:
+    """Lines move only if there are too many blocks to broadcast, and are then put back in order."""
+    joined = lookup(lines, blocks, on, how)
+    if fits_broadcast(blocks):
+        return joined
+    return joined.repartition(*_BLOCK).sortWithinPartitions(*_FIRST_LINE)
+
+
+def _parse(
+    batches: Iterable[pa.RecordBatch], grammar: Grammar, as_written: bool
+) -> Iterator[pa.RecordBatch]:
+    for first_row, runs in _blocks(batches):
+        path, context = first_row["file_path"], first_row.get("context") or _WHOLE_FILE
+        if first_row["block_start"] and context is _WHOLE_FILE:
+            raise RuntimeError(f"Spark has cut {path} into other blocks than before; run again")
+        header, _ = next(grammar.records([context["header"]]), (None, None))
+        text = _BlockText(runs, context["bytes_before"], first_row["file_size"])
+        records = islice(grammar.records(chain([context["unfinished"]], text)), context["records"])
+        number = context["records_before"]
+        for some in batched(records, _RECORDS_AT_ONCE):
+            cells, written = zip(*some)
+            header, count = header or cells[0], len(some)
+            columns = [
+                pa.repeat(path, count),
+                np.arange(number, number + count),
+                pa.repeat(pa.scalar(header), count),
+                cells,
+                written if as_written else pa.nulls(count, pa.string()),
+            ]
+            yield pa.record_batch(columns, _RECORDS)
+            number += count
+
+
+def _parsed(lines: DataFrame, grammar: Grammar, as_written: bool) -> DataFrame:
+    ship_library(lines.sparkSession)
+    parse = partial(_parse, grammar=grammar, as_written=as_written)
+    return lines.mapInArrow(parse, from_arrow_schema(_RECORDS))
+
+
+def parse_lines(
+    lines: DataFrame, grammar: Grammar = Grammar(), as_written: bool = False
+) -> DataFrame:
+    """Turn ``numbered_lines`` into ``file_path``, ``record_no``, ``header`` and ``cells``.
+
+    A file's header is its record 0. ``written`` is each record's own text if ``as_written`` is set.
+    """
+    ship_library(lines.sparkSession)
+    lines = lines.withColumn("line_no", F.monotonically_increasing_id())
+    placed = _joined_in_order(lines, _contexts(lines, grammar), _FIRST_LINE, "left")
+    return _parsed(placed, grammar, as_written)
+
+
+def _largest_uncut_size(text_scan: DataFrame) -> int:
+    """Spark cuts files into blocks below the full size only to give each core a task."""
+    spark = text_scan.sparkSession
+    settings = spark._jsparkSession.sessionState().conf()
+    full, least = settings.filesMaxPartitionBytes(), settings.filesOpenCostInBytes()
+    cores = spark.conf.get("spark.sql.files.minPartitionNum", None)
+    cores = int(cores or spark._jsparkSession.leafNodeDefaultParallelism())
+    tasks = text_scan.where(F.col("_metadata.file_size") <= full).rdd.getNumPartitions()
+    return full if tasks > 4 * cores else min(full, least)
+
+
+def scan_records(
+    text_scan: DataFrame, grammar: Grammar = Grammar(), as_written: bool = False
+) -> DataFrame:
+    """As ``parse_lines``, for a batch scan; files too small to be cut are read only once."""
+    may_be_cut = F.col("_metadata.file_size") > _largest_uncut_size(text_scan)
+    large = text_scan.where(may_be_cut)
+    records = _parsed(numbered_lines(text_scan.where(~may_be_cut)), grammar, as_written)
+    if large.rdd.getNumPartitions() == 0:
+        return records
+    return records.union(parse_lines(numbered_lines(large), grammar, as_written))

@@ -1,25 +1,22 @@
-"""CSV files that share one header, read and written by Spark's own CSV source."""
+"""Read CSV files, each by its own header, and write them in the dialect that is read."""
 
 import logging
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from loadgate.functions.csv_text import split_cells
-from loadgate.sources.csv_blocks import BrokenQuotingError, stitch_records
-from loadgate.sources.location import Location
+from loadgate.functions.csv_text import cell_named
+from loadgate.functions.text import or_empty, or_null
+from loadgate.sources.csv_blocks import TEXT_OPTIONS, numbered_lines, parse_lines, scan_records
+from loadgate.sources.csv_grammar import Grammar
+from loadgate.sources.location import Location, timed_name
 
 logger = logging.getLogger(__name__)
 
 # The column that holds the URL of each row's file.
 SOURCE = "_source_url"
 
-# Splitting a multi-line file takes an extra pass and a shuffle. That pays above the first size
-# in any case, and above the second if there are too few files to keep all cores busy.
-_SPLIT_ABOVE_BYTES = 1024**3
-_SPLIT_ABOVE_BYTES_IF_IDLE = 64 * 1024**2
-
 # UTF-8 with a header; quotes inside cells are doubled, and padding is part of a cell.
 DIALECT = {
     "header": "true",
@@ -28,14 +25,6 @@ DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-_READ_OPTIONS = {
-    **DIALECT,
-    "recursiveFileLookup": "true",
-    # A file whose header differs from the first one fails the read instead of being misaligned.
-    "enforceSchema": "false",
-    # By default this is U+0000, which would then vanish from quoted cells.
-    "charToEscapeQuoteEscaping": '"',
-}
 
 _EXPORT_MARKER = "_EXPORT"
 _DELIVERY_FOLDER = "/source_file="
@@ -51,6 +40,11 @@ def with_source(scan: DataFrame) -> DataFrame:
     return scan.withColumn(SOURCE, F.col("_metadata.file_path"))
 
 
+def source_path() -> Column:
+    """The path of the file that a row with a ``SOURCE`` comes from."""
+    return _percent_decoded(F.col(SOURCE))
+
+
 def source_name() -> Column:
     """The delivery that a row with a ``SOURCE`` comes from.
 
@@ -60,78 +54,83 @@ def source_name() -> Column:
     url = F.col(SOURCE)
     folder = F.substring_index(F.substring_index(url, _DELIVERY_FOLDER, -1), "/", 1)
     name = F.replace(_percent_decoded(_percent_decoded(folder)), F.lit(_FOLDER_OF_EMPTY_NAME))
-    return F.when(url.contains(_DELIVERY_FOLDER), name).otherwise(_percent_decoded(url))
+    return F.when(url.contains(_DELIVERY_FOLDER), name).otherwise(source_path())
 
 
-def _text_schema(header: list[str]) -> StructType:
-    return StructType([StructField(name, StringType()) for name in header])
+def read_records(
+    spark: SparkSession,
+    paths: str | list[str],
+    grammar: Grammar = Grammar(),
+    as_written: bool = False,
+    files: Column | None = None,
+) -> DataFrame:
+    """Every record of a file, a glob or all files below a folder, however untidy they are.
 
+    The columns are ``SOURCE``, ``record_no``, which is 0 for a header, the file's ``header``, the
+    record's ``cells`` and, on request, its text as ``written``. ``files`` is a condition on
+    ``_metadata`` that skips files unread. Bytes that are not UTF-8 become U+FFFD.
+    """
+    scan = spark.read.options(**TEXT_OPTIONS).text(paths)
+    records = scan_records(scan if files is None else scan.where(files), grammar, as_written)
+    return records.withColumnRenamed("file_path", SOURCE)
 
-def read_header(spark: SparkSession, path: str) -> list[str]:
-    """The names in the first line of the first file at a path, without listing the others."""
-    first_file = Location(spark, path).first_file_pattern()
-    if first_file is None:
-        return []
-    line = spark.read.text(first_file).where(F.col("value") != "")
-    (names,) = line.select(split_cells(F.col("value"))).first() or ([],)
-    return names
 
+def data_records(records: DataFrame, required: Sequence[str] = ()) -> DataFrame:
+    """The records without the headers. A header that lacks a ``required`` name fails the job."""
+    is_data = F.col("record_no") > 0
+    if not required:
+        return records.where(is_data)
+    absent = F.array_except(F.lit(list(required)), "header")
+    message = F.concat(source_path(), F.lit(" lacks the columns: "), F.array_join(absent, ", "))
+    return records.where(F.when(is_data, True).when(F.size(absent) > 0, F.raise_error(message)))
 
-def _cells(record: Column, count: int) -> Column:
-    """A spare cell in front keeps the parser from taking a leading U+FEFF for a byte-order mark."""
-    schema = ", ".join(f"cell{index} string" for index in range(count + 1))
-    return F.from_csv(F.concat(F.lit("0,"), record), schema, _READ_OPTIONS)
 
+def named_cells(headers: Mapping[str, str], empty_as_null: bool = True) -> list[Column]:
+    """A column of records for each key, with the cell under the header name that it maps to.
 
-def _read_in_blocks(spark: SparkSession, path: str, header: list[str], wanted: Column) -> DataFrame:
-    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).where(wanted)
-    record = F.col("record")
-    failure = F.raise_error(F.concat(F.lit("unexpected header in "), "file_path"))
-    is_data = F.when(~F.col("is_header"), True).when(split_cells(record) != F.lit(header), failure)
-    parsed = stitch_records(lines).where(is_data).withColumn("cells", _cells(record, len(header)))
-    return parsed.select("cells.*", "file_path").drop("cell0")
+    Of equal names the last counts, and a cell that the header or the record lacks is empty.
+    """
+    empty_cell = or_null if empty_as_null else or_empty
+    header, cells = F.col("header"), F.col("cells")
+    return [empty_cell(cell_named(header, cells, name)).alias(key) for key, name in headers.items()]
 
 
-def _split_threshold(scan: DataFrame) -> int:
-    tasks, cores = scan.rdd.getNumPartitions(), scan.sparkSession.sparkContext.defaultParallelism
-    return _SPLIT_ABOVE_BYTES_IF_IDLE if 3 * tasks < cores else _SPLIT_ABOVE_BYTES
+def read_header(spark: SparkSession, path: str) -> list[str]:
+    """The names in the header of the first file at a path, without listing the others."""
+    first_file = Location(spark, path).first_file_pattern()
+    if first_file is None:
+        return []
+    lines, count = spark.read.options(**TEXT_OPTIONS).text(first_file), 4
+    while True:
+        taken = [f"{line}\n" for (line,) in lines.take(count)]
+        records = [cells for cells, _ in Grammar().records(taken)]
+        if len(records) > 1 or len(taken) < count:
+            return records[0] if records else []
+        count *= 8
 
 
 def read_csv(
-    spark: SparkSession,
-    path: str,
-    multiline: bool = True,
-    empty_as_null: bool = True,
-    header: list[str] | None = None,
-    split_above: int | None = None,
+    spark: SparkSession, path: str, header: list[str] | None = None, empty_as_null: bool = True
 ) -> DataFrame:
-    """Read a file, a glob or all files below a folder as text cells, plus the ``SOURCE`` column.
+    """Read CSV files as a text column per name of ``header``, plus the ``SOURCE`` column.
 
-    The ``header`` is the first file's unless it is given. Short records are padded and long ones
-    cut. ``multiline`` allows line breaks inside quoted cells; Spark then reads each file in one
-    task, so large files are taken out and read block by block. ``split_above`` says in bytes
-    what is large.
+    The ``header`` is the first file's unless it is given. Cells are found as ``named_cells`` does,
+    so the files may order their columns differently.
     """
-    header = header or read_header(spark, path)
-    reader = spark.read.schema(_text_schema(header)).options(**_READ_OPTIONS, multiLine=multiline)
-    scan = reader.csv(path)
-    rows = with_source(scan)
-    threshold = _split_threshold(scan) if split_above is None else split_above
-    is_large = F.col("_metadata.file_size") > threshold
-    if multiline and scan.where(is_large).rdd.getNumPartitions() > 0:
-        try:
-            rows = rows.where(~is_large).union(_read_in_blocks(spark, path, header, is_large))
-        except BrokenQuotingError as error:
-            logger.warning("reading large files whole because of stray quotes in %s", error)
-    return rows if empty_as_null else rows.fillna("")
+    names = {name: name for name in header or read_header(spark, path)}
+    records = data_records(read_records(spark, path))
+    return records.select(*named_cells(names, empty_as_null), SOURCE)
 
 
-def stream_csv(
-    spark: SparkSession, folder: str, header: list[str], files_per_batch: int
-) -> DataFrame:
-    """Read the files that appear below a folder as a stream of text cells."""
-    reader = spark.readStream.schema(_text_schema(header)).options(**_READ_OPTIONS, multiLine=True)
-    return reader.option("maxFilesPerTrigger", files_per_batch).csv(folder)
+def stream_lines(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
+    """The lines of the CSV files that appear below a folder; ``batch_records`` parses a batch."""
+    reader = spark.readStream.options(**TEXT_OPTIONS, maxFilesPerTrigger=files_per_batch)
+    return numbered_lines(reader.text(folder))
+
+
+def batch_records(lines: DataFrame) -> DataFrame:
+    """One batch of ``stream_lines`` as the rows that ``read_records`` gives."""
+    return parse_lines(lines).withColumnRenamed("file_path", SOURCE)
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
@@ -139,16 +138,33 @@ def write_csv(rows: DataFrame, folder: str) -> None:
     rows.write.options(**DIALECT, emptyValue="").csv(folder)
 
 
+def check_export_folder(spark: SparkSession, folder: str) -> None:
+    """Refuse a path that holds anything but an export, so that a typo cannot displace data."""
+    location = Location(spark, folder)
+    location.check_can_be_folder()
+    if any(location.names()) and not (location / _EXPORT_MARKER).exists():
+        raise FileExistsError(f"{location} holds something other than an earlier export")
+
+
 def export_csv(rows: DataFrame, folder: str, single_file: bool = False) -> None:
-    """Write rows as the only content of a folder, in place of the previous export.
+    """Make rows the only content of a folder. ``single_file`` sends them all through one task.
 
-    An existing folder is overwritten only if it bears the marker that an export leaves, so that
-    a mistyped path cannot cost other data. ``single_file`` sends all rows through one task.
+    They are written beside the folder and take its place only when complete, so a failure leaves
+    the previous export as it was. After a success, that is kept below ``<folder>.previous``.
     """
-    location = Location(rows.sparkSession, folder)
-    marker = location / _EXPORT_MARKER
-    if any(location.names()) and not marker.exists():
-        raise FileExistsError(f"{location} holds something other than an earlier export")
-    writer = (rows.repartition(1) if single_file else rows).write.options(**DIALECT, emptyValue="")
-    writer.mode("overwrite").csv(folder)
-    marker.write_text("")
+    spark, name = rows.sparkSession, timed_name()
+    check_export_folder(spark, folder)
+    target = Location(spark, folder)
+    previous = Location(spark, f"{target}.previous/{name}")
+    with Location(spark, f"{target}.draft-{name}").removed_on_failure() as draft:
+        write_csv(rows.repartition(1) if single_file else rows, str(draft))
+        (draft / _EXPORT_MARKER).write_text("")
+        if target.exists():
+            target.rename_to(previous)
+            logger.info("the previous export is now %s, and may be removed", previous)
+        try:
+            draft.rename_to(target)
+        except BaseException:
+            if previous.exists():
+                previous.rename_to(target)
+            raise

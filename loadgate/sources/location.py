@@ -2,11 +2,32 @@
 
 import re
 from collections.abc import Iterator
-from typing import Any, Self
+from contextlib import contextmanager
+from datetime import UTC, datetime
+from typing import Any, NamedTuple, Self
 
 from pyspark.sql import SparkSession
 
 
+class FileEntry(NamedTuple):
+    """A listed file. Spark's readers skip it if it ``is_hidden`` by a leading underscore."""
+
+    path: str
+    modified_millis: int
+    size: int
+    is_hidden: bool
+
+
+def timed_name() -> str:
+    """A name for a new file or folder that sorts after those made before it."""
+    return f"{datetime.now(UTC):%Y%m%dT%H%M%S.%fZ}"
+
+
+def literal_glob(path: str) -> str:
+    """A glob that matches only this path."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 class Location:
     """A path on the Hadoop file system that its scheme names, or on the cluster's default."""
 
@@ -36,21 +57,41 @@ class Location:
         if self.exists():
             yield from (entry.getPath().getName() for entry in self._entries(self._path))
 
-    def first_file_pattern(self) -> str | None:
-        """A glob that matches only the first data file at or below this path, itself a glob."""
+    def is_folder(self) -> bool:
+        return self._fs.isDirectory(self._path)
+
+    def check_can_be_folder(self) -> None:
+        """Raise if this path, or the nearest one above it that exists, is a file."""
+        if self.exists():
+            if not self.is_folder():
+                raise NotADirectoryError(str(self))
+        elif not self._path.isRoot():
+            self.parent.check_can_be_folder()
+
+    def files(self) -> Iterator[FileEntry]:
+        """The files at or below this path, itself a glob, one at a time and empty ones included.
+
+        Left out is what is no data by convention: names that start with a dot, and those that
+        start with an underscore and have no extension, such as ``_SUCCESS`` and ``_temporary``.
+        """
         for match in self._fs.globStatus(self._path) or ():
-            for file in self._data_files(match):
-                return re.sub(r"[][{}*?\\]", r"\\\g<0>", file.getPath().toString())
-        return None
-
-    def _data_files(self, status: Any) -> Iterator[Any]:
-        """The files that Spark would read: not empty, and not hidden by a leading . or _."""
-        if status.isDirectory():
-            for entry in self._entries(status.getPath()):
-                if not entry.getPath().getName().startswith((".", "_")):
-                    yield from self._data_files(entry)
-        elif status.getLen():
-            yield status
+            yield from self._files_at(match, match.getPath().toString())
+
+    def _files_at(self, status: Any, path: str, is_hidden: bool = False) -> Iterator[FileEntry]:
+        if status.isFile():
+            is_hidden |= path.rpartition("/")[2].startswith("_")
+            yield FileEntry(path, status.getModificationTime(), status.getLen(), is_hidden)
+            return
+        for entry in self._entries(status.getPath()):
+            below = entry.getPath().toString()
+            name = below.rpartition("/")[2]
+            if not re.fullmatch(r"\..*|_[^.]*", name):
+                yield from self._files_at(entry, below, is_hidden or name.startswith("_"))
+
+    def first_file_pattern(self) -> str | None:
+        """A glob that matches only the first of the files that Spark would read at this path."""
+        readable = (file.path for file in self.files() if file.size and not file.is_hidden)
+        return next(map(literal_glob, readable), None)
 
     def _entries(self, folder: Any) -> Iterator[Any]:
         entries = self._fs.listStatusIterator(folder)
@@ -80,9 +121,27 @@ class Location:
 
     def rename_to(self, target: Self) -> None:
         """Give the file or folder a new name in one step; never replaces anything."""
+        target.parent.make_folder()
         if target.exists() or not self._fs.rename(self._path, target._path):
             raise FileExistsError(f"cannot rename {self} to {target}")
 
+    def copy_to(self, target: Self) -> None:
+        """Copy the file to a path that does not exist yet."""
+        settings = self._spark._jsc.hadoopConfiguration()
+        copy = self._spark._jvm.org.apache.hadoop.fs.FileUtil.copy
+        copy(self._fs, self._path, target._fs, target._path, False, False, settings)
+
+    @contextmanager
+    def removed_on_failure(self) -> Iterator[Self]:
+        """For a path that the block is about to create: take it away again if the block raises."""
+        if self.exists():
+            raise FileExistsError(str(self))
+        try:
+            yield self
+        except BaseException:
+            self._fs.delete(self._path, True)
+            raise
+
     def make_temporary_folder(self) -> None:
         """Create a folder that did not exist, to be removed when the application exits."""
         if self.exists():

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructField, StructType
 
 from loadgate.functions.codegen import own_method
 from loadgate.functions.text import column
+from loadgate.session import configured
 from loadgate.sources.store import Route
 
 _ROUTE = "route_no"
@@ -96,7 +97,10 @@ def write_routed(
             measures.append(F.max(column(prefix + route.stamp.id_column)).alias(f"id{number}"))
     observed = wide.observe(observation, *measures)
     if len(ordered) > 1:
-        observed.write.parquet(folder, partitionBy=_ROUTE)
+        # With room for a writer per route, Spark does not sort the rows by route first.
+        writers = {"spark.sql.maxConcurrentOutputFileWriters": str(len(ordered) + 1)}
+        with configured(rows.sparkSession, writers):
+            observed.write.parquet(folder, partitionBy=_ROUTE)
     else:
         observed.drop(_ROUTE).write.parquet(folder, partitionBy=partition_by or None)
 

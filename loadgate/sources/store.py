@@ -1,8 +1,8 @@
 """What loads expect of the place that holds their tables."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Iterable, Mapping
 from contextlib import AbstractContextManager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Protocol, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,6 +10,22 @@ from pyspark.sql import functions as F
 
 from loadgate.functions.text import column
 
+# What tables that were created by hand, in the documented layout, call some of the columns.
+_OTHER_NAMES = {"release_year": "year", "reject_id": "id", "audit_id": "id"}
+
+
+def stored_names(names: Iterable[str], existing: Collection[str]) -> dict[str, str]:
+    """Of ``names``, those that a table with the ``existing`` columns knows by another name."""
+    names = list(names)
+    others = {name: _OTHER_NAMES.get(name) for name in names if name not in existing}
+    return {ours: other for ours, other in others.items() if other in {*existing} - {*names}}
+
+
+def own_names(rows: DataFrame, *names: str) -> DataFrame:
+    """A table's rows with the given columns under these names, whichever layout it has."""
+    renamed = stored_names(names, rows.columns)
+    return rows.withColumnsRenamed({theirs: ours for ours, theirs in renamed.items()})
+
 
 @dataclass(frozen=True)
 class Stamp:
@@ -31,6 +47,15 @@ class Route:
     def everything(cls, rows: DataFrame, stamp: Stamp | None = None) -> Self:
         return cls(F.lit(True), {name: column(name) for name in rows.columns}, stamp)
 
+    def fitted_to(self, existing: Collection[str]) -> Self:
+        """The route with the names that a table with the ``existing`` columns uses."""
+        stamp = self.stamp
+        renamed = stored_names([*self.columns, *([stamp.id_column] if stamp else [])], existing)
+        columns = {renamed.get(name, name): value for name, value in self.columns.items()}
+        if stamp and stamp.id_column in renamed:
+            stamp = replace(stamp, id_column=renamed[stamp.id_column])
+        return replace(self, columns=columns, stamp=stamp)
+
 
 @dataclass(frozen=True)
 class Written:
@@ -60,5 +85,8 @@ class Store(Protocol):
     def count(self, table: str) -> int:
         """The number of rows in a table; 0 if it is absent."""
 
-    def change(self) -> AbstractContextManager[Appender]:
+    def is_done(self, label: str) -> bool:
+        """Whether a change with this label has been committed."""
+
+    def change(self, label: str = "") -> AbstractContextManager[Appender]:
         """A block whose writes take effect together when it ends, or not at all if it raises."""

@@ -1,73 +1,165 @@
-"""Uploaded files, each read on its own terms.
+"""Uploaded files, each read on its own terms, from a folder or from a table that stores them."""
 
-*Uploads* are one row per file: ``file_id``, ``source_file``, ``arrived_at`` and the file's whole
-text, null if the upload failed. They come from a folder, or from a table that stores them so.
-"""
-
-from collections.abc import Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from itertools import batched
+from typing import Protocol
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from loadgate.functions import csv_text, json_text
-from loadgate.functions.text import column, or_empty, or_null
+from loadgate.operators.joins import lookup
+from loadgate.sources.csv_files import data_records, named_cells, read_records, source_path
+from loadgate.sources.csv_grammar import Grammar
+from loadgate.sources.location import FileEntry, Location
+from loadgate.sources.scratch import Sized, measure, scratch_path
+
+_FILE = ["file_id", "source_file", "arrived_at"]
+_RECORD = ["file_id", "source_file", "header", "record_no", "cells"]
+_LISTING = pa.schema(
+    {"source_file": pa.string(), "millis": pa.int64(), "size": pa.int64(), "read_from": pa.string()}
+)
+_LISTED_AT_ONCE = 50_000
 
 
-def read_uploads(spark: SparkSession, path: str, text_column: str = "csv_text") -> DataFrame:
-    """The UTF-8 files below a folder. A file that is uploaded anew gets a new ``file_id``.
+class Uploads(Protocol):
+    """CSV files in which LF or CRLF ends a record, and CRLF inside a cell reads as LF.
 
-    Contents are read only by queries that use the text, and a filter on ``arrived_at`` skips
-    files unread. Spark does not list files of zero bytes.
+    Where ``wanted`` is given, it holds the ``file_id`` and ``arrived_at`` of the files to read.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    return files.select(
-        F.xxhash64("path", "modificationTime", "length").alias("file_id"),
-        F.col("path").alias("source_file"),
-        F.col("modificationTime").alias("arrived_at"),
-        F.col("content").cast("string").alias(text_column),
-    )
 
+    files: DataFrame
+    """One row per file, even an empty one: ``file_id``, ``source_file`` and ``arrived_at``."""
 
-def csv_header() -> Column:
-    """The names in the header of an upload's ``csv_text``; none if it has no header."""
-    names = csv_text.split_cells(csv_text.first_record(F.col("csv_text")))
-    return F.coalesce(names, F.array().cast("array<string>"))
+    def records(self, wanted: Sized | None = None) -> DataFrame:
+        """Each data record: ``file_id``, ``source_file``, ``header``, ``record_no``, ``cells``."""
+
+    def digests(self, wanted: Sized) -> DataFrame:
+        """The rows of ``files`` with a ``digest`` that copies share; null for a failed upload."""
+
+
+def _since_earliest(arrival: str, wanted: Sized) -> Column:
+    """A bound on arrival, which reaches the scan so that it skips older files unread."""
+    (earliest,) = wanted.rows.agg(F.unix_micros(F.min("arrived_at"))).first()
+    return F.col(arrival) >= F.timestamp_micros(F.lit(earliest).cast("bigint"))
+
+
+def _among(rows: DataFrame, wanted: Sized) -> DataFrame:
+    return lookup(rows, wanted.bounding(wanted.rows.select("file_id")), ["file_id"], "left_semi")
+
+
+class UploadTable:
+    """Uploads stored one per row, with the file's text in ``csv_text``; null if it failed."""
 
+    def __init__(self, rows: DataFrame) -> None:
+        self._rows = rows
+        self.files = rows.select(*_FILE)
 
-def csv_records(uploads: DataFrame, **per_file: Column) -> DataFrame:
-    """One row per data record: the upload's columns, ``header``, ``record_no`` and ``cells``.
+    def _open(self, wanted: Sized | None) -> DataFrame:
+        if wanted is None:
+            return self._rows
+        return _among(self._rows.where(_since_earliest("arrived_at", wanted)), wanted)
 
-    ``per_file`` adds columns that are computed from the header once for each file. Records are
-    spread over the cluster before they are split into cells, so that one very large upload does
-    not keep a single task busy.
+    def records(self, wanted: Sized | None = None) -> DataFrame:
+        """Records are spread before they are split, so one large upload keeps no task busy."""
+        numbered = F.posexplode_outer("records").alias("record_no", "record")
+        return (
+            self._open(wanted)
+            .withColumn("records", csv_text.split_records(F.col("csv_text")))
+            .withColumn("header", csv_text.split_cells(F.get("records", 0)))
+            .select("file_id", "source_file", "header", numbered)
+            .where(F.col("record_no") > 0)
+            .repartition("file_id", "record_no")
+            .withColumn("cells", csv_text.split_cells(F.col("record")))
+            .withColumn("record_no", F.col("record_no").cast("bigint"))
+            .select(*_RECORD)
+        )
+
+    def digests(self, wanted: Sized) -> DataFrame:
+        return self._open(wanted).select(*_FILE, F.sha2("csv_text", 256).alias("digest"))
+
+
+class UploadFolder:
+    """All files below a folder, as listed when this is made; CSV files may have any size.
+
+    Spark's readers overlook empty files and those named with a leading underscore. So the folder
+    is listed here, piece by piece into a table, and files of the second kind are read from a copy
+    in scratch space. ``file_id`` may be an expression on ``source_file``; by default a file gets a
+    new id whenever it is uploaded anew.
     """
-    carried = [*(name for name in uploads.columns if name != "csv_text"), "header", *per_file]
-    records = (
-        uploads.withColumn("records", csv_text.split_records(F.col("csv_text")))
-        .withColumn("header", csv_text.split_cells(F.get("records", 0)))
-        .withColumns(per_file)
-        .select(*carried, F.posexplode_outer("records").alias("record_no", "record"))
-        .where(F.col("record_no") > 0)
-        .repartition("file_id", "record_no")
-    )
-    cells = csv_text.split_cells(F.col("record")).alias("cells")
-    return records.select(*carried, F.col("record_no").cast("bigint"), cells)
+
+    def __init__(self, spark: SparkSession, path: str, file_id: Column | None = None) -> None:
+        self._spark, self._path = spark, path
+        self._copies = Location(spark, scratch_path(spark, "hidden-files"))
+        if file_id is None:
+            file_id = F.xxhash64("source_file", "arrived_at", "size")
+        listed = self._stored(self._readable(Location(spark, path).files()))
+        timed = listed.withColumn("arrived_at", F.timestamp_millis("millis"))
+        self._listing = measure(timed.withColumn("file_id", file_id))
+        self.files = self._listing.rows.select(*_FILE)
+
+    def _readable(self, files: Iterable[FileEntry]) -> Iterator[tuple]:
+        for number, file in enumerate(files):
+            read_from = file.path
+            if file.is_hidden:
+                read_from = self._copies / f"{number}.{file.path.rpartition('.')[2]}"
+                Location(self._spark, file.path).copy_to(read_from)
+            yield file.path, file.modified_millis, file.size, str(read_from)
+
+    def _stored(self, entries: Iterable[tuple]) -> DataFrame:
+        table = Location(self._spark, scratch_path(self._spark, "listing"))
+        table.make_folder()
+        for some in batched(entries, _LISTED_AT_ONCE):
+            columns = pa.table(list(zip(*some)), _LISTING)
+            self._spark.createDataFrame(columns).coalesce(1).write.parquet(str(table), "append")
+        return self._spark.read.schema(from_arrow_schema(_LISTING)).parquet(str(table))
+
+    def _paths(self) -> list[str]:
+        return [self._path, *([str(self._copies)] if self._copies.exists() else [])]
+
+    def _all_records(self, wanted: Sized | None, as_written: bool = False) -> DataFrame:
+        files, recent = self._listing, None
+        if wanted is not None:
+            files = files.bounding(_among(files.rows, wanted))
+            recent = _since_earliest("_metadata.file_modification_time", wanted)
+        grammar = Grammar(line_feeds_only=True)
+        records = read_records(self._spark, self._paths(), grammar, as_written, recent)
+        return lookup(records.withColumn("read_from", source_path()), files, ["read_from"])
+
+    def records(self, wanted: Sized | None = None) -> DataFrame:
+        return data_records(self._all_records(wanted)).select(*_RECORD)
+
+    def digests(self, wanted: Sized) -> DataFrame:
+        """A file's size and 128 bits folded from its numbered records; no task holds it whole."""
+        halves = (F.bit_xor(F.xxhash64(F.lit(half), "record_no", "written")) for half in (0, 1))
+        records = self._all_records(wanted, as_written=True)
+        folded = records.groupBy("file_id").agg(F.concat_ws(" ", *halves).alias("folded"))
+        files = _among(self._listing.rows, wanted).join(folded, "file_id", "left")
+        return files.select(*_FILE, F.concat_ws(" ", "size", "folded").alias("digest"))
+
+    def texts(self, name: str) -> DataFrame:
+        """``files`` with each one's whole text, of under 2 GB, for formats that cannot be split."""
+        scan = self._spark.read.load(self._paths(), "binaryFile", recursiveFileLookup=True)
+        contents = scan.select(F.col("path").alias("read_from"), F.col("content").cast("string"))
+        filled = self._listing.bounding(self._listing.rows.where("size > 0"))
+        empty = self._listing.rows.where("size = 0").select(*_FILE, F.lit(""))
+        texts = lookup(contents, filled, ["read_from"]).select(*_FILE, F.col("content").alias(name))
+        return texts.union(empty)
+
+
+def csv_header() -> Column:
+    """The names in the header of an upload's ``csv_text``; none if it has no header."""
+    names = csv_text.split_cells(csv_text.first_record(F.col("csv_text")))
+    return F.coalesce(names, F.array().cast("array<string>"))
 
 
 def scan_csv_uploads(
-    uploads: DataFrame, headers: Mapping[str, str], *carry: Column, empty_as_null: bool = True
+    uploads: Uploads, headers: Mapping[str, str], empty_as_null: bool = True
 ) -> DataFrame:
-    """Every record's ``file_id`` and cells, found by exact name in its own file's header.
-
-    ``headers`` maps each new column to a header name. Of equal names the last counts, and a cell
-    that the header or the record lacks is empty. ``carry`` may use the columns of ``csv_records``.
-    """
-    wanted = F.lit(list(headers.values()))
-    indexes = F.transform(wanted, lambda name: csv_text.last_index(F.col("header"), name))
-    cells = (F.get("cells", F.get("indexes", no)).alias(name) for no, name in enumerate(headers))
-    rows = csv_records(uploads, indexes=indexes).select("file_id", *carry, *cells)
-    empty_cell = or_null if empty_as_null else or_empty
-    return rows.withColumns({name: empty_cell(column(name)) for name in headers})
+    """Every record's ``file_id`` and its ``named_cells``, found in its own file's header."""
+    return uploads.records().select("file_id", *named_cells(headers, empty_as_null))
 
 
 def json_records(uploads: DataFrame) -> DataFrame:

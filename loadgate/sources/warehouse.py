@@ -12,7 +12,7 @@ ever deleted here, so a query keeps working on the folders it started with.
 
 import json
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Collection, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
 from functools import reduce
@@ -32,6 +32,8 @@ from loadgate.sources.store import Route, Stamp, Written
 
 # Streams of one application commit from different threads.
 _COMMITTING = Lock()
+# Every so many records restate all that came before, so that opening need not read those.
+_RESTATE_EVERY = 64
 
 
 class ConcurrentChangeError(RuntimeError):
@@ -81,6 +83,7 @@ class Change:
         self.last_ids = last_ids
         self._spark = spark
         self._folder = folder
+        self._layouts = {(part.table, part.layout) for part in parts}
 
     def parts_of(self, table: str) -> list[Part]:
         return [part for part in self.parts if part.table == table]
@@ -145,6 +148,8 @@ class Change:
 
     def _stamped(self, table: str, route: Route) -> Route:
         """Ids continue above all that the table ever held. They are unique but have gaps."""
+        layouts = (layout for name, layout in self._layouts if name == table)
+        route = route.fitted_to({name for layout in layouts for name in layout.struct.names})
         if route.stamp is None:
             return route
         row_id = F.monotonically_increasing_id() + self.last_ids.get(table, 0) + 1
@@ -176,7 +181,7 @@ class Warehouse:
         self._commits = 0
         self._parts: dict[tuple[str, str], Part] = {}
         self._last_ids: dict[str, int] = {}
-        self._labels: set[str] = set()
+        self._labels: dict[str, str] = {}
 
     def has(self, table: str) -> bool:
         return bool(self.parts(table))
@@ -188,7 +193,7 @@ class Warehouse:
     def is_done(self, label: str) -> bool:
         """Whether a change with this label has been committed."""
         self._catch_up()
-        return label in self._labels
+        return label in self._labels.values()
 
     def parts(self, table: str) -> list[Part]:
         """The folders that make up a table now, oldest first."""
@@ -202,11 +207,12 @@ class Warehouse:
         raise LookupError(f"no table {table!r} in {self.root}")
 
     @contextmanager
-    def change(self, label: str = "") -> Iterator[Change]:
+    def change(self, label: str = "", series: str = "") -> Iterator[Change]:
         """Commit the block's writes together, with a label by which to recognise them later.
 
         The commit fails if another run has changed one of the same tables in the meantime, so
-        read a table inside the block if its new content depends on the old.
+        read a table inside the block if its new content depends on the old. Of the changes of one
+        ``series``, such as a stream's batches, only the last label is remembered.
         """
         self._refuse_repeat(label)
         before, last_ids = list(self._parts.values()), dict(self._last_ids)
@@ -225,7 +231,7 @@ class Warehouse:
                 added=[part for part in change.parts if part not in known],
                 last_ids={table: last_ids[table] for table in tables & set(last_ids)},
                 retired=known - kept,
-                label=label,
+                labels={series or label: label} if label else {},
             )
 
     def clone(self, root: str) -> "Warehouse":
@@ -233,7 +239,7 @@ class Warehouse:
         self._catch_up()
         other = Warehouse(self.spark, root)
         if self._parts:
-            other._commit(self._parts.values(), self._last_ids)
+            other._commit(self._parts.values(), self._last_ids, {})
         return other
 
     def compact(self, table: str) -> None:
@@ -251,18 +257,23 @@ class Warehouse:
         if self.is_done(label):
             raise ConcurrentChangeError(f"{label!r} has been committed already")
 
-    def _next_record(self) -> Location:
-        return self.root / f"commits/{self._commits + 1:08d}.json"
+    def _record(self, number: int) -> Location:
+        return self.root / f"commits/{number:08d}.json"
 
     def _commit(
         self,
         added: Iterable[Part],
-        last_ids: Mapping[str, int],
-        retired: Iterable[Part] = (),
-        label: str = "",
+        last_ids: dict[str, int],
+        labels: dict[str, str],
+        retired: Collection[Part] = (),
     ) -> None:
+        number = self._commits + 1
+        if restates := number % _RESTATE_EVERY == 0:
+            added = [*(part for part in self._parts.values() if part not in retired), *added]
+            last_ids, labels = self._last_ids | last_ids, self._labels | labels
         record = {
-            "label": label,
+            "restates": restates,
+            "labels": labels,
             "added": list(map(asdict, added)),
             "retired": [(part.table, part.write_id) for part in retired],
             "last_ids": last_ids,
@@ -270,19 +281,29 @@ class Warehouse:
         draft = self.root / f"commits/draft-{uuid4().hex}"
         draft.write_text(json.dumps(record))
         try:
-            draft.rename_to(self._next_record())
+            draft.rename_to(self._record(number))
         except FileExistsError as error:
             raise ConcurrentChangeError("another run committed at the same moment") from error
 
+    def _records_to_skip(self) -> int:
+        last = 0
+        while self._record(last + _RESTATE_EVERY).exists():
+            last += _RESTATE_EVERY
+        restates = last and json.loads(self._record(last).read_text()).get("restates")
+        return last - 1 if restates else 0
+
     def _catch_up(self) -> None:
-        while (location := self._next_record()).exists():
+        self._commits = self._commits or self._records_to_skip()
+        while (location := self._record(self._commits + 1)).exists():
             record = json.loads(location.read_text())
             for table, write_id in record["retired"]:
-                del self._parts[table, write_id]
+                self._parts.pop((table, write_id), None)
             for values in record["added"]:
                 part = Part(**values | {"layout": Layout(**values["layout"])})
                 self._parts[part.table, part.write_id] = part
             self._last_ids |= record["last_ids"]
-            if record["label"]:
-                self._labels.add(record["label"])
+            self._labels |= record.get("labels", {})
+            # Records of version 0.1 have a single label instead.
+            if label := record.get("label"):
+                self._labels[label] = label
             self._commits += 1

@@ -94,7 +94,7 @@ class Rule:
 
 @dataclass(frozen=True)
 class Source:
-    """Where the raw rows are. CSV without line breaks in cells reads faster as single lines."""
+    """Where the raw rows are. Unless CSV is ``multiline``, a line break in a cell is a fault."""
 
     path: str
     format: str = "csv"

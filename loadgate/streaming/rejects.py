@@ -1,23 +1,27 @@
 """Jobs on the streams of reject logs, stored rejects and their corrections."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loadgate.functions.reasons import split_messages
-from loadgate.plans.audit import append_audit, wrap_log_rows
-from loadgate.plans.export import LOG_HEADER
+from loadgate.operators.joins import lookup
+from loadgate.plans.audit import append_audit, wrap_log_records
 from loadgate.settings import TABLES
-from loadgate.sources.csv_files import stream_csv
+from loadgate.sources.csv_files import batch_records, stream_lines
+from loadgate.sources.scratch import Sized, snapshot
 from loadgate.sources.store import Written
 from loadgate.sources.warehouse import Change, Warehouse
 from loadgate.streaming.keyed_table import KeyedTable
 from loadgate.streaming.runner import StreamRunner
 
+WAITING_FIXES = "waiting_fixes"
+
 _REJECT_SCHEMA = "reject_id bigint, created_at timestamp"
-_FIX_SCHEMA = "fix_id bigint, reject_id bigint, fixed_at timestamp"
+_FIX_SCHEMA = "reject_id bigint, fixed_at timestamp"
 
 
 def _added_rows() -> list[Column]:
@@ -37,14 +41,13 @@ def start_auditing(runner: StreamRunner, folder: str, table: str = TABLES.audit)
     """Audit CSV reject logs as they appear. A batch's rows and its totals commit together."""
 
     def write(change: Change, batch: DataFrame) -> Written:
-        audited = append_audit(change, wrap_log_rows(batch), table)
+        audited = append_audit(change, wrap_log_records(batch_records(batch)), table)
         message = F.explode(split_messages("error_reason", default="")).alias("message")
         messages = audited.rows.select("source_file", message, F.lit(1).alias("audited_rows"))
         _AUDIT_TOTALS.upsert(change, messages)
         return audited
 
-    header = list(LOG_HEADER.values())
-    logs = stream_csv(runner.warehouse.spark, folder, header, runner.files_per_batch)
+    logs = stream_lines(runner.warehouse.spark, folder, runner.files_per_batch)
     return runner.start(table, logs, write)
 
 
@@ -58,28 +61,45 @@ def start_matching_fixes(
     rejects_folder: str,
     fixes_folder: str,
     deadline: timedelta = timedelta(hours=168),
-    spread: int = 8,
 ) -> StreamingQuery:
     """Match corrections with their rejects, whichever of the two lands first.
 
-    Each reject waits in the join under ``spread`` keys and each fix picks one of them, so that
-    a reject with very many fixes is shared between tasks.
+    The stream has no state of its own. Each reject is kept once, in the table of results, and a fix
+    is kept only while its reject is still to come. A batch's fixes are counted before any join, and
+    ``lookup`` spreads those of one reject over many tasks.
     """
     rejects = runner.read_parquet(rejects_folder, _REJECT_SCHEMA).dropna(subset="created_at")
     fixes = runner.read_parquet(fixes_folder, _FIX_SCHEMA)
+    arrivals = rejects.unionByName(fixes, allowMissingColumns=True)
+    return runner.start(_TIMELY_FIXES.name, arrivals, partial(_match_batch, deadline=deadline))
+
+
+def _match_batch(change: Change, batch: DataFrame, deadline: timedelta) -> Written:
+    arrivals = snapshot(batch.groupBy("reject_id", "created_at", "fixed_at").count())
+    new_rejects = arrivals.rows.select("reject_id", "created_at").dropna(subset="created_at")
+    new_fixes = arrivals.rows.select("reject_id", "fixed_at", "count").dropna(subset="fixed_at")
+
+    def ids(rows: DataFrame) -> Sized:
+        return arrivals.bounding(rows.select("reject_id").distinct())
+
+    def with_stored(new: DataFrame, table: str, partners: DataFrame) -> DataFrame:
+        if not change.parts_of(table):
+            return new
+        stored = change.read(table).select(*new.columns)
+        return new.union(lookup(stored, ids(partners), ["reject_id"], "left_semi"))
 
-    waiting = rejects.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(spread - 1))))
-    salted = fixes.withColumn("salt", F.pmod(F.hash("fix_id"), F.lit(spread)))
+    known = snapshot(with_stored(new_rejects, _TIMELY_FIXES.name, new_fixes).distinct())
     wait = F.unix_micros("fixed_at") - F.unix_micros("created_at")
     timely = (
-        waiting.join(salted, ["reject_id", "salt"])
+        lookup(with_stored(new_fixes, WAITING_FIXES, new_rejects), known, ["reject_id"])
         .where(wait.between(0, deadline // timedelta(microseconds=1)))
-        .select(*rejects.columns, F.col("fixed_at").alias("first_fix_at"))
-        .withColumn("timely_fixes", F.lit(1))
+        .withColumnsRenamed({"fixed_at": "first_fix_at", "count": "timely_fixes"})
     )
-    opened = rejects.withColumn("timely_fixes", F.lit(0))
-    updates = timely.unionByName(opened, allowMissingColumns=True)
-    return runner.start(_TIMELY_FIXES.name, updates, _TIMELY_FIXES.upsert)
+    change.remove(WAITING_FIXES, ids(new_rejects))
+    if not (early := lookup(new_fixes, known, ["reject_id"], "left_anti")).isEmpty():
+        change.append(WAITING_FIXES, early)
+    opened = new_rejects.withColumn("timely_fixes", F.lit(0))
+    return _TIMELY_FIXES.upsert(change, timely.unionByName(opened, allowMissingColumns=True))
 
 
 def overdue_rejects(warehouse: Warehouse) -> DataFrame:

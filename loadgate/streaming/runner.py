@@ -1,13 +1,13 @@
 """Run a stream into a warehouse so that each batch takes effect exactly once."""
 
 import logging
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from loadgate.session import configured
 from loadgate.sources.warehouse import Change, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -21,22 +21,6 @@ _STATE_ON_DISK = {
 }
 
 
-@contextmanager
-def _configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply settings just until a starting query has copied them, then restore the session."""
-    earlier = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in earlier.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 @dataclass(frozen=True)
 class StreamRunner:
     """Where streams write and at what pace.
@@ -76,7 +60,7 @@ class StreamRunner:
             if warehouse.is_done(label):
                 batch.write.format("noop").mode("append").save()
                 return
-            with warehouse.change(label) as change:
+            with warehouse.change(label, series=f"stream {name}") as change:
                 outcome = write(change, batch)
             logger.info("%s: %s", label, outcome)
 
@@ -87,7 +71,7 @@ class StreamRunner:
             .trigger(**trigger)
             .option("checkpointLocation", f"{warehouse.root}/streams/{name}")
         )
-        with _configured(stream.sparkSession, self._state_settings()):
+        with configured(stream.sparkSession, self._state_settings()):
             return writer.start()
 
     def _state_settings(self) -> dict[str, str]:

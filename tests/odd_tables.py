@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 NEVER_NULL = {
     "raw_movies": {"source_file", "feed", "arrived_at"},
     "movie_files": {"source_file", "feed", "arrived_at"},
+    "movie_dumps": {"source_file", "piece_no", "piece_text"},
     "customer_files": {"source_file"},
     "stg_movies": set(),
     "stg_rejects": set(),

@@ -53,6 +53,8 @@ def test_every_way_in_appends_to_the_same_staging_table(spark, run, stored, ware
     run("stream", "ingest", landed)
     run("compact", "stg_movies")
     assert tuples(warehouse.read("stg_movies"), "rating", "metascore") == [(8.5, 76.0)] * 5
+    run("dedupe")
+    assert values(warehouse.read("stg_movies"), "copies") == [5]
 
 
 def test_a_report_that_writes_leaves_the_warehouse_alone(run, warehouse, tmp_path, capsys):

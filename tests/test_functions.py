@@ -90,8 +90,8 @@ def test_record_json_keeps_the_last_of_equal_names_and_surplus_cells(spark):
     rows = [(["a", "b", "a"], ["1", "2", "3", "4"]), (["a", "b"], ["1"])]
     records = frame(spark, "header array<string>, cells array<string>", rows)
     assert tuples(records.select(csv_text.record_json(F.col("header"), F.col("cells")))) == [
-        ('{"a":"1","b":""}',),
-        ('{"a":"3","b":"2","_surplus_1":"4"}',),
+        ('{"a":"1","b":null}',),
+        ('{"a":"3","b":"2","null":["4"]}',),
     ]
 
 
@@ -99,6 +99,7 @@ def test_record_json_keeps_the_last_of_equal_names_and_surplus_cells(spark):
 def test_only_complete_json_objects_parse(spark):
     # Deliberately broken JSON, made up for the test.
     broken = [None, "", "null", "[]", "[{}]", '"a"', '{"a":', "{} x", "{},{}", "{'a':1}", "{a:1}"]
+    broken += ['{"Title":"a"},null] junk', '{},{"":""}]', "{}]"]
     assert apply(spark, json_text.parse_object, broken) == [None] * len(broken)
     sound = [" {} ", '{"a": null, "b": {"c": [1]}, "d": "\\u00e9\\n"}']
     expected = [[], [("a", None), ("b", '{"c":[1]}'), ("d", "é\n")]]

@@ -1,7 +1,8 @@
 """The loads, from files on disk to stored tables."""
 
 import json
-import random
+import re
+from contextlib import closing
 
 import pytest
 from pyspark.errors import PySparkException
@@ -13,11 +14,22 @@ from loadgate.datasets import packaged_spec
 from loadgate.datasets.movies import COLUMNS
 from loadgate.plans import audit, export, full_run, gate, restart, specs
 from loadgate.plans.movies import ingest_movies, ingest_movies_leniently
+from loadgate.plans.reject_logs import RejectLogs
 from loadgate.settings import Settings, Tables
 from loadgate.sources import csv_files
 from loadgate.sources.database import embedded_database
 from loadgate.sources.location import Location
-from tests.builders import deliveries, frame, movie_csv, payload, staged, tuples, values, write
+from tests.builders import (
+    deliveries,
+    frame,
+    movie_csv,
+    payload,
+    staged,
+    stored_rejects,
+    tuples,
+    values,
+    write,
+)
 
 SPARK_ERRORS = (PySparkException, Py4JJavaError)
 AWKWARD = ' "Quoted", back\\slash\\\nnew line é🎬 '
@@ -54,19 +66,33 @@ def test_strict_load_keeps_cells_and_extra_columns_and_appends_again(warehouse,
 
 
 def test_a_missing_column_rejects_all_rows_strictly_and_fails_a_lenient_run(warehouse, tmp_path):
-    path = write(tmp_path / "movies.csv", movie_csv({}, {}, columns=COLUMNS[:-1]))
-    with pytest.raises(specs.MissingColumnsError, match="Metascore"):
-        ingest_movies(path, warehouse, profile="lenient")
-    rejects = ingest_movies(path, warehouse).rejects.rows
+    write(tmp_path / "in/a.csv", movie_csv({}))
+    write(tmp_path / "in/b.csv", movie_csv({}, {}, columns=COLUMNS[:-1]))
+    with pytest.raises(SPARK_ERRORS, match="b.csv lacks the columns: Metascore"):
+        ingest_movies(str(tmp_path / "in"), warehouse, profile="lenient")
+    assert not warehouse.has("stg_movies") and not warehouse.has("stg_rejects")
+    rejects = ingest_movies(str(tmp_path / "in"), warehouse).rejects.rows
     assert values(rejects, "error_reason") == ["Missing Metascore"] * 2
 
 
-def test_files_with_different_headers_fail_the_run_and_change_nothing(warehouse, tmp_path):
-    write(tmp_path / "in/a.csv", movie_csv({}))
-    write(tmp_path / "in/b.csv", movie_csv({}, columns=COLUMNS[::-1]))
-    with pytest.raises(SPARK_ERRORS):
-        ingest_movies(str(tmp_path / "in"), warehouse)
-    assert not warehouse.has("stg_movies") and not warehouse.has("stg_rejects")
+def test_untidy_files_lose_no_record_and_no_cell(warehouse, tmp_path):
+    header, row = movie_csv({}).splitlines()
+    files = {
+        "mixed": f"{header}\r\n{row}\n{row}\r{row}\r\n",
+        "reordered": movie_csv({}, columns=COLUMNS[::-1]),
+        "commas": f"{header},,\n{row},,",
+        "lower": f"{header},title\n{row},other",
+        "repeated": f"{header},null,Title\n{row},own,,a,\"b,\"\n{row},own",
+    }
+    for name, text in files.items():
+        write(tmp_path / f"in/{name}.csv", text)
+    report = ingest_movies(str(tmp_path / "in"), warehouse)
+    assert tuples(report.clean.rows, "title", "metascore") == [("Harbour Lights", 76.0)] * 6
+    payloads = list(map(json.loads, values(report.rejects.rows, "raw_record")))
+    assert sorted(payloads, key=lambda each: each["Title"] is None) == [
+        json.loads(payload(title="", null=["a", "b,"])),
+        json.loads(payload(title=None, null="own")),
+    ]
 
 
 def test_a_header_alone_creates_empty_tables(warehouse, tmp_path):
@@ -104,8 +130,77 @@ def test_each_full_run_audits_only_its_own_rejects(spark, warehouse, settings):
     assert ",".join(logged) == "source_file,rank,title,year,rating,votes,error_reason"
 
 
+@pytest.mark.parametrize(
+    "owner, step",
+    [(RejectLogs, "write_draft"), (full_run, "append_audit"), (full_run, "export_staging")],
+    ids=["log", "audit", "export"],
+)
+def test_a_failed_full_run_and_its_retry_store_each_row_once(
+    spark, settings, monkeypatch, owner, step
+):
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(owner, step, lambda *_: 1 / 0)
+        full_run.run_all(spark, settings)
+    sizes = full_run.run_all(spark, settings).sizes()
+    assert [after for *_, after in tuples(sizes)] == [1, 2, 2, 1, 2]
+    assert audit.audit_configured_log(spark, settings) == 0
+
+
+def test_a_full_run_checks_its_paths_before_it_loads(spark, warehouse, settings, tmp_path):
+    write(tmp_path / "export", "a file is in the way")
+    with pytest.raises(NotADirectoryError):
+        full_run.run_all(spark, settings)
+    assert not warehouse.has("stg_movies")
+
+
+def test_both_loads_log_beside_an_existing_file_and_are_audited_once(spark, settings, tmp_path):
+    write(tmp_path / "logs", "title\nOld\n")
+    main(["ingest", settings])
+    main(["ingest-lenient", settings])
+    logs = RejectLogs(spark, str(tmp_path / "logs"))
+    strict, lenient = (export.read_reject_log(spark, logs.path_of(run)) for run in logs.runs())
+    assert values(strict, "error_reason") == ["Metascore is not an integer", "Missing Revenue"]
+    assert tuples(lenient, "rating", "error_reason") == [("8.1", "Missing Revenue")]
+    assert (tmp_path / "logs").read_text() == "title\nOld\n"
+    assert [audit.audit_configured_log(spark, settings) for _ in range(2)] == [4, 1]
+
+
+def test_tables_in_the_documented_layout_keep_their_columns(spark, warehouse, settings):
+    with warehouse.change() as change:
+        change.append("stg_movies", staged(spark, {}).withColumnRenamed("release_year", "year"))
+        change.append("stg_rejects", stored_rejects(spark).withColumnRenamed("reject_id", "id"))
+    before = [warehouse.read(table).columns for table in ("stg_movies", "stg_rejects")]
+    full_run.run_all(spark, settings)
+    assert [warehouse.read(table).columns for table in ("stg_movies", "stg_rejects")] == before
+    assert values(warehouse.read("stg_movies"), "year") == [2014, 2014]
+    assert len(set(values(warehouse.read("stg_rejects"), "id"))) == 2
+
+
+def test_a_database_in_the_documented_layout_needs_no_setting(spark, tmp_path, monkeypatch):
+    write(tmp_path / "in/movies.csv", movie_csv({}, {"votes": ""}))
+    tables = {
+        "stg_movies": """rank_num INT, title CLOB, genre CLOB, description CLOB, director CLOB,
+            actors CLOB, year INT, runtime_minutes INT, rating DOUBLE, votes INT,
+            revenue_millions DOUBLE, metascore DOUBLE""",
+        "stg_rejects": """id INT GENERATED ALWAYS AS IDENTITY PRIMARY KEY, source_file CLOB,
+            raw_record CLOB, error_reason CLOB, created_at TIMESTAMP DEFAULT CURRENT_TIMESTAMP""",
+    }
+    with embedded_database(spark) as database, closing(database.connect()) as session:
+        for name, columns in tables.items():
+            statement = re.sub("[a-z_]{2,}", r'"\g<0>"', f"CREATE TABLE {name} ({columns})")
+            session.createStatement().execute(statement)
+        text = SETTINGS.replace("warehouse: warehouse", f"db: {{url: '{database.url}'}}")
+        settings = write(tmp_path / "settings.yaml", text)
+        with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+            patch.setattr(RejectLogs, "publish", lambda *_: 1 / 0)
+            full_run.run_all(spark, settings)
+        assert values(full_run.run_all(spark, settings).sizes(), "rows_after") == [1] * 5
+        assert values(database.read("stg_movies"), "year") == [2014]
+        assert tuples(database.read("stg_rejects"), "id", "error_reason") == [(1, "Missing Votes")]
+
+
 def test_a_new_data_set_needs_only_a_spec(warehouse, settings, tmp_path):
-    write(tmp_path / "shops.csv", "Id,created_at\n1,2025-04-01\n\n0,soon\n")
+    write(tmp_path / "shops.csv", 'Id,created_at\n1,2025-04-01\n\n0,soon\n"2\n",\n')
     spec = """
         name: shops
         source: {path: shops.csv, multiline: false}
@@ -115,7 +210,7 @@ def test_a_new_data_set_needs_only_a_spec(warehouse, settings, tmp_path):
     main(["ingest-spec", settings, write(tmp_path / "shops.yaml", spec)])
     assert warehouse.read("stg_shops").dtypes == [("id", "bigint"), ("created_at", "date")]
     reasons = values(warehouse.read("stg_shops_rejects"), "error_reason")
-    assert reasons == ["id out of range; created_at is not a date"]
+    assert reasons == ["Line break in a cell", "id out of range; created_at is not a date"]
 
 
 def test_json_arrays_load_object_by_object(spark, warehouse, tmp_path):
@@ -126,6 +221,7 @@ def test_json_arrays_load_object_by_object(spark, warehouse, tmp_path):
     write(tmp_path / "customers/a.json", json.dumps(objects, indent=2))
     write(tmp_path / "customers/b.json", '[{"customer_id": 1}, {"custo')
     write(tmp_path / "customers/c.json", "[]")
+    write(tmp_path / "customers/_SUCCESS", "")
 
     spec = specs.rooted_at(packaged_spec("customer_contacts"), Location(spark, str(tmp_path)))
     report = specs.ingest_dataset(spec, warehouse)
@@ -141,6 +237,13 @@ def test_json_arrays_load_object_by_object(spark, warehouse, tmp_path):
     assert json.loads(payloads["Unreadable file"])["file_text"].endswith('"custo')
 
 
+def test_an_empty_json_file_is_a_reject(spark, warehouse, tmp_path):
+    path = write(tmp_path / "customers/a.json", "")
+    spec = specs.rooted_at(packaged_spec("customer_contacts"), Location(spark, str(tmp_path)))
+    rejects = specs.ingest_dataset(spec, warehouse).rejects.rows
+    assert tuples(rejects, "source_file", "error_reason") == [(f"file:{path}", "Unreadable file")]
+
+
 def test_a_stopped_batch_is_invisible_and_a_restart_stores_it_once(spark, warehouse):
     batches = dict.fromkeys(["early", "late"], deliveries(spark, {}, {}, {"title": ""}))
 
@@ -213,47 +316,6 @@ def test_audit_batches_are_stored_whole_or_not_at_all(spark, warehouse):
     assert warehouse.read("rejects_raw").count() == 3
 
 
-@pytest.fixture
-def small_blocks(spark):
-    session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", "2000")
-    return session
-
-
-@pytest.mark.parametrize("split_above", [2**30, 0], ids=["whole-files", "in-blocks"])
-def test_any_text_survives_the_trip_through_csv(spark, small_blocks, tmp_path, split_above):
-    chance = random.Random(11)
-    pieces = [*'a,"\\\n\r\t #é🎬\xa0\ufeff\x00', "\r\n", '""', "null"]
-    texts = ["".join(chance.choices(pieces, k=chance.randint(0, 5))) for _ in range(6_000)]
-    texts[0] = "a cell that spans\n\nseveral blocks\n" * 300
-    rows = frame(spark, "a string, b string", zip(texts[::2], texts[1::2]))
-    folder = str(tmp_path / "out")
-    csv_files.write_csv(rows, folder)
-    read_back = csv_files.read_csv(small_blocks, folder, split_above=split_above).fillna("")
-    assert tuples(read_back, "a", "b") == tuples(rows)
-
-
-def test_large_and_small_files_read_alike(small_blocks, tmp_path):
-    records = '1,"x\r\ny",z\r\n\r\n2\r\n3,"",4,5\r\n'
-    write(tmp_path / "in/[large].csv", "\ufeffa,b,\r\n" + records * 500)
-    write(tmp_path / "in/{small}.csv", "a,b,\r\n" + records)
-    whole = csv_files.read_csv(small_blocks, str(tmp_path / "in/*.csv"))
-    mixed = csv_files.read_csv(small_blocks, str(tmp_path / "in"), split_above=1_000)
-    assert tuples(mixed) == tuples(whole) and len(tuples(whole)) == 3 * 501
-
-
-@pytest.mark.parametrize("cells", [['5" disk', "b"], ['3"', "4", '5" disk']])
-def test_a_large_file_with_stray_quotes_is_read_whole(spark, tmp_path, cells):
-    path = write(tmp_path / "large.csv", "\n".join(["a", *cells]))
-    assert values(csv_files.read_csv(spark, path, split_above=0), "a") == cells
-
-
-def test_a_large_file_with_another_header_fails(spark, tmp_path):
-    path = write(tmp_path / "large.csv", "other\n1\n")
-    with pytest.raises(SPARK_ERRORS, match="unexpected header in .*large.csv"):
-        csv_files.read_csv(spark, path, header=["a"], split_above=0).collect()
-
-
 def test_an_export_replaces_the_previous_one_and_nothing_else(spark, warehouse, tmp_path):
     odd = {"title": AWKWARD, "rating": 8.100000381469727, "revenue_millions": float("inf")}
     movies = staged(spark, odd, dict.fromkeys(COLUMNS))
@@ -263,7 +325,9 @@ def test_an_export_replaces_the_previous_one_and_nothing_else(spark, warehouse,
     csv_files.export_csv(spark.range(9), str(folder))
 
     export.export_staging(warehouse, str(folder), single_file=True)
-    assert len(list(folder.glob("*.csv"))) == 1
+    with pytest.raises(SPARK_ERRORS):
+        csv_files.export_csv(spark.range(1).selectExpr("string(raise_error('no'))"), str(folder))
+    assert len(list(folder.glob("*.csv"))) == 1 and not list(tmp_path.glob("export.draft*"))
     assert tuples(export.read_export(spark, str(folder), movies.schema)) == tuples(movies)
 
     write(tmp_path / "precious/notes.txt", "keep")

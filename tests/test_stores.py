@@ -135,6 +135,19 @@ def test_a_label_is_committed_once_and_remembered(spark, warehouse):
         pass
 
 
+def test_opening_reads_only_recent_records_and_a_series_keeps_one_label(spark, warehouse, tmp_path):
+    with warehouse.change("april") as change:
+        change.append("t", spark.range(1), STAMP)
+    for batch in range(70):
+        with warehouse.change(f"batch {batch}", series="stream"):
+            pass
+    (tmp_path / "warehouse/commits/00000001.json").write_text("not to be read")
+    reopened = Warehouse(spark, str(warehouse.root))
+    assert list(map(reopened.is_done, ["april", "batch 68", "batch 69"])) == [True, False, True]
+    append(reopened, "t", spark.range(1), STAMP)
+    assert len(set(values(reopened.read("t"), "row_no"))) == 2
+
+
 def test_removal_rewrites_only_affected_folders_and_never_frees_ids(spark, warehouse):
     append(warehouse, "t", spark.range(0, 3), STAMP)
     last_id = max(values(append(warehouse, "t", spark.range(3, 6), STAMP).rows, "row_no"))

@@ -106,6 +106,8 @@ def test_fixes_meet_their_rejects_whichever_lands_first(spark, runner, land):
         (1, START, 2, START, False),
         (2, START, 0, None, True),
     ]
+    assert runner.warehouse.count(reject_jobs.WAITING_FIXES) == 0
+    assert runner.warehouse.count("timely_fixes") == 2
 
 
 def test_a_keyed_table_is_rewritten_only_now_and_then(spark, warehouse):

@@ -1,30 +1,39 @@
 """Uploads whose headers and records are not what they should be. All are made up."""
 
 import json
+import os
 
 import pytest
+from pyspark.sql import functions as F
 
+from loadgate.catalog.films import remove_copies
 from loadgate.datasets.movies import COLUMNS, HEADERS, STRICT_MOVIES
 from loadgate.plans import uploads as plans
 from loadgate.quality.headers import compare_headers
-from loadgate.sources.uploads import read_uploads, scan_csv_uploads
+from loadgate.sources.uploads import UploadFolder, UploadTable, scan_csv_uploads
 from tests.builders import movie_csv, tuples, uploads, values, write
 
 TARGETS = STRICT_MOVIES.targets
 
 
-def test_each_file_is_read_by_its_own_header(spark):
-    files = uploads(
-        spark,
+@pytest.mark.parametrize("kept_in", ["table", "folder"])
+def test_each_file_is_read_by_its_own_header(spark, tmp_path, kept_in):
+    texts = [
         ("a", '\ufeff\r\nYear,Title,Year\r\n1,"a ""b"",\r\nc",2\r\n\r\n3,""\r\n'),
         ("b", 'title, Year,Title\n#x\\,y,5" disk,surplus'),
         ("c", None),
         ("d", ""),
-    )
+        ("e", "Title\nlone\rreturn"),
+    ]
+    for number, (_, text) in enumerate(texts, 1):
+        write(tmp_path / f"in/{number}", text or "")
+    folder = UploadFolder(spark, str(tmp_path / "in"), F.right("source_file", F.lit(1)).cast("int"))
+    files = folder if kept_in == "folder" else UploadTable(uploads(spark, *texts))
     headers = {"title": "Title", "year": "Year"}
     expected = [(1, None, None), (1, 'a "b",\nc', "2"), (2, '5" disk', None)]
+    expected.append((5, "lone\rreturn", None))
     assert tuples(scan_csv_uploads(files, headers)) == expected
-    assert values(scan_csv_uploads(files, headers, empty_as_null=False), "year") == ["", "", "2"]
+    assert values(scan_csv_uploads(files, headers, empty_as_null=False), "year") == [""] * 3 + ["2"]
 
 
 def test_headers_are_compared_exactly(spark):
@@ -44,7 +53,7 @@ def test_headers_are_compared_exactly(spark):
 
 def test_ragged_records_are_quarantined_with_all_their_cells(spark, warehouse):
     files = uploads(spark, ("a", 'x,y\n"1\n1",2\n\n3\n4,5," 6,",\n'))
-    ragged = plans.quarantine_ragged(files, warehouse)
+    ragged = plans.quarantine_ragged(UploadTable(files), warehouse)
     assert tuples(ragged) == [(1, 2, 2, 1, None), (1, 3, 2, 4, " 6,|")]
     assert values(warehouse.read("ragged_records"), "cells") == ['["3"]', '["4","5"," 6,",""]']
 
@@ -53,11 +62,20 @@ def test_a_folder_of_unlike_files_loads_and_every_file_is_accounted_for(spark, w
     write(tmp_path / "in/a.csv", movie_csv({}, {"votes": "5"}, columns=COLUMNS[::-1]))
     write(tmp_path / "in/b.csv", movie_csv({"screens": "3"}, columns=[*COLUMNS[1:], "screens"]))
     write(tmp_path / "in/c.csv", movie_csv())
-    files = read_uploads(spark, str(tmp_path / "in"))
+    write(tmp_path / "in/empty.csv", "")
+    write(tmp_path / "in/z y%20/_late.csv", movie_csv({"votes": "7"}))
+    write(tmp_path / "in/_SUCCESS", "")
+    files = UploadFolder(spark, str(tmp_path / "in"))
     report = plans.ingest_uploads(files, STRICT_MOVIES, warehouse)
 
     accounts = plans.upload_accounts(files, warehouse, TARGETS).drop("file_id")
-    assert [row[1:] for row in tuples(accounts)] == [(2, 2, 0, 1005), (1, 0, 1, 0), (0, 0, 0, 0)]
+    assert [(row[0].rpartition("/")[2], *row[1:]) for row in tuples(accounts)] == [
+        ("a.csv", 2, 2, 0, 1005),
+        ("b.csv", 1, 0, 1, 0),
+        ("c.csv", 0, 0, 0, 0),
+        ("empty.csv", 0, 0, 0, 0),
+        ("_late.csv", 1, 1, 0, 7),
+    ]
     assert json.loads(report.rejects.rows.first().raw_record)["screens"] == "3"
 
 
@@ -67,9 +85,9 @@ def test_incremental_loads_end_alike_wherever_the_runs_divide(spark, warehouse,
     files = uploads(
         spark, ("a", original), ("b", original), ("a", corrected), ("a", None), ("a", original)
     )
-    plans.ingest_new_uploads(files.where(first_run), STRICT_MOVIES, warehouse)
-    plans.ingest_new_uploads(files, STRICT_MOVIES, warehouse)
-    assert plans.ingest_new_uploads(files, STRICT_MOVIES, warehouse) is None
+    plans.ingest_new_uploads(UploadTable(files.where(first_run)), STRICT_MOVIES, warehouse)
+    plans.ingest_new_uploads(UploadTable(files), STRICT_MOVIES, warehouse)
+    assert plans.ingest_new_uploads(UploadTable(files), STRICT_MOVIES, warehouse) is None
 
     assert tuples(plans.upload_statuses(warehouse, TARGETS)) == [
         (1, "a", "replaced", 0, 0),
@@ -79,3 +97,27 @@ def test_incremental_loads_end_alike_wherever_the_runs_divide(spark, warehouse,
         (5, "a", "duplicate", 0, 0),
     ]
     assert warehouse.read(TARGETS.rejects).isEmpty()
+
+
+def test_a_folder_is_loaded_incrementally(spark, warehouse, tmp_path):
+    original, corrected = movie_csv({}, {"votes": "5"}), movie_csv({"votes": "5"}, {})
+    for run, texts in enumerate([{"a": original, "b": original, "c": ""}, {"a": corrected}]):
+        for number, (name, text) in enumerate(texts.items()):
+            os.utime(write(tmp_path / f"in/{name}", text), (0, 1000 * run + number + 1))
+        folder = UploadFolder(spark, str(tmp_path / "in"))
+        plans.ingest_new_uploads(folder, STRICT_MOVIES, warehouse)
+    statuses = tuples(plans.upload_statuses(warehouse, TARGETS).drop("file_id"))
+    assert [(name[-1], *rest) for name, *rest in statuses] == [
+        ("a", "loaded", 2, 0),
+        ("a", "replaced", 0, 0),
+        ("b", "duplicate", 0, 0),
+        ("c", "loaded", 0, 0),
+    ]
+
+
+def test_replacing_an_upload_spares_a_deduplicated_row_that_another_holds(spark, warehouse):
+    texts = [("a", movie_csv({}, {"votes": "1"})), ("b", movie_csv({})), ("a", movie_csv())]
+    plans.ingest_new_uploads(UploadTable(uploads(spark, *texts[:2])), STRICT_MOVIES, warehouse)
+    assert remove_copies(warehouse) == 1
+    plans.ingest_new_uploads(UploadTable(uploads(spark, *texts)), STRICT_MOVIES, warehouse)
+    assert values(warehouse.read(TARGETS.staging), "votes") == [1000]

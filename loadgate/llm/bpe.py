@@ -163,8 +163,8 @@ class BytePairCodec:
 
     @cached_property
     def _backtracker(self) -> _Backtracker:
-        ids = self._model["vocab"]
-        pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in self._model["merges"])
+        ids, merges = self._model["vocab"], self._model["merges"]
+        pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in merges)
         return _Backtracker(self._spellings, [(ids[a], ids[b], ids[a + b]) for a, b in pairs])
 
     def _encode_piece(self, piece: bytes) -> bytes:

@@ -105,7 +105,8 @@ class _Scanner:
 
     def _numbers(self, words: Words) -> np.ndarray:
         """Each word's place in the vocabulary; all other words share the place after the last."""
-        return pc.index_in(words.array, self._vocabulary).fill_null(len(self._vocabulary)).to_numpy()
+        places = pc.index_in(words.array, self._vocabulary)
+        return places.fill_null(len(self._vocabulary)).to_numpy()
 
     def scan(self, texts: pa.Array) -> list[list[tuple]]:
         folded = fold(texts)

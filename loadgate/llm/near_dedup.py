@@ -44,7 +44,7 @@ def _grouped(
     radius: int,
     block_size: int,
 ) -> DataFrame:
-    """Each row's ``key`` and ``fingerprint``, and its group's least key, ``first``, if not alone."""
+    """Each row's ``key`` and ``fingerprint``, and the ``first`` key of a group it shares."""
 
     def fingerprints(texts: pa.Array) -> list[int]:
         return [simhash(text, shingle_words) for text in texts.cast(pa.large_binary()).to_pylist()]

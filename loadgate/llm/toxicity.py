@@ -21,7 +21,8 @@ from loadgate.llm.columns import text_or_empty
 from loadgate.llm.linear import LinearClassifier, SparseRows, fit_linear, logistic, sigmoid
 from loadgate.llm.ngrams import ngram_counts
 from loadgate.llm.sampling import sample_features
-from loadgate.llm.tasks import ship_library, sliced_udf, slices
+from loadgate.llm.tasks import sliced_udf, slices
+from loadgate.sources.workers import ship_library
 
 _NGRAM_SIZES = (4, 5, 6)
 _FEATURE_BITS = 21

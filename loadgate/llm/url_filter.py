@@ -84,7 +84,7 @@ def _train(words: DataFrame, labels: DataFrame) -> tuple[Sized, float]:
     """The ``log_odds`` of blocking that each word adds, and those of an address without words.
 
     A word counts once per address, or one endless URL would outweigh all others. Pseudo-counts
-    follow the sizes of the classes, so a word that no blocked address has never speaks for blocking.
+    follow the sizes of the classes, so only words of blocked addresses can speak for blocking.
     """
     blocked = F.col("blocked")
     by_class = F.count_if(blocked).alias("bad"), F.count_if(~blocked).alias("good")

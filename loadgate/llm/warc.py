@@ -42,7 +42,8 @@ def _digest(payload: bytes) -> str:
 
 def _target(capture: dict) -> str:
     """The URL, with the characters escaped that would break its header line."""
-    return re.sub(r"[\x00-\x20\x7f]", lambda m: f"%{ord(m[0]):02X}", capture["url"] or "about:blank")
+    url = capture["url"] or "about:blank"
+    return re.sub(r"[\x00-\x20\x7f]", lambda found: f"%{ord(found[0]):02X}", url)
 
 
 def _record_id(capture: dict, digest: str) -> str:

@@ -18,7 +18,8 @@ from loadgate.llm.pieces import MARKS
 from loadgate.sources.tables import read_table
 from tests.llm.corpus import prose, rows_of, table
 
-FRAGMENTS = [*" \n\t\r\x1c\x85\u00a0\0'!-.017²aeé中😀", "'s", "'ll", "re", "<|endoftext|>", "<|", "the"]
+FRAGMENTS = [*" \n\t\r\x1c\x85\u00a0\0'!-.017²aeé中😀", "'s", "'ll", "re", "the"]
+FRAGMENTS += ["<|endoftext|>", "<|"]
 
 
 @pytest.fixture(scope="module")
@@ -75,7 +76,8 @@ def test_tangled_merges_that_leave_tokens_unreachable(definition, seed):
 @given(st.lists(st.integers(0, 300) | st.integers(50_250, 50_260)))
 def test_decoding_of_any_ids(codec, library, ids):
     expected = library.decode(ids, skip_special_tokens=False)
-    assert codec.decode(pa.array([ids, None, [None, -1]], pa.list_(pa.int32()))) == [expected, "", ""]
+    lists = pa.array([ids, None, [None, -1]], pa.list_(pa.int32()))
+    assert codec.decode(lists) == [expected, "", ""]
 
 
 def test_round_trip_in_spark(spark):

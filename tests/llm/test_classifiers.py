@@ -17,7 +17,8 @@ from tests.llm.corpus import prose, rows_of, table
 LABELLED = "doc_id long, text string, lang string"
 RATED = "doc_id long, text string, toxic int"
 # Made-up languages: those of one family share all their letters but one.
-LETTERS = {"da": "abcdeæ", "nb": "abcdeø", "sv": "abcdeö", "es": "lmnopñ", "pt": "lmnopã", "xx": "шщъ"}
+LETTERS = {"da": "abcdeæ", "nb": "abcdeø", "sv": "abcdeö"}
+LETTERS |= {"es": "lmnopñ", "pt": "lmnopã", "xx": "шщъ"}
 
 
 def test_ngram_counts_equal_a_plain_count():
@@ -87,7 +88,8 @@ def test_one_insult_at_the_end_of_a_long_text_is_found(spark):
     rows = [(n, prose(n, 40) + " grobnik" * (n % 5 == 0), int(n % 5 == 0)) for n in range(200)]
     model = train_toxicity_model(table(spark, [*rows, (1, None, 0), (2, "grobnik", None)], RATED))
     clean = prose(999, 120_000)
-    documents = [(None, None), (1, ""), (2, clean), (3, clean + " GROBNIK!"), (3, clean + " grobnik")]
+    documents = [(None, None), (1, ""), (2, clean)]
+    documents += [(3, clean + " GROBNIK!"), (3, clean + " grobnik")]
     scored = score_toxicity(table(spark, documents).withColumn("score", F.lit("replaced")), model)
     scores = [score for _, score in rows_of(scored, "doc_id", "score")]
     assert scores[0] == scores[1] and max(scores[:3]) < 0.5 < scores[3] == scores[4]

@@ -17,7 +17,7 @@ from loadgate.sources.location import FileEntry, Location
 from loadgate.sources.scratch import Sized, measure, scratch_path
 
 _FILE = ["file_id", "source_file", "arrived_at"]
-_RECORD = ["file_id", "source_file", "header", "record_no", "cells"]
+_RECORD = [*_FILE, "header", "record_no", "cells"]
 _LISTING = pa.schema(
     {"source_file": pa.string(), "millis": pa.int64(), "size": pa.int64(), "read_from": pa.string()}
 )
@@ -34,7 +34,7 @@ class Uploads(Protocol):
     """One row per file, even an empty one: ``file_id``, ``source_file`` and ``arrived_at``."""
 
     def records(self, wanted: Sized | None = None) -> DataFrame:
-        """Each data record: ``file_id``, ``source_file``, ``header``, ``record_no``, ``cells``."""
+        """Each data record: the columns of ``files``, ``header``, ``record_no`` and ``cells``."""
 
     def digests(self, wanted: Sized) -> DataFrame:
         """The rows of ``files`` with a ``digest`` that copies share; null for a failed upload."""
@@ -69,7 +69,7 @@ class UploadTable:
             self._open(wanted)
             .withColumn("records", csv_text.split_records(F.col("csv_text")))
             .withColumn("header", csv_text.split_cells(F.get("records", 0)))
-            .select("file_id", "source_file", "header", numbered)
+            .select(*_FILE, "header", numbered)
             .where(F.col("record_no") > 0)
             .repartition("file_id", "record_no")
             .withColumn("cells", csv_text.split_cells(F.col("record")))

@@ -94,7 +94,7 @@ def test_similar_pairs_are_those_found_by_comparing_all(spark, spelled_films, ex
 
 
 def test_long_titles_are_compared_to_their_end(spark):
-    stem = "".join(random.Random(4).choices("abcé", k=3_000))
+    stem = "".join(random.Random(4).choices("abcé", k=60_000))
     rows = as_staged(spark, [(stem + end, 2000) for end in ("xy", "xz", "yx")])
     assert tuples(spellings.similar_pairs(rows)) == [(stem + "xy", 2000, stem + "xz", 2000, 1)]
 

@@ -25,9 +25,11 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Drop the documents whose language cannot be told, such as null texts and those of no letter.
 
     The languages are learned from the documents that have a ``lang``; a wrong or missing label is
-    no reason to go. If no document has one, no language is known and none stays.
+    no reason to go. If none has a label, nothing can be learned and all texts with a letter stay.
     """
     model = train_language_model(docs)
+    if not model.families:
+        return docs.where(text_or_empty("text").rlike(r"\p{L}"))
     judged = identify_languages(docs.select(F.struct("*").alias("doc"), "text"), model)
     return judged.where(F.col("score") >= MIN_LANGUAGE_SCORE).select("doc.*")
 

@@ -97,7 +97,7 @@ def train_language_model(
     text_column: str = "text",
     language_column: str = "lang",
     family_of: Mapping[str, str] = FAMILY_OF,
-    cost: float = 1.0,
+    cost: float = 4000.0,
     max_rows: int = 4000,
     max_bytes: int = 16 << 20,
 ) -> LanguageModel:
@@ -105,7 +105,8 @@ def train_language_model(
 
     Rows without a label or without a letter teach nothing, and repeated rows count once. A
     language that ``family_of`` does not list is a family by itself. Without any example the model
-    knows no language. ``cost`` is the machines' price for a text inside their margin.
+    knows no language. ``cost`` is the weight of a machine's mean loss, so that its margins mean the
+    same for few examples as for many.
     """
     examples = documents.select(
         text_or_empty(text_column).alias("text"),
@@ -120,7 +121,7 @@ def train_language_model(
         raise ValueError(f"{language_column} has too many values for a model that tasks can hold")
 
     def machine(rows: SparseRows, is_positive: np.ndarray) -> LinearClassifier:
-        return fit_linear(rows, is_positive, 1 << _FEATURE_BITS, squared_hinge, cost)
+        return fit_linear(rows, is_positive, 1 << _FEATURE_BITS, squared_hinge, cost / len(rows))
 
     def duel(first: str, second: str) -> LinearClassifier:
         rows = np.flatnonzero((labels == first) | (labels == second))

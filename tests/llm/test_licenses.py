@@ -5,7 +5,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from loadgate.llm import queries
+from loadgate.llm.__main__ import main
 from loadgate.llm.alignment import align
 from loadgate.llm.license_templates import TEMPLATES, Template
 from loadgate.llm.licenses import scan_licenses
@@ -69,7 +69,7 @@ def test_own_templates_tie_in_their_order(spark):
         scan_licenses(table(spark, []), [Template("odd", "a b", required="c")])
 
 
-def test_query_names_the_license_lines_of_the_corpus(spark, medium_data):
+def test_query_names_the_license_lines_of_the_corpus(spark, medium_data, tmp_path):
     lines = {
         "MIT License": "MIT",
         "Apache License": "Apache-2.0",
@@ -81,5 +81,5 @@ def test_query_names_the_license_lines_of_the_corpus(spark, medium_data):
     expected = {
         (n, name) for n, text in texts for name in [lines[x] for x in lines if x in text] or [None]
     }
-    found = rows_of(queries.document_licenses(spark, medium_data), "doc_id", "license")
-    assert set(found) == expected
+    main(["document_licenses", medium_data, str(tmp_path / "out")])
+    assert set(rows_of(spark.read.parquet(str(tmp_path / "out")), "doc_id", "license")) == expected

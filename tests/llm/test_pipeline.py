@@ -54,6 +54,13 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, data_dir):
     ]
 
 
+@pytest.mark.parametrize("languages", [[None] * 4, ["de", "en", "es", "fr"]], ids=["none", "few"])
+def test_clean_documents_stay_however_few_labels_there_are(spark, data_dir, languages):
+    rows = [(n, prose(n, 200), lang, "a", 0) for n, lang in enumerate(languages)]
+    docs = table(spark, [*rows, (9, "1 2 3", None, "a", 5)], COLUMNS)
+    assert rows_of(corpus_pipeline.keep_known_languages(spark, docs, data_dir)) == rows
+
+
 def test_no_documents(spark, data_dir):
     table(spark, [], COLUMNS).write.parquet(f"{data_dir}/documents.parquet")
     assert rows_of(corpus_pipeline.run(spark, data_dir)) == []

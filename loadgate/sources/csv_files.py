@@ -156,7 +156,7 @@ def export_csv(rows: DataFrame, folder: str, single_file: bool = False) -> None:
     check_export_folder(spark, folder)
     target = Location(spark, folder)
     previous = Location(spark, f"{target}.previous/{name}")
-    with Location(spark, f"{target}.draft-{name}").removed_on_failure() as draft:
+    with Location(spark, f"{target}.draft-{name}").transient() as draft:
         write_csv(rows.repartition(1) if single_file else rows, str(draft))
         (draft / _EXPORT_MARKER).write_text("")
         if target.exists():

@@ -132,15 +132,14 @@ class Location:
         copy(self._fs, self._path, target._fs, target._path, False, False, settings)
 
     @contextmanager
-    def removed_on_failure(self) -> Iterator[Self]:
-        """For a path that the block is about to create: take it away again if the block raises."""
+    def transient(self) -> Iterator[Self]:
+        """For a path that the block is about to create: remove what it leaves there."""
         if self.exists():
             raise FileExistsError(str(self))
         try:
             yield self
-        except BaseException:
+        finally:
             self._fs.delete(self._path, True)
-            raise
 
     def make_temporary_folder(self) -> None:
         """Create a folder that did not exist, to be removed when the application exits."""

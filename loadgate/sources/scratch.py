@@ -1,8 +1,10 @@
 """Working space that all executors share and that outlives any one of them."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass, replace
-from functools import cache
 from typing import Self
 from uuid import uuid4
 
@@ -14,6 +16,9 @@ from loadgate.sources.location import Location
 
 _BYTES_PER_FIELD = 16
 
+_own_folders: dict[tuple[str, str], str] = {}
+_scope = ContextVar("scratch_scope", default="")
+
 
 def _shared_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
@@ -24,16 +29,32 @@ def _shared_root(spark: SparkSession) -> str:
     return tempfile.gettempdir()
 
 
-@cache
-def _own_folder(spark: SparkSession, root: str) -> str:
-    folder = Location(spark, root) / f"loadgate-{uuid4().hex}"
-    folder.make_temporary_folder()
-    return str(folder)
+def lasting_path(spark: SparkSession, purpose: str) -> str:
+    """An unused path below ``spark.checkpoint.dir`` that lasts as long as the application."""
+    root = _shared_root(spark)
+    owner = spark.sparkContext.applicationId, root
+    if owner not in _own_folders:
+        folder = Location(spark, root) / f"loadgate-{uuid4().hex}"
+        folder.make_temporary_folder()
+        _own_folders[owner] = str(folder)
+    return f"{_own_folders[owner]}/{purpose}-{uuid4().hex}"
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path below ``spark.checkpoint.dir`` that lasts as long as the application."""
-    return f"{_own_folder(spark, _shared_root(spark))}/{purpose}-{uuid4().hex}"
+    """As ``lasting_path``, but inside a ``scratch_scope`` the path lasts only as long as that."""
+    scope = _scope.get()
+    return f"{scope}/{purpose}-{uuid4().hex}" if scope else lasting_path(spark, purpose)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch space that a block takes, for work that repeats without end."""
+    with Location(spark, lasting_path(spark, "scope")).transient() as folder:
+        outer = _scope.set(str(folder))
+        try:
+            yield
+        finally:
+            _scope.reset(outer)
 
 
 @dataclass(frozen=True)

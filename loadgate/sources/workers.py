@@ -2,24 +2,27 @@
 
 import io
 import zipfile
-from functools import cache
 from pathlib import Path
 
 from pyspark.sql import SparkSession
 
 from loadgate.sources.location import Location
-from loadgate.sources.scratch import scratch_path
+from loadgate.sources.scratch import lasting_path
 
 _LIBRARY = Path(__file__).parents[1]
 
+_supplied_applications: set[str] = set()
+
 
-@cache
 def ship_library(spark: SparkSession) -> None:
     """Let the workers import this library without having it installed."""
+    if spark.sparkContext.applicationId in _supplied_applications:
+        return
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as archive:
         for source in sorted(_LIBRARY.rglob("*.py")):
             archive.write(source, source.relative_to(_LIBRARY.parent))
-    target = Location(spark, f"{scratch_path(spark, 'library')}.zip")
+    target = Location(spark, f"{lasting_path(spark, 'library')}.zip")
     target.write_bytes(content.getvalue())
     spark.sparkContext.addPyFile(str(target))
+    _supplied_applications.add(spark.sparkContext.applicationId)

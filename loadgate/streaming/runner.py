@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from loadgate.session import configured
+from loadgate.sources.scratch import scratch_scope
 from loadgate.sources.warehouse import Change, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -54,13 +55,14 @@ class StreamRunner:
         is therefore recognised, and run only for its effect on the stream's state.
         """
         warehouse = Warehouse(self.warehouse.spark, str(self.warehouse.root))
+        series = f"stream {name}"
 
         def commit_batch(batch: DataFrame, number: int) -> None:
-            label = f"batch {number} of stream {name}"
+            label = f"batch {number} of {series}"
             if warehouse.is_done(label):
                 batch.write.format("noop").mode("append").save()
                 return
-            with warehouse.change(label, series=f"stream {name}") as change:
+            with scratch_scope(warehouse.spark), warehouse.change(label, series) as change:
                 outcome = write(change, batch)
             logger.info("%s: %s", label, outcome)
 

@@ -5,6 +5,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from loadgate.sources.location import Location
+from loadgate.sources.scratch import scratch_path
 from loadgate.streaming import deliveries as delivery_jobs
 from loadgate.streaming import rejects as reject_jobs
 from loadgate.streaming import runner as running
@@ -108,6 +110,8 @@ def test_fixes_meet_their_rejects_whichever_lands_first(spark, runner, land):
     ]
     assert runner.warehouse.count(reject_jobs.WAITING_FIXES) == 0
     assert runner.warehouse.count("timely_fixes") == 2
+    scratch = Location(spark, scratch_path(spark, "probe")).parent
+    assert not any(name.startswith("scope") for name in scratch.names())
 
 
 def test_a_keyed_table_is_rewritten_only_now_and_then(spark, warehouse):

@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadgate.datasets.movies import CAPTURE_ORDER, COLUMNS, FILM, FILM_DETAILS, latest
@@ -10,6 +10,7 @@ from loadgate.functions.text import column
 from loadgate.plans.movies import delivery_load
 from loadgate.settings import TABLES, Tables
 from loadgate.sources.store import own_names
+from loadgate.sources.tables import read_table
 from loadgate.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -64,6 +65,14 @@ def build_catalog(staged: DataFrame, warehouse: Warehouse, table: str = CATALOG)
         return change.replace(table, one_row_per_film(staged)).rows
 
 
+def read_films(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A data folder's films: its stored catalogue, or else one made of its staging table."""
+    warehouse = Warehouse(spark, data_dir)
+    if warehouse.has(CATALOG):
+        return warehouse.read(CATALOG)
+    return one_row_per_film(read_table(spark, data_dir, TABLES.staging))
+
+
 def _with_origin(catalogue: DataFrame) -> DataFrame:
     """A catalogue that nothing has been merged into yet has rows that come from no record."""
     if "outcome" in catalogue.columns:

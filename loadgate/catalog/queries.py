@@ -7,10 +7,6 @@ from loadgate.settings import TABLES
 from loadgate.sources.tables import empty_warehouse, read_table, trial_warehouse
 
 
-def _films(spark: SparkSession, data_dir: str) -> DataFrame:
-    return films.one_row_per_film(read_table(spark, data_dir, TABLES.staging))
-
-
 def dedupe_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """A trial copy of the staging table, rewritten without the copies that reruns added."""
     warehouse = trial_warehouse(spark, data_dir, {TABLES.staging: None})
@@ -58,27 +54,27 @@ def film_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_credits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The link tables from films to their genres, directors and actors."""
-    return credits.write_link_tables(_films(spark, data_dir), empty_warehouse(spark))
+    return credits.write_link_tables(films.read_films(spark, data_dir), empty_warehouse(spark))
 
 
 def genre_year_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Output, scores and revenue by genre and year."""
-    return credits.genre_years(_films(spark, data_dir))
+    return credits.genre_years(films.read_films(spark, data_dir))
 
 
 def career_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each director's and actor's films in figures."""
-    return credits.careers(_films(spark, data_dir))
+    return credits.careers(films.read_films(spark, data_dir))
 
 
 def top_films_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best-rated films of each year."""
-    return standouts.best_of_each_year(_films(spark, data_dir))
+    return standouts.best_of_each_year(films.read_films(spark, data_dir))
 
 
 def numeric_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged values that pass the fixed bounds but lie far outside those of their decade."""
-    return standouts.outliers(_films(spark, data_dir))
+    return standouts.outliers(films.read_films(spark, data_dir))
 
 
 def approx_already_staged(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loadgate.catalog.films import one_row_per_film
+from loadgate.catalog.films import read_films
 from loadgate.datasets.movies import STRICT_MOVIES
 from loadgate.models import columns, failure_clusters, genres, imputation, plausibility, repairs
 from loadgate.sources.tables import read_table
@@ -24,7 +24,7 @@ def impute_metascore(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_missing_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     """A genre, learned from descriptions, for the staged films that have none."""
-    return genres.predict_genres(one_row_per_film(read_table(spark, data_dir, "stg_movies")))
+    return genres.predict_genres(read_films(spark, data_dir))
 
 
 def match_unknown_columns(
@@ -37,7 +37,7 @@ def match_unknown_columns(
 
 def implausible_films(spark: SparkSession, data_dir: str) -> DataFrame:
     """How badly each staged film's numbers fit one another."""
-    return plausibility.misfits(one_row_per_film(read_table(spark, data_dir, "stg_movies")))
+    return plausibility.misfits(read_films(spark, data_dir))
 
 
 def cluster_file_failures(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,9 +5,12 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from loadgate.sources.scratch import scratch_path
-from loadgate.sources.store import Stamp
+from loadgate.sources.store import Stamp, own_names
 from loadgate.sources.warehouse import Warehouse
 
+# The columns that a table in the documented layout calls otherwise.
+_RENAMABLE = {"stg_movies": ["release_year"], "stg_rejects": ["reject_id"]}
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
@@ -16,7 +19,7 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     warehouse = Warehouse(spark, data_dir)
     if warehouse.has(name):
-        return warehouse.read(name)
+        return own_names(warehouse.read(name), *_RENAMABLE.get(name, ()))
     return spark.read.parquet(table_path(data_dir, name))
 
 

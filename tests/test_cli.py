@@ -2,6 +2,7 @@
 
 import pytest
 
+from loadgate.catalog.films import read_films
 from loadgate.cli import main
 from tests.builders import START, deliveries, fixes, frame, movie_csv, tuples, values, write
 
@@ -38,8 +39,11 @@ def test_load_repair_tidy_and_report(spark, run, stored, warehouse, tmp_path):
     main(["report", "reject_reason_counts", str(warehouse.root), "--output", output])
     assert tuples(spark.read.parquet(output), "message", "rejects") == [("Missing Votes", 1)]
 
+    run("ingest")
+    assert values(read_films(spark, str(warehouse.root)), "staged_rows") == [1, 1]
+
     run("archive-rejects", corrections, "2999-01-01")
-    assert (warehouse.count("stg_rejects"), warehouse.count("stg_rejects_archive")) == (0, 1)
+    assert (warehouse.count("stg_rejects"), warehouse.count("stg_rejects_archive")) == (0, 3)
 
 
 def test_every_way_in_appends_to_the_same_staging_table(spark, run, stored, warehouse, tmp_path):

@@ -52,3 +52,15 @@ def test_generated_methods_are_small_enough_to_be_compiled(explain, query):
 @pytest.mark.parametrize("query", [catalog.top_films_per_year, rejects.reject_review_sample])
 def test_top_rows_are_cut_before_the_shuffle(explain, query):
     assert re.search(r"WindowGroupLimit .* Partial", explain(query, "simple"))
+
+
+@pytest.mark.parametrize(
+    "query, shuffles", [(catalog.feed_trust_scores, 1), (quality.votes_regressions, 4)]
+)
+def test_the_last_step_has_no_more_shuffles_than_it_needs(explain, query, shuffles):
+    assert len(re.findall(r"\bExchange ", explain(query, "simple"))) == shuffles
+
+
+def test_feeds_are_paired_only_as_sketches(explain):
+    plan = explain(quality.approx_feed_overlap, "simple")
+    assert plan.count("Join") == 1 and plan.index("Join") < plan.index("theta_union_agg")

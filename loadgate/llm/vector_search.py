@@ -18,6 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadgate.functions.numbers import ceil_div
 from loadgate.functions.text import column
 from loadgate.llm.arrays import runs
 from loadgate.llm.columns import with_fields
@@ -230,11 +231,11 @@ def _scan(batches: Iterator[pa.RecordBatch], sphere: _Sphere, k: int) -> Iterato
     """Hold one annulus at a time, and stream past it the queries that follow its vectors."""
     current, members = None, []
     for batch in batches:
-        annuli = batch["annulus"].to_numpy()
+        annuli, blocks = batch["annulus"].to_numpy(), batch["block"].to_numpy()
         is_visit = batch["query"].is_valid().to_numpy(zero_copy_only=False)
-        for start, length in zip(*runs(annuli, is_visit)):
-            if annuli[start] != current:
-                current, members = annuli[start], []
+        for start, length in zip(*runs(annuli, blocks, is_visit)):
+            if (annuli[start], blocks[start]) != current:
+                current, members = (annuli[start], blocks[start]), []
             rows = batch.slice(start, length)
             if not is_visit[start]:
                 members.append(rows)
@@ -245,13 +246,24 @@ def _scan(batches: Iterator[pa.RecordBatch], sphere: _Sphere, k: int) -> Iterato
                 yield pa.record_batch(found)
 
 
-def _visit(index: PivotIndex, visits: DataFrame, k: int) -> DataFrame:
-    """The best ``k`` vectors at or above its floor that each visit finds in its annulus."""
-    shared = ["annulus", "distance", "id", "vector"]
-    rows = index.entries.select(*shared).unionByName(visits.select(*shared, "query", "floor"), True)
+def _visit(index: PivotIndex, visits: DataFrame, k: int, block_queries: int) -> DataFrame:
+    """The best ``k`` vectors at or above its floor that each visit finds in its annulus.
+
+    An annulus is shuffled once for each block of its visitors, and not at all if it has none.
+    """
+    blocks = visits.groupBy("annulus").agg(ceil_div(F.count("*"), block_queries).alias("blocks"))
+    demand, shared = snapshot(blocks), ["annulus", "distance", "id", "vector"]
+    each_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
+    one_block = F.pmod(F.xxhash64("query"), "blocks").alias("block")
     return (
-        rows.repartition(shuffle_partitions(rows.sparkSession), "annulus")
-        .sortWithinPartitions("annulus", F.col("query").isNotNull(), "distance")
+        lookup(index.entries, demand, ["annulus"])
+        .select(*shared, each_block)
+        .unionByName(
+            lookup(visits, demand, ["annulus"]).select(*shared, one_block, "query", "floor"),
+            allowMissingColumns=True,
+        )
+        .repartition(shuffle_partitions(visits.sparkSession), "annulus", "block")
+        .sortWithinPartitions("annulus", "block", F.col("query").isNotNull(), "distance")
         .mapInArrow(
             partial(_scan, sphere=index.sphere, k=k),
             "query long, query_id long, vec_id long, score long",
@@ -266,11 +278,13 @@ def top_k(
     *,
     id_column: str = "vec_id",
     vector_column: str = "vector",
+    block_queries: int = 1 << 15,
 ) -> DataFrame:
     """Each query's ``k`` highest inner products: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     A query first searches the annulus it falls into. The k-th score found there gives it a radius,
-    and it is then sent only to the annuli within that. Neither queries nor vectors are broadcast.
+    and it is then sent only to the annuli within that. It travels in a block of about
+    ``block_queries`` queries at most; neither queries nor vectors are broadcast.
 
     Vectors with the query's own id are no candidates. Ties go to the smaller id, and a query with
     fewer than ``k`` candidates gets them all. Repeated rows each count, as vectors and as queries.
@@ -293,7 +307,7 @@ def top_k(
     homes = lookup(numbered, index.annuli, ["pivot"]).groupBy("query").agg(nearest.alias("home"))
     housed = numbered.join(homes, "query")
     first_visits = housed.withColumns({"annulus": F.col("home"), "floor": F.lit(_LOWEST)})
-    at_home = snapshot(_visit(index, first_visits, k)).rows
+    at_home = snapshot(_visit(index, first_visits, k, block_queries)).rows
 
     floors = at_home.groupBy("query").agg(F.when(F.count("*") == k, F.min("score")).alias("floor"))
     bounded = housed.join(floors, "query", "left").select(
@@ -308,6 +322,6 @@ def top_k(
     further = lookup(probes, index.annuli, ["pivot"]).where(
         (gap <= F.col("radius")) & (F.col("annulus") != F.col("home"))
     )
-    found = at_home.union(_visit(index, further, k))
+    found = at_home.union(_visit(index, further, k, block_queries))
     ranked = top_per_group(found, ["query"], [F.desc("score"), F.col("vec_id")], k, "rank")
     return ranked.select("query_id", "rank", "vec_id", "score")

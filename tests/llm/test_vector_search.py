@@ -28,7 +28,7 @@ def test_bounds_skip_most_annuli_and_lose_nothing(spark, monkeypatch, nothing_fi
     generator = np.random.default_rng(1)
     centres = generator.normal(size=(8, 6))
     centres *= 1000 / np.linalg.norm(centres, axis=1, keepdims=True)
-    points = (centres[generator.integers(0, 8, 6000)] + generator.normal(0, 20, (6000, 6)))
+    points = centres[generator.integers(0, 8, 6000)] + generator.normal(0, 20, (6000, 6))
     points[::3] = points[0]
     vectors = list(enumerate(points.astype(int).tolist()))
     asked, visits, visit = vectors[::100], [], vector_search._visit
@@ -37,7 +37,7 @@ def test_bounds_skip_most_annuli_and_lose_nothing(spark, monkeypatch, nothing_fi
     )
 
     index = build_index(table(spark, vectors, VECTORS), annulus_rows=1100)
-    found = rows_of(top_k(index, table(spark, asked, VECTORS), 5))
+    found = rows_of(top_k(index, table(spark, asked, VECTORS), 5, block_queries=7))
 
     assert found == brute_force(vectors, asked, 5)
     assert index.entries.groupBy("annulus").count().agg(F.max("count")).first()[0] <= 1100

@@ -13,7 +13,7 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-import zstandard
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
@@ -21,6 +21,7 @@ from xxhash import xxh3_64_intdigest
 from loadgate.functions.text import column, unused_name
 from loadgate.llm.arrays import offsets_of, ranges, runs, scramble, window_hashes, window_minima
 from loadgate.llm.columns import text_or_empty, with_fields
+from loadgate.llm.packing import TextPacker, pack_integers, unpack_integers
 from loadgate.llm.tasks import map_batches, map_groups, shuffle_partitions, sliced_udf, slices
 from loadgate.llm.words import Words, is_in_word
 from loadgate.sources.scratch import snapshot
@@ -98,7 +99,7 @@ class _Windows:
             "owner": text_owners[texts],
             "start": text_starts[texts] + self.positions(firsts),
             "length": lengths,
-            "checksum": [_checksum(data[start:stop]) for start, stop in bounds],
+            "checksum": np.array([_checksum(data[start:stop]) for start, stop in bounds], np.int64),
         }
 
 
@@ -114,8 +115,13 @@ class _Partitioner:
     minimiser_words: int
     buckets: int
     hot_minimisers: np.ndarray
+    packer: TextPacker
 
     def _slices(self, batch: pa.RecordBatch) -> Iterator[tuple[_Windows, np.ndarray]]:
+        """Rows that repeat the one before them are left out; its spans serve them too."""
+        differs = pc.or_(*(pc.not_equal(values[1:], values[:-1]) for values in batch.columns))
+        if differs.false_count:
+            batch = batch.filter(np.append(True, differs))
         for cut in slices(batch["text"], _SLICE_BYTES, _SLICE_ROWS):
             windows = _Windows.of(Words.of(batch["text"][cut]), self.window_words)
             yield windows, batch["owner"][cut].to_numpy()
@@ -137,7 +143,7 @@ class _Partitioner:
         for windows, owners in self._slices(batch):
             seen = windows.seen_earlier(owners)
             settled = windows.where(seen).spans(owners, np.zeros_like(owners))
-            yield {"bucket": self._bucket_of(settled["owner"]), **settled}
+            yield {"bucket": self._bucket_of(settled["owner"] + settled["checksum"]), **settled}
             yield self._super_kmers(windows.where(~seen), owners)
 
     def _super_kmers(self, windows: _Windows, owners: np.ndarray) -> dict:
@@ -155,40 +161,31 @@ class _Partitioner:
 
         starts, counts = runs(buckets)
         bounds = list(zip(starts.tolist(), (starts + counts).tolist()))
-        compress = zstandard.ZstdCompressor().compress
         return {
             "bucket": buckets[starts],
-            # The bytes of the numbers are laid out by significance, where they repeat most.
-            "places": [compress(places[a:b].view(np.uint8).T.tobytes()) for a, b in bounds],
-            "words": [compress(data[offsets[a] : offsets[b]]) for a, b in bounds],
+            "places": pack_integers(places, bounds),
+            "words": self.packer.pack(data[offsets[a] : offsets[b]] for a, b in bounds),
         }
 
 
-def _repeats_in_bucket(parcels: pa.Table, window_words: int) -> pa.Table:
+def _repeats_in_bucket(parcels: pa.Table, window_words: int, packer: TextPacker) -> pa.Table:
     settled = parcels.filter(parcels["words"].is_null()).drop_columns(["bucket", "places", "words"])
     packed = parcels.filter(parcels["words"].is_valid())
     if not packed.num_rows:
         return settled
-    decompress = zstandard.ZstdDecompressor().decompress
-
-    def unpacked(name: str) -> list[np.ndarray]:
-        return [np.frombuffer(decompress(value), np.uint8) for value in packed[name].to_pylist()]
-
-    places = np.concatenate([part.reshape(3 * 8, -1).T for part in unpacked("places")])
-    owners, starts, lengths = np.ascontiguousarray(places).view(np.int64).T
-    words = Words(np.concatenate(unpacked("words")), offsets_of(lengths))
+    owners, starts, lengths = unpack_integers(packed["places"].to_pylist(), columns=3).T
+    words = Words(packer.unpack(packed["words"].to_pylist()), offsets_of(lengths))
     windows = _Windows.of(words, window_words)
     found = windows.where(windows.seen_earlier(owners)).spans(owners, starts)
     return pa.concat_tables([settled, pa.table(found, settled.schema)])
 
 
-def _hot_minimisers(texts: DataFrame, partitioner: _Partitioner) -> np.ndarray:
+def _hot_minimisers(sample: DataFrame, partitioner: _Partitioner) -> np.ndarray:
     """The minimisers that a sample expects to fill half a bucket or more by themselves.
 
     Their windows are spread over all buckets by their own hash. The sample only decides where
     windows are compared, never whether.
     """
-    sample = texts.sample(fraction=_SAMPLED_SHARE, seed=0)
     partial = map_batches(sample, partitioner.count_minimisers, "minimiser long, windows long")
     counts = snapshot(partial.groupBy("minimiser").agg(F.sum("windows").alias("windows"))).rows
     half_bucket = counts.agg(F.sum("windows") / (2 * partitioner.buckets)).scalar()
@@ -203,11 +200,19 @@ def _repeated_spans(
     spark = texts.sparkSession
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(size // bucket_bytes, 4 * shuffle_partitions(spark))
-    plain = _Partitioner(window_words, minimiser_words, buckets, np.empty(0, np.uint64))
-    salted = replace(plain, hot_minimisers=_hot_minimisers(texts, plain))
+    sample = texts.sample(fraction=_SAMPLED_SHARE, seed=0)
+    packer = TextPacker.fitted_to(sample)
+    plain = _Partitioner(window_words, minimiser_words, buckets, np.empty(0, np.uint64), packer)
+    salted = replace(plain, hot_minimisers=_hot_minimisers(sample, plain))
     shared = spark.sparkContext.broadcast(salted)
-    parcels = map_batches(texts, lambda batch: shared.value.parcels(batch), _PARCEL)
-    return map_groups(parcels, "bucket", lambda each: _repeats_in_bucket(each, window_words), _SPAN)
+
+    def repeats(parcels: pa.Table) -> pa.Table:
+        return _repeats_in_bucket(parcels, window_words, shared.value.packer)
+
+    # In a fixed order, a task that is run again cuts the same slices and sends the same parcels.
+    ordered = texts.sortWithinPartitions("owner", "text")
+    parcels = map_batches(ordered, lambda batch: shared.value.parcels(batch), _PARCEL)
+    return map_groups(parcels, "bucket", repeats, _SPAN)
 
 
 def _cut_out(text: bytes, spans: pa.ListScalar) -> tuple[int, int, str]:

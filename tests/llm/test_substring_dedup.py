@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loadgate.llm import queries, substring_dedup
+from loadgate.llm.packing import TextPacker
 from loadgate.llm.substring_dedup import remove_repeated_passages
 from loadgate.llm.words import Words
 from loadgate.plain_sql import sql_for
@@ -71,7 +72,7 @@ def test_hot_minimisers_are_spread_without_changing_the_result(spark, monkeypatc
     batch = texts.toArrow().combine_chunks().to_batches()[0]
 
     def partitioner(hot):
-        return substring_dedup._Partitioner(13, 4, 32, hot)
+        return substring_dedup._Partitioner(13, 4, 32, hot, TextPacker())
 
     def largest_share(hot):
         sizes = [len(words) for words in list(partitioner(hot).parcels(batch))[1]["words"]]
@@ -83,6 +84,14 @@ def test_hot_minimisers_are_spread_without_changing_the_result(spark, monkeypatc
     assert_exact(spark, documents)
 
 
+@pytest.mark.parametrize("example", ["a" * 40_000, prose(1, 7000)], ids=["flat", "prose"])
+def test_any_text_survives_packing_whatever_the_dictionary(spark, example):
+    packer = TextPacker.fitted_to(table(spark, [(1, example)]))
+    texts = [example[900:1000].encode(), "é😀".encode(), b""]
+    packed = packer.pack(texts)
+    assert packer.unpack(packed).tobytes() == b"".join(texts) and len(packed[0]) < 50
+
+
 def test_colliding_hashes_do_no_harm(monkeypatch):
     monkeypatch.setattr(substring_dedup, "window_hashes", lambda values, _: values * 0)
     windows = substring_dedup._Windows.of(Words.of(pa.array(["a b c", "b c d", "c d a b"])), 2)

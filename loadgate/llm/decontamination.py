@@ -65,12 +65,19 @@ class HammingIndex:
         self._offsets = offsets_of(counts).astype(np.int32)
         self._entries = (np.argsort(keys) // (len(flips) * _BLOCKS)).astype(np.int32)
 
+    def _listed_blocks(self, fingerprints: np.ndarray) -> np.ndarray:
+        """Four bytes per fingerprint, each of them set if that block's value is in the index."""
+        flags = self._flags.take(fingerprints.view(np.uint16), mode="wrap")
+        return flags.view(np.uint32) & _OWN_FLAGS
+
+    def listed(self, fingerprints: np.ndarray) -> np.ndarray:
+        """The positions of the only fingerprints for which ``near`` can find anything."""
+        return np.flatnonzero(self._listed_blocks(fingerprints) != 0)
+
     def near(self, fingerprints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of a given and a stored fingerprint, by position; once per block that finds it."""
-        values = fingerprints.view(np.uint16)
-        flags = self._flags.take(values, mode="wrap").view(np.uint32) & _OWN_FLAGS
-        hits = np.flatnonzero(flags.view(np.uint8) != 0)
-        keys = values[hits].astype(np.intp) * _BLOCKS + (hits & (_BLOCKS - 1))
+        hits = np.flatnonzero(self._listed_blocks(fingerprints).view(np.uint8) != 0)
+        keys = fingerprints.view(np.uint16)[hits].astype(np.intp) * _BLOCKS + (hits & (_BLOCKS - 1))
         starts = self._offsets[keys]
         counts = self._offsets[keys + 1] - starts
         given, stored = np.repeat(hits // _BLOCKS, counts), self._entries[ranges(starts, counts)]
@@ -158,14 +165,20 @@ class _Items:
         """Each window's first word with each item in its radius; for one item, in text order."""
         for (width, counter), by_length in self._indexes.items():
             features, longest = window_hashes(words.hashes, width), max(by_length)
-            count = max(_WINDOWS_AT_ONCE, longest)
+            count, listed = max(_WINDOWS_AT_ONCE, longest), defaultdict(list)
             for first in range(0, len(features), count):
                 sums = _BitSums(features[first : first + count + longest], counter)
-                for length, (items, index) in by_length.items():
-                    windows, stored = index.near(sums.simhashes(length, count))
-                    if len(windows):
-                        starts = (first + windows).tolist()
-                        yield from dict.fromkeys(zip(starts, items[stored].tolist()))
+                for length, (_, index) in by_length.items():
+                    fingerprints = sums.simhashes(length, count)
+                    windows = index.listed(fingerprints)
+                    listed[length].append((first + windows, fingerprints[windows]))
+            for length, parts in listed.items():
+                items, index = by_length[length]
+                starts, fingerprints = map(np.concatenate, zip(*parts))
+                for first in range(0, len(starts), _WINDOWS_AT_ONCE):
+                    windows, stored = index.near(fingerprints[first : first + _WINDOWS_AT_ONCE])
+                    pairs = zip(starts[first + windows].tolist(), items[stored].tolist())
+                    yield from dict.fromkeys(pairs)
 
     def leaks(self, texts: pa.Array) -> list[list[tuple]]:
         """For each text, the best window of every item that it leaks."""

@@ -49,10 +49,11 @@ def sliced_udf(
     result_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(result_type)
 
-    def apply(*columns: pa.Array) -> pa.Array:
-        parts = (function(*(values[cut] for values in columns)) for cut in slices(columns[0]))
-        arrays = [pa.array(part, arrow_type) for part in parts]
-        return pa.chunked_array(arrays, arrow_type).combine_chunks()
+    def apply(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for batch in batches:
+            columns = batch if isinstance(batch, tuple) else (batch,)
+            for cut in slices(columns[0]):
+                yield pa.array(function(*(values[cut] for values in columns)), arrow_type)
 
     return F.arrow_udf(apply, result_type).asNondeterministic()
 

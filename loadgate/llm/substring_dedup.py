@@ -14,7 +14,7 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -37,6 +37,8 @@ _SLICE_ROWS = 1 << 16
 _SAMPLED_SHARE = 0.01
 _LEAST_HOT_COUNT = 64
 _MAX_HOT_MINIMISERS = 1 << 20
+# A prime, so that ids with any stride use the whole bitmap.
+_BITMAP_WORDS = 1_048_573
 
 
 @dataclass(frozen=True)
@@ -215,6 +217,29 @@ def _repeated_spans(
     return map_groups(parcels, "bucket", repeats, _SPAN)
 
 
+def _with_spans(documents: DataFrame, owner: Column, found: DataFrame, name: str) -> DataFrame:
+    """Add each row's spans, null if it has none, shuffling only the rows that may have any.
+
+    Those are told by a bitmap of fixed size. The fuller it gets, the more others go with them.
+    """
+    key, word, bits = (unused_name(each, documents) for each in ("owner", "word", "bits"))
+    owned = found.withColumnRenamed("owner", key).repartition(key).groupBy(key)
+    spans = snapshot(owned.agg(F.collect_set(F.struct("start", "length", "checksum")).alias(name)))
+
+    def place_of(ids: Column) -> tuple[Column, Column]:
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), ids.bitwiseAND(63).cast("int"))
+        return F.pmod(F.shiftright(ids, 6), _BITMAP_WORDS), bit
+
+    place, bit = place_of(F.col(key))
+    bitmap = spans.rows.groupBy(place.alias(word)).agg(F.bit_or(bit).alias(bits))
+    place, bit = place_of(owner)
+    marked = documents.join(F.broadcast(bitmap), place == F.col(word), "left")
+    may_have_spans = F.zeroifnull(F.col(bits).bitwiseAND(bit)) != 0
+    joined = marked.where(may_have_spans).join(spans.rows, owner == F.col(key), "left")
+    others = marked.where(~may_have_spans)
+    return joined.unionByName(others, allowMissingColumns=True).drop(key, word, bits)
+
+
 def _cut_out(text: bytes, spans: pa.ListScalar) -> tuple[int, int, str]:
     words = text.split()
     if not spans.is_valid:
@@ -255,14 +280,9 @@ def remove_repeated_passages(
     texts = documents.select(owner.alias("owner"), text.alias("text")).dropna(subset="owner")
     found = _repeated_spans(texts, window_words, minimiser_words, bucket_bytes)
 
-    key, spans = unused_name("owner", documents), unused_name("spans", documents)
-    by_owner = found.groupBy(F.col("owner").alias(key)).agg(
-        F.collect_set(F.struct("start", "length", "checksum")).alias(spans)
-    )
-
     def cut_out(texts: pa.Array, spans: pa.Array) -> list[tuple[int, int, str]]:
         return list(map(_cut_out, texts.cast(pa.large_binary()).to_pylist(), spans))
 
-    joined = documents.join(by_owner, owner == F.col(key), "left")
+    spans = unused_name("spans", documents)
     cut = sliced_udf(documents.sparkSession, cut_out, _RESULT)
-    return with_fields(joined, cut(text, spans)).drop(key, spans)
+    return with_fields(_with_spans(documents, owner, found, spans), cut(text, spans)).drop(spans)

@@ -69,6 +69,11 @@ class LinearClassifier:
         return rows.row_sums(self.weights[rows.columns] * rows.values) + self.bias
 
 
+def _dot(left: np.ndarray, right: np.ndarray) -> float:
+    """Without BLAS, whose threads cost more than they save here and make rounding vary."""
+    return np.einsum("i,i", left, right)
+
+
 def sigmoid(values: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * values)
 
@@ -96,7 +101,7 @@ def fit_linear(
         losses, slopes = loss(signs * LinearClassifier(model[:-1], model[-1]).margins(rows))
         pulls = costs * signs * slopes
         gradient = np.bincount(rows.columns, rows.per_entry(pulls) * rows.values, width)
-        value = costs @ losses + 0.5 * penalties @ model**2
+        value = _dot(costs, losses) + 0.5 * _dot(penalties, model**2)
         return value, np.append(gradient, pulls.sum()) + penalties * model
 
     model = _minimise(objective, np.zeros(width + 1))
@@ -111,7 +116,7 @@ def _minimise(
     history = []
     for _ in range(_MAX_STEPS):
         step = _quasi_newton_step(gradient, history)
-        while (trial := objective(point + step))[0] > value + _TOLERANCE * gradient @ step:
+        while (trial := objective(point + step))[0] > value + _TOLERANCE * _dot(gradient, step):
             step /= 2
         point = point + step
         if value - trial[0] <= _TOLERANCE * value:
@@ -126,13 +131,13 @@ def _quasi_newton_step(
 ) -> np.ndarray:
     """A step downhill, corrected by how the gradient changed over the remembered steps."""
     if not history:
-        return -gradient / max(np.linalg.norm(gradient), 1)
+        return -gradient / max(np.sqrt(_dot(gradient, gradient)), 1)
     direction, shares = -gradient, []
     for step, change in reversed(history):
-        shares.append(step @ direction / (step @ change))
+        shares.append(_dot(step, direction) / _dot(step, change))
         direction -= shares[-1] * change
     step, change = history[-1]
-    direction *= step @ change / (change @ change)
+    direction *= _dot(step, change) / _dot(change, change)
     for (step, change), share in zip(history, reversed(shares)):
-        direction += (share - change @ direction / (step @ change)) * step
+        direction += (share - _dot(change, direction) / _dot(step, change)) * step
     return direction

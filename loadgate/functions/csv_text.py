@@ -46,7 +46,8 @@ def last_index(names: Column, name: Column | str) -> Column:
 
 def cell_named(header: Column, cells: Column, name: Column | str) -> Column:
     """The cell under the last such name; null if the header or the record lacks it."""
-    return F.get(cells, last_index(header, name))
+    from_end = F.nullif(F.array_position(F.reverse(header), name), F.lit(0))
+    return F.get(cells, F.size(header) - from_end.cast("int"))
 
 
 def surplus_cells(header: Column, cells: Column) -> Column:

@@ -147,7 +147,7 @@ def _contexts(lines: DataFrame, grammar: Grammar) -> Sized:
         files = blocks.groupBy("file_path")
         return snapshot(files.applyInArrow(_chain_summaries, from_arrow_schema(_CONTEXTS)))
 
-    brief = snapshot(summaries(lines.where("block_length < file_size"), _SHORT_TEXT)).rows
+    brief = summaries(lines.where("block_length < file_size"), _SHORT_TEXT)
     contexts = chained(brief)
     lacking = contexts.rows.where("lacks_text").select(*_BLOCK)
     if lacking.isEmpty():

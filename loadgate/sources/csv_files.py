@@ -6,8 +6,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadgate.functions.codegen import own_method
 from loadgate.functions.csv_text import cell_named
-from loadgate.functions.text import or_empty, or_null
 from loadgate.sources.csv_blocks import TEXT_OPTIONS, numbered_lines, parse_lines, scan_records
 from loadgate.sources.csv_grammar import Grammar
 from loadgate.sources.location import Location, timed_name
@@ -90,9 +90,12 @@ def named_cells(headers: Mapping[str, str], empty_as_null: bool = True) -> list[
 
     Of equal names the last counts, and a cell that the header or the record lacks is empty.
     """
-    empty_cell = or_null if empty_as_null else or_empty
-    header, cells = F.col("header"), F.col("cells")
-    return [empty_cell(cell_named(header, cells, name)).alias(key) for key, name in headers.items()]
+    settle_empty = F.nullif if empty_as_null else F.coalesce
+    header, cells, empty = F.col("header"), F.col("cells"), F.lit("")
+    return [
+        own_method(settle_empty(cell_named(header, cells, name), empty)).alias(key)
+        for key, name in headers.items()
+    ]
 
 
 def read_header(spark: SparkSession, path: str) -> list[str]:

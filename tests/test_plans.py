@@ -5,9 +5,11 @@ import re
 import pytest
 
 from loadgate.catalog import queries as catalog
+from loadgate.plans.movies import movie_load
 from loadgate.quality import queries as quality
 from loadgate.rejects import queries as rejects
 from loadgate.steps import queries as steps
+from tests.builders import movie_csv, write
 
 LARGEST_COMPILED_METHOD = 8_000
 
@@ -49,6 +51,12 @@ def test_generated_methods_are_small_enough_to_be_compiled(explain, query):
     assert max(map(int, sizes)) < LARGEST_COMPILED_METHOD
 
 
+def test_finding_cells_by_name_keeps_generated_methods_small(explain, tmp_path):
+    path = write(tmp_path / "movies.csv", movie_csv({}))
+    plan = explain(lambda spark, _: movie_load(spark, path).judged.clean(), "codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan))) < LARGEST_COMPILED_METHOD
+
+
 @pytest.mark.parametrize("query", [catalog.top_films_per_year, rejects.reject_review_sample])
 def test_top_rows_are_cut_before_the_shuffle(explain, query):
     assert re.search(r"WindowGroupLimit .* Partial", explain(query, "simple"))

@@ -29,8 +29,8 @@ from loadgate.llm.words import joined_bytes
 from loadgate.sources.location import Location
 
 _END_OF_TEXT = chr(MARKS[0])
-_REMEMBERED_PIECES = 600_000
-_REMEMBERED_PAIRS = 600_000
+_REMEMBERED_PIECES = 300_000
+_REMEMBERED_PAIRS = 300_000
 _BYTE = -1
 
 

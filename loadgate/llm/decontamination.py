@@ -12,6 +12,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property, reduce
 from math import ceil
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,8 @@ _BLOCKS, _BLOCK_VALUES = 4, 1 << 16
 # Picks from the four bytes looked up for a fingerprint the flag of each byte's own block.
 _OWN_FLAGS = np.array([1 << block for block in range(_BLOCKS)], np.uint8).view(np.uint32)
 _WINDOWS_AT_ONCE = 6144
+# Two features that vote against each other in every bit, so a run of both leaves a SimHash alone.
+_FILLERS = np.array([0x5555_5555_5555_5555, 0xAAAA_AAAA_AAAA_AAAA], np.uint64)
 
 
 @dataclass(frozen=True)
@@ -132,6 +135,41 @@ def shingle_similarity(left: list[bytes], right: list[bytes], shingle_words: int
     return shared / (ours.total() + theirs.total() - shared)
 
 
+@dataclass(frozen=True)
+class _Layout:
+    """Texts laid end to end, each between two margins of its own into which windows may reach.
+
+    An item that the start or the end of a text cuts short is then still met by a window, and no
+    fingerprint in use depends on the neighbouring texts.
+    """
+
+    words: Words
+    margins: np.ndarray
+    firsts: np.ndarray
+
+    @classmethod
+    def of(cls, words: Words, margin: int) -> Self:
+        margins = np.minimum(words.counts, margin)
+        return cls(words, margins, offsets_of(words.counts + 2 * margins))
+
+    def features(self, width: int) -> np.ndarray:
+        """For every place, the hash of the ``width`` words that start there, or else a filler."""
+        laid = _FILLERS[ranges(np.zeros_like(self.margins), np.diff(self.firsts)) & 1]
+        counts = np.maximum(self.words.counts - width + 1, 0)
+        hashes = window_hashes(self.words.hashes, width)[ranges(self.words.firsts[:-1], counts)]
+        laid[ranges(self.firsts[:-1] + self.margins, counts)] = hashes
+        return laid
+
+    def window(self, place: int, size: int) -> tuple[int, range]:
+        """A window's text and the words of it that it covers; none if it passes the margin."""
+        text = int(np.searchsorted(self.firsts, place, "right")) - 1
+        if place + size > self.firsts[text + 1]:
+            return text, range(0)
+        start = place - self.firsts[text] - self.margins[text]
+        count = self.words.firsts[text + 1] - self.words.firsts[text]
+        return text, range(max(start, 0), min(start + size, count))
+
+
 @dataclass(frozen=True)
 class _Items:
     """One batch of the benchmark. Only its texts are sent to the tasks, which index them."""
@@ -161,10 +199,10 @@ class _Items:
             indexes[width, np.min_scalar_type(length)][length] = items, index
         return indexes
 
-    def _candidates(self, words: Words) -> Iterator[tuple[int, int]]:
-        """Each window's first word with each item in its radius; for one item, in text order."""
+    def _candidates(self, layout: _Layout) -> Iterator[tuple[int, int]]:
+        """Each window's place with each item in its radius; for one item, in text order."""
         for (width, counter), by_length in self._indexes.items():
-            features, longest = window_hashes(words.hashes, width), max(by_length)
+            features, longest = layout.features(width), max(by_length)
             count, listed = max(_WINDOWS_AT_ONCE, longest), defaultdict(list)
             for first in range(0, len(features), count):
                 sums = _BitSums(features[first : first + count + longest], counter)
@@ -184,22 +222,24 @@ class _Items:
         """For each text, the best window of every item that it leaks."""
         folded = fold(texts)
         words, sizes = Words.of(folded), self._words.counts
-        best: dict[int, dict[int, tuple[float, int]]] = defaultdict(dict)
-        for start, item in self._candidates(words):
-            text, stop = int(words.text_of(start)), start + sizes[item]
-            to_beat, _ = best[text].get(item, (0.0, 0))
-            if stop <= words.firsts[text + 1] and to_beat < 1:
+        layout = _Layout.of(words, ceil(sizes.max(initial=0) * (1 - self.search.min_similarity)))
+        best: dict[int, dict[int, tuple[float, range]]] = defaultdict(dict)
+        for place, item in self._candidates(layout):
+            text, covered = layout.window(place, sizes[item])
+            to_beat, _ = best[text].get(item, (0.0, None))
+            if covered and to_beat < 1:
                 item_words = self._words.between(*self._words.firsts[item : item + 2])
-                window = words.between(start, stop)
+                first = words.firsts[text]
+                window = words.between(first + covered.start, first + covered.stop)
                 similarity = shingle_similarity(window, item_words, self.search.shingle_words)
                 if similarity > to_beat and similarity >= self.search.min_similarity:
-                    best[text][item] = similarity, start - words.firsts[text]
+                    best[text][item] = similarity, covered
 
         def described(text: int) -> list[tuple]:
             spans = word_spans(folded[text].as_py()) if best[text] else []
             return [
-                (self.ids[item], similarity, spans[start][0], spans[start + sizes[item] - 1][1])
-                for item, (similarity, start) in best[text].items()
+                (self.ids[item], similarity, spans[covered[0]][0], spans[covered[-1]][1])
+                for item, (similarity, covered) in best[text].items()
             ]
 
         return [described(text) for text in range(len(texts))]
@@ -238,9 +278,10 @@ def find_leaks(
     punctuation and spacing are ignored. A verbatim copy is always found; an edited one is missed
     if its fingerprint has left the radius. Documents are not shuffled.
 
-    A document with fewer words than an item has no window for it, so null and empty texts leak
-    nothing. Items without words are ignored, repeated items count once, and an item shorter than
-    a shingle must match whole. Repeated documents each get their rows; ids may be null.
+    Windows may hang over the ends of a document, so an item that is cut short there is judged by
+    what is left of it. Null and empty texts leak nothing. Items without words are ignored, repeated
+    items count once, and an item shorter than a shingle must match whole. Repeated documents each
+    get their rows; ids may be null.
     """
     batches = _leak_columns(benchmark, text_or_empty(text_column), search)
     found = (documents.select(column(id_column), F.inline(leaks)) for leaks in batches)

@@ -99,7 +99,3 @@ class Words:
 
     def between(self, start: int, stop: int) -> list[bytes]:
         return self.data[self.offsets[start] : self.offsets[stop]].tobytes().split()
-
-    def text_of(self, words: np.ndarray) -> np.ndarray:
-        """The text that each of the given words belongs to."""
-        return np.searchsorted(self.firsts, words, "right") - 1

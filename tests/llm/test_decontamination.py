@@ -61,6 +61,37 @@ def test_planted_items(spark, search):
     assert rows_of(drop_leaks(rows, benchmark, search)) == sorted((*row, "mine") for row in clean)
 
 
+def test_an_item_cut_short_by_an_end_of_its_document_leaks(spark):
+    exam = words(1, 60)
+    head, tail, middle = (" ".join(part) for part in (exam[:-6], exam[6:], exam[3:-3]))
+    texts = [head, tail, middle, f"{prose(2, 300)} {head}", f"{tail} {prose(3, 300)}"]
+    halves = [" ".join(exam[:30]), " ".join(exam[30:])]
+    rows = table(spark, list(enumerate(texts + halves))).coalesce(1).sortWithinPartitions("doc_id")
+    found = rows_of(find_leaks(rows, table(spark, [(1, " ".join(exam))], BENCHMARK)))
+    assert [(n, texts[n][start:end]) for n, _, _, start, end in found] == list(
+        enumerate([head, tail, middle, head, tail])
+    )
+
+
+def test_edited_items_are_found_nearly_as_by_comparing_every_window(spark):
+    items, documents, expected = [], [], set()
+    for n in range(300):
+        item = words(n, 30 + n % 50)
+        place, (dropped, added) = n % len(item), [(1, ["new"]), (1, []), (0, ["new"])][n % 3]
+        edited = item[:place] + added + item[place + dropped :]
+        text = words(1000 + n, n % 2 * 9) + edited + words(2000 + n, n // 2 % 2 * 9)
+        items.append((n, " ".join(item)))
+        documents.append((n, " ".join(text)))
+        ours, theirs = ([word.encode() for word in each] for each in (text, item))
+        stops = range(1, len(ours) + len(theirs))
+        windows = (ours[max(stop - len(theirs), 0) : stop] for stop in stops)
+        if any(shingle_similarity(window, theirs, 5) >= 0.8 for window in windows):
+            expected.add((n, n))
+    leaks = find_leaks(table(spark, documents), table(spark, items, BENCHMARK))
+    found = set(rows_of(leaks, "doc_id", "item_id"))
+    assert found <= expected and len(found) >= 0.97 * len(expected) > 150
+
+
 def test_empty_tables(spark):
     documents, benchmark = table(spark, [(1, "a b")]), table(spark, [(1, "a b")], BENCHMARK)
     assert rows_of(find_leaks(documents.limit(0), benchmark)) == []

@@ -10,18 +10,20 @@ import hashlib
 import re
 import uuid
 import zlib
-from collections.abc import Iterator
-from itertools import batched
+from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadgate.functions.text import column
-from loadgate.llm.tasks import arrow_schema, map_batches, sliced_udf
+from loadgate.llm.tasks import arrow_schema, sliced_udf
 from loadgate.operators.joins import lookup
 from loadgate.sources.location import Location
 from loadgate.sources.scratch import snapshot
+from loadgate.sources.workers import ship_library
 
 _RECORD = (
     "file string, offset long, length long, record_type string, record_id string, url string, "
@@ -33,7 +35,9 @@ _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-diges
 _BLANK_LINE = b"\r\n\r\n"
 _EMPTY_MEMBER = gzip.compress(b"", mtime=0)
 _READ_BYTES = 1 << 14
-_RECORDS_AT_ONCE = 256
+_BYTES_AT_ONCE = 2 << 20
+_RECORDS_AT_ONCE = 1024
+_ARCHIVES = "*.warc.gz"
 
 
 def _digest(payload: bytes) -> str:
@@ -162,17 +166,34 @@ def _number(text: str | None) -> int | None:
     return int(text) if text and re.fullmatch("-?[0-9]+", text) else None
 
 
-def _parse_records(data: bytes) -> Iterator[tuple]:
+def _split_records(chunks: Iterable[bytes]) -> Iterator[tuple[dict[str, str], bytes]]:
+    """The header fields and the block of each record in unpacked bytes that are cut anywhere."""
+    held, fields, size = bytearray(), None, 0
+    for chunk in chunks:
+        held += chunk
+        while True:
+            if fields is not None:
+                if len(held) < size + len(_BLANK_LINE):
+                    break
+                yield fields, bytes(held[:size])
+                del held[:size]
+                fields = None
+            while held.startswith(b"\r\n"):
+                del held[:2]
+            if (header_end := held.find(_BLANK_LINE)) < 0:
+                break
+            fields = _fields(held[:header_end])
+            if not held.startswith(b"WARC/") or not fields.get("content-length", "").isdecimal():
+                raise ValueError("a record lacks its version or its length")
+            size = int(fields["content-length"])
+            del held[: header_end + len(_BLANK_LINE)]
+    if held or fields is not None:
+        raise ValueError("it ends within a record")
+
+
+def _parse_records(chunks: Iterable[bytes]) -> Iterator[tuple]:
     """The responses and revisits among some records, as the columns from ``record_type`` on."""
-    start = 0
-    while start < len(data):
-        if not data.startswith(b"WARC/", start):
-            raise ValueError("a record does not start with its version")
-        header_end = data.index(_BLANK_LINE, start)
-        fields, block_start = _fields(data[start:header_end]), header_end + len(_BLANK_LINE)
-        block = data[block_start : block_start + int(fields["content-length"])]
-        start = block_start + len(block) + len(_BLANK_LINE)
-
+    for fields, block in _split_records(chunks):
         http_header, _, payload = block.partition(_BLANK_LINE)
         if fields["warc-type"] == "response":
             content = len(payload), _digest(payload), payload
@@ -186,31 +207,67 @@ def _parse_records(data: bytes) -> Iterator[tuple]:
         yield *map(fields.get, names), *ids, *content
 
 
-def _parse_archive(file: str, content: memoryview) -> Iterator[tuple]:
-    try:
-        for offset, length, data in _gzip_members(content):
-            for record in _parse_records(data):
-                yield file, offset, length, *record
-    except (KeyError, ValueError, zlib.error) as error:
-        raise ValueError(f"{file} is damaged: {error}") from error
+def _parse_files(pieces: DataFrame, parse: Callable[[Iterator], Iterator[tuple]]) -> DataFrame:
+    """Pass each file's ``bytes``, whose rows follow one another, to ``parse`` for its records."""
+    ship_library(pieces.sparkSession)
+    schema = arrow_schema(_RECORD)
+
+    def records(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        rows = (row for each in batches for row in zip(each["file"].to_pylist(), each["bytes"]))
+        for file, own in groupby(rows, itemgetter(0)):
+            try:
+                for record in parse(memoryview(data.as_buffer()) for _, data in own):
+                    yield file, *record
+            except (KeyError, ValueError, zlib.error) as error:
+                raise ValueError(f"{file} is damaged: {error}") from error
+
+    def in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for record in records(batches):
+            held.append(record)
+            size += len(record[-1] or b"")
+            if size >= _BYTES_AT_ONCE or len(held) == _RECORDS_AT_ONCE:
+                yield pa.record_batch(list(zip(*held)), schema=schema)
+                held, size = [], 0
+        if held:
+            yield pa.record_batch(list(zip(*held)), schema=schema)
+
+    parsed = pieces.mapInArrow(in_batches, _RECORD)
+    return parsed.withColumn("captured_at", F.col("captured_at").try_cast("timestamp"))
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
-    """One row per response or revisit in the ``.warc.gz`` files at a path, each under 2 GB.
+    """One row per response or revisit in the ``.warc.gz`` files at a path.
 
     ``file``, ``offset`` and ``length`` locate the record. ``payload_bytes`` and ``payload_digest``,
     a base32 SHA-1, describe the full payload: measured for a response, and as stated for a revisit,
     whose ``payload`` is null and whose ``refers_to`` is the ``page_id`` of its response. Fields
     that a record lacks are null. A damaged file fails the read and is named.
+
+    A task holds a file's stored bytes, which must be under 2 GB; ``stream_warc`` has no such limit.
     """
-    names = arrow_schema(_RECORD).names
 
-    def records(files: pa.RecordBatch) -> Iterator[dict]:
-        for file, content in zip(files["path"].to_pylist(), files["content"]):
-            parsed = _parse_archive(file, memoryview(content.as_buffer()))
-            for rows in batched(parsed, _RECORDS_AT_ONCE):
-                yield dict(zip(names, zip(*rows)))
+    def located(contents: Iterator[memoryview]) -> Iterator[tuple]:
+        for content in contents:
+            for offset, length, data in _gzip_members(content):
+                yield from ((offset, length, *record) for record in _parse_records([data]))
 
-    files = spark.read.load(path, "binaryFile", pathGlobFilter="*.warc.gz")
-    parsed = map_batches(files.select("path", "content"), records, _RECORD)
-    return parsed.withColumn("captured_at", F.col("captured_at").try_cast("timestamp"))
+    files = spark.read.load(path, "binaryFile", pathGlobFilter=_ARCHIVES)
+    return _parse_files(files.select("path", "content").toDF("file", "bytes"), located)
+
+
+def stream_warc(spark: SparkSession, path: str) -> DataFrame:
+    """As ``read_warc``, for files of any size, also those that are gzipped as a whole.
+
+    Spark unpacks each file as it streams through its task. That hides where a record is stored, so
+    ``offset`` and ``length`` are null.
+    """
+
+    def unlocated(pieces: Iterator[memoryview]) -> Iterator[tuple]:
+        chunks = (bytes(piece) + _BLANK_LINE for piece in pieces)
+        return ((None, None, *record) for record in _parse_records(chunks))
+
+    pieces = spark.read.text(path, lineSep=_BLANK_LINE.decode(), pathGlobFilter=_ARCHIVES)
+    file = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    named = pieces.select(file.alias("file"), F.col("value").cast("binary").alias("bytes"))
+    return _parse_files(named, unlocated)

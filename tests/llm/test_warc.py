@@ -5,6 +5,7 @@ import heapq
 import random
 from collections import Counter
 from datetime import UTC, datetime, timedelta
+from itertools import accumulate
 from pathlib import Path
 
 import pytest
@@ -15,7 +16,8 @@ from pyspark.sql import functions as F
 
 from loadgate.llm import queries
 from loadgate.llm.capture_index import capture_history, merge_order, url_key
-from loadgate.llm.warc import read_warc, write_warc
+from loadgate.llm.warc import read_warc, stream_warc, write_warc
+from loadgate.session import configured
 from tests.llm.corpus import in_order, rows_of, table
 
 PAGES = "page_id long, url string, html string"
@@ -79,6 +81,55 @@ def test_small_payloads_can_be_stored_every_time_and_damage_is_named(spark, tmp_
         read_warc(spark, str(tmp_path / "cut.warc.gz")).collect()
 
 
+def stored_record(kind, payload, missing_bytes=0):
+    """A made-up record in a gzip member that holds its bytes as they are."""
+    block = b"HTTP/1.1 200 OK\r\n\r\n" + payload
+    header = f"WARC/1.0\r\nWARC-Type: {kind}\r\nContent-Length: {len(block) + missing_bytes}"
+    return gzip.compress(b"\r\n\r\n".join([header.encode(), block, b""]), 0)
+
+
+def test_foreign_archives_are_read_whatever_their_payloads_hold(spark, tmp_path):
+    generator = random.Random(3)
+    lookalikes = [b"\r", b"\r\n", b"\r\n\r\n", b"\xff\n", stored_record("response", b"x")]
+    payloads = [b"".join(generator.choices(lookalikes, k=n * 20)) for n in range(60)]
+    members = [stored_record("warcinfo", b""), *(stored_record("response", p) for p in payloads)]
+    files = [tmp_path / "a +100%.warc.gz", tmp_path / "b.warc.gz"]
+    for file in files:
+        file.write_bytes(b"".join(members))
+    (tmp_path / "empty.warc.gz").touch()
+    small = {
+        "spark.sql.files.maxPartitionBytes": "64k",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "500",
+    }
+    with configured(spark, small):
+        found = rows_of(read_warc(spark, str(tmp_path)), "file", "offset", "length", "payload")
+        streamed = rows_of(stream_warc(spark, str(tmp_path)), "file", "payload")
+    places = list(zip(accumulate(map(len, members)), map(len, members[1:]), payloads))
+    assert found == [(f"file:{file}", *place) for file in files for place in places]
+    assert streamed == sorted((file, payload) for file, _, _, payload in found)
+
+
+def test_streaming_gives_the_same_records_also_from_a_file_gzipped_whole(spark, tmp_path):
+    pages = [(n, f"http://a.test/{n}", [None, "é\r\n", "x" * 3_000_000][n % 3]) for n in range(9)]
+    write_warc(table(spark, pages, PAGES), str(tmp_path / "own"))
+    stored = b"".join(file.read_bytes() for file in tmp_path.glob("own/*.warc.gz"))
+    (tmp_path / "whole.warc.gz").write_bytes(gzip.compress(gzip.decompress(stored)))
+
+    def records(read, name):
+        return rows_of(read(spark, str(tmp_path / name)).drop("file", "offset", "length"))
+
+    expected = records(read_warc, "own")
+    assert len(expected) == 9
+    assert records(stream_warc, "own") == records(stream_warc, "whole.warc.gz") == expected
+
+
+@pytest.mark.parametrize("read", [read_warc, stream_warc])
+def test_a_record_that_lacks_bytes_is_damage(spark, tmp_path, read):
+    (tmp_path / "short.warc.gz").write_bytes(stored_record("response", b"abc", missing_bytes=50))
+    with pytest.raises(PythonException, match="short.warc.gz is damaged"):
+        read(spark, str(tmp_path)).collect()
+
+
 def test_no_pages(spark, tmp_path):
     table(spark, [], PAGES).write.parquet(str(tmp_path / "pages.parquet"))
     assert rows_of(queries.archived_pages(spark, str(tmp_path))) == []

@@ -1,5 +1,9 @@
 """Jobs on the stream of deliveries: Parquet files of raw records that land in a folder."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -44,20 +48,22 @@ def start_ingest(runner: StreamRunner, folder: str, tables: Tables = TABLES) ->
     return runner.start(tables.staging, runner.read_parquet(folder, DELIVERY_SCHEMA), write)
 
 
-def start_dropping_resent(runner: StreamRunner, folder: str, spread: int = 16) -> StreamingQuery:
+def start_dropping_resent(runner: StreamRunner, folder: str) -> StreamingQuery:
     """Append each record to ``FIRST_SIGHTINGS`` once, however much later its copies come.
 
-    Ids are remembered in the stream's state. A first pass deals copies over ``spread`` keys, so
-    that a record resent in great numbers reaches the second pass at most that many times.
+    The stream's state holds each id once. Copies within an Arrow batch are dropped before the
+    shuffle, so a record resent in great numbers does not flood the task that knows its id.
     """
-    salt = F.pmod(F.xxhash64("_metadata.file_path", "_metadata.row_index"), F.lit(spread))
-    first_sightings = (
-        runner.read_parquet(folder, DELIVERY_SCHEMA)
-        .withColumn("salt", salt)
-        .dropDuplicates(["record_id", "salt"])
-        .drop("salt")
-        .dropDuplicates(["record_id"])
-    )
+
+    # Nested, so that it is sent whole and the stream's workers need not import the library.
+    def one_of_each_id(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch["record_id"]
+            yield batch.take(pc.index_in(ids.unique(), ids))
+
+    landed = runner.read_parquet(folder, DELIVERY_SCHEMA)
+    thinned = landed.mapInArrow(one_of_each_id, landed.schema)
+    first_sightings = thinned.dropDuplicates(["record_id"])
 
     def write(change: Change, batch: DataFrame) -> Written:
         return change.append(FIRST_SIGHTINGS, batch)

@@ -66,6 +66,16 @@ def test_resent_records_are_dropped_also_after_a_crash(spark, runner, land, cras
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
+def test_a_flood_of_copies_is_thinned_before_a_state_of_one_row_per_id(spark, runner, land):
+    copies = deliveries(spark, {}, {}, {}).selectExpr("*", "explode(sequence(1, 2000)) AS copy")
+    stream = delivery_jobs.start_dropping_resent(runner, land(copies.drop("copy")))
+    stream.awaitTermination()
+
+    (state,) = stream.lastProgress.stateOperators
+    assert values(runner.warehouse.read(delivery_jobs.FIRST_SIGHTINGS), "record_id") == [1, 2, 3]
+    assert state.numRowsTotal == 3 and state.customMetrics["numDroppedDuplicateRows"] < 100
+
+
 def test_a_late_row_counts_in_its_own_hour(spark, runner, land):
     bad = {"captured_at": at(minutes=59), "title": ""}
     late, undated = {"captured_at": START}, {"captured_at": None}

@@ -4,7 +4,7 @@ A rule has ``rule_id``, ``spec_name``, ``field_name``, ``value_type``, ``is_requ
 inclusive ``lower_bound`` and ``upper_bound``. Cells are read strictly.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadgate.datasets import movies
@@ -12,7 +12,9 @@ from loadgate.functions.numbers import strict_integer, strict_number
 from loadgate.functions.text import is_blank
 from loadgate.operators.joins import lookup
 from loadgate.operators.validation import keep
-from loadgate.sources.scratch import measure
+from loadgate.sources.scratch import measure, snapshot
+
+_SETS_PER_MASK = 64
 
 
 def _fault() -> Column:
@@ -56,18 +58,36 @@ def failed_cells(deliveries: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def change_impact(deliveries: DataFrame, rules: DataFrame) -> DataFrame:
-    """Per rule set and feed, the distinct records by today's strict verdict and the set's."""
+    """Per rule set and feed, the distinct records by today's strict verdict and the set's.
+
+    Each set has a bit in a mask. A record's faults are folded into that mask before the shuffle,
+    so one row carries its verdicts under 64 sets.
+    """
+    number = F.dense_rank().over(Window.orderBy("spec_name")) - 1
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), number % _SETS_PER_MASK)
+    places = {"mask_no": F.floor(number / _SETS_PER_MASK), "bit": bit}
+    placed = snapshot(rules.withColumns(places))
+
     today = movies.judge(deliveries)
     records = today.rows.withColumn("was_accepted", today.is_valid)
-    verdicts = (
-        _apply_rules(records, rules, "record_id", "feed", "was_accepted")
-        .groupBy("spec_name", "feed", "record_id", "was_accepted")
-        .agg(F.bool_and(F.col("fault").isNull()).alias("is_accepted"))
+    kind = ["mask_no", "feed", "was_accepted"]
+    outcomes = (
+        _apply_rules(records, placed.rows, "record_id", "feed", "was_accepted")
+        .groupBy(*kind, "record_id")
+        .agg(F.bit_or(F.when(F.col("fault").isNull(), 0).otherwise(F.col("bit"))).alias("failed"))
+        .groupBy(*kind, "failed")
+        .count()
     )
-    was, now = F.col("was_accepted"), F.col("is_accepted")
-    return verdicts.groupBy("spec_name", "feed").agg(
-        F.count_if(was & now).alias("still_accepted"),
-        F.count_if(~was & now).alias("newly_accepted"),
-        F.count_if(was & ~now).alias("newly_rejected"),
-        F.count_if(~was & ~now).alias("still_rejected"),
+    sets = placed.bounding(placed.rows.select("spec_name", *places).distinct())
+
+    def records_with(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("count")).otherwise(0))
+
+    was, now = F.col("was_accepted"), F.col("failed").bitwiseAND(F.col("bit")) == 0
+    by_set = lookup(outcomes, sets, ["mask_no"]).groupBy("spec_name", "feed")
+    return by_set.agg(
+        records_with(was & now).alias("still_accepted"),
+        records_with(~was & now).alias("newly_accepted"),
+        records_with(was & ~now).alias("newly_rejected"),
+        records_with(~was & ~now).alias("still_rejected"),
     )

@@ -11,6 +11,7 @@ import pytest
 
 from loadgate.catalog import queries as catalog
 from loadgate.quality import queries as quality
+from loadgate.quality.rule_tables import change_impact
 from loadgate.rejects import queries as rejects
 from tests.builders import START, at, deliveries, frame, payload, staged, stored_rejects, tuples
 
@@ -233,11 +234,18 @@ def test_rule_tables(spark, run, landed):
         (5, 2, "x", "not_number"),
     ]
     assert [row[2:] for row in failures if row[1] == 4] == [(None, "missing")] * 5
-    assert run(quality.rule_change_impact) == [
+    impact = [
         ("broken", "north", 0, 0, 2, 3),
         ("loose", "north", 2, 3, 0, 0),
         ("tight", "north", 1, 1, 1, 2),
     ]
+    assert run(quality.rule_change_impact) == impact
+
+    many = [(n, f"{name} {copy}", *rest) for copy in range(50) for n, name, *rest in rules]
+    found = change_impact(records.union(records), frame(spark, RULES, many)).collect()
+    expected = [(f"{name} {copy}", *counts) for copy in range(50) for name, *counts in impact]
+    assert sorted(map(tuple, found)) == sorted(expected)
+    assert change_impact(records, table.limit(0)).isEmpty()
 
 
 def test_profile_disagreements(run, landed):

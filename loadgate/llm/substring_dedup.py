@@ -5,10 +5,15 @@ to a bucket by its minimiser, the short phrase in it with the least hash. Equal
 minimisers and so meet in one bucket, while neighbouring windows mostly share theirs and travel as
 one string, a super-k-mer, which moves the corpus about three times. Each bucket sorts its windows
 and compares their words, so the result is exact.
+
+Two things would overfill a bucket, and a sample finds both. The windows of a very common minimiser
+are spread by their own hash. The copies of a very common window cannot be spread, so the first
+sampled document that has it serves as a witness: later copies are settled without travelling.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from hashlib import sha256
 from typing import Self
 
 import numpy as np
@@ -30,6 +35,7 @@ from loadgate.sources.scratch import snapshot
 _SPAN = "owner long, start long, length long, checksum long"
 # Either a span, or all super-k-mers that one slice of the input has for one bucket.
 _PARCEL = f"bucket long, {_SPAN}, places binary, words binary"
+_SIGHTING = "hash long, digest binary, owner long, copies long"
 _RESULT = "n_words long, n_removed long, kept_text string"
 
 _SLICE_BYTES = 4 << 20
@@ -37,6 +43,7 @@ _SLICE_ROWS = 1 << 16
 _SAMPLED_SHARE = 0.01
 _LEAST_HOT_COUNT = 64
 _MAX_HOT_MINIMISERS = 1 << 20
+_MAX_WITNESSES = 1 << 19
 # A prime, so that ids with any stride use the whole bitmap.
 _BITMAP_WORDS = 1_048_573
 
@@ -68,6 +75,16 @@ class _Windows:
         """Where in their own texts the given windows start."""
         return self.starts[windows] - self.words.firsts[self.texts[windows]]
 
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of each window that is the same in every task."""
+        return window_hashes(self.words.hashes, self.size)[self.starts]
+
+    def digests(self) -> np.ndarray:
+        """The SHA-256 of each window's words."""
+        data, offsets = memoryview(self.words.data), self.words.offsets
+        bounds = zip(offsets[self.starts].tolist(), offsets[self.starts + self.size].tolist())
+        return np.array([sha256(data[start:stop]).digest() for start, stop in bounds], object)
+
     def seen_earlier(self, text_owners: np.ndarray) -> np.ndarray:
         """Whether each window's words are also those of a window with a smaller owner.
 
@@ -109,6 +126,23 @@ def _checksum(words: bytes | memoryview) -> int:
     return xxh3_64_intdigest(words) >> 1
 
 
+@dataclass(frozen=True)
+class _Witnesses:
+    """Very common windows in order of their hash, each with its digest and one of its owners."""
+
+    hashes: np.ndarray
+    digests: np.ndarray
+    owners: np.ndarray
+
+    def precede(self, windows: _Windows, text_owners: np.ndarray) -> np.ndarray:
+        """Whether each window is known to have a smaller owner too."""
+        hashes = windows.hashes().view(np.int64)
+        found = np.searchsorted(self.hashes[:-1], hashes)
+        later = (self.hashes[found] == hashes) & (self.owners[found] < text_owners[windows.texts])
+        later[later] = windows.where(later).digests() == self.digests[found[later]]
+        return later
+
+
 @dataclass(frozen=True)
 class _Partitioner:
     """Sends equal windows to one bucket, wherever they occur."""
@@ -118,6 +152,7 @@ class _Partitioner:
     buckets: int
     hot_minimisers: np.ndarray
     packer: TextPacker
+    witnesses: _Witnesses | None = None
 
     def _slices(self, batch: pa.RecordBatch) -> Iterator[tuple[_Windows, np.ndarray]]:
         """Rows that repeat the one before them are left out; its spans serve them too."""
@@ -140,10 +175,27 @@ class _Partitioner:
             minimisers, counts = np.unique(self._minimisers(windows), return_counts=True)
             yield {"minimiser": minimisers.view(np.int64), "windows": counts}
 
+    def sight_hot_windows(self, batch: pa.RecordBatch) -> Iterator[dict]:
+        """Per slice and window of a hot minimiser, its least owner and its number of copies."""
+        for windows, owners in self._slices(batch):
+            hot = windows.where(np.isin(self._minimisers(windows), self.hot_minimisers))
+            hashes = hot.hashes().view(np.int64)
+            order = np.lexsort((owners[hot.texts], hashes))
+            firsts, copies = runs(hashes[order])
+            earliest = hot.where(order[firsts])
+            yield {
+                "hash": hashes[order[firsts]],
+                "digest": earliest.digests(),
+                "owner": owners[earliest.texts],
+                "copies": copies,
+            }
+
     def parcels(self, batch: pa.RecordBatch) -> Iterator[dict]:
         """Settle the repeats within each slice, so that only its first copy of a window travels."""
         for windows, owners in self._slices(batch):
             seen = windows.seen_earlier(owners)
+            if self.witnesses:
+                seen[~seen] = self.witnesses.precede(windows.where(~seen), owners)
             settled = windows.where(seen).spans(owners, np.zeros_like(owners))
             yield {"bucket": self._bucket_of(settled["owner"] + settled["checksum"]), **settled}
             yield self._super_kmers(windows.where(~seen), owners)
@@ -152,7 +204,7 @@ class _Partitioner:
         keys = self._minimisers(windows)
         firsts, counts = runs(keys)
         is_hot = np.repeat(np.isin(keys[firsts], self.hot_minimisers), counts)
-        keys[is_hot] = window_hashes(windows.words.hashes, windows.size)[windows.starts[is_hot]]
+        keys[is_hot] = windows.where(is_hot).hashes()
 
         firsts, lengths = windows.stretches(keys)
         buckets = self._bucket_of(keys[firsts])
@@ -196,6 +248,28 @@ def _hot_minimisers(sample: DataFrame, partitioner: _Partitioner) -> np.ndarray:
     return hottest["minimiser"].to_numpy().view(np.uint64)
 
 
+def _witnesses(sample: DataFrame, partitioner: _Partitioner) -> _Witnesses | None:
+    """The commonest windows of the hot minimisers, each with its least owner in a sample.
+
+    However many documents have such a window, only about as many precede that owner as one sampled
+    document stands for. Those still meet in the window's bucket, as do all copies of other windows.
+    """
+    if not len(partitioner.hot_minimisers):
+        return None
+    commonest = (
+        map_batches(sample, partitioner.sight_hot_windows, _SIGHTING)
+        .groupBy("hash", "digest")
+        .agg(F.min("owner").alias("owner"), F.sum("copies").alias("copies"))
+        .where(F.col("copies") >= _LEAST_HOT_COUNT)
+        .orderBy(F.desc("copies"))
+        .limit(_MAX_WITNESSES)
+        .toArrow()
+        .sort_by("hash")
+    )
+    columns = (commonest[name].to_numpy() for name in ("hash", "digest", "owner"))
+    return _Witnesses(*columns) if commonest.num_rows else None
+
+
 def _repeated_spans(
     texts: DataFrame, window_words: int, minimiser_words: int, bucket_bytes: int
 ) -> DataFrame:
@@ -206,7 +280,7 @@ def _repeated_spans(
     packer = TextPacker.fitted_to(sample)
     plain = _Partitioner(window_words, minimiser_words, buckets, np.empty(0, np.uint64), packer)
     salted = replace(plain, hot_minimisers=_hot_minimisers(sample, plain))
-    shared = spark.sparkContext.broadcast(salted)
+    shared = spark.sparkContext.broadcast(replace(salted, witnesses=_witnesses(sample, salted)))
 
     def repeats(parcels: pa.Table) -> pa.Table:
         return _repeats_in_bucket(parcels, window_words, shared.value.packer)

@@ -1,4 +1,5 @@
 import random
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -84,6 +85,34 @@ def test_hot_minimisers_are_spread_without_changing_the_result(spark, monkeypatc
     assert_exact(spark, documents)
 
 
+def test_copies_of_a_hot_window_after_its_witness_do_not_travel(spark, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "_SAMPLED_SHARE", 0.5)
+    documents = [(n, prose(-1, 30)) for n in range(300)]
+    sample = table(spark, documents[10:]).toDF("owner", "text")
+    plain = substring_dedup._Partitioner(13, 4, 64, np.empty(0, np.uint64), TextPacker())
+    salted = replace(plain, hot_minimisers=substring_dedup._hot_minimisers(sample, plain))
+    informed = replace(salted, witnesses=substring_dedup._witnesses(sample, salted))
+
+    def travels(partitioner, owner, text):
+        _, parcels = partitioner.parcels(pa.record_batch({"owner": [owner], "text": [text]}))
+        return len(parcels["bucket"]) > 0
+
+    assert all(travels(salted, *row) for row in documents)
+    assert [row[0] for row in documents if travels(informed, *row)] == list(range(11))
+    assert not travels(informed, 300, "too short")
+    assert_exact(spark, [(n, f"{prose(n % 280, 14)} {text}") for n, text in documents] + [(-1, "")])
+
+
+def test_a_witness_settles_only_windows_with_its_own_words():
+    windows = substring_dedup._Windows.of(Words.of(pa.array(["a b", "c d"])), 2)
+    order = np.argsort(windows.hashes().view(np.int64))
+    first_digest_twice = windows.digests()[[0, 0]]
+    witnesses = substring_dedup._Witnesses(
+        windows.hashes().view(np.int64)[order], first_digest_twice, np.zeros(2, np.int64)
+    )
+    assert witnesses.precede(windows, np.array([1, 2])).tolist() == [True, False]
+
+
 @pytest.mark.parametrize("example", ["a" * 40_000, prose(1, 7000)], ids=["flat", "prose"])
 def test_any_text_survives_packing_whatever_the_dictionary(spark, example):
     packer = TextPacker.fitted_to(table(spark, [(1, example)]))

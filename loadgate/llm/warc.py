@@ -11,7 +11,8 @@ import re
 import uuid
 import zlib
 from collections.abc import Callable, Iterable, Iterator
-from itertools import groupby
+from concurrent.futures import ThreadPoolExecutor
+from itertools import batched, groupby
 from operator import itemgetter
 
 import pyarrow as pa
@@ -37,6 +38,7 @@ _EMPTY_MEMBER = gzip.compress(b"", mtime=0)
 _READ_BYTES = 1 << 14
 _BYTES_AT_ONCE = 2 << 20
 _RECORDS_AT_ONCE = 1024
+_RENAMES_AT_ONCE = 32
 _ARCHIVES = "*.warc.gz"
 
 
@@ -92,6 +94,18 @@ def _members_less_last_byte(*columns: pa.Array) -> list[bytes]:
     return [(member + _EMPTY_MEMBER if member[-1] else member)[:-1] for member in members]
 
 
+def _name_as_archives(folder: Location) -> None:
+    """Give the text writer's files their true extension; a remote store is slow to answer each."""
+
+    def rename(name: str) -> None:
+        (folder / name).rename_to(folder / f"{name.removesuffix('.txt')}.warc.gz")
+
+    written = [name for name in folder.names() if re.fullmatch(r"part-.*\.txt", name)]
+    with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+        for names in batched(written, _RENAMES_AT_ONCE):
+            list(pool.map(rename, names))
+
+
 def write_warc(
     pages: DataFrame,
     path: str,
@@ -137,10 +151,7 @@ def write_warc(
     lookup(captures, snapshot(originals), ["content"], "left").select(
         member("payload", "capture", revisited).cast("string")
     ).write.option("maxRecordsPerFile", records_per_file).text(path, "none", lineSep="\0")
-
-    folder = Location(spark, path)
-    for name in [name for name in folder.names() if re.fullmatch(r"part-.*\.txt", name)]:
-        (folder / name).rename_to(folder / f"{name.removesuffix('.txt')}.warc.gz")
+    _name_as_archives(Location(spark, path))
 
 
 def _gzip_members(content: memoryview) -> Iterator[tuple[int, int, bytes]]:
@@ -194,7 +205,9 @@ def _split_records(chunks: Iterable[bytes]) -> Iterator[tuple[dict[str, str], by
 def _parse_records(chunks: Iterable[bytes]) -> Iterator[tuple]:
     """The responses and revisits among some records, as the columns from ``record_type`` on."""
     for fields, block in _split_records(chunks):
-        http_header, _, payload = block.partition(_BLANK_LINE)
+        http_header, payload = b"", block
+        if block.startswith(b"HTTP/"):
+            http_header, _, payload = block.partition(_BLANK_LINE)
         if fields["warc-type"] == "response":
             content = len(payload), _digest(payload), payload
         elif fields["warc-type"] == "revisit":
@@ -242,7 +255,8 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     ``file``, ``offset`` and ``length`` locate the record. ``payload_bytes`` and ``payload_digest``,
     a base32 SHA-1, describe the full payload: measured for a response, and as stated for a revisit,
     whose ``payload`` is null and whose ``refers_to`` is the ``page_id`` of its response. Fields
-    that a record lacks are null. A damaged file fails the read and is named.
+    that a record lacks are null. A response that is not HTTP, such as a crawler's DNS lookup, is
+    payload as a whole. A damaged file fails the read and is named.
 
     A task holds a file's stored bytes, which must be under 2 GB; ``stream_warc`` has no such limit.
     """

@@ -168,3 +168,12 @@ def test_history_of_a_hot_url_is_numbered_across_ranges(spark, many_partitions):
         seen[key] += 1
         expected.append((position, key, seen[key], name, 1))
     assert rows_of(history, "position", "url_key", "capture_no", "record_id", "key") == expected
+
+
+def test_a_response_that_is_not_http_is_payload_as_a_whole(spark, tmp_path):
+    # A made-up DNS lookup, as crawlers record one before they fetch from a host.
+    answer = b"20240101000000\nexample.com. 300 IN A 192.0.2.1\n"
+    header = b"WARC/1.0\r\nWARC-Type: response\r\nContent-Length: %d\r\n\r\n" % len(answer)
+    (tmp_path / "lookup.warc.gz").write_bytes(gzip.compress(header + answer + b"\r\n\r\n"))
+    found = read_warc(spark, str(tmp_path))
+    assert rows_of(found, "payload_bytes", "payload") == [(len(answer), answer)]

@@ -7,7 +7,7 @@ inequality a vector is no nearer to a query than their distances to the pivot di
 expands outwards from the query's own distance and stops where that bound exceeds its k-th best.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 from math import isqrt, sqrt
@@ -77,8 +77,10 @@ class _Sphere:
     def _norms(queries: np.ndarray) -> np.ndarray:
         return np.linalg.norm(queries, axis=1).clip(min=1)
 
-    def keys(self, points: np.ndarray) -> pa.StructArray:
+    def keys(self, points: np.ndarray, excluded: Sequence[int] = ()) -> pa.StructArray:
+        """Each point's nearest pivot that is not ``excluded``, and the distance to it."""
         distances = _distances(points, self.pivots)
+        distances[:, list(excluded)] = np.inf
         nearest = [distances.argmin(axis=1), distances.min(axis=1)]
         return pa.StructArray.from_arrays(nearest, ["pivot", "distance"])
 
@@ -109,6 +111,11 @@ class PivotIndex:
     entries: DataFrame
     annuli: Sized
 
+    def empty_pivots(self) -> list[int]:
+        """The pivots that are nearest to no vector, and so have no annulus."""
+        owners = {pivot for (pivot,) in self.annuli.rows.select("pivot").distinct().collect()}
+        return [pivot for pivot in range(len(self.sphere.pivots)) if pivot not in owners]
+
 
 def quantize(vector: Column, scale: int) -> Column:
     """``floor(scale * x)`` for each component; null for one that is not finite or is too large."""
@@ -282,9 +289,9 @@ def top_k(
 ) -> DataFrame:
     """Each query's ``k`` highest inner products: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
-    A query first searches the annulus it falls into. The k-th score found there gives it a radius,
-    and it is then sent only to the annuli within that. It travels in a block of about
-    ``block_queries`` queries at most; neither queries nor vectors are broadcast.
+    A query first searches the closest annulus of the nearest pivot that has any. The k-th score
+    found there gives it a radius, and it is then sent only to the annuli within that. It travels in
+    a block of about ``block_queries`` queries at most; neither queries nor vectors are broadcast.
 
     Vectors with the query's own id are no candidates. Ties go to the smaller id, and a query with
     fewer than ``k`` candidates gets them all. Repeated rows each count, as vectors and as queries.
@@ -292,10 +299,10 @@ def top_k(
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    sphere = index.sphere
+    sphere, empty = index.sphere, index.empty_pivots()
     key = sliced_udf(
         queries.sparkSession,
-        lambda vectors: sphere.keys(sphere.query_points(sphere.matrix(vectors))),
+        lambda vectors: sphere.keys(sphere.query_points(sphere.matrix(vectors)), empty),
         "pivot long, distance double",
     )
     keyed = with_fields(_usable(queries, id_column, vector_column), key("vector"))

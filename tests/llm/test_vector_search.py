@@ -44,6 +44,24 @@ def test_bounds_skip_most_annuli_and_lose_nothing(spark, monkeypatch, nothing_fi
     assert sum(visits) < len(asked) * index.annuli.count / 2
 
 
+def test_a_query_nearest_to_an_empty_pivot_is_answered(spark, monkeypatch):
+    centres = np.repeat([[1000, 0], [-100, 0]], 150, axis=0)
+    points = centres + np.random.default_rng(2).integers(-9, 10, centres.shape)
+    vectors = list(enumerate(points.tolist()))
+    asked, fit = vectors[::30], vector_search._kmeans
+    # The short vectors lie next to this pivot as queries, but far from it in the index.
+    monkeypatch.setattr(
+        vector_search, "_kmeans", lambda rows, count: np.vstack([[-1, 0, 0], fit(rows, count - 1)])
+    )
+
+    index = build_index(table(spark, vectors, VECTORS))
+    found = rows_of(top_k(index, table(spark, asked, VECTORS), 5))
+
+    assert index.entries.where(F.col("pivot") == 0).isEmpty()
+    assert len(found) == 5 * len(asked)
+    assert found == brute_force(vectors, asked, 5)
+
+
 def test_odd_vectors(spark):
     big = 3_000_000_001
     usable = [(1, [big, 1]), (2, [big, 2]), (2, [big, 2]), (3, [0, 0]), (4, []), (5, [-7, 0, 9])]

@@ -28,6 +28,11 @@ def literal_glob(path: str) -> str:
     return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
 
 
+def is_data_name(name: str) -> bool:
+    """Whether a file or folder of this name may hold data; see ``Location.files``."""
+    return not re.fullmatch(r"\..*|_[^.]*", name)
+
+
 class Location:
     """A path on the Hadoop file system that its scheme names, or on the cluster's default."""
 
@@ -68,6 +73,10 @@ class Location:
         elif not self._path.isRoot():
             self.parent.check_can_be_folder()
 
+    def matches(self) -> Iterator[str]:
+        """The paths of the files and folders that this path matches as a glob."""
+        return (match.getPath().toString() for match in self._fs.globStatus(self._path) or ())
+
     def files(self) -> Iterator[FileEntry]:
         """The files at or below this path, itself a glob, one at a time and empty ones included.
 
@@ -85,7 +94,7 @@ class Location:
         for entry in self._entries(status.getPath()):
             below = entry.getPath().toString()
             name = below.rpartition("/")[2]
-            if not re.fullmatch(r"\..*|_[^.]*", name):
+            if is_data_name(name):
                 yield from self._files_at(entry, below, is_hidden or name.startswith("_"))
 
     def first_file_pattern(self) -> str | None:

@@ -1,27 +1,21 @@
 """Uploaded files, each read on its own terms, from a folder or from a table that stores them."""
 
-from collections.abc import Iterable, Iterator, Mapping
-from itertools import batched
+from collections.abc import Mapping
 from typing import Protocol
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from loadgate.functions import csv_text, json_text
 from loadgate.operators.joins import lookup
 from loadgate.sources.csv_files import data_records, named_cells, read_records, source_path
 from loadgate.sources.csv_grammar import Grammar
-from loadgate.sources.location import FileEntry, Location
+from loadgate.sources.listing import list_files
+from loadgate.sources.location import Location
 from loadgate.sources.scratch import Sized, measure, scratch_path
 
 _FILE = ["file_id", "source_file", "arrived_at"]
 _RECORD = [*_FILE, "header", "record_no", "cells"]
-_LISTING = pa.schema(
-    {"source_file": pa.string(), "millis": pa.int64(), "size": pa.int64(), "read_from": pa.string()}
-)
-_LISTED_AT_ONCE = 50_000
 
 
 class Uploads(Protocol):
@@ -85,7 +79,7 @@ class UploadFolder:
     """All files below a folder, as listed when this is made; CSV files may have any size.
 
     Spark's readers overlook empty files and those named with a leading underscore. So the folder
-    is listed here, piece by piece into a table, and files of the second kind are read from a copy
+    is listed into a table by ``list_files``, and files of the second kind are read from a copy
     in scratch space. ``file_id`` may be an expression on ``source_file``; by default a file gets a
     new id whenever it is uploaded anew.
     """
@@ -95,27 +89,11 @@ class UploadFolder:
         self._copies = Location(spark, scratch_path(spark, "hidden-files"))
         if file_id is None:
             file_id = F.xxhash64("source_file", "arrived_at", "size")
-        listed = self._stored(self._readable(Location(spark, path).files()))
+        listed = list_files(spark, path, self._copies)
         timed = listed.withColumn("arrived_at", F.timestamp_millis("millis"))
         self._listing = measure(timed.withColumn("file_id", file_id))
         self.files = self._listing.rows.select(*_FILE)
 
-    def _readable(self, files: Iterable[FileEntry]) -> Iterator[tuple]:
-        for number, file in enumerate(files):
-            read_from = file.path
-            if file.is_hidden:
-                read_from = self._copies / f"{number}.{file.path.rpartition('.')[2]}"
-                Location(self._spark, file.path).copy_to(read_from)
-            yield file.path, file.modified_millis, file.size, str(read_from)
-
-    def _stored(self, entries: Iterable[tuple]) -> DataFrame:
-        table = Location(self._spark, scratch_path(self._spark, "listing"))
-        table.make_folder()
-        for some in batched(entries, _LISTED_AT_ONCE):
-            columns = pa.table(list(zip(*some)), _LISTING)
-            self._spark.createDataFrame(columns).coalesce(1).write.parquet(str(table), "append")
-        return self._spark.read.schema(from_arrow_schema(_LISTING)).parquet(str(table))
-
     def _paths(self) -> list[str]:
         return [self._path, *([str(self._copies)] if self._copies.exists() else [])]
 

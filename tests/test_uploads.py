@@ -10,6 +10,7 @@ from loadgate.catalog.films import remove_copies
 from loadgate.datasets.movies import COLUMNS, HEADERS, STRICT_MOVIES
 from loadgate.plans import uploads as plans
 from loadgate.quality.headers import compare_headers
+from loadgate.sources.location import Location
 from loadgate.sources.uploads import UploadFolder, UploadTable, scan_csv_uploads
 from tests.builders import movie_csv, tuples, uploads, values, write
 
@@ -36,6 +37,52 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path, kept_in):
     assert values(scan_csv_uploads(files, headers, empty_as_null=False), "year") == [""] * 3 + ["2"]
 
 
+@pytest.fixture
+def nested_uploads(tmp_path):
+    """The text of each upload below ``in``, where files that are no data lie too."""
+    texts = {"a.csv": "a", "_a.csv": "b", "é %20/x/_a.csv": "c", "_old.d/e": "d", "x/empty": ""}
+    for name, text in (texts | dict.fromkeys(["_SUCCESS", "x/.a", "_tmp/a.csv"], "-")).items():
+        write(tmp_path / "in" / name, text)
+    (tmp_path / "in/dangling").symlink_to(tmp_path / "nowhere")
+    return texts
+
+
+def texts_by_name(folder):
+    rows = folder.texts("text").collect()
+    assert len(rows) == folder.files.count()
+    return sorted((row.source_file.rpartition("/in/")[2], row.text) for row in rows)
+
+
+def test_tasks_list_and_copy_a_mounted_folder(spark, tmp_path, nested_uploads, monkeypatch):
+    path = str(tmp_path / "i*")
+    expected = sorted(file[:2] for file in Location(spark, path).files())
+    for name in ("_entries", "copy_to"):
+        monkeypatch.setattr(Location, name, lambda *_: pytest.fail("done outside a task"))
+
+    folder = UploadFolder(spark, path)
+
+    listed = folder.files.select("source_file", F.unix_millis("arrived_at"))
+    assert sorted(map(tuple, listed.collect())) == expected
+    assert texts_by_name(folder) == sorted(nested_uploads.items())
+
+
+def test_a_folder_that_only_hadoop_reaches_is_read_whole(spark, tmp_path, nested_uploads):
+    link = "fs.viewfs.mounttable.uploads.link./in"
+    spark._jsc.hadoopConfiguration().set(link, (tmp_path / "in").as_uri())
+    folder = UploadFolder(spark, "viewfs://uploads/in/*.csv")
+    assert sorted(values(folder.files, "source_file")) == [
+        "viewfs://uploads/in/_a.csv",
+        "viewfs://uploads/in/a.csv",
+    ]
+    assert texts_by_name(folder) == [("_a.csv", "b"), ("a.csv", "a")]
+
+
+@pytest.mark.parametrize("name", ["empty", "missing"])
+def test_a_path_without_files_lists_none(spark, tmp_path, name):
+    (tmp_path / "empty").mkdir()
+    assert UploadFolder(spark, str(tmp_path / name)).files.isEmpty()
+
+
 def test_headers_are_compared_exactly(spark):
     optional_missing = [name for name in COLUMNS if name != "genre"]
     files = uploads(

@@ -1,7 +1,8 @@
 """The Spark session of the command line. Library functions use the caller's session instead."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
@@ -12,6 +13,10 @@ _SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# For each session and setting: the caller's own value, then that of each open block, oldest first.
+_layers: dict[tuple[object, str], dict[object, str | None]] = {}
+_layers_lock = Lock()
+
 
 def session_builder(app_name: str = "loadgate") -> SparkSession.Builder:
     """A builder with the recommended settings; master and resources are left to the caller."""
@@ -19,16 +24,34 @@ def session_builder(app_name: str = "loadgate") -> SparkSession.Builder:
 
 
 @contextmanager
-def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply settings for the length of a block, then give the caller's session back as it was."""
-    earlier = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
+def _setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    slot, block = (spark._jsparkSession, key), object()
+    with _layers_lock:
+        earlier = _layers.get(slot) or {None: spark.conf.get(key, None)}
         spark.conf.set(key, value)
+        _layers[slot] = earlier | {block: value}
     try:
         yield
     finally:
-        for key, value in earlier.items():
-            if value is None:
+        with _layers_lock:
+            del _layers[slot][block]
+            *older, newest = _layers[slot].values()
+            if not older:
+                del _layers[slot]
+            if newest is None:
                 spark.conf.unset(key)
             else:
-                spark.conf.set(key, value)
+                spark.conf.set(key, newest)
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply settings for the length of a block, then give the caller's session back as it was.
+
+    Threads share a session's settings. Where their blocks overlap, the newest open block's value
+    holds, and the caller's own comes back only when the last block has ended.
+    """
+    with ExitStack() as applied:
+        for key, value in settings.items():
+            applied.enter_context(_setting(spark, key, value))
+        yield

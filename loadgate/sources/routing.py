@@ -97,12 +97,14 @@ def write_routed(
             measures.append(F.max(column(prefix + route.stamp.id_column)).alias(f"id{number}"))
     observed = wide.observe(observation, *measures)
     if len(ordered) > 1:
-        # With room for a writer per route, Spark does not sort the rows by route first.
-        writers = {"spark.sql.maxConcurrentOutputFileWriters": str(len(ordered) + 1)}
-        with configured(rows.sparkSession, writers):
-            observed.write.parquet(folder, partitionBy=_ROUTE)
+        partition_by = _ROUTE
     else:
-        observed.drop(_ROUTE).write.parquet(folder, partitionBy=partition_by or None)
+        observed = observed.drop(_ROUTE)
+    # With room for a writer per route, Spark does not sort the rows by route first. It reads this
+    # when it plans and again when it writes, so every partitioned write holds it throughout.
+    writers = {"spark.sql.maxConcurrentOutputFileWriters": str(len(ordered) + 1)}
+    with configured(rows.sparkSession, writers if partition_by else {}):
+        observed.write.parquet(folder, partitionBy=partition_by or None)
 
     measured, outputs = observation.get, {}
     for number, (table, route) in enumerate(routes.items()):

@@ -27,11 +27,15 @@ LOG_HEADER = {
 
 def export_staging(
     store: Store, folder: str, table: str = TABLES.staging, single_file: bool = False
-) -> None:
-    """Replace the export in ``folder`` by the twelve movie columns of the whole staging table."""
+) -> int:
+    """Replace the export in ``folder`` by the twelve movie columns of the whole staging table.
+
+    Returns the number of rows that were read from the table.
+    """
     staged = own_names(store.read(table), *movies.COLUMNS)
-    export_csv(staged.select(*movies.COLUMNS), folder, single_file)
+    count = export_csv(staged.select(*movies.COLUMNS), folder, single_file)
     logger.info("exported %s to %s", table, folder)
+    return count
 
 
 def read_export(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:

@@ -1,7 +1,7 @@
 """The whole nightly run: load, log the rejects, audit that log and export the clean data."""
 
 import logging
-from dataclasses import astuple, dataclass
+from dataclasses import astuple, dataclass, field
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,25 +25,35 @@ class RunReport:
     """A run's load, and each of its outputs as it was before the run and as it is now.
 
     An output that the run writes anew has no entry in ``rows_before``. There is no ``load`` if
-    the run only finished an earlier one.
+    the run only finished an earlier one. ``rows_read_back`` has the sizes of the outputs that a
+    later step of the run has read in full.
     """
 
     load: LoadReport | None
     rows_before: dict[str, int]
     outputs: dict[str, DataFrame]
+    rows_read_back: dict[str, int] = field(default_factory=dict)
 
     def sizes(self) -> DataFrame:
-        """Each output's rows before the run, and the rows that can be read back from it now."""
+        """Each output's rows before the run, and the rows read back from it once it was written."""
         sizes = (
-            rows.agg(
+            self._rows_after(name).select(
                 F.lit(name).alias("output_name"),
                 F.lit(self.rows_before.get(name, 0)).cast("bigint").alias("rows_before"),
-                F.count("*").alias("rows_after"),
+                "rows_after",
             )
-            for name, rows in self.outputs.items()
+            for name in self.outputs
         )
         return reduce(DataFrame.union, sizes)
 
+    def _rows_after(self, name: str) -> DataFrame:
+        """An output's size as one row; it is read only if the run has not done so already."""
+        rows = self.outputs[name]
+        if name not in self.rows_read_back:
+            return rows.agg(F.count("*").alias("rows_after"))
+        count = F.lit(self.rows_read_back[name]).cast("bigint")
+        return rows.sparkSession.range(1, numPartitions=1).select(count.alias("rows_after"))
+
 
 def run_all(spark: SparkSession, settings_path: str) -> RunReport:
     """Run all four steps as a settings file directs.
@@ -58,6 +68,7 @@ def run_all(spark: SparkSession, settings_path: str) -> RunReport:
     logs = RejectLogs(spark, paths.require("rejected_csv"))
     check_export_folder(spark, export)
     rows_before, load = {table: store.count(table) for table in astuple(tables)}, None
+    rows_read_back = {}
 
     if run := next((run for run in logs.drafts() if store.is_done(audit_label(run))), None):
         logger.info("finishing %s, whose rows are stored already", run)
@@ -66,12 +77,13 @@ def run_all(spark: SparkSession, settings_path: str) -> RunReport:
         with store.change(audit_label(run)) as change:
             load = movie_load(spark, source, tables).append_to(change)
             draft = logs.write_draft(run, load.rejects.rows)
-            append_audit(change, wrap_log_records(read_records(spark, draft)), tables.audit)
+            logged = wrap_log_records(read_records(spark, draft))
+            rows_read_back["reject_log"] = append_audit(change, logged, tables.audit).count
         logger.info("%s", load)
-    export_staging(store, export, tables.staging)
+    rows_read_back[tables.staging] = export_staging(store, export, tables.staging)
     logs.publish(run)
 
     outputs = {table: store.read(table) for table in astuple(tables)}
     outputs["reject_log"] = read_reject_log(spark, logs.path_of(run))
     outputs["clean_export"] = read_csv(spark, export, header=movies.COLUMNS)
-    return RunReport(load, rows_before, outputs)
+    return RunReport(load, rows_before, outputs, rows_read_back)

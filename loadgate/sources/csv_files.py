@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from loadgate.functions.codegen import own_method
@@ -149,18 +149,20 @@ def check_export_folder(spark: SparkSession, folder: str) -> None:
         raise FileExistsError(f"{location} holds something other than an earlier export")
 
 
-def export_csv(rows: DataFrame, folder: str, single_file: bool = False) -> None:
+def export_csv(rows: DataFrame, folder: str, single_file: bool = False) -> int:
     """Make rows the only content of a folder. ``single_file`` sends them all through one task.
 
     They are written beside the folder and take its place only when complete, so a failure leaves
     the previous export as it was. After a success, that is kept below ``<folder>.previous``.
+    Returns the number of rows, which are counted on the way.
     """
-    spark, name = rows.sparkSession, timed_name()
+    spark, name, observed = rows.sparkSession, timed_name(), Observation()
     check_export_folder(spark, folder)
     target = Location(spark, folder)
     previous = Location(spark, f"{target}.previous/{name}")
     with Location(spark, f"{target}.draft-{name}").transient() as draft:
-        write_csv(rows.repartition(1) if single_file else rows, str(draft))
+        parts = rows.repartition(1) if single_file else rows
+        write_csv(parts.observe(observed, F.count("*").alias("count")), str(draft))
         (draft / _EXPORT_MARKER).write_text("")
         if target.exists():
             target.rename_to(previous)
@@ -171,3 +173,4 @@ def export_csv(rows: DataFrame, folder: str, single_file: bool = False) -> None:
             if previous.exists():
                 previous.rename_to(target)
             raise
+    return observed.get["count"]

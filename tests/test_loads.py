@@ -130,6 +130,37 @@ def test_each_full_run_audits_only_its_own_rejects(spark, warehouse, settings):
     assert ",".join(logged) == "source_file,rank,title,year,rating,votes,error_reason"
 
 
+def test_a_full_run_does_not_read_again_what_it_exported_or_audited(spark, settings):
+    report = full_run.run_all(spark, settings)
+    scanned = set(report.sizes().inputFiles())
+    counted = [name for name, rows in report.outputs.items() if scanned & set(rows.inputFiles())]
+    assert counted == ["stg_rejects", "rejects_raw", "clean_export"]
+
+
+@pytest.mark.parametrize(
+    "rows, clean, bad",
+    [
+        ([], 0, 0),
+        ([{}, {}, {"description": AWKWARD, "genre": ""}], 3, 0),
+        ([dict.fromkeys(COLUMNS, ""), {"title": AWKWARD, "votes": ""}] * 2, 0, 4),
+    ],
+    ids=["no-rows", "only-clean", "only-bad"],
+)
+def test_a_full_runs_sizes_are_those_of_its_outputs(spark, settings, tmp_path, rows, clean, bad):
+    write(tmp_path / "in/movies.csv", movie_csv(*rows))
+    report = full_run.run_all(spark, settings)
+    sizes = dict(tuples(report.sizes(), "output_name", "rows_after"))
+    assert sizes == {name: output.count() for name, output in report.outputs.items()}
+    assert (sizes["stg_movies"], sizes["reject_log"]) == (clean, bad)
+
+
+@pytest.mark.parametrize("single_file", [False, True])
+@pytest.mark.parametrize("rows", [[], [{}, dict.fromkeys(COLUMNS)] * 2], ids=["none", "odd"])
+def test_an_export_counts_null_and_repeated_rows_too(spark, tmp_path, rows, single_file):
+    folder = str(tmp_path / "export")
+    assert csv_files.export_csv(staged(spark, *rows), folder, single_file) == len(rows)
+
+
 @pytest.mark.parametrize(
     "owner, step",
     [(RejectLogs, "write_draft"), (full_run, "append_audit"), (full_run, "export_staging")],

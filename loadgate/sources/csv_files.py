@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from loadgate.functions.codegen import own_method
 from loadgate.functions.csv_text import cell_named
+from loadgate.session import configured
 from loadgate.sources.csv_blocks import TEXT_OPTIONS, numbered_lines, parse_lines, scan_records
 from loadgate.sources.csv_grammar import Grammar
 from loadgate.sources.location import Location, timed_name
@@ -29,6 +30,7 @@ DIALECT = {
 _EXPORT_MARKER = "_EXPORT"
 _DELIVERY_FOLDER = "/source_file="
 _FOLDER_OF_EMPTY_NAME = "__HIVE_DEFAULT_PARTITION__"
+_LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def _percent_decoded(text: Column) -> Column:
@@ -57,6 +59,19 @@ def source_name() -> Column:
     return F.when(url.contains(_DELIVERY_FOLDER), name).otherwise(source_path())
 
 
+def _text_scan(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """The lines of the files at the paths, which are listed now.
+
+    By itself Spark starts a task for each subfolder, and each task loads the whole Hadoop
+    configuration anew. So the folders share a task per core or, if more, per shuffle partition.
+    """
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    allowed = int(spark.conf.get(_LISTING_TASKS_SETTING))
+    tasks = min(max(spark.sparkContext.defaultParallelism, partitions), allowed)
+    with configured(spark, {_LISTING_TASKS_SETTING: str(tasks)}):
+        return spark.read.options(**TEXT_OPTIONS).text(paths)
+
+
 def read_records(
     spark: SparkSession,
     paths: str | list[str],
@@ -70,7 +85,7 @@ def read_records(
     record's ``cells`` and, on request, its text as ``written``. ``files`` is a condition on
     ``_metadata`` that skips files unread. Bytes that are not UTF-8 become U+FFFD.
     """
-    scan = spark.read.options(**TEXT_OPTIONS).text(paths)
+    scan = _text_scan(spark, paths)
     records = scan_records(scan if files is None else scan.where(files), grammar, as_written)
     return records.withColumnRenamed("file_path", SOURCE)
 

@@ -73,6 +73,27 @@ def test_broken_quoting_neither_shuffles_lines_nor_costs_tasks(spark, tmp_path,
     assert records.count() == 501
 
 
+def test_many_folders_share_their_listing_tasks_and_lose_no_record(spark, tmp_path):
+    context, settings = spark.sparkContext, spark.conf.getAll
+    most_tasks = max(context.defaultParallelism, int(settings["spark.sql.shuffle.partitions"]))
+    copies = 11 + most_tasks
+    for number, text in enumerate(['a,b\n,\n1,"x\ny"\n1,"x\ny"\n', "a,b\n", ""] * copies):
+        write(tmp_path / f"in/{number}/part.csv", text)
+
+    context.setLocalProperty("spark.jobGroup.id", "listing")
+    try:
+        rows = read_csv(spark, str(tmp_path / "in"), header=["a", "b"])
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert tuples(rows, "a", "b") == [(None, None)] * copies + [("1", "x\ny")] * 2 * copies
+    assert spark.conf.getAll == settings
+
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    (job,) = map(tracker.getJobInfo, tracker.getJobIdsForGroup("listing"))
+    assert sum(tracker.getStageInfo(stage).numTasks for stage in job.stageIds) == most_tasks
+
+
 @pytest.mark.parametrize("block_size", [1 << 27, 2000])
 def test_any_text_survives_the_trip_through_csv(spark, tmp_path, block_size):
     chance = random.Random(11)
